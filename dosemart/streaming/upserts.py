@@ -1,0 +1,66 @@
+"""A Parquet table into which a stream upserts its changed rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from dosemart.operators.versions import latest
+from dosemart.storage.warehouse import Warehouse
+from dosemart.streaming.runner import StreamJob
+
+# How many batches a table that grows with the data takes in before it is rewritten.
+LARGE_TABLE_MERGE_INTERVAL = 32
+
+
+class UpsertTable:
+    """One row per key, from the last batch that changed it.
+
+    Every `merge_every` batches the table is rewritten with one row per key. In between, changed rows are
+    only added, so that a batch costs what it changes and not what is stored; `read` picks the newest.
+    Rows carry their batch_id, so writing a batch twice does no harm.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str], merge_every: int = 1):
+        self._warehouse = warehouse
+        self._name = name
+        self._schema = f"{schema}, batch_id bigint"
+        self._keys = list(keys)
+        self._values = [column for column in StructType.fromDDL(schema).names if column not in keys]
+        self._merge_every = merge_every
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        rows = changed.selectExpr(*self._keys, *self._values, f"{batch_id}L AS batch_id")
+        if (batch_id + 1) % self._merge_every == 0 and self._warehouse.exists(self._name):
+            self._warehouse.replace(self._name, self._newest(self.versions().unionByName(rows)))
+        else:
+            self._warehouse.append(self._name, rows)
+
+    def versions(self) -> DataFrame:
+        """All stored rows with their batch_id, superseded ones included."""
+        return self._warehouse.read_or_empty(self._name, self._schema)
+
+    def read(self) -> DataFrame:
+        return self._newest(self.versions()).drop("batch_id")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest(versions, self._keys, ["batch_id", *self._values])
+
+
+class UpsertStream(StreamJob):
+    """A streaming aggregation whose changed rows are upserted into the table of the job's name."""
+
+    table_schema: str
+    keys: tuple[str, ...]
+    merge_every = 1
+    output_mode = "update"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.table = UpsertTable(warehouse, self.name, self.table_schema, self.keys, self.merge_every)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

@@ -2,6 +2,7 @@
 
 A job takes a session and the folder of input tables, and returns a DataFrame. Jobs that publish
 tables also take `output_dir`; without it they write to a new folder in the shared scratch space.
+A job's settings are its keyword-only parameters.
 """
 
 import importlib
@@ -22,6 +23,11 @@ def job(function: Job) -> Job:
     return function
 
 
+def summary(function: Job) -> str:
+    """What a job does, in one line."""
+    return function.__doc__.partition("\n")[0]
+
+
 def all_jobs() -> dict[str, Job]:
     """Return every job of the library by name."""
     for name in _JOB_PACKAGES:

@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 # Spark has no Unicode decomposition function, but ships ICU; calling it keeps the work in the JVM.
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
+ANY_WHITE_SPACE = r"\p{IsWhite_Space}"
 
-def plain_form(column: str) -> Column:
-    """The text in upper case, without accents, and with single spaces between its words."""
+
+def plain_form(column: str, spacing: str = ANY_WHITE_SPACE) -> Column:
+    """The text in upper case, without accents, and with single spaces between its words.
+
+    `spacing` is the pattern of a character that separates words.
+    """
     text = F.col(column)
     decomposed = F.reflect(F.lit(_NORMALIZER), F.lit("decompose"), text, F.lit(False))
     unaccented = F.upper(F.regexp_replace(decomposed, r"\p{M}+", ""))
-    return F.when(text.isNotNull(), F.trim(F.regexp_replace(unaccented, r"\p{IsWhite_Space}+", " ")))
+    return F.when(text.isNotNull(), F.trim(F.regexp_replace(unaccented, f"{spacing}+", " ")))

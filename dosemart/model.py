@@ -1,5 +1,6 @@
 """The data model: the columns that a delivery must have, and the star schema built from them."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 STAGING = "staging_immunization"
@@ -163,6 +164,12 @@ DIMENSIONS = (VACCINES, HEALTH_INSTITUTION, CATEGORY, POPULATION_GROUP, PATIENT)
 
 # In publishing order: the facts come last, so that readers can always resolve their keys.
 STAR_TABLES = (*DIMENSIONS, IMMUNIZATION)
+STAR_NAMES = tuple(table.name for table in STAR_TABLES)
+
+
+def extended_contract(further_columns: Iterable[str]) -> tuple[str, ...]:
+    """The contract columns, followed by those that a user requires on top of them."""
+    return tuple(dict.fromkeys([*CONTRACT_COLUMNS, *further_columns]))
 
 
 def data_dictionary() -> dict[str, dict]:
@@ -185,3 +192,12 @@ def data_dictionary() -> dict[str, dict]:
         }
         for table in STAR_TABLES
     }
+
+
+def create_table_statement(table: StarTable) -> str:
+    """The Spark SQL that declares a typed star table, with the meaning of each column as its comment."""
+    columns = ",\n".join(
+        f"  {field.name} {field.declared_type.upper()} NOT NULL COMMENT '{CONTRACT[field.source]}'"
+        for field in table.fields
+    )
+    return f"CREATE TABLE {table.name} (\n{columns}\n) USING parquet COMMENT '{table.description}'"

@@ -1,92 +1,62 @@
-"""Bringing a delta into a stored table, so that bringing it in again changes nothing.
+"""What a delta changes in a stored table. A delta that was already brought in changes nothing.
 
-A delta that is measured to be small is broadcast, and the stored table is only scanned. A larger one
-meets the table in a single shuffle.
+The stored table is only scanned: of its rows, just those that may concern the delta are shuffled. The
+two then meet in an aggregate, so copies and versions of one key merge before they leave their task.
+The delta is read more than once, and should be cached or stored.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
-from typing import Any
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosemart.operators.frames import cached
-from dosemart.operators.joins import fits_broadcast, join_with_nulls, total_bytes
-from dosemart.operators.versions import latest
+from dosemart.functions.rows import packed
+from dosemart.operators.joins import possible_matches
 from dosemart.storage.warehouse import Warehouse
 
 _MAX_PRUNING_VALUES = 2000
 
 
-@dataclass(frozen=True)
-class Delta:
-    """Incoming rows that are cheap to read again, and what one pass over them found."""
+def _side_by_side(stored: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
+    nearby = possible_matches(stored, keys, delta).selectExpr("*", "true AS is_stored")
+    return delta.selectExpr(*stored.columns, "false AS is_stored").unionByName(nearby)
 
-    rows: DataFrame
-    is_small: bool
-    measures: dict[str, Any]
 
-    def reduced_to(self, rows: DataFrame) -> "Delta":
-        """The same delta with fewer rows or columns, for which the size check therefore still holds."""
-        return replace(self, rows=rows)
-
-
-@contextmanager
-def measured_delta(rows: DataFrame, *measures: Column) -> Iterator[Delta]:
-    """Cache incoming rows while they are in use, and take their size and further aggregates."""
-    with cached(rows):
-        found = rows.agg(total_bytes(rows), *measures).first().asDict()
-        yield Delta(rows, fits_broadcast(rows.sparkSession, found["bytes"]), found)
-
-
-def matching_rows(stored: DataFrame, delta: Delta, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose keys occur in the delta."""
-    wanted = delta.rows.select(*keys)
-    return join_with_nulls(stored, F.broadcast(wanted) if delta.is_small else wanted, keys, "left_semi")
-
-
-def _pruned(stored: DataFrame, delta: Delta, column: str) -> DataFrame:
+def _pruned(stored: DataFrame, delta: DataFrame, column: str) -> DataFrame:
     """Skip the folders and row groups that hold none of the delta's values, unless these are many."""
-    found = delta.rows.select(column).distinct().limit(_MAX_PRUNING_VALUES + 1).collect()
+    found = delta.select(column).distinct().take(_MAX_PRUNING_VALUES + 1)
     if len(found) > _MAX_PRUNING_VALUES:
         return stored
     values = [value for (value,) in found if value is not None]
-    return stored.where(F.col(column).isin(values) | F.col(column).isNull())
+    return stored.where(F.col(column).isin(values) | F.isnull(column))
 
 
-def append_missing(
-    warehouse: Warehouse,
-    name: str,
-    delta: Delta,
-    prune_on: str | None = None,
-    partition_by: Sequence[str] = (),
-) -> int:
-    """Add to a table of distinct rows those of the delta that it lacks. Return how many they are.
+def missing_rows(warehouse: Warehouse, name: str, delta: DataFrame, prune_on: str | None = None) -> DataFrame:
+    """The different rows of the delta that a table lacks, with null equal to null.
 
     `prune_on` names a column by which the table is partitioned or sorted.
     """
-    new_rows = delta.rows.distinct()
-    if warehouse.exists(name):
-        stored = warehouse.read(name, new_rows.schema)
-        if prune_on:
-            stored = _pruned(stored, delta, prune_on)
-        if delta.is_small:
-            # The stored rows are distinct, so no more of them match than the delta holds.
-            stored = F.broadcast(matching_rows(stored, delta, new_rows.columns))
-        new_rows = join_with_nulls(new_rows, stored, new_rows.columns, "left_anti")
-    if partition_by:
-        new_rows = new_rows.hint("rebalance", *partition_by)
-    elif prune_on:
-        new_rows = new_rows.sortWithinPartitions(prune_on)
-    return warehouse.append(name, new_rows, partition_by)
-
-
-def merge_latest(stored: DataFrame, delta: Delta, key: str, order: Sequence[str]) -> DataFrame:
-    """The next content of a table with one row per key: the greatest version by `order` wins."""
-    if not delta.is_small:
-        return latest(stored.unionByName(delta.rows), [key], order)
-    touched = F.broadcast(delta.rows.select(key))
-    contested = stored.join(touched, key, "left_semi").unionByName(delta.rows)
-    return latest(contested, [key], order).unionByName(stored.join(touched, key, "left_anti"))
+    if not warehouse.exists(name):
+        return delta.distinct()
+    stored = warehouse.read(name, delta.schema)
+    return (
+        _side_by_side(_pruned(stored, delta, prune_on) if prune_on else stored, delta, delta.columns)
+        .groupBy(*delta.columns)
+        .agg(F.expr("any(is_stored) AS is_stored"))
+        .where("NOT is_stored")
+        .drop("is_stored")
+    )
+
+
+def newer_versions(stored: DataFrame, delta: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The keys for which the delta has a greater version, by `order`, than any that is stored.
+
+    Returns the key and two structs of the `order` columns: `old`, null for a new key, and `new`.
+    """
+    return (
+        _side_by_side(stored, delta, [key])
+        .withColumn("version", packed(order))
+        .groupBy(key)
+        .agg(F.expr("max(version) FILTER (WHERE is_stored) AS old"), F.expr("max(version) AS new"))
+        .where("old IS DISTINCT FROM new")
+    )

@@ -1,11 +1,11 @@
-"""Joins that broadcast only what has been measured, and that let Spark split hot keys otherwise.
+"""Joins that broadcast only what is measured or bounded, and that let Spark split hot keys otherwise.
 
 Adaptive execution splits a skewed join partition only if both sides come straight out of a shuffle
 made for that join. A side that was just aggregated by the join key doesn't, and its hot key would
 stay in one task. `lookup_table` and `join_with_nulls` both give such a side a shuffle of its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,15 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _BYTES_PER_VALUE = 16
 
+# The four bits that a key sets in its word of a Bloom filter, taken from the upper end of its hash.
+_KEY_BITS = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
 
-def total_bytes(rows: DataFrame) -> Column:
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _total_bytes(rows: DataFrame) -> Column:
     """An aggregate named `bytes` that estimates the uncompressed size of the rows in memory."""
     sizes = [f"{_BYTES_PER_VALUE * len(rows.columns)}L"]
     for name, data_type in rows.dtypes:
@@ -28,21 +35,14 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0) AS bytes")
 
 
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a table that is already stored, and mark it for broadcast if it fits."""
-    size = table.agg(total_bytes(table)).first()["bytes"]
-    return F.broadcast(table) if fits_broadcast(table.sparkSession, size) else table
-
+def lookup_table(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = store) -> DataFrame:
+    """Store the smaller side of a join, measuring it on the way, and mark it for broadcast if it fits.
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store the smaller side of a join, measuring it on the way, and mark it for broadcast if it fits."""
+    `write` stores the rows that it is given and returns them as read back.
+    """
     measured = Observation()
-    table = store(rows.observe(measured, total_bytes(rows)))
-    return F.broadcast(table) if fits_broadcast(rows.sparkSession, measured.get["bytes"]) else table
+    table = write(rows.observe(measured, _total_bytes(rows)))
+    return F.broadcast(table) if measured.get["bytes"] <= broadcast_limit(rows.sparkSession) else table
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -50,3 +50,24 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     others = {key: f"right_{key}" for key in keys}
     same = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in others.items())
     return left.join(right.withColumnsRenamed(others), F.expr(same), how).drop(*others.values())
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns, named `key_hash`."""
+    return F.expr(f"xxhash64({', '.join(map(quoted, keys))}) AS key_hash")
+
+
+def possible_matches(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """Thin out a large table before it is shuffled: keep all rows with wanted keys, and few others.
+
+    `wanted` has the same key columns, or their `key_hash`. It is folded into a blocked Bloom filter of
+    one row per 64-bit word, whose size the broadcast limit bounds however many keys there are. With
+    more keys the filter lets more rows through, but it never holds back a match. So the caller must
+    still compare the keys.
+    """
+    words = max(1, broadcast_limit(rows.sparkSession) // (2 * _BYTES_PER_VALUE))
+    word = f"pmod(key_hash, {words})"
+    hashes = wanted if "key_hash" in wanted.columns else wanted.select(key_hash(keys))
+    bloom_filter = hashes.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({_KEY_BITS}) AS filter_bits"))
+    is_in_filter = F.expr(f"{word} = filter_word AND (({_KEY_BITS}) & ~filter_bits) = 0")
+    return rows.select("*", key_hash(keys)).join(F.broadcast(bloom_filter), is_in_filter, "left_semi").drop("key_hash")

@@ -14,7 +14,7 @@ SAVED_CITY = "PINHEIRO"
 PAGE_SIZE = 10_000
 
 
-def newest_bed_reports(pages: DataFrame, state: str, size: int = PAGE_SIZE) -> DataFrame:
+def newest_bed_reports(pages: DataFrame, state: str, size: int) -> DataFrame:
     """A state's `size` newest different reports, numbered by `place`. Only these are sorted together."""
     fields = ["dataNotificacaoOcupacao", "cnes", "municipio", "ofertaHospUti", "ocupHospUti"]
     reports = search(pages, {"estadoSigla": state}, fields).select(
@@ -38,12 +38,16 @@ def document_ids_in_city(pages: DataFrame, state: str, city: str) -> DataFrame:
 
 
 @job
-def bed_state_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def bed_state_search(
+    spark: SparkSession, data_dir: str, *, state: str = SAVED_STATE, size: int = PAGE_SIZE
+) -> DataFrame:
     """The saved bed search: one page of one state's reports, newest first."""
-    return newest_bed_reports(read_table(spark, data_dir, "bed_pages"), SAVED_STATE)
+    return newest_bed_reports(read_table(spark, data_dir, "bed_pages"), state, size)
 
 
 @job
-def vaccination_city_search_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def vaccination_city_search_ids(
+    spark: SparkSession, data_dir: str, *, state: str = SAVED_STATE, city: str = SAVED_CITY
+) -> DataFrame:
     """The saved vaccination search: only the ids of the documents from one state and city."""
-    return document_ids_in_city(read_table(spark, data_dir, "vaccination_pages"), SAVED_STATE, SAVED_CITY)
+    return document_ids_in_city(read_table(spark, data_dir, "vaccination_pages"), state, city)

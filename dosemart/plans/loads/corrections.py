@@ -1,18 +1,23 @@
-"""Tables that follow corrections: current documents, the facts they yield, and current patients."""
+"""Tables that follow corrections: current documents, the facts they yield, and current patients.
+
+Each job starts its table from the extract if the warehouse lacks it, and from then on only merges.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosemart.catalog import job
 from dosemart.functions.ids import is_real_id
-from dosemart.functions.rows import packed
 from dosemart.model import IMMUNIZATION, PATIENT
-from dosemart.operators.increments import measured_delta, merge_latest
+from dosemart.operators.frames import cached
+from dosemart.operators.increments import newer_versions
 from dosemart.operators.joins import join_with_nulls, lookup_table
 from dosemart.operators.star import facts_of, project, recency_order
+from dosemart.operators.upserts import KeyedTable
 from dosemart.operators.versions import latest
 from dosemart.sources.registry import feed_versions
-from dosemart.sources.tables import read_delivery, read_table
+from dosemart.sources.tables import read_delivery, read_table, text_schema
+from dosemart.storage.scratch import store
 from dosemart.storage.warehouse import Warehouse
 
 CURRENT_RECORDS = "current_records"
@@ -23,6 +28,17 @@ _DOCUMENT_ORDER = ("data_importacao", "withdrawn", "origin", *IMMUNIZATION.sourc
 _PATIENT_ORDER = recency_order(PATIENT)
 
 
+def document_table(warehouse: Warehouse) -> KeyedTable:
+    """The winning version of every document, withdrawn or not."""
+    text_columns = ["document_id", *IMMUNIZATION.sources, "data_importacao", "origin"]
+    return KeyedTable(warehouse, CURRENT_RECORDS, f"{text_schema(text_columns)}, withdrawn boolean", ["document_id"])
+
+
+def patient_table(warehouse: Warehouse) -> KeyedTable:
+    """The newest description of every patient, with the time of its import."""
+    return KeyedTable(warehouse, CURRENT_PATIENTS, text_schema([*PATIENT.columns, "data_importacao"]), ["id"])
+
+
 def _extract_documents(records: DataFrame) -> DataFrame:
     return records.selectExpr(
         "document_id", "data_importacao", "false AS withdrawn", "'extract' AS origin", *IMMUNIZATION.sources
@@ -42,7 +58,7 @@ def _standing(documents: DataFrame) -> DataFrame:
 
 def publish_current_records(warehouse: Warehouse, records: DataFrame) -> None:
     """Start the table of current records with the winning version of each document in the extract."""
-    warehouse.replace(CURRENT_RECORDS, latest(_extract_documents(records), ["document_id"], _DOCUMENT_ORDER))
+    document_table(warehouse).replace(latest(_extract_documents(records), ["document_id"], _DOCUMENT_ORDER))
 
 
 def merge_documents(warehouse: Warehouse, pages: DataFrame) -> None:
@@ -51,13 +67,14 @@ def merge_documents(warehouse: Warehouse, pages: DataFrame) -> None:
     A deleted document leaves a row marked `withdrawn`, so that a stale hit in a later merge cannot
     bring it back. `read_current_records` hides those rows.
     """
-    with measured_delta(_feed_documents(pages)) as delta:
-        merged = merge_latest(warehouse.read(CURRENT_RECORDS), delta, "document_id", _DOCUMENT_ORDER)
-        warehouse.replace(CURRENT_RECORDS, merged)
+    table = document_table(warehouse)
+    with cached(_feed_documents(pages)) as delta:
+        winners = newer_versions(table.versions(), delta, "document_id", _DOCUMENT_ORDER)
+        table.upsert(winners.select("document_id", "new.*"))
 
 
 def read_current_records(warehouse: Warehouse) -> DataFrame:
-    return _standing(warehouse.read(CURRENT_RECORDS))
+    return _standing(document_table(warehouse).read())
 
 
 def current_records(records: DataFrame, pages: DataFrame) -> DataFrame:
@@ -96,43 +113,42 @@ def _patient_versions(records: DataFrame) -> DataFrame:
 
 def publish_current_patients(warehouse: Warehouse, records: DataFrame) -> None:
     """Start the table of current patients with each one's newest description in the extract."""
-    warehouse.replace(CURRENT_PATIENTS, latest(_patient_versions(records), ["id"], _PATIENT_ORDER))
+    patient_table(warehouse).replace(latest(_patient_versions(records), ["id"], _PATIENT_ORDER))
 
 
 def merge_patients(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """Merge the pages' newer descriptions in. Return every patient with the merge's `outcome` for them."""
-    incoming = _patient_versions(feed_versions(pages, PATIENT.sources).where("NOT withdrawn"))
-    stored = warehouse.read(CURRENT_PATIENTS)
-    with measured_delta(incoming) as delta:
-        draft = warehouse.draft(CURRENT_PATIENTS, merge_latest(stored, delta, "id", _PATIENT_ORDER))
-    replaced = warehouse.spark.read.schema(stored.schema).parquet(warehouse.publish(draft))
-
-    description = packed(PATIENT.columns)
-    outcome = (
-        F.when(F.isnull("before"), "inserted").when(F.col("before") != description, "updated").otherwise("unchanged")
-    )
-    return (
-        warehouse.read(CURRENT_PATIENTS)
-        .join(replaced.select("id", description.alias("before")), "id", "left")
-        .select(*PATIENT.columns, outcome.alias("outcome"))
-    )
+    """Merge the pages' newer descriptions in. Return the `id` and `outcome` of the patients they concern.
+
+    A patient who was only imported again is 'unchanged'. The later time is stored all the same, so that
+    a version from in between cannot win in another merge.
+    """
+    table = patient_table(warehouse)
+    same = " AND ".join(f"old.{column} <=> new.{column}" for column in PATIENT.columns[1:])
+    outcome = f"CASE WHEN old IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END AS outcome"
+    with cached(_patient_versions(feed_versions(pages, PATIENT.sources).where("NOT withdrawn"))) as delta:
+        winners = newer_versions(table.versions(), delta, "id", _PATIENT_ORDER)
+        changes = store(winners.selectExpr("id", "new.*", outcome))
+    table.upsert(changes)
+    return changes.select("id", "outcome")
 
 
 @job
 def record_corrections_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one current version per document, and merge in the feed's additions, corrections and withdrawals."""
     warehouse = Warehouse(spark, output_dir)
-    publish_current_records(warehouse, read_delivery(spark, data_dir))
+    if not warehouse.exists(CURRENT_RECORDS):
+        publish_current_records(warehouse, read_delivery(spark, data_dir))
     merge_documents(warehouse, read_table(spark, data_dir, "vaccination_pages"))
     return read_current_records(warehouse)
 
 
 @job
 def fact_corrections_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the extract's facts, apply all corrections and withdrawals to them, and list the changes."""
+    """Apply all corrections and withdrawals to the published facts, and list the changes."""
     warehouse = Warehouse(spark, output_dir)
     records = read_delivery(spark, data_dir)
-    warehouse.replace(IMMUNIZATION.name, facts_of(records))
+    if not warehouse.exists(IMMUNIZATION.name):
+        warehouse.replace(IMMUNIZATION.name, facts_of(records))
     return correct_facts(warehouse, current_records(records, read_table(spark, data_dir, "vaccination_pages")))
 
 
@@ -140,5 +156,8 @@ def fact_corrections_merge(spark: SparkSession, data_dir: str, output_dir: str |
 def patient_current_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one current row per patient, merge the feed into it, and say whom that inserted or updated."""
     warehouse = Warehouse(spark, output_dir)
-    publish_current_patients(warehouse, read_delivery(spark, data_dir))
-    return merge_patients(warehouse, read_table(spark, data_dir, "vaccination_pages"))
+    if not warehouse.exists(CURRENT_PATIENTS):
+        publish_current_patients(warehouse, read_delivery(spark, data_dir))
+    outcomes = merge_patients(warehouse, read_table(spark, data_dir, "vaccination_pages"))
+    patients = patient_table(warehouse).read().join(outcomes, "id", "left")
+    return patients.selectExpr(*PATIENT.columns, "coalesce(outcome, 'unchanged') AS outcome")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from dosemart.catalog import job
 from dosemart.functions.parsing import day_of
 from dosemart.model import IMMUNIZATION
-from dosemart.operators.increments import append_missing, measured_delta
+from dosemart.operators.frames import cached
+from dosemart.operators.increments import missing_rows
 from dosemart.operators.star import facts_of, project
 from dosemart.sources.registry import feed_records
 from dosemart.sources.tables import read_delivery, read_table
@@ -28,8 +29,9 @@ def publish_by_month(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 def add_to_months(warehouse: Warehouse, records: DataFrame) -> int:
     """Add the facts not yet published, opening only the months that the records touch."""
-    with measured_delta(_with_month(project(records, IMMUNIZATION))) as delta:
-        return append_missing(warehouse, MONTHLY_FACTS, delta, prune_on=MONTH, partition_by=[MONTH])
+    with cached(_with_month(project(records, IMMUNIZATION))) as delta:
+        new_facts = missing_rows(warehouse, MONTHLY_FACTS, delta, prune_on=MONTH)
+        return warehouse.append(MONTHLY_FACTS, new_facts.hint("rebalance", MONTH), [MONTH])
 
 
 @job

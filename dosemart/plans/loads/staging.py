@@ -1,11 +1,12 @@
 """The staging table: every delivered record, cut down to the contract columns, with defaults filled."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dosemart.catalog import job
-from dosemart.model import CONTRACT_COLUMNS, STAGING
+from dosemart.model import STAGING, extended_contract
 from dosemart.operators.joins import lookup_table
 from dosemart.operators.star import stage
 from dosemart.sources.delimited import bind_columns, file_layouts
@@ -19,16 +20,17 @@ _REJECTIONS_IN_LOG = 50
 log = logging.getLogger(__name__)
 
 
-def accept_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def accept_files(warehouse: Warehouse, lines: DataFrame, contract: Sequence[str] = ()) -> DataFrame:
     """The records of the files that have every contract column, each with its file_name.
 
     All other files are listed, with all their missing columns, in the table `rejected_files`.
     """
-    layouts = lookup_table(file_layouts(lines, CONTRACT_COLUMNS))
+    columns = extended_contract(contract)
+    layouts = lookup_table(file_layouts(lines, columns))
     rejected = warehouse.replace(REJECTED_FILES, layouts.where("size(missing_columns) > 0").drop("positions"))
     for file_name, missing in rejected.take(_REJECTIONS_IN_LOG):
         log.warning("rejected %s, which lacks %s (see %s)", file_name, ", ".join(missing), REJECTED_FILES)
-    return bind_columns(lines, layouts, CONTRACT_COLUMNS)
+    return bind_columns(lines, layouts, columns)
 
 
 @job

@@ -16,7 +16,7 @@ SUBSET_FOLDER = "development_subset"
 _LOTS = 1_000_000
 
 
-def sample_patients(records: DataFrame, fraction: float = 0.01) -> DataFrame:
+def sample_patients(records: DataFrame, fraction: float) -> DataFrame:
     """All records of about that fraction of the patients; anonymous records are drawn by document.
 
     The draw is a hash of the id alone, so it is repeatable and doesn't change as the extract grows.
@@ -30,8 +30,11 @@ def sample_patients(records: DataFrame, fraction: float = 0.01) -> DataFrame:
 
 
 @job
-def development_subset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write one in a hundred patients' records as a delimited extract that the full load accepts."""
-    subset = store(sample_patients(read_delivery(spark, data_dir)).selectExpr("document_id", *CONTRACT_COLUMNS))
-    write_extract(subset, Warehouse(spark, output_dir).path(SUBSET_FOLDER))
+def development_subset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, fraction: float = 0.01
+) -> DataFrame:
+    """Publish the records of a small share of the patients as a delimited extract that the full load accepts."""
+    records = read_delivery(spark, data_dir).selectExpr("document_id", *CONTRACT_COLUMNS)
+    subset = store(sample_patients(records, fraction))
+    Warehouse(spark, output_dir).replace_files(SUBSET_FOLDER, lambda path: write_extract(subset, path))
     return subset

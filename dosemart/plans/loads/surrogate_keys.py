@@ -1,11 +1,13 @@
 """A star schema whose facts point at numbered dimension rows, so that no join multiplies them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dosemart.catalog import job
 from dosemart.model import DIMENSIONS, IMMUNIZATION, StarTable
 from dosemart.operators.frames import map_concurrently
-from dosemart.operators.joins import broadcast_if_small, join_with_nulls
+from dosemart.operators.joins import join_with_nulls, lookup_table
 from dosemart.operators.numbering import number_rows
 from dosemart.operators.star import derive, stage
 from dosemart.sources.tables import read_delivery
@@ -31,8 +33,8 @@ def publish_numbered_star(warehouse: Warehouse, records: DataFrame) -> DataFrame
 
     def publish_dimension(dimension: StarTable) -> DataFrame:
         key = f"{dimension.name}_key"
-        numbered = warehouse.replace(numbered_name(dimension), number_rows(derive(records, dimension), key))
-        return broadcast_if_small(numbered.toDF(key, *dimension.sources))
+        publish = partial(warehouse.replace, numbered_name(dimension))
+        return lookup_table(number_rows(derive(records, dimension), key), publish).toDF(key, *dimension.sources)
 
     numbers = map_concurrently(warehouse.spark, publish_dimension, DIMENSIONS)
     # The patients come last, so that the one join that must shuffle carries numbers instead of text.

@@ -47,9 +47,10 @@ def _weekday_forecasts(history: DataFrame) -> DataFrame:
     return smoothed.select("state", "weekday", (level * share).alias("forecast"))
 
 
-def forecast_demand(records: DataFrame, start: date, days: int = 14) -> DataFrame:
+def forecast_demand(records: DataFrame, start: date, days: int) -> DataFrame:
     """Per state and day from `start` on: the `forecast` from earlier days alone, and the `actual` count."""
-    daily = store(daily_documents(records)).select("state", F.datediff("day", F.lit(start)).alias("offset"), "documents")
+    offset = F.datediff("day", F.lit(start)).alias("offset")
+    daily = store(daily_documents(records)).select("state", offset, "documents")
     return (
         _weekday_forecasts(daily.where("offset < 0"))
         .where(F.col("weekday") < days)
@@ -65,6 +66,8 @@ def forecast_demand(records: DataFrame, start: date, days: int = 14) -> DataFram
 
 
 @job
-def dose_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def dose_demand_forecast(
+    spark: SparkSession, data_dir: str, *, start: date = FORECAST_START, days: int = 14
+) -> DataFrame:
     """Forecast each state's daily vaccinations for two weeks, to plan supply."""
-    return forecast_demand(read_records(spark, data_dir), FORECAST_START)
+    return forecast_demand(read_records(spark, data_dir), start, days)

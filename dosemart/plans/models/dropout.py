@@ -89,6 +89,6 @@ def dropout_risks(records: DataFrame, scoring_start: date) -> DataFrame:
 
 
 @job
-def second_dose_dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def second_dose_dropout_model(spark: SparkSession, data_dir: str, *, scoring_start: date = SCORING_START) -> DataFrame:
     """Score newer patients by their risk of missing the second dose, to decide whom to call first."""
-    return dropout_risks(read_records(spark, data_dir), SCORING_START)
+    return dropout_risks(read_records(spark, data_dir), scoring_start)

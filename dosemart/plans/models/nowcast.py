@@ -46,7 +46,7 @@ def _reporting_triangle(records: DataFrame, today: date, days: int) -> DataFrame
     )
 
 
-def nowcast(records: DataFrame, today: date, days: int = 14) -> DataFrame:
+def nowcast(records: DataFrame, today: date, days: int) -> DataFrame:
     """Per state and each of the days before `today`: `reported` so far, `estimate`, and `final_count`.
 
     Only records imported before `today` enter the estimate.
@@ -69,7 +69,8 @@ def nowcast(records: DataFrame, today: date, days: int = 14) -> DataFrame:
         .where("state_is_known")
         .selectExpr("*", "(settled_as_fast + 1) / (settled + 1) AS arrived_share", "settled_on_weekday + 1 AS busyness")
     )
-    state = Window.partitionBy("state").orderBy("days_ago").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Summed in a fixed order, so that reruns agree to the last bit.
+    state = Window.partitionBy("state").orderBy("days_ago").rowsBetween(-days, days)
     level = F.sum("reported").over(state) / F.sum(F.expr("busyness * arrived_share")).over(state)
     return recent_days.select(
         "state",
@@ -81,6 +82,6 @@ def nowcast(records: DataFrame, today: date, days: int = 14) -> DataFrame:
 
 
 @job
-def late_report_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_report_nowcast(spark: SparkSession, data_dir: str, *, today: date = NOWCAST_DAY, days: int = 14) -> DataFrame:
     """Estimate the last two weeks' final dose counts, so that late reports don't look like a slump."""
-    return nowcast(read_records(spark, data_dir), NOWCAST_DAY)
+    return nowcast(read_records(spark, data_dir), today, days)

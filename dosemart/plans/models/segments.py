@@ -40,7 +40,7 @@ def institution_profiles(records: DataFrame, min_records: int = MIN_RECORDS) ->
     )
 
 
-def with_segments(profiles: DataFrame, segments: int = 4) -> DataFrame:
+def with_segments(profiles: DataFrame, segments: int) -> DataFrame:
     """Add each institution's `segment`, numbered from 0.
 
     K-means draws its first centres partition by partition. The rows are therefore laid out by their
@@ -51,12 +51,13 @@ def with_segments(profiles: DataFrame, segments: int = 4) -> DataFrame:
     if size < 2:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*_SHARES)))
-    laid_out = points.repartition(2 + size // _ROWS_PER_PARTITION, "institution_id").sortWithinPartitions("institution_id")
+    partitions = 2 + size // _ROWS_PER_PARTITION
+    laid_out = points.repartition(partitions, "institution_id").sortWithinPartitions("institution_id")
     model = KMeans(k=segments, seed=_SEED, maxIter=50, tol=1e-3, predictionCol="segment").fit(laid_out)
     return model.transform(points).drop("features")
 
 
 @job
-def institution_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group institutions into four kinds, so that each is compared with its like."""
-    return with_segments(institution_profiles(read_records(spark, data_dir)))
+def institution_segments(spark: SparkSession, data_dir: str, *, segments: int = 4) -> DataFrame:
+    """Group institutions into kinds by whom they serve and when, so that each is compared with its like."""
+    return with_segments(institution_profiles(read_records(spark, data_dir)), segments)

@@ -16,7 +16,7 @@ def _last_of_each_day(reports: DataFrame) -> DataFrame:
     return latest_reports(reports.selectExpr("*", "date(notified_at) AS day"), per=["day"])
 
 
-def daily_occupancy(reports: DataFrame, carry_days: int = 6) -> DataFrame:
+def daily_occupancy(reports: DataFrame, carry_days: int) -> DataFrame:
     """Occupancy per state and day. A report stands until the hospital's next, but `carry_days` at most."""
     next_day = F.lead("day").over(Window.partitionBy("cnes").orderBy("day"))
     return (
@@ -85,9 +85,9 @@ def _read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def bed_daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def bed_daily_occupancy(spark: SparkSession, data_dir: str, *, carry_days: int = 6) -> DataFrame:
     """Daily intensive-care occupancy by state, carrying each hospital's last report over short silences."""
-    return daily_occupancy(_read_reports(spark, data_dir))
+    return daily_occupancy(_read_reports(spark, data_dir), carry_days)
 
 
 @job

@@ -19,6 +19,10 @@ def _rate(people: str, population: str) -> Column:
     return F.expr(f"if({population} > 0, {people} / {population}, NULL)")
 
 
+def _plain_place(state: str, city: str) -> dict[str, Column]:
+    return {"state": plain_form(state, spacing=" "), "city": plain_form(city, spacing=" ")}
+
+
 def coverage_by_city(records: DataFrame, cities: DataFrame) -> DataFrame:
     """Per census city: the patients who now live there, those with a second dose, and both as rates.
 
@@ -36,12 +40,12 @@ def coverage_by_city(records: DataFrame, cities: DataFrame) -> DataFrame:
     residents = (
         patients.groupBy("newest.state", "newest.city")
         .agg(F.expr("count(*) AS vaccinated"), F.expr("count_if(has_second) AS with_second"))
-        .select(plain_form("state").alias("state"), plain_form("city").alias("city"), "vaccinated", "with_second")
+        .withColumns(_plain_place("state", "city"))
         .groupBy("state", "city")
         .agg(F.expr("sum(vaccinated) AS vaccinated"), F.expr("sum(with_second) AS with_second"))
     )
     return (
-        cities.withColumns({"state": plain_form("uf"), "city": plain_form("municipio")})
+        cities.withColumns(_plain_place("uf", "municipio"))
         .join(residents, ["state", "city"], "left")
         .fillna(0, ["vaccinated", "with_second"])
         .select(

@@ -34,7 +34,7 @@ def waits_by_vaccine(records: DataFrame) -> DataFrame:
     )
 
 
-def overdue_patients(records: DataFrame, as_of: date, wait_days: int = RECALL_WAIT_DAYS) -> DataFrame:
+def overdue_patients(records: DataFrame, as_of: date, wait_days: int) -> DataFrame:
     """The patients whose second dose was due before a day and had not been given by then."""
     today = F.lit(as_of)
     return (
@@ -103,9 +103,11 @@ def dose_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def second_dose_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
+def second_dose_overdue(
+    spark: SparkSession, data_dir: str, *, as_of: date = RECALL_DAY, wait_days: int = RECALL_WAIT_DAYS
+) -> DataFrame:
     """The recall list: people who started a course and are overdue for the second dose."""
-    return overdue_patients(read_records(spark, data_dir), RECALL_DAY)
+    return overdue_patients(read_records(spark, data_dir), as_of, wait_days)
 
 
 @job

@@ -36,7 +36,7 @@ def doses_by_place(records: DataFrame) -> DataFrame:
     )
 
 
-def busiest_institutions(records: DataFrame, places: int = 10) -> DataFrame:
+def busiest_institutions(records: DataFrame, places: int) -> DataFrame:
     """The institutions on each state's first places by doses; equal counts share a place."""
     sites = (
         facts_of(records)
@@ -79,9 +79,9 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def top_institutions_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten busiest institutions of each state, and their shares of its doses."""
-    return busiest_institutions(read_records(spark, data_dir))
+def top_institutions_per_state(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
+    """The busiest institutions of each state, and their shares of its doses."""
+    return busiest_institutions(read_records(spark, data_dir), places)
 
 
 @job

@@ -26,7 +26,7 @@ def lag_by_sender(records: DataFrame) -> DataFrame:
     ).selectExpr(*sender, "size AS documents", "over_30_days", "median_days", "p95_days", "mean AS mean_days")
 
 
-def pauses(records: DataFrame, min_idle_days: int = 7) -> DataFrame:
+def pauses(records: DataFrame, min_idle_days: int) -> DataFrame:
     """The idle stretches between two active days of an institution, each with the streak before it.
 
     The windows see one row per institution and day, however many doses it gave.
@@ -57,6 +57,6 @@ def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def institution_pauses(spark: SparkSession, data_dir: str) -> DataFrame:
+def institution_pauses(spark: SparkSession, data_dir: str, *, min_idle_days: int = 7) -> DataFrame:
     """The stretches of a week or more in which an active institution gave no dose."""
-    return pauses(read_records(spark, data_dir))
+    return pauses(read_records(spark, data_dir), min_idle_days)

@@ -65,7 +65,7 @@ def parse_pages(pages: DataFrame, source_type: str, keep: Sequence[str] = ()) ->
     return (
         pages.withColumn("typed", _parse_whole(_envelope(hit_type)))
         .withColumn("untyped", F.when(~F.expr(regular), _parse_whole("string")))
-        .withColumn("loose", F.when(F.expr(irregular), F.from_json("response_body", _envelope("string"))))
+        .withColumn("loose", F.when(F.expr(irregular), F.from_json("response_body", _envelope("string"), _STRICT_JSON)))
         .withColumn("loose_hits", one_by_one)
         .selectExpr(
             *keep,

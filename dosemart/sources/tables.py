@@ -39,9 +39,13 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its stated schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +58,7 @@ def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Loads use this, because a stated schema would turn a missing column into nulls or defaults.
     """
-    return require_columns(spark.read.parquet(f"{data_dir}/vaccination_records.parquet"))
+    return require_columns(spark.read.parquet(table_path(data_dir, "vaccination_records")))
 
 
 def read_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,16 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def names_in(self, folder: str) -> list[str]:
+        """The sorted names of what lies directly in a folder; none if there is no such folder."""
+        if not self.exists(folder):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of everything under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def data_files(self, folder: str) -> Iterator[str]:
         """The paths, relative to a folder, of the files in it that Spark would read."""
         for status in self._fs.listStatus(self._path(folder)):

@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class ScratchFolder:
-    """A new, uniquely named folder in the shared folder: the only kind that the library removes."""
+    """A new, uniquely named folder in the shared folder, which its maker may remove again."""
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
@@ -33,9 +33,9 @@ class ScratchFolder:
     def path(self) -> str:
         return self._path
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, **writer_options: int | str) -> DataFrame:
         """Write the rows here and read them back, which cuts their lineage."""
-        rows.write.parquet(self._path)
+        rows.write.options(**writer_options).parquet(self._path)
         return self._spark.read.schema(rows.schema).parquet(self._path)
 
     def remove(self) -> None:

@@ -3,15 +3,14 @@
     <root>/<table>/                    what readers see
     <root>/_drafts/<table>-<unique>/   being written, or left by a run that stopped
     <root>/_outgoing/<table>/          the old version, for the moment in which it is replaced
-    <root>/_retired/<table>/<time>/    replaced versions, kept for rollback
+    <root>/_history/<table>/<time>/    replaced versions, kept for comparison and rollback
 
-Nothing is deleted here; expire `_drafts` and `_retired` with the storage's retention rules.
-A table may have one writer at a time.
+No published data is ever deleted here. A table may have one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -25,13 +24,48 @@ from dosemart.storage.scratch import ScratchFolder
 _NOTE_FILE = "_NOTE.json"
 
 
+class NoEarlierVersionError(LookupError):
+    """A table that was never replaced cannot be rolled back."""
+
+
 @dataclass(frozen=True)
 class Draft:
-    """A completely written table that readers cannot see yet."""
+    """Completely written rows that readers cannot see yet."""
 
     name: str
     path: str
-    schema: StructType
+    schema: StructType | None = None
+
+
+class Addition:
+    """Rows that are written aside, and become part of a table as new files on `commit`.
+
+    Spark's own append would also commit the task output that a killed run left in the table's folder,
+    and so add those rows twice. Files that are written aside cannot be picked up in that way.
+    """
+
+    def __init__(self, warehouse: "Warehouse", name: str, rows: DataFrame, partition_by: Sequence[str] = ()):
+        written = Observation()
+        self._warehouse = warehouse
+        self._draft = warehouse.draft(name, rows.observe(written, F.expr("count(*) AS rows")), partition_by)
+        self.row_count: int = written.get["rows"]
+
+    def commit(self) -> int:
+        """Add the files, creating the table if need be. Return how many rows they hold."""
+        warehouse, draft = self._warehouse, self._draft
+        warehouse.settle(draft.name)
+        if not warehouse.exists(draft.name):
+            warehouse.publish(draft)
+            return self.row_count
+        if self.row_count:
+            for file in warehouse.files.data_files(draft.path):
+                warehouse.files.move(f"{draft.path}/{file}", f"{warehouse.path(draft.name)}/{file}")
+        self.discard()
+        return self.row_count
+
+    def discard(self) -> None:
+        """Remove the draft folder that this addition made."""
+        self._warehouse.files.remove(self._draft.path)
 
 
 class Warehouse:
@@ -40,8 +74,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else ScratchFolder(spark, "warehouse").path
-        self._files = FileSystem(spark, self.root)
-        self._schemas: dict[str, StructType] = {}
+        self.files = FileSystem(spark, self.root)
+        self._schemas: dict[str, StructType | None] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -62,9 +96,9 @@ class Warehouse:
     def note(self, name: str) -> dict[str, str]:
         """The note that was published together with a table; empty if there is none."""
         folder = self._readable_path(name)
-        if folder is None or not self._files.exists(f"{folder}/{_NOTE_FILE}"):
+        if folder is None or not self.files.exists(f"{folder}/{_NOTE_FILE}"):
             return {}
-        return json.loads(self._files.read_text(f"{folder}/{_NOTE_FILE}"))
+        return json.loads(self.files.read_text(f"{folder}/{_NOTE_FILE}"))
 
     def register_views(self, names: Iterable[str]) -> None:
         """Make those of the named tables that exist available to `spark.sql`."""
@@ -73,58 +107,65 @@ class Warehouse:
 
     def draft(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
         """Write the next version of a table without publishing it."""
-        path = self.path(f"_drafts/{name}-{uuid.uuid4().hex}")
+        path = self._new_draft_path(name)
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
         return Draft(name, path, rows.schema)
 
-    def publish(self, draft: Draft, note: dict[str, str] | None = None) -> str | None:
-        """Swap a draft in, together with its note. Return where the replaced version now lies."""
+    def publish(self, draft: Draft, note: dict[str, str] | None = None) -> None:
+        """Swap a draft in, together with its note."""
         if note:
-            self._files.write_text(f"{draft.path}/{_NOTE_FILE}", json.dumps(note))
-        self._settle(draft.name)
+            self.files.write_text(f"{draft.path}/{_NOTE_FILE}", json.dumps(note))
+        self.settle(draft.name)
         table = self.path(draft.name)
-        if self._files.exists(table):
-            self._files.move(table, self._outgoing_path(draft.name))
-        self._files.move(draft.path, table)
+        if self.files.exists(table):
+            self.files.move(table, self._outgoing_path(draft.name))
+        self.files.move(draft.path, table)
         self._schemas[draft.name] = draft.schema
-        return self._settle(draft.name)
+        self.settle(draft.name)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows, which may come from the table itself, its whole content; read it back."""
         self.publish(self.draft(name, rows, partition_by))
         return self.read(name)
 
+    def replace_files(self, name: str, write: Callable[[str], None]) -> None:
+        """Publish files of another format, which `write` puts into the new folder that it is given."""
+        path = self._new_draft_path(name)
+        write(path)
+        self.publish(Draft(name, path))
+
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Add the rows as new files, creating the table if need be. Return how many they are.
+        """Add the rows as new files, creating the table if need be. Return how many they are."""
+        return Addition(self, name, rows, partition_by).commit()
+
+    def history(self, name: str) -> list[str]:
+        """The replaced versions of a table, oldest first, as names that `read` accepts."""
+        return [f"_history/{name}/{time}" for time in self.files.names_in(self.path(f"_history/{name}"))]
+
+    def roll_back(self, *names: str) -> None:
+        """Swap tables with the versions that they replaced. Doing so twice restores them."""
+        for name in names:
+            self.settle(name)
+            if not self.history(name):
+                raise NoEarlierVersionError(f"table {name} has no earlier version")
+        for name in names:
+            self.publish(Draft(name, self.path(self.history(name)[-1])))
+
+    def settle(self, name: str) -> None:
+        """End a swap: file the outgoing version, or put it back if no new one took its place."""
+        outgoing = self._outgoing_path(name)
+        if not self.files.exists(outgoing):
+            return
+        if self.files.exists(self.path(name)):
+            self.files.move(outgoing, self.path(f"_history/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
+        else:
+            self.files.move(outgoing, self.path(name))
 
-        Spark's own append would also commit the task output that a killed run left in the table's
-        folder, and so add those rows twice. Files that are written aside cannot be picked up.
-        """
-        written = Observation()
-        draft = self.draft(name, rows.observe(written, F.expr("count(*) AS rows")), partition_by)
-        added = written.get["rows"]
-        self._settle(name)
-        if not self.exists(name):
-            self.publish(draft)
-        elif added:
-            for file in self._files.data_files(draft.path):
-                self._files.move(f"{draft.path}/{file}", f"{self.path(name)}/{file}")
-        return added
+    def _new_draft_path(self, name: str) -> str:
+        return self.path(f"_drafts/{name.replace('/', '-')}-{uuid.uuid4().hex}")
 
     def _outgoing_path(self, name: str) -> str:
         return self.path(f"_outgoing/{name}")
 
     def _readable_path(self, name: str) -> str | None:
-        return next(filter(self._files.exists, (self.path(name), self._outgoing_path(name))), None)
-
-    def _settle(self, name: str) -> str | None:
-        """End a swap: retire the outgoing version, or put it back if no new one took its place."""
-        outgoing = self._outgoing_path(name)
-        if not self._files.exists(outgoing):
-            return None
-        if not self._files.exists(self.path(name)):
-            self._files.move(outgoing, self.path(name))
-            return None
-        retired = self.path(f"_retired/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
-        self._files.move(outgoing, retired)
-        return retired
+        return next(filter(self.files.exists, (self.path(name), self._outgoing_path(name))), None)

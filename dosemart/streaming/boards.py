@@ -9,11 +9,34 @@ from pyspark.sql import functions as F
 from dosemart.catalog import job
 from dosemart.model import CONTRACT_COLUMNS, DEFAULTS
 from dosemart.operators.courses import courses, dated_doses
+from dosemart.operators.upserts import MAX_CHANGE_SETS, KeyedTable
 from dosemart.sources.beds import intensive_care_reports, latest_reports
 from dosemart.sources.search import parse_pages, source_struct
-from dosemart.sources.tables import PAGE_SCHEMA, read_records, read_table, text_schema
+from dosemart.sources.tables import PAGE_SCHEMA, table_path, text_schema
 from dosemart.storage.warehouse import Warehouse
-from dosemart.streaming.upserts import LARGE_TABLE_MERGE_INTERVAL, UpsertStream
+from dosemart.streaming.runner import StreamJob
+
+
+class UpsertStream(StreamJob):
+    """A streaming aggregation whose changed rows are upserted into the table of the job's name.
+
+    A small table is rewritten by every batch, so that a dashboard can read its folder as plain Parquet.
+    """
+
+    table_schema: str
+    keys: tuple[str, ...]
+    max_change_sets = 0
+    output_mode = "update"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._table = KeyedTable(warehouse, self.name, self.table_schema, self.keys, self.max_change_sets)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._table.upsert(batch)
+
+    def result(self) -> DataFrame:
+        return self._table.read()
 
 
 class PatientStatusStream(UpsertStream):
@@ -23,7 +46,7 @@ class PatientStatusStream(UpsertStream):
     input_schema = text_schema(["paciente_id", "vacina_codigo", "vacina_dataaplicacao", "vacina_descricao_dose"])
     table_schema = "patient_id string, first_day date, second_day date, last_day date, status string"
     keys = ("patient_id",)
-    merge_every = LARGE_TABLE_MERGE_INTERVAL
+    max_change_sets = MAX_CHANGE_SETS
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         status = (
@@ -46,7 +69,10 @@ class BedBoardStream(UpsertStream):
 
 
 class FeedMonitorStream(UpsertStream):
-    """The gates' null and content checks, over day-long windows of the feed that start every six hours."""
+    """The gates' null and content checks, over day-long windows of the feed that start every six hours.
+
+    A page that lands twice counts once.
+    """
 
     name = "live_feed_quality"
     input_schema = PAGE_SCHEMA
@@ -59,37 +85,40 @@ class FeedMonitorStream(UpsertStream):
     def transform(self, arriving: DataFrame) -> DataFrame:
         required = [column for column in CONTRACT_COLUMNS if column not in DEFAULTS]
         incomplete = " OR ".join(f"record.{column} IS NULL" for column in required)
-        pages = parse_pages(arriving, source_struct(required), keep=["fetched_at"]).selectExpr(
+        pages = parse_pages(arriving, source_struct(required), keep=["page_id", "fetched_at"]).selectExpr(
+            "page_id",
             "fetched_at",
             "hits IS NULL AS failed",
             "array_size(array_compact(hits._source)) AS records",
             f"array_size(filter(hits._source, record -> record.paciente_id IS NOT NULL AND ({incomplete}))) AS nulls",
         )
         return (
-            pages.groupBy(F.window("fetched_at", "24 hours", "6 hours"))
+            pages.dropDuplicates(["page_id"])
+            .groupBy(F.window("fetched_at", "24 hours", "6 hours"))
             .agg(
                 F.expr("count(*) AS pages"),
                 F.expr("count_if(failed) AS failed_pages"),
                 F.expr("coalesce(sum(records), 0) AS record_count"),
                 F.expr("coalesce(sum(nulls), 0) AS null_records"),
             )
-            .selectExpr("window.start AS window_start", "* EXCEPT (window)", "record_count = 0 OR null_records > 0 AS alert")
+            .selectExpr("window.start AS window_start", "* EXCEPT (window)")
+            .withColumn("alert", F.expr("record_count = 0 OR null_records > 0"))
         )
 
 
 @job
 def stream_patient_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track whether each patient has started or completed the course as doses arrive."""
-    return PatientStatusStream(Warehouse(spark, output_dir)).replay(read_records(spark, data_dir))
+    return PatientStatusStream(Warehouse(spark, output_dir)).backfill(table_path(data_dir, "vaccination_records"))
 
 
 @job
 def stream_bed_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a live board of every hospital's latest intensive-care report, flagging the full ones."""
-    return BedBoardStream(Warehouse(spark, output_dir)).replay(read_table(spark, data_dir, "bed_pages"))
+    return BedBoardStream(Warehouse(spark, output_dir)).backfill(table_path(data_dir, "bed_pages"))
 
 
 @job
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the delta feed in sliding windows, and flag those that are empty or hold incomplete records."""
-    return FeedMonitorStream(Warehouse(spark, output_dir)).replay(read_table(spark, data_dir, "vaccination_pages"))
+    return FeedMonitorStream(Warehouse(spark, output_dir)).backfill(table_path(data_dir, "vaccination_pages"))

@@ -1,161 +1,167 @@
-"""Streams that keep counts current under repeats, late arrivals and corrections."""
+"""Streams that keep counts current under repeats, late arrivals and corrections.
+
+A repeat may come at any time, so no watermark could ever drop what was counted. It is remembered in
+Parquet tables rather than in the executors' state. Each batch finds out there what it changes, adds
+that to the totals, and then stores it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosemart.catalog import job
 from dosemart.functions.parsing import day_of
-from dosemart.functions.rows import packed
 from dosemart.model import IMMUNIZATION, VACCINES
-from dosemart.operators.frames import cached
-from dosemart.operators.increments import matching_rows, measured_delta
+from dosemart.operators.frames import cached, run_concurrently
+from dosemart.operators.increments import missing_rows, newer_versions
 from dosemart.operators.star import project
+from dosemart.operators.upserts import KeyedTable
 from dosemart.plans.reports.cubes import supplier_totals
 from dosemart.sources.registry import feed_versions
-from dosemart.sources.tables import PAGE_SCHEMA, read_records, read_table, text_schema
+from dosemart.sources.tables import PAGE_SCHEMA, table_path, text_schema
 from dosemart.storage.warehouse import Warehouse
 from dosemart.streaming.runner import StreamJob
-from dosemart.streaming.upserts import LARGE_TABLE_MERGE_INTERVAL, UpsertStream, UpsertTable
+from dosemart.streaming.totals import RunningTotals
 
 TIMELY_DAYS = 7
 
 
 class SupplierReportStream(StreamJob):
-    """The supplier report, rebuilt after each batch from two small things that the stream tallies.
+    """The supplier report, rebuilt after each batch from one small table of tallies.
 
-    These are the different facts per vaccine id and the rows of the vaccines dimension. A spelling that
-    arrives late thus counts the earlier facts too, without their being read again.
+    It holds the different facts per vaccine id, and the records per spelling of that vaccine. A spelling
+    that arrives late thus counts the earlier facts too, without their being counted again.
     """
 
     name = "live_supplier_report"
     input_schema = text_schema(dict.fromkeys(IMMUNIZATION.sources + VACCINES.sources))
-    output_mode = "complete"
 
-    def transform(self, arriving: DataFrame) -> DataFrame:
-        facts = project(arriving, IMMUNIZATION).dropDuplicates().selectExpr("true AS is_fact", "vaccines_id AS id")
-        spellings = project(arriving, VACCINES, keep=["false AS is_fact"])
-        return spellings.unionByName(facts, allowMissingColumns=True).groupBy(*spellings.columns).count()
+    _COUNTED = "live_supplier_facts"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        spelling = text_schema(VACCINES.columns)
+        self._tallies = RunningTotals(warehouse, "live_supplier_tallies", spelling, "facts", "records")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as tallies:
-            doses = tallies.where("is_fact").selectExpr("id AS vaccines_id", "count")
-            self.warehouse.replace(self.name, supplier_totals(doses, tallies.where("NOT is_fact")))
+        facts = project(batch, IMMUNIZATION)
+        with cached(missing_rows(self.warehouse, self._COUNTED, facts, prune_on="jab_date")) as new_facts:
+            spellings = project(batch, VACCINES, keep=["0 AS facts", "1 AS records"])
+            doses = new_facts.selectExpr("vaccines_id AS id", "1 AS facts", "0 AS records")
+            self._tallies.add(spellings.unionByName(doses, allowMissingColumns=True), batch_id)
+            run_concurrently(
+                self.warehouse.spark,
+                lambda: self.warehouse.append(self._COUNTED, new_facts.sortWithinPartitions("jab_date")),
+                self._publish_report,
+            )
+
+    def _publish_report(self) -> None:
+        tallies = self._tallies.read()
+        doses = tallies.where("facts > 0").selectExpr("id AS vaccines_id", "facts AS count")
+        self.warehouse.replace(self.name, supplier_totals(doses, tallies.where("records > 0")))
 
     def result(self) -> DataFrame:
         return self.warehouse.read_or_empty(self.name, "supplier string, vaccine string, total bigint")
 
 
-class DailyDosesStream(UpsertStream):
+class DailyDosesStream(StreamJob):
     """Documents per state and dose day, and those of them that were never imported in time.
 
     A document is counted once when it is first seen, and once more when it is first seen as timely. The
-    late ones are the difference, so that a timely record which arrives last needs no retraction.
+    late ones are the difference, which a timely record lowers even if it arrives last.
     """
 
     name = "live_daily_doses"
     input_schema = text_schema(["document_id", "estabelecimento_uf", "vacina_dataaplicacao", "data_importacao"])
-    table_schema = "state string, dose_day date, documents bigint, late_documents bigint"
-    keys = ("state", "dose_day")
+
+    _COUNTED = "live_daily_documents"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._totals = RunningTotals(warehouse, self.name, "state string, dose_day date", "documents", "late_documents")
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        dose_day = day_of("vacina_dataaplicacao")
-        is_timely = F.datediff(day_of("data_importacao"), dose_day) <= TIMELY_DAYS
-        marks = F.when(is_timely, F.lit(["seen", "timely"])).otherwise(F.lit(["seen"]))
+        is_timely = F.datediff(day_of("data_importacao"), "dose_day") <= TIMELY_DAYS
         return (
-            arriving.select(
-                F.expr("estabelecimento_uf AS state"), dose_day.alias("dose_day"), "document_id", F.explode(marks).alias("mark")
-            )
+            arriving.withColumn("dose_day", day_of("vacina_dataaplicacao"))
+            .withColumn("is_timely", is_timely)
             .where("dose_day IS NOT NULL")
-            .dropDuplicates()
-            .groupBy("state", "dose_day")
-            .agg(
-                F.expr("count_if(mark = 'seen') AS documents"),
-                F.expr("count_if(mark = 'seen') - count_if(mark = 'timely') AS late_documents"),
+            .selectExpr(
+                "estabelecimento_uf AS state",
+                "dose_day",
+                "document_id",
+                "explode(if(is_timely, array('seen', 'timely'), array('seen'))) AS mark",
             )
         )
 
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(missing_rows(self.warehouse, self._COUNTED, batch, prune_on="dose_day")) as new_marks:
+            changes = new_marks.selectExpr(
+                "state", "dose_day", "int(mark = 'seen') AS documents", "if(mark = 'seen', 1, -1) AS late_documents"
+            )
+            self._totals.add(changes, batch_id)
+            self.warehouse.append(self._COUNTED, new_marks.sortWithinPartitions("dose_day"))
+
+    def result(self) -> DataFrame:
+        return self._totals.read()
+
 
 class NetDocumentsStream(StreamJob):
     """Standing documents by state, vaccine and dose label, which corrections move and withdrawals end.
 
     A table holds each document's standing version. A batch looks up only its own documents there, takes
-    a replaced version out of the counts and puts the new one in. The counts are published with the id
-    of their batch, so a repeated batch is not counted again.
+    a replaced version out of the counts and puts the new one in.
     """
 
     name = "live_document_counts"
     input_schema = PAGE_SCHEMA
 
-    _GROUP = {"estabelecimento_uf": "state", "vacina_codigo": "vaccines_id", "vacina_descricao_dose": "vaccines_dose"}
-    _VERSION = ("data_importacao", "withdrawn", *_GROUP.values())
-    _COUNT_SCHEMA = f"{text_schema(_GROUP.values())}, active bigint, withdrawn bigint"
+    _SOURCES = ("estabelecimento_uf", "vacina_codigo", "vacina_descricao_dose")
+    _GROUP = ("state", "vaccines_id", "vaccines_dose")
+    _VERSION_ORDER = ("data_importacao", "withdrawn", *_GROUP)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        schema = f"document_id string, data_importacao string, withdrawn boolean, {text_schema(self._GROUP.values())}"
-        self._standing = UpsertTable(
-            warehouse, "live_standing_documents", schema, ["document_id"], LARGE_TABLE_MERGE_INTERVAL
-        )
+        group = text_schema(self._GROUP)
+        version = f"document_id string, data_importacao string, withdrawn boolean, {group}"
+        self._standing = KeyedTable(warehouse, "live_standing_documents", version, ["document_id"])
+        self._totals = RunningTotals(warehouse, self.name, group, "active", "withdrawn")
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        versions = feed_versions(arriving, list(self._GROUP)).where("document_id IS NOT NULL")
-        return versions.withColumnsRenamed(self._GROUP)
+        versions = feed_versions(arriving, self._SOURCES).where("document_id IS NOT NULL")
+        return versions.withColumnsRenamed(dict(zip(self._SOURCES, self._GROUP, strict=True)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The counts go first: until they are published, the standing versions must be the old ones.
-        with measured_delta(batch) as delta:
-            stored = matching_rows(self._standing.versions(), delta, ["document_id"])
-            with cached(self._replacements(stored, delta.rows)) as replacements:
-                if self.warehouse.note(self.name).get("batch_id") != str(batch_id):
-                    draft = self.warehouse.draft(self.name, self._counts_after(replacements))
-                    self.warehouse.publish(draft, {"batch_id": str(batch_id)})
-                self._standing.upsert(replacements.select("document_id", "new.*"), batch_id)
-
-    def _replacements(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The documents whose standing version changes, with the `old` one, if any, and the `new`."""
-        version = packed(self._VERSION)
-        return (
-            stored.unionByName(arrived, allowMissingColumns=True)
-            .groupBy("document_id")
-            .agg(F.max(F.when(F.col("batch_id").isNotNull(), version)).alias("old"), F.max(version).alias("new"))
-            .where("old IS DISTINCT FROM new")
-        )
-
-    def _counts_after(self, replacements: DataFrame) -> DataFrame:
-        changes = (
-            replacements.selectExpr("stack(2, old, -1L, new, 1L) AS (version, change)")
-            .where("version IS NOT NULL")
-            .selectExpr(
-                *(f"version.{column}" for column in self._GROUP.values()),
-                "if(version.withdrawn, 0, change) AS active",
-                "if(version.withdrawn, change, 0) AS withdrawn",
+        stored = self._standing.versions()
+        with cached(batch), cached(newer_versions(stored, batch, "document_id", self._VERSION_ORDER)) as replaced:
+            changes = (
+                replaced.selectExpr("stack(2, old, -1, new, 1) AS (version, change)")
+                .where("version IS NOT NULL")
+                .selectExpr(
+                    *(f"version.{column}" for column in self._GROUP),
+                    "if(version.withdrawn, 0, change) AS active",
+                    "if(version.withdrawn, change, 0) AS withdrawn",
+                )
             )
-        )
-        return (
-            self.result()
-            .unionByName(changes)
-            .groupBy(*self._GROUP.values())
-            .agg(F.expr("sum(active) AS active"), F.expr("sum(withdrawn) AS withdrawn"))
-            .where("active > 0 OR withdrawn > 0")
-        )
+            self._totals.add(changes, batch_id)
+            self._standing.upsert(replaced.select("document_id", "new.*"))
 
     def result(self) -> DataFrame:
-        return self.warehouse.read_or_empty(self.name, self._COUNT_SCHEMA)
+        return self._totals.read()
 
 
 @job
 def stream_supplier_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the supplier and vaccine report current while records stream in."""
-    return SupplierReportStream(Warehouse(spark, output_dir)).replay(read_records(spark, data_dir))
+    return SupplierReportStream(Warehouse(spark, output_dir)).backfill(table_path(data_dir, "vaccination_records"))
 
 
 @job
 def stream_daily_doses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep live counts of documents per state and dose day, however late or often they arrive."""
-    return DailyDosesStream(Warehouse(spark, output_dir)).replay(read_records(spark, data_dir))
+    return DailyDosesStream(Warehouse(spark, output_dir)).backfill(table_path(data_dir, "vaccination_records"))
 
 
 @job
 def stream_net_document_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep live counts of documents that go down again when one is corrected or withdrawn."""
-    return NetDocumentsStream(Warehouse(spark, output_dir)).replay(read_table(spark, data_dir, "vaccination_pages"))
+    return NetDocumentsStream(Warehouse(spark, output_dir)).backfill(table_path(data_dir, "vaccination_pages"))

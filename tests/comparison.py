@@ -1,6 +1,7 @@
-"""Comparing a job's rows with those of its DuckDB query."""
+"""Comparing the rows and files that a job gives with the expected ones."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -38,3 +39,14 @@ def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> No
     found_rows, expected_rows = _row_counts(found), _row_counts(expected.to_arrow_table())
     surplus, missing = list(found_rows - expected_rows), list(expected_rows - found_rows)
     assert (surplus[:3], missing[:3]) == ([], []), f"{len(surplus)} surplus and {len(missing)} missing rows"
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or the named columns of them, as sorted tuples; nulls come first."""
+    rows = (frame.select(*columns) if columns else frame).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def data_files(folder: str) -> dict[str, int]:
+    """The Parquet files under a local folder, each with the time of its last change."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

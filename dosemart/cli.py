@@ -16,7 +16,9 @@ from dosemart.operators.gates import GateError
 from dosemart.operators.star import MissingColumnsError
 from dosemart.plans.loads.delta import compact_tables, load_pages
 from dosemart.plans.loads.full import deliver_reports, refresh_with_reports, status_table
+from dosemart.plans.loads.repairs import repair_values
 from dosemart.plans.loads.staging import accept_files
+from dosemart.plans.quality.published import audit_warehouse
 from dosemart.plans.reports.cubes import PUBLISHED_REPORTS
 from dosemart.session import build_session
 from dosemart.sources.delimited import land_lines, read_extract
@@ -105,6 +107,8 @@ def _load(options: argparse.Namespace) -> None:
         records = accept_files(warehouse, land_lines(spark, options.state_files), contract)
     else:
         records = spark.read.parquet(options.parquet)
+    if options.repair:
+        records = repair_values(records)
     result = refresh_with_reports(warehouse, records, options.load_id, contract)
     status_table(warehouse, result).show(truncate=False)
     if result.failure:
@@ -136,6 +140,10 @@ def _query(options: argparse.Namespace) -> None:
     _deliver(warehouse.spark.sql(options.query), options)
 
 
+def _audit(options: argparse.Namespace) -> None:
+    _deliver(audit_warehouse(_warehouse(options)), options)
+
+
 def _compact(options: argparse.Namespace) -> None:
     compact_tables(_warehouse(options))
 
@@ -174,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--state-files", metavar="PATH", help="';'-separated files whose headers differ")
     delivery.add_argument("--parquet", metavar="PATH", help="records that are already split into text columns")
     load.add_argument("--contract", metavar="FILE", help="a JSON object whose keys are further required columns")
+    load.add_argument("--repair", action="store_true", help="first bring dates, ages, codes and labels into one form")
     load.add_argument("--load-id", help="a name for this load; repeat it to resume the load after a stop")
 
     delta = command("delta", _delta, "add search responses to the star tables, and renew the reports", warehouse)
@@ -187,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running at an interval such as '5 minutes'")
 
     command("sql", _query, "query the published tables by name", warehouse, result).add_argument("query")
+    command("audit", _audit, "check the nulls, repeats and keys of the published tables", warehouse, result)
     command("compact", _compact, "rewrite the star tables, sorted, after many small deltas", warehouse)
     roll_back = command("rollback", _roll_back, "swap tables with the versions that they replaced", warehouse)
     roll_back.add_argument("tables", nargs="+", metavar="table")

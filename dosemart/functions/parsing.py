@@ -51,6 +51,27 @@ def dose_number(column: str) -> Column:
     return F.regexp_extract(column, "[0-9]", 0)
 
 
+def dose_kind(column: str) -> Column:
+    """What a dose label stands for: 'first', 'second', 'booster' or 'single'; null if it doesn't say.
+
+    Some systems number a booster as the third or a later dose.
+    """
+    label = F.col(column)
+    return (
+        F.when(label.rlike("(?i)refor"), "booster")
+        .when(label.rlike("^[^0-9]*1"), "first")
+        .when(label.rlike("^[^0-9]*2"), "second")
+        .when(label.rlike("^[^0-9]*[3-9]"), "booster")
+        .when(label.rlike("(?i)nica"), "single")
+    )
+
+
+def years_between(born: str, day: str) -> Column:
+    """The completed years of life on a day, from two date columns."""
+    before_birthday = f"100 * month({day}) + day({day}) < 100 * month({born}) + day({born})"
+    return F.expr(f"year({day}) - year({born}) - int({before_birthday})")
+
+
 def age_band(age: Column) -> Column:
     """The first year of the ten-year band that holds an age; the oldest band is open."""
     return F.when(age >= OLDEST_AGE_BAND, OLDEST_AGE_BAND).otherwise(age - age % 10)

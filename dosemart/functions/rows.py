@@ -21,6 +21,7 @@ def any_null(columns: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"{quoted(column)} IS NULL" for column in columns) or "false")
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The sorted array of the names whose condition holds."""
-    return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))
+def names_where(conditions: Mapping[str, str]) -> Column:
+    """The sorted array of the names whose SQL condition holds."""
+    names = ", ".join(f"if({conditions[name]}, '{name}', NULL)" for name in sorted(conditions))
+    return F.expr(f"array_compact(array({names}))")

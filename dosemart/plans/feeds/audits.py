@@ -21,9 +21,9 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"(?=\s*+([,\]}])?)'
 
 _JSON_TYPE = """
     CASE WHEN value IS NULL THEN 'null'
-         WHEN left(value, 1) IN (',', ']', '}') THEN 'string'
-         WHEN left(value, 1) = '{' THEN 'object'
-         WHEN left(value, 1) = '[' THEN 'array'
+         WHEN ascii(value) IN (ascii(','), ascii(']'), ascii('}')) THEN 'string'
+         WHEN startswith(value, '{') THEN 'object'
+         WHEN startswith(value, '[') THEN 'array'
          WHEN value IN ('true', 'false') THEN 'boolean'
          WHEN value RLIKE '^-?[0-9]+$' THEN 'integer'
          ELSE 'float'

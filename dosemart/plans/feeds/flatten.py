@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosemart.catalog import job
+from dosemart.functions.rows import quoted
 from dosemart.model import CONTRACT_COLUMNS
 from dosemart.sources.beds import bed_reports
 from dosemart.sources.search import read_hits, source_struct
@@ -54,19 +55,21 @@ def _column_names(fields: Iterable[str], taken: Iterable[str]) -> dict[str, str]
     return names
 
 
-def _typed(text: Column, column_type: str) -> Column:
-    return F.from_json(text, column_type) if "<" in column_type else text.try_cast(column_type)
+def _typed(column: str, column_type: str) -> Column:
+    if "<" in column_type:
+        return F.from_json(column, column_type).alias(column)
+    return F.expr(f"try_cast({quoted(column)} AS {column_type}) AS {quoted(column)}")
 
 
 def flatten_hits(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per hit of any search service: `keep`, hit_no, hit_id and one column per source field."""
-    fields = discover_fields(pages)
+    types = discover_fields(pages)
     leading = [*keep, "hit_no", "hit_id"]
-    source = F.col("source")
-    columns = (
-        _typed(source[field], fields[field]).alias(name) for field, name in _column_names(fields, leading).items()
-    )
-    return read_hits(pages, "map<string, string>", keep).select(*leading, *columns)
+    names = _column_names(types, leading)
+    # A cast renames by position, and so also reaches fields whose names differ only in case.
+    renamed = F.col("source").cast(source_struct(names.values()))
+    hits = read_hits(pages, source_struct(types), keep).withColumn("source", renamed).select(*leading, "source.*")
+    return hits.select(*leading, *(_typed(name, types[field]) for field, name in names.items()))
 
 
 @job

@@ -17,7 +17,7 @@ from dosemart.catalog import job
 from dosemart.functions.parsing import day_of
 from dosemart.functions.text import plain_form
 from dosemart.operators.courses import IS_FIRST, IS_SECOND, dated_doses
-from dosemart.operators.joins import join_with_nulls, lookup_table
+from dosemart.operators.joins import join_with_nulls, key_hash, lookup_table, possible_matches
 from dosemart.operators.versions import earliest, latest
 from dosemart.sources.tables import read_records
 from dosemart.storage.scratch import store
@@ -28,16 +28,25 @@ _DETAIL_LOG_ODDS = {"postal_area": 3.0, "vaccine": 1.0, "site": 0.5}
 
 
 def _described_doses(records: DataFrame) -> DataFrame:
+    """The doses of patients whose birth date, sex and home are known, with that `person` and `details`."""
+    city = "paciente_endereco_nmmunicipio"
+    plain_cities = lookup_table(records.select(city).distinct().withColumn("city", plain_form(city)))
     doses = dated_doses(
-        records.dropna(subset=["paciente_enumsexobiologico", "paciente_endereco_uf", "paciente_endereco_nmmunicipio"]),
+        records.dropna(subset=["paciente_enumsexobiologico", "paciente_endereco_uf"]).join(plain_cities, city),
         day_of("paciente_datanascimento").alias("birthdate"),
         F.expr("paciente_enumsexobiologico AS gender"),
         F.expr("upper(paciente_endereco_uf) AS state"),
-        F.expr("paciente_endereco_nmmunicipio AS city"),
-        F.expr("struct(paciente_endereco_cep AS postal_area, vacina_codigo AS vaccine, estabelecimento_valor AS site)").alias("details"),
+        "city",
+        F.expr("paciente_endereco_cep AS postal_area"),
+        F.expr("estabelecimento_valor AS site"),
+    )
+    return doses.where("birthdate IS NOT NULL").selectExpr(
+        "patient_id",
+        "struct(birthdate, gender, state, city) AS person",
+        "day",
+        "number",
+        "struct(postal_area, vaccines_id AS vaccine, site) AS details",
     )
-    person = F.struct("birthdate", "gender", "state", plain_form("city").alias("city"))
-    return doses.where("birthdate IS NOT NULL").select("patient_id", person.alias("person"), "day", "number", "details")
 
 
 def _candidates(doses: DataFrame) -> DataFrame:
@@ -45,41 +54,37 @@ def _candidates(doses: DataFrame) -> DataFrame:
     same_dose = doses.selectExpr(
         "patient_id",
         "struct('same_dose' AS evidence, person, day, number) AS block",
-        "patient_id AS turn",
+        "xxhash64(patient_id) AS turn",
         "true AS seeks",
         "true AS offers",
         "details",
     )
+    numbered = doses.where(f"{IS_FIRST} OR {IS_SECOND}")
+    roles = (F.expr(f"every({IS_SECOND}) AS seeks"), F.expr(f"every({IS_FIRST}) AS offers"))
     half_courses = (
-        doses.where(f"{IS_FIRST} OR {IS_SECOND}")
-        .groupBy("patient_id")
-        .agg(
-            F.expr(f"every({IS_SECOND}) AS seeks"),
-            F.expr(f"every({IS_FIRST}) AS offers"),
-            F.expr("min(struct(day, person, details)) AS dose"),
-        )
+        numbered.groupBy("patient_id")
+        .agg(*roles, F.expr("min(struct(day, person, details)) AS dose"))
         .where("seeks OR offers")
         .selectExpr(
             "patient_id",
-            "struct('completes_course' AS evidence, dose.person, NULL AS day, NULL AS number) AS block",
-            "string(dose.day) AS turn",
+            "struct('completes_course' AS evidence, dose.person, date(NULL) AS day, string(NULL) AS number) AS block",
+            "unix_date(dose.day) AS turn",
             "seeks",
             "offers",
             "dose.details",
         )
     )
-    return same_dose.unionByName(half_courses)
+    return same_dose.unionByName(store(half_courses))
 
 
 def _in_promising_blocks(candidates: DataFrame) -> DataFrame:
     """Leave out the great majority of blocks, in which no offer comes before a seeker."""
     promising = (
-        candidates.groupBy("block")
+        candidates.groupBy(key_hash(["block"]))
         .agg(F.expr("min(turn) FILTER (WHERE offers) < max(turn) FILTER (WHERE seeks) AS promising"))
         .where("promising")
-        .select("block")
     )
-    return candidates.join(lookup_table(promising), "block", "left_semi")
+    return possible_matches(candidates, ["block"], promising)
 
 
 def _by_agreement(candidates: DataFrame) -> DataFrame:
@@ -100,7 +105,7 @@ def score_duplicates(records: DataFrame) -> DataFrame:
 
     `rivals` counts the other ids that agree just as well; the more there are, the lower the score.
     """
-    candidates = _by_agreement(store(_in_promising_blocks(store(_candidates(_described_doses(records))))))
+    candidates = _by_agreement(store(_in_promising_blocks(_candidates(_described_doses(records)))))
     offers = (
         candidates.where("offers")
         .groupBy("block", "agreed")

@@ -14,16 +14,16 @@ from dosemart.model import (
     StarTable,
 )
 from dosemart.operators.frames import map_concurrently
-from dosemart.operators.joins import lookup_table
+from dosemart.operators.joins import join_with_nulls, lookup_table
 from dosemart.operators.star import current_labels, facts_of
 from dosemart.sources.tables import read_delivery
 from dosemart.storage.warehouse import Warehouse
 
 ANALYSIS_TABLE = "analysis_table"
 
-# The patients come first: theirs is the join that shuffles at scale, and the facts are still narrow then.
+# The columns that each dimension contributes, and the dimension's own names for them.
+_PATIENT_DESCRIPTION = {"age": "age", "gender": "gender", "patient_state": "state", "patient_city": "city"}
 _DESCRIPTIONS = {
-    PATIENT: {"age": "age", "gender": "gender", "patient_state": "state", "patient_city": "city"},
     HEALTH_INSTITUTION: {
         "institution_name": "name",
         "organization": "organization",
@@ -37,18 +37,21 @@ _DESCRIPTIONS = {
 
 
 def described_facts(records: DataFrame) -> DataFrame:
-    """Every fact once, with the current description of each of its ids; the placeholder id has none."""
+    """Every fact once, with the current description of each of its ids; the placeholder id has none.
+
+    The patients grow with the facts, so theirs is a shuffle join. It comes first, while rows are narrow.
+    """
 
     def descriptions_of(dimension: StarTable) -> DataFrame:
-        source = records.where(is_real_id()) if dimension == PATIENT else records
-        return lookup_table(current_labels(source, dimension, **_DESCRIPTIONS[dimension]))
+        return lookup_table(current_labels(records, dimension, **_DESCRIPTIONS[dimension]))
 
+    patients = current_labels(records.where(is_real_id()), PATIENT, **_PATIENT_DESCRIPTION)
+    facts = join_with_nulls(facts_of(records), patients, [PATIENT.foreign_key], "left")
     tables = map_concurrently(records.sparkSession, descriptions_of, _DESCRIPTIONS)
-    facts = facts_of(records)
     for dimension, table in zip(_DESCRIPTIONS, tables, strict=True):
         facts = facts.join(table, dimension.foreign_key, "left")
     labels = (label for labels in _DESCRIPTIONS.values() for label in labels)
-    return facts.selectExpr(*IMMUNIZATION.columns, *labels)
+    return facts.selectExpr(*IMMUNIZATION.columns, *_PATIENT_DESCRIPTION, *labels)
 
 
 @job

@@ -1,6 +1,6 @@
 """The star tables with their declared integer and date types."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosemart.catalog import job
@@ -19,32 +19,32 @@ def typed_name(table: StarTable) -> str:
     return f"typed/{table.name}"
 
 
-def _converted(records: DataFrame, table: StarTable) -> DataFrame:
-    """Each record's table row in the declared types, null where it doesn't fit, beside the `original`."""
-    values = (as_declared(field.name, field.declared_type).alias(field.name) for field in table.fields)
-    return project(records, table).select(*values, packed(table.columns).alias("original"))
+def _typed_values(table: StarTable) -> list[Column]:
+    """A table's columns in their declared types, null where the text doesn't fit."""
+    return [as_declared(field.name, field.declared_type).alias(field.name) for field in table.fields]
 
 
-def _misfits(converted: DataFrame, table: StarTable) -> DataFrame:
+def typed_rows(records: DataFrame, table: StarTable) -> DataFrame:
+    """A table's rows that fit its types. Repeats merge after the conversion, which makes '007' equal '7'."""
+    return project(records, table).select(*_typed_values(table)).where(~any_null(table.columns)).distinct()
+
+
+def misfits(records: DataFrame, table: StarTable) -> DataFrame:
+    """A table's other rows: table_name, their `original_text` as JSON, and their `offending_columns`."""
+    converted = project(records, table).select(*_typed_values(table), packed(table.columns).alias("original"))
     return converted.where(any_null(table.columns)).select(
         F.lit(table.name).alias("table_name"),
         F.to_json("original", {"ignoreNullFields": "false"}).alias("original_text"),
-        names_where({column: F.isnull(column) for column in table.columns}).alias("offending_columns"),
+        names_where({column: f"{column} IS NULL" for column in table.columns}).alias("offending_columns"),
     )
 
 
 def publish_typed_tables(warehouse: Warehouse, records: DataFrame) -> None:
-    """Write the six typed tables, and one quarantine for the rows with a null or a value that doesn't fit.
-
-    Repeats are removed after the conversion, because it makes texts such as '007' and '7' equal.
-    """
-    converted = {table: _converted(records, table) for table in STAR_TABLES}
-    outputs = {
-        typed_name(table): rows.where(~any_null(table.columns)).drop("original")
-        for table, rows in converted.items()
-    }
-    outputs[TYPED_QUARANTINE] = union_all(_misfits(rows, table) for table, rows in converted.items())
-    map_concurrently(warehouse.spark, lambda name: warehouse.replace(name, outputs[name].distinct()), outputs)
+    """Write the six typed tables, and one quarantine for the rows with a null or a value that doesn't fit."""
+    outputs = {TYPED_QUARANTINE: union_all(misfits(records, table) for table in STAR_TABLES).distinct()}
+    outputs |= {typed_name(table): typed_rows(records, table) for table in STAR_TABLES}
+    for draft in map_concurrently(warehouse.spark, lambda name: warehouse.draft(name, outputs[name]), outputs):
+        warehouse.publish(draft)
 
 
 @job

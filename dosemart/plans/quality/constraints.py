@@ -11,6 +11,7 @@ from dosemart.operators.frames import literal_frame, union_all
 from dosemart.operators.star import derive, facts_of, project, stage
 from dosemart.sources.registry import feed_records
 from dosemart.sources.tables import read_records, read_table
+from dosemart.storage.scratch import store
 
 _STAGES = ("raw", "staged")
 
@@ -42,8 +43,8 @@ def _rows_by_null_pattern(records: DataFrame, table: StarTable) -> DataFrame:
                 filter(sequence(0, {2 ** len(filled) - 1}), pattern -> getbit(fill_patterns, pattern) = 1),
                 pattern -> struct('raw' AS stage, pattern AS filled)),
             struct('staged' AS stage, 0 AS filled)))"""
-    is_null = {field.name: F.expr(f"getbit(filled, {bit}) = 1") for bit, field in enumerate(filled)}
-    is_null |= {name: F.expr(f"getbit(still_null, {bit}) = 1") for bit, name in enumerate(unfilled)}
+    is_null = {field.name: f"getbit(filled, {bit}) = 1" for bit, field in enumerate(filled)}
+    is_null |= {name: f"getbit(still_null, {bit}) = 1" for bit, name in enumerate(unfilled)}
     return counted.selectExpr("still_null", "count", variants).select(
         "stage", F.lit(table.name).alias("table_name"), names_where(is_null).alias("null_columns"), "count"
     )
@@ -105,7 +106,7 @@ def type_violations(records: DataFrame) -> DataFrame:
 def key_conflicts(rows: DataFrame, key: str = "id") -> DataFrame:
     """The keys that have several rows, with their `row_count` and `differing_columns`; null is a value."""
     differs = {
-        column: F.expr(f"min({column}) <> max({column}) OR count({column}) BETWEEN 1 AND count(*) - 1")
+        column: f"min({column}) <> max({column}) OR count({column}) BETWEEN 1 AND count(*) - 1"
         for column in rows.columns
         if column != key
     }
@@ -117,18 +118,20 @@ def key_conflicts(rows: DataFrame, key: str = "id") -> DataFrame:
 
 
 def orphans(facts: DataFrame, records: DataFrame) -> DataFrame:
-    """The ids that the facts use and the records' dimensions lack, each with the facts that use it."""
-    used = (
-        facts.unpivot([], [dimension.foreign_key for dimension in DIMENSIONS], "foreign_key", "missing_id")
+    """The ids that the facts use and the records' dimensions lack, each with the facts that use it.
+
+    All five keys are checked in one join, of one row per id on either side.
+    """
+    reference = ["foreign_key", "missing_id"]
+    used = store(
+        facts.unpivot([], [dimension.foreign_key for dimension in DIMENSIONS], *reference)
         .where("missing_id IS NOT NULL")
-        .groupBy("foreign_key", "missing_id")
+        .groupBy(*reference)
         .agg(F.expr("count(*) AS fact_count"))
     )
-    ids = stage(records).selectExpr(
-        *(f"{dimension.sources[0]} AS {dimension.foreign_key}" for dimension in DIMENSIONS)
-    )
-    known = ids.unpivot([], ids.columns, "foreign_key", "missing_id").distinct()
-    return used.join(known, ["foreign_key", "missing_id"], "left_anti")
+    ids = stage(records).selectExpr(*(f"{dimension.sources[0]} AS {dimension.foreign_key}" for dimension in DIMENSIONS))
+    known = possible_matches(ids.unpivot([], ids.columns, *reference), reference, used).distinct()
+    return used.join(known, reference, "left_anti")
 
 
 @job

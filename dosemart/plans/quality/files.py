@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from dosemart.catalog import job
 from dosemart.functions.ids import is_real_id
-from dosemart.functions.rows import packed
 from dosemart.model import CONTRACT_COLUMNS
-from dosemart.operators.joins import join_with_nulls, lookup_table
+from dosemart.operators.joins import join_with_nulls, lookup_table, possible_matches
 from dosemart.operators.star import stage
 from dosemart.sources.delimited import bind_columns, field_count, file_layouts, header_names, is_blank
 from dosemart.sources.tables import read_records, read_table
+from dosemart.storage.scratch import store
 
 
 def audit_files(lines: DataFrame, contract: DataFrame) -> DataFrame:
@@ -46,20 +46,18 @@ def audit_files(lines: DataFrame, contract: DataFrame) -> DataFrame:
 def compare_with_extract(file_records: DataFrame, records: DataFrame) -> DataFrame:
     """Per file: the rows that the extract has, those of whose patient it only knows, and the rest.
 
-    Both sides are reduced to one row per distinct record before they are joined.
+    Of the extract, only what may match a file row is shuffled, and each different row only once.
     """
-    record = packed(CONTRACT_COLUMNS).alias("record")
-    in_files = stage(file_records, keep=["file_name"]).groupBy("file_name", record).count()
-    in_extract = stage(records).select(record).distinct().selectExpr("record", "true AS found")
-    patients = records.where(is_real_id()).select("paciente_id").distinct().selectExpr("*", "true AS known")
-    by_patient = (
-        in_files.join(in_extract, "record", "left")
-        .selectExpr("file_name", "found", "if(found, NULL, record.paciente_id) AS paciente_id", "count")
-        .groupBy("file_name", "found", "paciente_id")
-        .agg(F.sum("count").alias("count"))
+    in_files = store(stage(file_records, keep=["file_name"]))
+    in_extract = possible_matches(stage(records), CONTRACT_COLUMNS, in_files).distinct()
+    by_patient = store(
+        join_with_nulls(in_files, in_extract.selectExpr("*", "true AS found"), CONTRACT_COLUMNS, "left")
+        .groupBy("file_name", "found", F.expr("if(found, NULL, paciente_id) AS paciente_id"))
+        .count()
     )
+    patients = possible_matches(records.where(is_real_id()).select("paciente_id"), ["paciente_id"], by_patient)
     return (
-        join_with_nulls(by_patient, patients, ["paciente_id"], "left")
+        join_with_nulls(by_patient, patients.distinct().selectExpr("*", "true AS known"), ["paciente_id"], "left")
         .groupBy("file_name")
         .agg(
             F.expr("sum(count) AS staged_rows"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosemart.catalog import job
-from dosemart.functions.parsing import age_of, day_of
+from dosemart.functions.parsing import age_of, day_of, years_between
 from dosemart.functions.rows import names_where
 from dosemart.operators.courses import IS_FIRST, IS_SECOND, dated_doses
 from dosemart.sources.tables import read_records
@@ -37,13 +37,11 @@ def course_anomalies(records: DataFrame) -> DataFrame:
         F.expr("min(day) FILTER (WHERE has_second) AS earliest_second"),
         F.expr("any(two_sites) AS two_sites"),
     )
-    anomalies = names_where({name: F.expr(condition) for name, condition in _ANOMALIES.items()})
-    return patients.select("patient_id", F.explode(anomalies).alias("anomaly"), "dose_days")
+    return patients.select("patient_id", F.explode(names_where(_ANOMALIES)).alias("anomaly"), "dose_days")
 
 
 def age_agreement(records: DataFrame) -> DataFrame:
     """Per sending system, its records by how far the stated age is from the one that the dates give."""
-    before_birthday = "100 * month(dosed) + day(dosed) < 100 * month(born) + day(born)"
     return (
         records.select(
             F.expr("sistema_origem AS source_system"),
@@ -51,7 +49,7 @@ def age_agreement(records: DataFrame) -> DataFrame:
             day_of("paciente_datanascimento").alias("born"),
             day_of("vacina_dataaplicacao").alias("dosed"),
         )
-        .selectExpr("source_system", f"abs(year(dosed) - year(born) - int({before_birthday}) - stated) AS gap")
+        .withColumn("gap", F.abs(years_between("born", "dosed") - F.col("stated")))
         .groupBy("source_system")
         .agg(
             F.expr("count(*) AS record_count"),

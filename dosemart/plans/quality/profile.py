@@ -7,6 +7,7 @@ from dosemart.catalog import job
 from dosemart.model import DEFAULTS, IMMUNIZATION
 from dosemart.operators.frames import literal_frame
 from dosemart.operators.frequent import frequent_values
+from dosemart.operators.joins import key_hash, possible_matches
 from dosemart.operators.star import project
 from dosemart.sources.tables import read_records, read_table
 
@@ -52,10 +53,15 @@ def profile_columns(rows: DataFrame, contract: DataFrame) -> DataFrame:
 
 
 def repeated_doses(records: DataFrame) -> DataFrame:
-    """The facts that several records yield, with how many records, different rows and documents do so."""
+    """The facts that several records yield, with how many records, different rows and documents do so.
+
+    Few facts are repeated. They are found by their hashes, so that only their records are shuffled whole.
+    """
     told_by_fact = {"document_id", *IMMUNIZATION.sources} - set(DEFAULTS)
     other_columns = [column for column in records.columns if column not in told_by_fact]
-    rows = project(records, IMMUNIZATION, keep=["document_id", *other_columns])
+    doses = project(records, IMMUNIZATION, keep=["document_id", *other_columns])
+    repeated = doses.groupBy(key_hash(IMMUNIZATION.columns)).count().where("count > 1")
+    rows = possible_matches(doses, IMMUNIZATION.columns, repeated)
     return (
         rows.groupBy(*rows.columns)
         .count()

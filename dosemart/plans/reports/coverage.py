@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from dosemart.catalog import job
 from dosemart.functions.ids import is_real_id
-from dosemart.functions.parsing import SECOND_DOSE, age_band, age_of, dose_number
+from dosemart.functions.parsing import SECOND_DOSE, age_band, age_of, dose_kind, dose_number
 from dosemart.functions.rows import packed
 from dosemart.functions.text import plain_form
 from dosemart.model import PATIENT
 from dosemart.operators.courses import dated_doses
+from dosemart.operators.disclosure import pool_small_cells
 from dosemart.operators.star import project, recency_order, stage
 from dosemart.operators.versions import earliest
 from dosemart.sources.tables import read_records, read_table
 
+_LABEL = "vacina_descricao_dose"
+
 
 def _rate(people: str, population: str) -> Column:
     return F.expr(f"if({population} > 0, {people} / {population}, NULL)")
@@ -23,22 +26,32 @@ def _plain_place(state: str, city: str) -> dict[str, Column]:
     return {"state": plain_form(state, spacing=" "), "city": plain_form(city, spacing=" ")}
 
 
+def _current_patients(records: DataFrame, **had: Column) -> DataFrame:
+    """Each patient's current description, and for each test of the dose label whether a record passes it."""
+    return (
+        project(records.where(is_real_id()), PATIENT, keep=["data_importacao", _LABEL])
+        .groupBy("id")
+        .agg(
+            F.max(packed(recency_order(PATIENT))).alias("newest"),
+            *(F.bool_or(test).alias(name) for name, test in had.items()),
+        )
+        .select("newest.*", *had)
+    )
+
+
+def _band_populations(age_bands: DataFrame) -> DataFrame:
+    return age_bands.selectExpr("uf AS state", "idade_inicial AS age_band", "populacao AS population")
+
+
 def coverage_by_city(records: DataFrame, cities: DataFrame) -> DataFrame:
     """Per census city: the patients who now live there, those with a second dose, and both as rates.
 
     Names match whatever their case, accents and spacing. They are made plain after the patients are
     counted, so once per spelling rather than once per person.
     """
-    patients = (
-        project(records.where(is_real_id()), PATIENT, keep=["data_importacao", "vacina_descricao_dose"])
-        .groupBy("id")
-        .agg(
-            F.max(packed(recency_order(PATIENT))).alias("newest"),
-            F.bool_or(dose_number("vacina_descricao_dose") == SECOND_DOSE).alias("has_second"),
-        )
-    )
     residents = (
-        patients.groupBy("newest.state", "newest.city")
+        _current_patients(records, has_second=dose_number(_LABEL) == SECOND_DOSE)
+        .groupBy("state", "city")
         .agg(F.expr("count(*) AS vaccinated"), F.expr("count_if(has_second) AS with_second"))
         .withColumns(_plain_place("state", "city"))
         .groupBy("state", "city")
@@ -61,18 +74,43 @@ def coverage_by_city(records: DataFrame, cities: DataFrame) -> DataFrame:
 def coverage_by_age(records: DataFrame, age_bands: DataFrame) -> DataFrame:
     """Per home state, age band and month: the patients first seen in it, all so far, and their rate."""
     doses = dated_doses(stage(records), age_of("paciente_idade").alias("age"), F.expr("paciente_endereco_uf AS state"))
-    population = age_bands.selectExpr("uf AS state", "idade_inicial AS age_band", "populacao AS population")
     by_month = Window.partitionBy("state", "age_band").orderBy("month_start")
     return (
         earliest(doses.where("age IS NOT NULL"), ["patient_id"], ["day", "age", "state"])
         .groupBy("state", age_band(F.col("age")).alias("age_band"), F.trunc("day", "month").alias("month_start"))
         .agg(F.expr("count(*) AS new_patients"))
         .withColumn("patients_to_date", F.sum("new_patients").over(by_month))
-        .join(population, ["state", "age_band"], "left")
+        .join(_band_populations(age_bands), ["state", "age_band"], "left")
         .withColumn("coverage", _rate("patients_to_date", "population"))
     )
 
 
+def protection_by_age(records: DataFrame, age_bands: DataFrame) -> DataFrame:
+    """Per current home state and age band: the patients with any dose, a completed course and a booster."""
+    kind = dose_kind(_LABEL)
+    return (
+        _current_patients(records, completed=kind.isin("second", "single"), boosted=kind == "booster")
+        .groupBy("state", age_band(age_of("age")).alias("age_band"))
+        .agg(
+            F.expr("count(*) AS vaccinated"),
+            F.expr("count_if(completed) AS completed"),
+            F.expr("count_if(boosted) AS boosted"),
+        )
+        .join(_band_populations(age_bands), ["state", "age_band"], "left")
+        .withColumns({f"{people}_rate": _rate(people, "population") for people in ("completed", "boosted")})
+    )
+
+
+def releasable_counts(records: DataFrame, smallest_cell: int) -> DataFrame:
+    """Patients by current home, age band and sex, in cells of at least `smallest_cell` people."""
+    cells = (
+        _current_patients(records)
+        .groupBy("state", "city", age_band(age_of("age")).alias("age_band"), "gender")
+        .agg(F.expr("count(*) AS patients"))
+    )
+    return pool_small_cells(cells, ["state", "city", "age_band", "gender"], "patients", smallest_cell)
+
+
 @job
 def city_coverage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each city's residents with any dose, and with a second dose."""
@@ -83,3 +121,15 @@ def city_coverage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_coverage_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the immunization rate of each age band in each state grew month by month."""
     return coverage_by_age(read_records(spark, data_dir), read_table(spark, data_dir, "age_population"))
+
+
+@job
+def full_immunization_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each state's age bands with a completed course, single doses included, and with a booster."""
+    return protection_by_age(read_records(spark, data_dir), read_table(spark, data_dir, "age_population"))
+
+
+@job
+def public_patient_counts(spark: SparkSession, data_dir: str, *, smallest_cell: int = 5) -> DataFrame:
+    """The people reached, in as much detail as can be released without singling out a small group."""
+    return releasable_counts(read_records(spark, data_dir), smallest_cell)

@@ -1,4 +1,4 @@
-"""Whether, when and with what people came back for their second dose."""
+"""Whether, when and with what people came back for their next dose."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dosemart.catalog import job
 from dosemart.functions.ids import is_real_id
-from dosemart.functions.parsing import day_of
+from dosemart.functions.parsing import day_of, dose_kind
 from dosemart.model import IMMUNIZATION
 from dosemart.operators.courses import IS_FIRST, IS_SECOND, dated_doses, started_courses
 from dosemart.operators.quantiles import describe_integers
@@ -16,6 +16,7 @@ from dosemart.sources.tables import read_records
 
 RECALL_DAY = date(2021, 12, 1)
 RECALL_WAIT_DAYS = 90
+BOOSTER_WAIT_DAYS = 150
 COMPLETION_DEADLINES = (30, 60, 120)
 
 
@@ -46,6 +47,22 @@ def overdue_patients(records: DataFrame, as_of: date, wait_days: int) -> DataFra
     )
 
 
+def boosters_due(records: DataFrame, as_of: date, wait_days: int) -> DataFrame:
+    """The patients whose wait after a second or single dose is over on a day, and who had no booster since."""
+    doses = dated_doses(records, dose_kind("vacina_descricao_dose").alias("kind"))
+    return (
+        doses.where(F.col("day") <= F.lit(as_of))
+        .groupBy("patient_id")
+        .agg(
+            F.expr("min(day) FILTER (WHERE kind IN ('second', 'single')) AS completed_day"),
+            F.expr("max(day) FILTER (WHERE kind = 'booster') AS last_booster"),
+        )
+        .where("(last_booster > completed_day) IS NOT TRUE")
+        .select("patient_id", "completed_day", F.date_add("completed_day", wait_days).alias("due_day"))
+        .where(F.col("due_day") <= F.lit(as_of))
+    )
+
+
 def completion_by_cohort(records: DataFrame) -> DataFrame:
     """Per week of the first dose: the patients, and how many had the second within each deadline."""
     return (
@@ -110,6 +127,14 @@ def second_dose_overdue(
     return overdue_patients(read_records(spark, data_dir), as_of, wait_days)
 
 
+@job
+def booster_due_list(
+    spark: SparkSession, data_dir: str, *, as_of: date = RECALL_DAY, wait_days: int = BOOSTER_WAIT_DAYS
+) -> DataFrame:
+    """The invitation list: people who completed their course long enough ago and have had no booster."""
+    return boosters_due(read_records(spark, data_dir), as_of, wait_days)
+
+
 @job
 def cohort_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each week's first-dose patients came back, and how soon."""

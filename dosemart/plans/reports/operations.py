@@ -1,4 +1,4 @@
-"""How steadily institutions work and how promptly they report."""
+"""How steadily institutions work, how promptly they report, and which lots they use."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dosemart.catalog import job
 from dosemart.functions.parsing import day_of
 from dosemart.operators.quantiles import describe_integers
+from dosemart.operators.versions import latest
 from dosemart.sources.tables import read_records
 
 
@@ -50,6 +51,36 @@ def pauses(records: DataFrame, min_idle_days: int) -> DataFrame:
     )
 
 
+def lot_usage(records: DataFrame) -> DataFrame:
+    """Per vaccine and lot: its documents, the institutions and states that used it, and over which days.
+
+    Each document counts as it was last imported, so that a corrected lot is not traced. Case and padding
+    don't tell lots apart, and a blank lot is null.
+    """
+    versions = records.select(
+        "document_id",
+        "data_importacao",
+        F.expr("vacina_codigo AS vaccines_id"),
+        F.expr("nullif(upper(trim(vacina_lote)), '') AS lot"),
+        F.expr("estabelecimento_valor AS site"),
+        F.expr("estabelecimento_uf AS state"),
+        day_of("vacina_dataaplicacao").alias("day"),
+    )
+    return (
+        latest(versions, ["document_id"], versions.columns[1:])
+        .groupBy("vaccines_id", "lot", "site", "state")
+        .agg(F.expr("count(*) AS documents"), F.expr("min(day) AS first_day"), F.expr("max(day) AS last_day"))
+        .groupBy("vaccines_id", "lot")
+        .agg(
+            F.expr("sum(documents) AS documents"),
+            F.expr("count(DISTINCT site) AS institutions"),
+            F.expr("count(DISTINCT state) AS states"),
+            F.expr("min(first_day) AS first_day"),
+            F.expr("max(last_day) AS last_day"),
+        )
+    )
+
+
 @job
 def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late doses reach the registry, by state and sending system."""
@@ -60,3 +91,9 @@ def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def institution_pauses(spark: SparkSession, data_dir: str, *, min_idle_days: int = 7) -> DataFrame:
     """The stretches of a week or more in which an active institution gave no dose."""
     return pauses(read_records(spark, data_dir), min_idle_days)
+
+
+@job
+def vaccine_lot_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and for how long each lot was used, which tells the extent of a recall."""
+    return lot_usage(read_records(spark, data_dir))

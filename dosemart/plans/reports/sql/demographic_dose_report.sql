@@ -1,7 +1,6 @@
 WITH doses AS (
-    SELECT patient_id, gender, coalesce(regexp_extract(vaccines_dose, '\d'), '') AS number,
-        CASE WHEN regexp_full_match(age, '\d{1,3}') THEN least(try_cast(age AS INT) // 10 * 10, 80) END AS age_band
-    FROM facts JOIN current_patients ON patient_id = id
+    SELECT patient_id, gender, age_band, coalesce(regexp_extract(vaccines_dose, '\d'), '') AS number
+    FROM facts JOIN banded_patients ON patient_id = id
 )
 SELECT ['detail', 'gender', 'age', 'all'][grouping(gender, age_band) + 1] AS level, gender, age_band,
     count(*) FILTER (number = '1') AS first_doses, count(*) FILTER (number = '2') AS second_doses,

@@ -9,7 +9,10 @@ parsed AS (
         CASE WHEN regexp_matches(paciente_datanascimento, '^\d{4}-\d\d-\d\d') AND paciente_datanascimento >= '0001'
              THEN try_cast(paciente_datanascimento[:10] AS DATE) END AS birth_day,
         CASE WHEN regexp_full_match(paciente_idade, '\d{1,3}') THEN try_cast(paciente_idade AS INT) END AS years,
-        regexp_extract(vacina_descricao_dose, '\d') AS number
+        regexp_extract(vacina_descricao_dose, '\d') AS number,
+        CASE WHEN vacina_descricao_dose ILIKE '%refor%' OR number >= '3' THEN 'booster'
+             WHEN number = '1' THEN 'first' WHEN number = '2' THEN 'second'
+             WHEN vacina_descricao_dose ILIKE '%nica%' THEN 'single' END AS kind
     FROM vaccination_records
 ),
 dose_days AS (SELECT DISTINCT vacina_dataaplicacao AS jab_date, dose_day FROM parsed WHERE dose_day IS NOT NULL),
@@ -210,6 +213,10 @@ current_institutions AS (
 current_categories AS (SELECT DISTINCT ON (id) * FROM category_rows ORDER BY ALL DESC NULLS LAST),
 current_groups AS (SELECT DISTINCT ON (id) * FROM group_rows WHERE id IS NOT NULL ORDER BY ALL DESC NULLS LAST),
 current_patients AS (SELECT DISTINCT ON (id) * FROM patient_rows WHERE id <> 'null' ORDER BY ALL DESC NULLS LAST),
+banded_patients AS (
+    SELECT *, CASE WHEN regexp_full_match(age, '\d{1,3}') THEN least(try_cast(age AS INT) // 10 * 10, 80) END AS age_band
+    FROM current_patients
+),
 
 -- The winning version of each document, withdrawn or not.
 winning_versions AS (

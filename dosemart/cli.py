@@ -11,19 +11,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from dosemart.catalog import Job, all_jobs, summary
-from dosemart.model import STAGING, STAR_NAMES, STAR_TABLES, create_table_statement, data_dictionary
+from dosemart.model import STAR_TABLES, create_table_statement, data_dictionary
 from dosemart.operators.gates import GateError
 from dosemart.operators.star import MissingColumnsError
+from dosemart.operators.upserts import register_all_tables
 from dosemart.plans.loads.delta import compact_tables, load_pages
 from dosemart.plans.loads.full import deliver_reports, refresh_with_reports, status_table
 from dosemart.plans.loads.repairs import repair_values
 from dosemart.plans.loads.staging import accept_files
 from dosemart.plans.quality.published import audit_warehouse
-from dosemart.plans.reports.cubes import PUBLISHED_REPORTS
 from dosemart.session import build_session
 from dosemart.sources.delimited import land_lines, read_extract
 from dosemart.sources.search import read_response_files
 from dosemart.sources.tables import PAGE_SCHEMA, read_contract_file
+from dosemart.storage.scratch import temporary_scratch
 from dosemart.storage.warehouse import NoEarlierVersionError, Warehouse
 from dosemart.streaming.boards import BedBoardStream, FeedMonitorStream, PatientStatusStream
 from dosemart.streaming.counts import DailyDosesStream, NetDocumentsStream, SupplierReportStream
@@ -136,7 +137,7 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
-    warehouse.register_views([STAGING, *STAR_NAMES, *PUBLISHED_REPORTS])
+    register_all_tables(warehouse)
     _deliver(warehouse.spark.sql(options.query), options)
 
 
@@ -210,7 +211,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     options = _parser().parse_args(arguments)
     try:
-        options.action(options)
+        with temporary_scratch():
+            options.action(options)
     except (GateError, MissingColumnsError, NoEarlierVersionError, UsageError) as refusal:
         print(f"dosemart: {refusal}", file=sys.stderr)
         return 1

@@ -1,13 +1,29 @@
-"""The frequent values of columns that have very many values."""
+"""How often the values of several columns occur: all of them, or only the frequent ones."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dosemart.functions.rows import quoted
+
 _BUCKETS_PER_FREQUENT_VALUE = 16
 
 
+def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every `value` with the position of its column, which is cheaper to group by than the name."""
+    return rows.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (position, value)")
+
+
+def _column_name(columns: Sequence[str]) -> Column:
+    return F.get(F.lit(list(columns)), "position").alias("column_name")
+
+
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From one scan: column_name, value and count for every value of the text columns, null included."""
+    return _cells(rows, columns).groupBy("position", "value").count().select(_column_name(columns), "value", "count")
+
+
 def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int) -> DataFrame:
     """The values that make up at least one in `one_in` of a column's non-null values.
 
@@ -18,20 +34,17 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int) -> Dat
     Returns column_name, value, value_count and column_total.
     """
     bucket = F.pmod(F.xxhash64("value"), F.lit(one_in * _BUCKETS_PER_FREQUENT_VALUE))
-    values = (
-        rows.unpivot([], list(columns), "column_name", "value")
-        .where("value IS NOT NULL")
-        .withColumn("bucket", bucket)
-    )
+    values = _cells(rows, columns).where("value IS NOT NULL").withColumn("bucket", bucket)
     frequent_buckets = (
-        values.groupBy("column_name", "bucket")
+        values.groupBy("position", "bucket")
         .agg(F.expr("count(*) AS bucket_count"))
-        .withColumn("column_total", F.sum("bucket_count").over(Window.partitionBy("column_name")))
+        .withColumn("column_total", F.sum("bucket_count").over(Window.partitionBy("position")))
         .where(f"bucket_count * {one_in} >= column_total")
     )
     return (
-        values.join(F.broadcast(frequent_buckets), ["column_name", "bucket"])
-        .groupBy("column_name", "value")
+        values.join(F.broadcast(frequent_buckets), ["position", "bucket"])
+        .groupBy("position", "value")
         .agg(F.expr("count(*) AS value_count"), F.max("column_total").alias("column_total"))
         .where(f"value_count * {one_in} >= column_total")
+        .select(_column_name(columns), "value", "value_count", "column_total")
     )

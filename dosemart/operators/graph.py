@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from dosemart.operators.joins import join_with_nulls, lookup_table
+from dosemart.operators.joins import hot_keys, lookup_table, salted_join
 from dosemart.storage.scratch import ScratchFolder
 
 
@@ -43,7 +43,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         used.remove()
     children = edges.selectExpr("node", "parent AS root")
     sizes = children.groupBy("root").agg(F.expr("count(*) + 1 AS size"))
-    return join_with_nulls(children, sizes, ["root"]).unionByName(sizes.selectExpr("root AS node", "*"))
+    return _join_on_end(children, sizes, "root").unionByName(sizes.selectExpr("root AS node", "*"))
+
+
+def _join_on_end(edges: DataFrame, nodes: DataFrame, end: str, how: str = "inner") -> DataFrame:
+    """Add to stored edges what is known about the node at one end, at which most of them may meet."""
+    return salted_join(edges, nodes, [end], hot_keys(edges, [end]), how)
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
@@ -53,13 +58,13 @@ def _smallest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge on to its parent's smallest parent."""
     above = _smallest_parents(edges).withColumnRenamed("node", "parent")
-    moved = join_with_nulls(edges, above, ["parent"], "left")
+    moved = _join_on_end(edges, above, "parent", "left")
     return moved.selectExpr("node", "coalesce(smallest, parent) AS parent").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node its smallest parent only, and tie its other parents to that one."""
-    tied = join_with_nulls(edges, _smallest_parents(edges), ["node"])
+    tied = _join_on_end(edges, _smallest_parents(edges), "node")
     return tied.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
 
 

@@ -1,6 +1,6 @@
 """What a delta changes in a stored table. A delta that was already brought in changes nothing.
 
-The stored table is only scanned: of its rows, just those that may concern the delta are shuffled. The
+A large table is only scanned: of its rows, just those that may concern the delta are shuffled. The
 two then meet in an aggregate, so copies and versions of one key merge before they leave their task.
 The delta is read more than once, and should be cached or stored.
 """
@@ -11,15 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosemart.functions.rows import packed
-from dosemart.operators.joins import possible_matches
+from dosemart.operators.joins import broadcast_limit, possible_matches
+from dosemart.operators.upserts import KeyedTable
 from dosemart.storage.warehouse import Warehouse
 
 _MAX_PRUNING_VALUES = 2000
 
+# Roughly how much larger rows are in memory than in Parquet.
+_INFLATION = 8
 
-def _side_by_side(stored: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
-    nearby = possible_matches(stored, keys, delta).selectExpr("*", "true AS is_stored")
-    return delta.selectExpr(*stored.columns, "false AS is_stored").unionByName(nearby)
+
+def _is_worth_thinning(warehouse: Warehouse, name: str) -> bool:
+    """Shuffling a table that is small enough to be broadcast costs less than building a filter for it."""
+    return warehouse.size(name) * _INFLATION > broadcast_limit(warehouse.spark)
+
+
+def _side_by_side(stored: DataFrame, delta: DataFrame) -> DataFrame:
+    return stored.selectExpr("*", "true AS is_stored").union(delta.selectExpr(*stored.columns, "false"))
 
 
 def _pruned(stored: DataFrame, delta: DataFrame, column: str) -> DataFrame:
@@ -39,8 +47,10 @@ def missing_rows(warehouse: Warehouse, name: str, delta: DataFrame, prune_on: st
     if not warehouse.exists(name):
         return delta.distinct()
     stored = warehouse.read(name, delta.schema)
+    if _is_worth_thinning(warehouse, name):
+        stored = possible_matches(_pruned(stored, delta, prune_on) if prune_on else stored, delta.columns, delta)
     return (
-        _side_by_side(_pruned(stored, delta, prune_on) if prune_on else stored, delta, delta.columns)
+        _side_by_side(stored, delta)
         .groupBy(*delta.columns)
         .agg(F.expr("any(is_stored) AS is_stored"))
         .where("NOT is_stored")
@@ -48,15 +58,18 @@ def missing_rows(warehouse: Warehouse, name: str, delta: DataFrame, prune_on: st
     )
 
 
-def newer_versions(stored: DataFrame, delta: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def newer_versions(table: KeyedTable, delta: DataFrame, order: Sequence[str]) -> DataFrame:
     """The keys for which the delta has a greater version, by `order`, than any that is stored.
 
-    Returns the key and two structs of the `order` columns: `old`, null for a new key, and `new`.
+    Returns the keys and two structs of the `order` columns: `old`, null for a new key, and `new`.
     """
+    stored = table.versions()
+    if _is_worth_thinning(table.warehouse, table.name):
+        stored = possible_matches(stored, table.keys, delta)
     return (
-        _side_by_side(stored, delta, [key])
+        _side_by_side(stored, delta)
         .withColumn("version", packed(order))
-        .groupBy(key)
+        .groupBy(*table.keys)
         .agg(F.expr("max(version) FILTER (WHERE is_stored) AS old"), F.expr("max(version) AS new"))
         .where("old IS DISTINCT FROM new")
     )

@@ -1,8 +1,9 @@
-"""Joins that broadcast only what is measured or bounded, and that let Spark split hot keys otherwise.
+"""Joins that broadcast only what is measured or bounded, and that never leave a hot key to one task.
 
-Adaptive execution splits a skewed join partition only if both sides come straight out of a shuffle
-made for that join. A side that was just aggregated by the join key doesn't, and its hot key would
-stay in one task. `lookup_table` and `join_with_nulls` both give such a side a shuffle of its own.
+A side that is usually small goes through `lookup_table`. One that grows with the facts is joined by
+`salted_join`. Any skew that remains is left to adaptive execution, which splits a join partition only
+if both sides come straight out of a shuffle made for that join. A side that was just aggregated by the
+join key doesn't; `lookup_table` and `join_with_nulls` both give such a side a shuffle of its own.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,6 +19,12 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _BYTES_PER_VALUE = 16
 
+# A key is hot if it has so many rows. Only the hottest are salted, which bounds the copies of the other side.
+_HOT_KEY_ROWS = 20_000
+_MAX_HOT_KEYS = 500
+_MAX_SALTS = 4096
+_SAMPLED_SHARE = 0.001
+
 # The four bits that a key sets in its word of a Bloom filter, taken from the upper end of its hash.
 _KEY_BITS = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
 
@@ -52,9 +59,38 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(others), F.expr(same), how).drop(*others.values())
 
 
+def _hash_of(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """A 64-bit hash of the columns, named `key_hash`."""
-    return F.expr(f"xxhash64({', '.join(map(quoted, keys))}) AS key_hash")
+    return F.expr(f"{_hash_of(keys)} AS key_hash")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that have the most rows, going by a sample. Only the key columns are read."""
+    counted = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash(keys)).count()
+    hottest = counted.where(F.col("count") >= _HOT_KEY_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count"))
+    return [row.key_hash for row in hottest.take(_MAX_HOT_KEYS)]
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str = "inner"
+) -> DataFrame:
+    """An inner or left `join_with_nulls` that spreads the left rows of the `hot_keys` over many tasks.
+
+    The right rows of those keys are copied to each of these tasks, so the result is the same whichever
+    keys are called hot. The salt is the partition that a row comes from: unlike a hash it separates equal
+    rows, and unlike a random number it is the same when a lost task runs again.
+    """
+    if not hot:
+        return join_with_nulls(left, right, keys, how)
+    salts = min(4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    is_hot = f"{_hash_of(keys)} IN ({', '.join(f'{value}L' for value in hot)})"
+    spread = left.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS salt")
+    copied = right.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS salt")
+    return join_with_nulls(spread, copied, [*keys, "salt"], how).drop("salt")
 
 
 def possible_matches(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:

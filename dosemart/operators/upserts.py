@@ -21,64 +21,73 @@ class KeyedTable:
     """An upsert stores only the changed rows, so that it costs what it changes and not what is stored.
 
     Each upsert becomes a folder `_changes/<number>` in the table's, in a single move. Once these are
-    many or large, the next upsert rewrites the table instead. `read` lays them over the table; a plain
-    Parquet reader sees the table as of its last rewrite. With `max_change_sets=0` the two are the same.
+    many or large, the table is rewritten with them. `read` lays them over the table; a plain Parquet
+    reader sees the table as of its last rewrite. With `max_change_sets=0` the two are the same.
     """
 
     def __init__(
         self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str], max_change_sets: int = MAX_CHANGE_SETS
     ):
-        self._warehouse = warehouse
-        self._name = name
+        self.warehouse = warehouse
+        self.name = name
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
-        self._keys = list(keys)
+        self.keys = list(keys)
         self._max_change_sets = max_change_sets
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows, one per key, the whole content."""
-        self._warehouse.publish(self._warehouse.draft(self._name, rows.selectExpr(*self._columns)))
+        draft = self.warehouse.draft(self.name, rows.selectExpr(*self._columns))
+        self.warehouse.publish(draft, {"schema": self._schema, "keys": ",".join(self.keys)})
 
     def upsert(self, changed: DataFrame) -> None:
         """Insert or overwrite rows, one per key. Doing so again with the same rows changes no content."""
         changed = changed.selectExpr(*self._columns)
-        self._warehouse.settle(self._name)
-        change_sets = self._change_sets()
-        if not self._warehouse.exists(self._name):
+        self.warehouse.settle(self.name)
+        if not self.warehouse.exists(self.name):
             self.replace(changed)
-        elif len(change_sets) >= self._max_change_sets or (change_sets and self._changes_are_large()):
-            self.replace(self._newest([self._base(), *change_sets, changed]))
+        elif not self._max_change_sets:
+            self._rewrite(changed)
         else:
-            addition = Addition(self._warehouse, self._change_set_name(len(change_sets)), changed)
-            if addition.row_count:
-                addition.commit()
-            else:
-                addition.discard()
+            self._add_change_set(changed)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         change_sets = self._change_sets()
         if not change_sets:
             return self._base()
-        untouched = join_with_nulls(self._base(), union_all(change_sets).select(*self._keys), self._keys, "left_anti")
+        untouched = join_with_nulls(self._base(), union_all(change_sets).select(*self.keys), self.keys, "left_anti")
         return untouched.unionByName(self._newest(change_sets))
 
     def versions(self) -> DataFrame:
         """All stored rows, superseded ones included. This is a mere scan, unlike `read`."""
         return union_all([self._base(), *self._change_sets()])
 
+    def _add_change_set(self, changed: DataFrame) -> None:
+        earlier = len(self._change_sets())
+        addition = Addition(self.warehouse, self._change_set_name(earlier), changed)
+        if not addition.row_count:
+            addition.discard()
+            return
+        addition.commit()
+        if earlier >= self._max_change_sets or (earlier and self._changes_are_large()):
+            self._rewrite()
+
+    def _rewrite(self, *further_changes: DataFrame) -> None:
+        self.replace(self._newest([self._base(), *self._change_sets(), *further_changes]))
+
     def _base(self) -> DataFrame:
-        return self._warehouse.read_or_empty(self._name, self._schema)
+        return self.warehouse.read_or_empty(self.name, self._schema)
 
     def _change_set_name(self, number: int) -> str:
-        return f"{self._name}/_changes/{number}"
+        return f"{self.name}/_changes/{number}"
 
     def _change_sets(self) -> list[DataFrame]:
-        names = takewhile(self._warehouse.exists, map(self._change_set_name, count()))
-        return [self._warehouse.read(name, self._schema) for name in names]
+        names = takewhile(self.warehouse.exists, map(self._change_set_name, count()))
+        return [self.warehouse.read(name, self._schema) for name in names]
 
     def _changes_are_large(self) -> bool:
-        files, folder = self._warehouse.files, self._warehouse.path(self._name)
+        files, folder = self.warehouse.files, self.warehouse.path(self.name)
         return files.size(f"{folder}/_changes") > _MAX_CHANGE_SHARE * files.size(folder)
 
     def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
@@ -86,5 +95,14 @@ class KeyedTable:
         if len(layers) == 1:
             return layers[0]
         numbered = union_all(rows.selectExpr("*", f"{number} AS layer") for number, rows in enumerate(layers))
-        values = [column for column in self._columns if column not in self._keys]
-        return latest(numbered, self._keys, ["layer", *values]).drop("layer")
+        values = [column for column in self._columns if column not in self.keys]
+        return latest(numbered, self.keys, ["layer", *values]).drop("layer")
+
+
+def register_all_tables(warehouse: Warehouse) -> None:
+    """Offer every table to `spark.sql`, keyed ones with their upserts; `typed/patient` becomes `typed_patient`."""
+    for name in warehouse.table_names():
+        note = warehouse.note(name)
+        keyed = KeyedTable(warehouse, name, note["schema"], note["keys"].split(",")) if "keys" in note else None
+        rows = keyed.read() if keyed else warehouse.read(name)
+        rows.createOrReplaceTempView(name.replace("/", "_"))

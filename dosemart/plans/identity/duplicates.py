@@ -5,137 +5,141 @@ of two ways: both record the same dose, or one has only a first dose and the oth
 
 Candidates are never paired off, because a default birth date in a large city would give billions of
 pairs. Instead they are summarised for every combination of the details on which they might agree.
-An id then finds its best partner among all of them by looking up its own eight combinations.
+An id then finds its best partner among all of them by looking up its own four combinations.
 """
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosemart.catalog import job
 from dosemart.functions.parsing import day_of
 from dosemart.functions.text import plain_form
 from dosemart.operators.courses import IS_FIRST, IS_SECOND, dated_doses
-from dosemart.operators.joins import join_with_nulls, key_hash, lookup_table, possible_matches
-from dosemart.operators.versions import earliest, latest
+from dosemart.operators.joins import hot_keys, key_hash, lookup_table, possible_matches, salted_join
+from dosemart.operators.versions import latest
 from dosemart.sources.tables import read_records
 from dosemart.storage.scratch import store
 
 # The log-odds of being one person for each way in which doses fit, and what each agreeing detail adds.
-_BASE_LOG_ODDS = {"same_dose": -0.5, "completes_course": -2.0}
-_DETAIL_LOG_ODDS = {"postal_area": 3.0, "vaccine": 1.0, "site": 0.5}
+_SAME_DOSE_LOG_ODDS = -0.5
+_COMPLETED_COURSE_LOG_ODDS = -2.0
+_DETAIL_LOG_ODDS = {"postal_area": 3.0, "vaccine": 1.0}
+
+_AGREEMENTS = tuple(f"same_{detail}" for detail in _DETAIL_LOG_ODDS)
+
+# Whatever else must be equal travels as a hash, which need only tell apart the people born on one day.
+_BLOCK = ("birthdate", "block")
 
 
 def _described_doses(records: DataFrame) -> DataFrame:
-    """The doses of patients whose birth date, sex and home are known, with that `person` and `details`."""
-    city = "paciente_endereco_nmmunicipio"
-    plain_cities = lookup_table(records.select(city).distinct().withColumn("city", plain_form(city)))
+    """The doses of patients whose birth date, sex and home are known; `person` stands for the last two."""
+    gender, state, city = "paciente_enumsexobiologico", "paciente_endereco_uf", "paciente_endereco_nmmunicipio"
+    plain_cities = lookup_table(records.select(city).distinct().withColumn("plain_city", plain_form(city)))
     doses = dated_doses(
-        records.dropna(subset=["paciente_enumsexobiologico", "paciente_endereco_uf"]).join(plain_cities, city),
+        records.dropna(subset=[gender, state]).join(plain_cities, city),
         day_of("paciente_datanascimento").alias("birthdate"),
-        F.expr("paciente_enumsexobiologico AS gender"),
-        F.expr("upper(paciente_endereco_uf) AS state"),
-        "city",
-        F.expr("paciente_endereco_cep AS postal_area"),
-        F.expr("estabelecimento_valor AS site"),
-    )
-    return doses.where("birthdate IS NOT NULL").selectExpr(
-        "patient_id",
-        "struct(birthdate, gender, state, city) AS person",
-        "day",
-        "number",
-        "struct(postal_area, vaccines_id AS vaccine, site) AS details",
+        F.xxhash64(gender, F.upper(state), "plain_city").alias("person"),
+        F.expr("nvl2(paciente_endereco_cep, xxhash64(paciente_endereco_cep), NULL) AS postal_area"),
+        F.expr("nvl2(vacina_codigo, xxhash64(vacina_codigo), NULL) AS vaccine"),
     )
+    return store(doses.drop("vaccines_id")).where("birthdate IS NOT NULL")
 
 
 def _candidates(doses: DataFrame) -> DataFrame:
-    """Rows that seek or offer a partner within a `block`; an offer must have a lower `turn` than its seeker."""
-    same_dose = doses.selectExpr(
+    """Rows that seek or offer a partner within a block; an offer must have a lower `turn` than its seeker."""
+    same_doses = doses.selectExpr(
         "patient_id",
-        "struct('same_dose' AS evidence, person, day, number) AS block",
+        "birthdate",
+        "xxhash64(person, day, number) AS block",
         "xxhash64(patient_id) AS turn",
         "true AS seeks",
         "true AS offers",
-        "details",
+        *_DETAIL_LOG_ODDS,
     )
-    numbered = doses.where(f"{IS_FIRST} OR {IS_SECOND}")
-    roles = (F.expr(f"every({IS_SECOND}) AS seeks"), F.expr(f"every({IS_FIRST}) AS offers"))
     half_courses = (
-        numbered.groupBy("patient_id")
-        .agg(*roles, F.expr("min(struct(day, person, details)) AS dose"))
-        .where("seeks OR offers")
-        .selectExpr(
-            "patient_id",
-            "struct('completes_course' AS evidence, dose.person, date(NULL) AS day, string(NULL) AS number) AS block",
-            "unix_date(dose.day) AS turn",
-            "seeks",
-            "offers",
-            "dose.details",
+        doses.where(f"{IS_FIRST} OR {IS_SECOND}")
+        .groupBy("patient_id")
+        .agg(
+            F.expr(f"every({IS_SECOND}) AS seeks"),
+            F.expr(f"every({IS_FIRST}) AS offers"),
+            F.min(F.struct(F.unix_date("day").alias("turn"), "birthdate", "person", *_DETAIL_LOG_ODDS)).alias("dose"),
         )
+        .where("seeks OR offers")
+        .select("patient_id", "seeks", "offers", "dose.*")
+        .withColumnRenamed("person", "block")
     )
-    return same_dose.unionByName(store(half_courses))
+    return same_doses.unionByName(store(half_courses))
 
 
 def _in_promising_blocks(candidates: DataFrame) -> DataFrame:
-    """Leave out the great majority of blocks, in which no offer comes before a seeker."""
+    """One row per id and block, without the great majority of blocks, in which no offer precedes a seeker."""
     promising = (
-        candidates.groupBy(key_hash(["block"]))
+        candidates.groupBy(key_hash(_BLOCK))
         .agg(F.expr("min(turn) FILTER (WHERE offers) < max(turn) FILTER (WHERE seeks) AS promising"))
         .where("promising")
     )
-    return possible_matches(candidates, ["block"], promising)
+    return (
+        possible_matches(candidates, _BLOCK, promising)
+        .groupBy("patient_id", *_BLOCK, "turn", "seeks", "offers")
+        .agg(*(F.max(detail).alias(detail) for detail in _DETAIL_LOG_ODDS))
+    )
 
 
 def _by_agreement(candidates: DataFrame) -> DataFrame:
-    """Each candidate once per combination of its known details, with the other details blanked."""
-    combinations = (
-        ", ".join(
-            f"{f'details.{detail}' if used else 'string(NULL)'} AS {detail}"
-            for detail, used in zip(_DETAIL_LOG_ODDS, choice, strict=True)
-        )
-        for choice in product((True, False), repeat=len(_DETAIL_LOG_ODDS))
+    """Each candidate once per combination of its known details, in the block of those who share them."""
+
+    def narrowed(choice: tuple[bool, ...]) -> Column:
+        shared = (detail for detail, is_chosen in zip(_DETAIL_LOG_ODDS, choice, strict=True) if is_chosen)
+        flags = (F.lit(is_chosen).alias(name) for name, is_chosen in zip(_AGREEMENTS, choice, strict=True))
+        return F.struct(F.xxhash64("block", *map(F.lit, choice), *shared).alias("block"), *flags)
+
+    combinations = F.array(*map(narrowed, product((True, False), repeat=len(_DETAIL_LOG_ODDS))))
+    return (
+        candidates.select(*candidates.drop("block").columns, F.inline(combinations))
+        .where(" AND ".join(f"({detail} IS NOT NULL OR NOT same_{detail})" for detail in _DETAIL_LOG_ODDS))
+        .drop(*_DETAIL_LOG_ODDS)
     )
-    agreements = ", ".join(f"struct({combination})" for combination in combinations)
-    return candidates.selectExpr("* EXCEPT (details)", f"explode(array({agreements})) AS agreed").distinct()
+
+
+def _score() -> Column:
+    log_odds = F.when(F.col("offers"), _SAME_DOSE_LOG_ODDS).otherwise(_COMPLETED_COURSE_LOG_ODDS)
+    for detail, weight in _DETAIL_LOG_ODDS.items():
+        log_odds += F.when(F.col(f"same_{detail}"), weight).otherwise(0.0)
+    return 1 / (1 + (1 + F.col("rivals")) * F.exp(-log_odds))
 
 
 def score_duplicates(records: DataFrame) -> DataFrame:
-    """Each id's best partner per kind of evidence, as one row per pair with a `score` between 0 and 1.
+    """One row per `patient_id` that has a candidate: its likeliest `other_patient_id`, and a `score` below 1.
 
-    `rivals` counts the other ids that agree just as well; the more there are, the lower the score.
+    Of two ids with the same dose only one names the other; a second dose names the first. `rivals` counts
+    the further ids that agree just as well, and the more there are, the lower the score.
     """
     candidates = _by_agreement(store(_in_promising_blocks(_candidates(_described_doses(records)))))
-    offers = (
+    first_offers = (
         candidates.where("offers")
-        .groupBy("block", "agreed")
-        .agg(F.expr("min(struct(turn, patient_id)) AS partner"), F.expr("count(DISTINCT patient_id) AS ids"))
+        .groupBy(*_BLOCK)
+        .agg(F.expr("min(struct(turn, patient_id)) AS partner"), F.expr("count(*) AS offering_ids"))
     )
-    agreement = " + ".join(f"if(agreed.{detail} IS NULL, 0, {odds}D)" for detail, odds in _DETAIL_LOG_ODDS.items())
-    matches = (
-        join_with_nulls(candidates.where("seeks"), offers, ["block", "agreed"])
+    seekers = candidates.where("seeks")
+    pairs = (
+        salted_join(seekers, first_offers, _BLOCK, hot_keys(seekers, _BLOCK))
         .where("partner.turn < turn")
-        .selectExpr(
+        .withColumn("rivals", F.expr("offering_ids - 1 - int(offers)"))
+        .select(
             "patient_id",
-            "block.evidence",
-            f"-({agreement}) AS disagreement",
-            "ids - 1 - int(offers) AS rivals",
-            "partner.patient_id AS partner_id",
-            "block.person",
-            "agreed",
+            _score().alias("score"),
+            F.expr("partner.patient_id AS other_patient_id"),
+            F.expr("if(offers, 'same_dose', 'completes_course') AS evidence"),
+            *_AGREEMENTS,
+            "rivals",
+            "birthdate",
         )
     )
-    base = " ".join(f"WHEN '{evidence}' THEN {odds}D" for evidence, odds in _BASE_LOG_ODDS.items())
-    pairs = earliest(matches, ["patient_id", "evidence"], matches.columns[2:]).selectExpr(
-        "least(patient_id, partner_id) AS patient_id",
-        "greatest(patient_id, partner_id) AS other_patient_id",
-        f"1 / (1 + (1 + rivals) * exp(disagreement - CASE evidence {base} END)) AS score",
-        "evidence",
-        *(f"agreed.{detail} IS NOT NULL AS same_{detail}" for detail in _DETAIL_LOG_ODDS),
-        "rivals",
-        "person.*",
+    return latest(pairs, ["patient_id"], pairs.columns[1:]).select(
+        "patient_id", "other_patient_id", "score", "evidence", *_AGREEMENTS, "rivals", "birthdate"
     )
-    return latest(pairs, pairs.columns[:2], pairs.columns[2:])
 
 
 @job

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dosemart.catalog import job
 from dosemart.functions.text import plain_form
+from dosemart.operators.frequent import value_counts
 from dosemart.operators.joins import join_with_nulls
 from dosemart.operators.versions import commonest
 from dosemart.sources.tables import read_records
@@ -22,10 +22,9 @@ NAME_COLUMNS = (
 def preferred_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Map each spelling in a column to the commonest that differs only in case, accents and spacing."""
     spellings = (
-        rows.unpivot([], list(columns), "column_name", "spelling")
+        value_counts(rows, columns)
+        .toDF("column_name", "spelling", "record_count")
         .where("spelling IS NOT NULL")
-        .groupBy("column_name", "spelling")
-        .agg(F.expr("count(*) AS record_count"))
         .withColumn("plain_form", plain_form("spelling"))
     )
     name = ["column_name", "plain_form"]

@@ -14,7 +14,7 @@ from dosemart.model import (
     StarTable,
 )
 from dosemart.operators.frames import map_concurrently
-from dosemart.operators.joins import join_with_nulls, lookup_table
+from dosemart.operators.joins import hot_keys, lookup_table, salted_join
 from dosemart.operators.star import current_labels, facts_of
 from dosemart.sources.tables import read_delivery
 from dosemart.storage.warehouse import Warehouse
@@ -39,14 +39,14 @@ _DESCRIPTIONS = {
 def described_facts(records: DataFrame) -> DataFrame:
     """Every fact once, with the current description of each of its ids; the placeholder id has none.
 
-    The patients grow with the facts, so theirs is a shuffle join. It comes first, while rows are narrow.
+    The patients grow with the facts, so theirs is a salted join. It comes first, while rows are narrow.
     """
 
     def descriptions_of(dimension: StarTable) -> DataFrame:
         return lookup_table(current_labels(records, dimension, **_DESCRIPTIONS[dimension]))
 
     patients = current_labels(records.where(is_real_id()), PATIENT, **_PATIENT_DESCRIPTION)
-    facts = join_with_nulls(facts_of(records), patients, [PATIENT.foreign_key], "left")
+    facts = salted_join(facts_of(records), patients, [PATIENT.foreign_key], hot_keys(records, ["paciente_id"]), "left")
     tables = map_concurrently(records.sparkSession, descriptions_of, _DESCRIPTIONS)
     for dimension, table in zip(_DESCRIPTIONS, tables, strict=True):
         facts = facts.join(table, dimension.foreign_key, "left")

@@ -69,8 +69,7 @@ def merge_documents(warehouse: Warehouse, pages: DataFrame) -> None:
     """
     table = document_table(warehouse)
     with cached(_feed_documents(pages)) as delta:
-        winners = newer_versions(table.versions(), delta, "document_id", _DOCUMENT_ORDER)
-        table.upsert(winners.select("document_id", "new.*"))
+        table.upsert(newer_versions(table, delta, _DOCUMENT_ORDER).select("document_id", "new.*"))
 
 
 def read_current_records(warehouse: Warehouse) -> DataFrame:
@@ -126,8 +125,7 @@ def merge_patients(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     same = " AND ".join(f"old.{column} <=> new.{column}" for column in PATIENT.columns[1:])
     outcome = f"CASE WHEN old IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END AS outcome"
     with cached(_patient_versions(feed_versions(pages, PATIENT.sources).where("NOT withdrawn"))) as delta:
-        winners = newer_versions(table.versions(), delta, "id", _PATIENT_ORDER)
-        changes = store(winners.selectExpr("id", "new.*", outcome))
+        changes = store(newer_versions(table, delta, _PATIENT_ORDER).selectExpr("id", "new.*", outcome))
     table.upsert(changes)
     return changes.select("id", "outcome")
 

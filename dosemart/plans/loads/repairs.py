@@ -36,14 +36,22 @@ def _lenient_day(column: str) -> Column:
 def _padded_code(column: str, digits: int) -> Column:
     """The code with its leading zeros restored, and without a hyphen before its check digit."""
     code = F.col(column)
-    return F.when(code.rlike(rf"^([0-9]{{1,{digits - 1}}}-?)?[0-9]\z"), F.lpad(F.translate(code, "-", ""), digits, "0"))
+    is_irregular = (F.length(code) < digits) | code.contains("-")
+    is_number = code.rlike(rf"^([0-9]{{1,{digits - 1}}}-?)?[0-9]\z")
+    return F.when(is_irregular & is_number, F.lpad(F.replace(code, F.lit("-")), digits, "0"))
+
+
+def _dose_label(column: str) -> Column:
+    """The registry's own label for the kind of dose that another label names."""
+    labels = F.create_map(*map(F.lit, chain(*_DOSE_LABELS.items())))
+    return F.when(~F.col(column).isin(*_DOSE_LABELS.values()), labels[dose_kind(column)])
 
 
 def _age() -> Column:
     """The stated whole years, whatever surrounds them; failing that, the plausible age that the dates give."""
-    stated = F.nullif(F.regexp_extract("paciente_idade", r"^ *([0-9]{1,3})(\.0+| anos?)? *\z", 1), F.lit(""))
+    stated = F.regexp_extract("paciente_idade", r"^ *([0-9]{1,3})(\.0+| anos?)? *\z", 1)
     computed = years_between("born", "dosed")
-    return F.coalesce(stated.cast("int"), F.when(computed.between(0, _OLDEST_AGE), computed))
+    return F.coalesce(stated.try_cast("int"), F.when(computed.between(0, _OLDEST_AGE), computed))
 
 
 def repair_values(records: DataFrame) -> DataFrame:
@@ -55,7 +63,7 @@ def repair_values(records: DataFrame) -> DataFrame:
         "paciente_idade": _age(),
         "paciente_datanascimento": F.col("born"),
         "vacina_dataaplicacao": F.concat(F.col("dosed").cast("string"), F.lit("T00:00:00.000Z")),
-        "vacina_descricao_dose": F.create_map(*map(F.lit, chain(*_DOSE_LABELS.items())))[F.col("kind")],
+        "vacina_descricao_dose": _dose_label("vacina_descricao_dose"),
         **{column: _padded_code(column, digits) for column, digits in _CODE_DIGITS.items()},
         **{column: F.upper(F.trim(column)) for column in ("paciente_endereco_uf", "estabelecimento_uf")},
     }
@@ -63,7 +71,6 @@ def repair_values(records: DataFrame) -> DataFrame:
         "delivered": packed(repairs),
         "born": _lenient_day("paciente_datanascimento"),
         "dosed": _lenient_day("vacina_dataaplicacao"),
-        "kind": dose_kind("vacina_descricao_dose"),
     }
     changed = {column: f"{column} IS DISTINCT FROM delivered.{column}" for column in repairs}
     return (

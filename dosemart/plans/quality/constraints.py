@@ -8,6 +8,7 @@ from dosemart.functions.parsing import as_declared
 from dosemart.functions.rows import names_where
 from dosemart.model import DEFAULTS, DIMENSIONS, IMMUNIZATION, STAR_TABLES, StarTable
 from dosemart.operators.frames import literal_frame, union_all
+from dosemart.operators.frequent import value_counts
 from dosemart.operators.joins import possible_matches
 from dosemart.operators.star import derive, facts_of, project, stage
 from dosemart.sources.registry import feed_records
@@ -71,30 +72,28 @@ def null_checks(records: DataFrame) -> DataFrame:
 
 
 def type_violations(records: DataFrame) -> DataFrame:
-    """Per column that is declared as an integer or a date: the table rows whose text is neither."""
-    column_keys = ["table_name", "column_name", "declared_type"]
-    checks, values = [], []
-    for table in STAR_TABLES:
-        typed = [(table.name, field.name, field.declared_type) for field in table.typed_fields]
-        if typed:
-            cells = ", ".join(f"'{name}', '{column}', '{kind}', {column}" for name, column, kind in typed)
-            stacked = f"stack({len(typed)}, {cells}) AS ({', '.join(column_keys)}, value)"
-            values.append(derive(records, table).selectExpr(stacked))
-            checks += typed
+    """Per column that is declared as an integer or a date: the table rows whose text is neither.
+
+    The values are counted first, so that each different text is converted only once.
+    """
+    typed = {table: [field.name for field in table.typed_fields] for table in STAR_TABLES if table.typed_fields}
+    counted = union_all(
+        value_counts(derive(records, table), columns).withColumn("table_name", F.lit(table.name))
+        for table, columns in typed.items()
+    )
     every_check = literal_frame(
         records.sparkSession,
-        [(*check, None) for check in checks],
-        "table_name string, column_name string, declared_type string, value string",
+        [(table.name, field.name, field.declared_type) for table in typed for field in table.typed_fields],
+        "table_name string, column_name string, declared_type string",
     )
     fits = F.when(F.col("declared_type") == "int", as_declared("value", "int").isNotNull()).otherwise(
         as_declared("value", "date").isNotNull()
     )
     return (
-        union_all([*values, every_check])
-        .groupBy(*column_keys, "value")
-        .count()
+        counted.join(F.broadcast(every_check), ["table_name", "column_name"])
+        .unionByName(every_check, allowMissingColumns=True)
         .withColumn("bad_value", F.when(~fits, F.col("value")))
-        .groupBy(*column_keys)
+        .groupBy(*every_check.columns)
         .agg(
             F.expr("sum(if(value IS NULL, 0, count)) AS checked_rows"),
             F.expr("sum(if(bad_value IS NULL, 0, count)) AS bad_rows"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dosemart.catalog import job
 from dosemart.model import DEFAULTS, IMMUNIZATION
 from dosemart.operators.frames import literal_frame
-from dosemart.operators.frequent import frequent_values
+from dosemart.operators.frequent import frequent_values, value_counts
 from dosemart.operators.joins import key_hash, possible_matches
 from dosemart.operators.star import project
 from dosemart.sources.tables import read_records, read_table
@@ -20,14 +20,14 @@ def profile_columns(rows: DataFrame, contract: DataFrame) -> DataFrame:
 
     One scan counts every value of every column; all figures are then taken from those counts.
     """
-    counted = rows.unpivot([], rows.columns, "column_name", "value").groupBy("column_name", "value").count()
     every_column = literal_frame(
         rows.sparkSession,
         [(column, None, 0) for column in rows.columns],
         "column_name string, value string, count bigint",
     )
     return (
-        counted.unionByName(every_column)
+        value_counts(rows, rows.columns)
+        .unionByName(every_column)
         .groupBy("column_name")
         .agg(
             F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),

@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 from dosemart.functions.rows import quoted
 from dosemart.storage.scratch import store
 
-_CSV_OPTIONS = {"sep": ";", "header": True}
+_SEPARATOR = {"sep": ";"}
+_CSV_OPTIONS = {**_SEPARATOR, "header": True}
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 
 # A separator and the field after it: quoted as a whole, with \" for a quote, or else bare.
 _FIELD = r';("(?:[^"\\]++|\\"?+)*+"(?=;|\z)|[^;]*+)'
 
+# Spark's CSV parser fails on more fields than this, and gives these characters a meaning of its own.
+_CSV_MAX_FIELDS = 20480
+_CSV_SPECIAL = "\\\0\uffff"
+
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read files with one common header. A file with another header fails the job instead of shifting."""
@@ -25,8 +30,13 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_extract(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder, in the form in which extracts are delivered."""
-    rows.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_CSV_OPTIONS)
+    """Write rows of text to a new folder, in the form in which extracts are delivered.
+
+    That form has one record per line, so that readers can split a file. A line break in a value becomes a space.
+    """
+    names = map(quoted, rows.columns)
+    flat = rows.selectExpr(*(rf"replace(replace({name}, '\r', ' '), '\n', ' ') AS {name}" for name in names))
+    flat.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_CSV_OPTIONS)
 
 
 def land_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -101,16 +111,31 @@ def file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def bind_columns(lines: DataFrame, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The data lines of the files that have all wanted columns, as file_name and those columns."""
+def _with_fields(lines: DataFrame, width: int) -> DataFrame:
+    """Add each line's `fields`, at least the first `width` of those that it has.
+
+    Spark's CSV parser is three times as fast as `split_fields`, so it takes every line that is safe for it.
+    """
     line = F.col("line_text")
+    is_safe = F.octet_length(line) < _CSV_MAX_FIELDS
+    for character in _CSV_SPECIAL:
+        is_safe &= ~line.contains(character)
+    schema = ", ".join(f"field_{position} string" for position in range(width))
+    return lines.withColumn("parsed", F.when(is_safe, F.from_csv(line, schema, _SEPARATOR))).withColumn(
+        "fields", F.when(F.isnull("parsed"), split_fields(line)).otherwise(F.array("parsed.*"))
+    )
+
+
+def bind_columns(lines: DataFrame, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The data lines of the files that have all wanted columns, as file_name and those columns.
+
+    The `file_layouts` are read twice, and should be stored.
+    """
+    accepted = layouts.where("size(missing_columns) = 0")
+    (width,) = accepted.selectExpr("coalesce(max(array_max(positions)), 1)").first()
+    data_lines = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line_text"))).join(accepted, "file_name")
     values = (
         f"nullif(try_element_at(fields, positions[{index}]), '') AS {quoted(column)}"
         for index, column in enumerate(columns)
     )
-    return (
-        lines.where((F.col("line_no") > 1) & ~is_blank(line))
-        .join(layouts.where("size(missing_columns) = 0"), "file_name")
-        .withColumn("fields", split_fields(line))
-        .selectExpr("file_name", *values)
-    )
+    return _with_fields(data_lines, width).selectExpr("file_name", *values)

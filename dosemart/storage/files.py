@@ -5,6 +5,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class FileSystem:
     """The Hadoop file system that holds a given location."""
@@ -34,6 +36,11 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
+    def folders_in(self, folder: str) -> list[str]:
+        """The sorted names of the folders directly in a folder, less those that Spark would not read."""
+        visible = (name for name in self.names_in(folder) if not name.startswith(_HIDDEN))
+        return [name for name in visible if self._fs.getFileStatus(self._path(f"{folder}/{name}")).isDirectory()]
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of everything under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -42,7 +49,7 @@ class FileSystem:
         """The paths, relative to a folder, of the files in it that Spark would read."""
         for status in self._fs.listStatus(self._path(folder)):
             name = status.getPath().getName()
-            if name.startswith(("_", ".")):
+            if name.startswith(_HIDDEN):
                 continue
             if status.isDirectory():
                 yield from (f"{name}/{inner}" for inner in self.data_files(f"{folder}/{name}"))

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,8 @@ from dosemart.storage.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_in_use: set["ScratchFolder"] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -28,6 +32,7 @@ class ScratchFolder:
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
         self._path = f"{shared_folder(spark).rstrip('/')}/dosemart-{purpose}-{uuid.uuid4().hex}"
+        _in_use.add(self)
 
     @property
     def path(self) -> str:
@@ -40,6 +45,19 @@ class ScratchFolder:
 
     def remove(self) -> None:
         FileSystem(self._spark, self._path).remove(self._path)
+        _in_use.discard(self)
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders that are made within the block. Results must be saved before it ends.
+
+    After a failure they stay, because a stream that resumes may need them.
+    """
+    earlier = set(_in_use)
+    yield
+    for folder in _in_use - earlier:
+        folder.remove()
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ No published data is ever deleted here. A table may have one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -83,6 +83,21 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self._readable_path(name) is not None
 
+    def table_names(self, within: str = "") -> Iterator[str]:
+        """The names of all published Parquet tables, including those in folders such as `quarantine/`."""
+        for entry in self.files.folders_in(self.path(within)):
+            name = within + entry
+            content = self.files.names_in(self.path(name))
+            if any(inner.endswith(".parquet") or "=" in inner for inner in content):
+                yield name
+            else:
+                yield from self.table_names(f"{name}/")
+
+    def size(self, name: str) -> int:
+        """The bytes of a table's files; 0 if there is no such table."""
+        folder = self._readable_path(name)
+        return self.files.size(folder) if folder else 0
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The published table. Its schema is taken from the files unless it is stated or known."""
         schema = schema or self._schemas.get(name)

@@ -131,8 +131,7 @@ class NetDocumentsStream(StreamJob):
         return versions.withColumnsRenamed(dict(zip(self._SOURCES, self._GROUP, strict=True)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._standing.versions()
-        with cached(batch), cached(newer_versions(stored, batch, "document_id", self._VERSION_ORDER)) as replaced:
+        with cached(batch), cached(newer_versions(self._standing, batch, self._VERSION_ORDER)) as replaced:
             changes = (
                 replaced.selectExpr("stack(2, old, -1, new, 1) AS (version, change)")
                 .where("version IS NOT NULL")

@@ -35,10 +35,10 @@ def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> No
     """Same column names, types and rows, in any row order."""
     found = actual.toArrow()
     assert found.column_names == expected.columns
-    assert duckdb.from_arrow(found).types == expected.types
+    assert duckdb.connect().from_arrow(found).types == expected.types
     found_rows, expected_rows = _row_counts(found), _row_counts(expected.to_arrow_table())
     surplus, missing = list(found_rows - expected_rows), list(expected_rows - found_rows)
-    assert (surplus[:3], missing[:3]) == ([], []), f"{len(surplus)} surplus and {len(missing)} missing rows"
+    assert not surplus + missing, f"{len(surplus)} surplus rows {surplus[:3]}, {len(missing)} missing {missing[:3]}"
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -41,7 +41,7 @@ def configure(spark):
             spark.conf.set(name, value)
 
     yield apply
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:
@@ -54,6 +54,24 @@ def nothing_fits_a_broadcast(configure):
     configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A function that makes a method fail once, at the first call that `when` accepts, as if the run were killed."""
+
+    def arm(owner, method, when=lambda *arguments: True):
+        original = getattr(owner, method)
+
+        def stopping(*arguments, **options):
+            if when(*arguments):
+                monkeypatch.setattr(owner, method, original)
+                raise InterruptedError("stopped by the test")
+            return original(*arguments, **options)
+
+        monkeypatch.setattr(owner, method, stopping)
+
+    return arm
+
+
 def _sample(name):
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from dosemart.model import CONTRACT
-from dosemart.sources.tables import PAGE_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA, SCHEMAS
+from dosemart.sources.tables import LINE_SCHEMA, PAGE_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA, SCHEMAS
 
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 
@@ -98,6 +98,20 @@ def pages_frame(spark, *bodies):
     return spark.createDataFrame(arrow_table(pages(*bodies), PAGE_SCHEMA), PAGE_SCHEMA)
 
 
+def lines_frame(spark, **files):
+    """The lines of files, each given under its name."""
+    lines = [line for name, texts in files.items() for line in file_lines(name, texts)]
+    return spark.createDataFrame(arrow_table(lines, LINE_SCHEMA), LINE_SCHEMA)
+
+
+def deliver(inbox: Path, rows, schema: str) -> str:
+    """Let one more Parquet file arrive in a folder, all at once."""
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), inbox / "_arriving")
+    (inbox / "_arriving").rename(inbox / f"arrival-{len(list(inbox.iterdir()))}.parquet")
+    return str(inbox)
+
+
 def write_tables(folder: Path, **tables) -> str:
     """Write a folder of input tables. Those not given are empty, except for the column contract."""
     tables.setdefault("column_contract", [{"field_name": name, "meaning": text} for name, text in CONTRACT.items()])

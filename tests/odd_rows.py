@@ -13,7 +13,8 @@ _CITIES = ["PINHEIRO", "SÃO LUÍS", "Sa\u0303o  Luís ", "SAO\u00a0LUIS", "CAX
 _STATES = ["MA", "MA", "MA", "PI", "ma", None]
 _SITES = ["0000001", "1", "0000002", "0000003", "0000004", "A7", "", None]
 _GOOD_DAYS = [f"2021-{month:02}-{day:02}" for month in (3, 5, 7, 8, 9) for day in (1, 2, 3, 20, 29)]
-_ODD_DAYS = ["2021-05-03T00:00:00.000Z", "2021-12-01", "2021-12-02", "1921-05-03", "2021-02-30", "03/05/2021", "2021-6-3"]
+_ODD_DAYS = ["2021-05-03T00:00:00.000Z", "2021-12-01", "2021-12-02", "1921-05-03"]
+_BAD_DAYS = ["2021-02-30", "03/05/2021", "2021-6-3"]
 
 _CHOICES = {
     "document": [f"d{number}" for number in range(700)],
@@ -37,7 +38,7 @@ _CHOICES = {
     "supplier": ["LAB NORTE", "Lab Norte", "LAB SUL", "# Total Supplier", None],
     "vaccine": ["85", "86", "085", "9", None],
     "vaccine_name": ["Alfa", "Beta", "# Total Vaccines", None],
-    "day": [*_GOOD_DAYS, *_ODD_DAYS, "", None],
+    "day": [*_GOOD_DAYS, *_ODD_DAYS, *_BAD_DAYS, "", None],
     "dose": ["1ª Dose", "1ª Dose", "2ª Dose", "\u00a0 2ª Dose", "Dose 21", "3ª Dose", "Reforço", "ÚNICA ", None],
     "lot": ["L1", "l1 ", "L2", "", None],
     "system": ["Portal", "App", None],
@@ -58,7 +59,7 @@ _BROKEN_BODIES = [
     body(timed_out=True),
     body(registry_hit(), bed_hit())[:-3],
     body(registry_hit(), bed_hit()) + " trailing",
-    body({"_id": "bare"}, {"_id": "nothing", "_source": None}, {"_source": 5}, {"_id": "empty", "_source": {}}, 7, None),
+    body({"_id": "bare"}, {"_id": "none", "_source": None}, {"_source": 5}, {"_id": "empty", "_source": {}}, 7, None),
 ]
 
 

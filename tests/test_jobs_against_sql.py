@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives the rows of that SQL, and every other job copes with odd input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dosemart.catalog import all_jobs
@@ -19,9 +21,11 @@ SIZE_DEPENDENT = [
     "fact_corrections_merge",
     "foreign_key_orphans",
     "geography_rollup",
+    "lake_publish_by_month",
     "patient_current_upsert",
     "patient_identity_clusters",
     "state_files_against_extract",
+    "stream_daily_doses",
     "surrogate_key_star",
 ]
 
@@ -30,10 +34,21 @@ def check(spark, name, data_dir):
     assert_same_rows(JOBS[name](spark, data_dir), duckdb_over(data_dir).sql(crosscheck_sql(JOBS[name])))
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The outcomes of the selected comparisons, run side by side because a small job leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(case["name"], case["tables"]) for case in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables)) for name, tables in cases
+        }
+
+
 @pytest.mark.parametrize("tables", ["small_sample", "odd_rows", "no_rows"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_gives_the_rows_of_its_sql(spark, request, name, tables):
-    check(spark, name, request.getfixturevalue(tables))
+def test_job_gives_the_rows_of_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

@@ -1,4 +1,4 @@
-"""The command line: `python -m dosemart <command>`, or `dosemart/__main__.py` under spark-submit."""
+"""The command line: `python -m dosemart <command>`, or the installed `dosemart` script under spark-submit."""
 
 import argparse
 import inspect
@@ -19,6 +19,7 @@ from dosemart.plans.loads.delta import compact_tables, load_pages
 from dosemart.plans.loads.full import deliver_reports, refresh_with_reports, status_table
 from dosemart.plans.loads.repairs import repair_values
 from dosemart.plans.loads.staging import accept_files
+from dosemart.plans.quality.changes import last_reload_changes
 from dosemart.plans.quality.published import audit_warehouse
 from dosemart.session import build_session
 from dosemart.sources.delimited import land_lines, read_extract
@@ -145,6 +146,10 @@ def _audit(options: argparse.Namespace) -> None:
     _deliver(audit_warehouse(_warehouse(options)), options)
 
 
+def _diff(options: argparse.Namespace) -> None:
+    _deliver(last_reload_changes(_warehouse(options)), options)
+
+
 def _compact(options: argparse.Namespace) -> None:
     compact_tables(_warehouse(options))
 
@@ -154,7 +159,12 @@ def _roll_back(options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("dosemart", description="Load, check and report on vaccination records.")
+    parser = argparse.ArgumentParser(
+        "dosemart",
+        description="Load, check and report on vaccination records.",
+        epilog="@FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -198,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("sql", _query, "query the published tables by name", warehouse, result).add_argument("query")
     command("audit", _audit, "check the nulls, repeats and keys of the published tables", warehouse, result)
+    command("diff", _diff, "compare the star tables with the versions that they replaced", warehouse, result)
     command("compact", _compact, "rewrite the star tables, sorted, after many small deltas", warehouse)
     roll_back = command("rollback", _roll_back, "swap tables with the versions that they replaced", warehouse)
     roll_back.add_argument("tables", nargs="+", metavar="table")

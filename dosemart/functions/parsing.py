@@ -48,7 +48,8 @@ def as_declared(column: str, declared_type: str) -> Column:
 
 def dose_number(column: str) -> Column:
     """The first ASCII digit of a dose label, as text; empty for labels such as a booster's."""
-    return F.regexp_extract(column, "[0-9]", 0)
+    initial = F.substring(column, 1, 1)
+    return F.when(initial.between("0", "9"), initial).otherwise(F.regexp_extract(column, "[0-9]", 0))
 
 
 def dose_kind(column: str) -> Column:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from dosemart.operators.joins import hot_keys, lookup_table, salted_join
+from dosemart.operators.joins import LookupTable, hot_keys, salted_join
 from dosemart.storage.scratch import ScratchFolder
 
 
@@ -25,7 +25,7 @@ def edges_by_shared_key(members: DataFrame) -> DataFrame:
         .where("parent <> greatest")
         .drop("greatest")
     )
-    return members.join(lookup_table(shared), "link").where("node <> parent").select("node", "parent")
+    return LookupTable(shared).join_to(members, ["link"]).where("node <> parent").select("node", "parent")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

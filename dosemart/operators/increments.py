@@ -1,6 +1,6 @@
 """What a delta changes in a stored table. A delta that was already brought in changes nothing.
 
-A large table is only scanned: of its rows, just those that may concern the delta are shuffled. The
+A large table is thinned out first: just its rows that may concern the delta are shuffled. The
 two then meet in an aggregate, so copies and versions of one key merge before they leave their task.
 The delta is read more than once, and should be cached or stored.
 """
@@ -39,6 +39,12 @@ def _pruned(stored: DataFrame, delta: DataFrame, column: str) -> DataFrame:
     return stored.where(F.col(column).isin(values) | F.isnull(column))
 
 
+def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every different row of either side, with null equal to null, and whether it is `in_old` and `in_new`."""
+    sides = (F.expr("any(is_stored) AS in_old"), F.expr("any(NOT is_stored) AS in_new"))
+    return _side_by_side(old, new).groupBy(*old.columns).agg(*sides)
+
+
 def missing_rows(warehouse: Warehouse, name: str, delta: DataFrame, prune_on: str | None = None) -> DataFrame:
     """The different rows of the delta that a table lacks, with null equal to null.
 
@@ -49,13 +55,7 @@ def missing_rows(warehouse: Warehouse, name: str, delta: DataFrame, prune_on: st
     stored = warehouse.read(name, delta.schema)
     if _is_worth_thinning(warehouse, name):
         stored = possible_matches(_pruned(stored, delta, prune_on) if prune_on else stored, delta.columns, delta)
-    return (
-        _side_by_side(stored, delta)
-        .groupBy(*delta.columns)
-        .agg(F.expr("any(is_stored) AS is_stored"))
-        .where("NOT is_stored")
-        .drop("is_stored")
-    )
+    return compare_rows(stored, delta).where("NOT in_old").select(*delta.columns)
 
 
 def newer_versions(table: KeyedTable, delta: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -1,9 +1,7 @@
 """Joins that broadcast only what is measured or bounded, and that never leave a hot key to one task.
 
-A side that is usually small goes through `lookup_table`. One that grows with the facts is joined by
-`salted_join`. Any skew that remains is left to adaptive execution, which splits a join partition only
-if both sides come straight out of a shuffle made for that join. A side that was just aggregated by the
-join key doesn't; `lookup_table` and `join_with_nulls` both give such a side a shuffle of its own.
+A side that is usually small becomes a `LookupTable`. One that grows with the facts goes straight to
+`salted_join`. Sides that were already reduced to a few rows per key need neither.
 """
 
 from collections.abc import Callable, Sequence
@@ -33,25 +31,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def _total_bytes(rows: DataFrame) -> Column:
-    """An aggregate named `bytes` that estimates the uncompressed size of the rows in memory."""
-    sizes = [f"{_BYTES_PER_VALUE * len(rows.columns)}L"]
-    for name, data_type in rows.dtypes:
-        if data_type.startswith(("string", "binary", "array", "map", "struct")):
-            sizes.append(f"coalesce(octet_length(CAST({quoted(name)} AS string)), 0)")
-    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0) AS bytes")
-
-
-def lookup_table(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = store) -> DataFrame:
-    """Store the smaller side of a join, measuring it on the way, and mark it for broadcast if it fits.
-
-    `write` stores the rows that it is given and returns them as read back.
-    """
-    measured = Observation()
-    table = write(rows.observe(measured, _total_bytes(rows)))
-    return F.broadcast(table) if measured.get["bytes"] <= broadcast_limit(rows.sparkSession) else table
-
-
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same names, with null equal to null. The keys come from the left."""
     others = {key: f"right_{key}" for key in keys}
@@ -78,7 +57,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left `join_with_nulls` that spreads the left rows of the `hot_keys` over many tasks.
+    """An inner, left or anti `join_with_nulls` that spreads the left rows of the `hot_keys` over many tasks.
 
     The right rows of those keys are copied to each of these tasks, so the result is the same whichever
     keys are called hot. The salt is the partition that a row comes from: unlike a hash it separates equal
@@ -86,6 +65,8 @@ def salted_join(
     """
     if not hot:
         return join_with_nulls(left, right, keys, how)
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides")
     salts = min(4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
     is_hot = f"{_hash_of(keys)} IN ({', '.join(f'{value}L' for value in hot)})"
     spread = left.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS salt")
@@ -93,6 +74,35 @@ def salted_join(
     return join_with_nulls(spread, copied, [*keys, "salt"], how).drop("salt")
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    """An aggregate named `bytes` that estimates the uncompressed size of the rows in memory."""
+    sizes = [f"{_BYTES_PER_VALUE * len(rows.columns)}L"]
+    for name, data_type in rows.dtypes:
+        if data_type.startswith(("string", "binary", "array", "map", "struct")):
+            sizes.append(f"coalesce(octet_length(CAST({quoted(name)} AS string)), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0) AS bytes")
+
+
+class LookupTable:
+    """The smaller side of a join, measured while it is stored. It is broadcast if it fits, and else salted.
+
+    `write` stores the rows that it is given and returns them as read back.
+    """
+
+    def __init__(self, rows: DataFrame, write: Callable[[DataFrame], DataFrame] = store):
+        measured = Observation()
+        self.rows = write(rows.observe(measured, _total_bytes(rows)))
+        self._fits_broadcast = measured.get["bytes"] <= broadcast_limit(rows.sparkSession)
+
+    def join_to(
+        self, left: DataFrame, keys: Sequence[str], how: str = "inner", sample_from: DataFrame | None = None
+    ) -> DataFrame:
+        """Be the right side of a `join_with_nulls`. If the left is costly, `sample_from` stands in for it."""
+        if self._fits_broadcast:
+            return join_with_nulls(left, F.broadcast(self.rows), keys, how)
+        return salted_join(left, self.rows, keys, hot_keys(left if sample_from is None else sample_from, keys), how)
+
+
 def possible_matches(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
     """Thin out a large table before it is shuffled: keep all rows with wanted keys, and few others.
 

@@ -63,18 +63,18 @@ def in_table_order(rows: DataFrame, table: StarTable) -> DataFrame:
     return rows.orderBy(table.sort_key, *(column for column in table.columns if column != table.sort_key))
 
 
-def recency_order(dimension: StarTable) -> tuple[str, ...]:
-    """The columns that decide which description of an id is current: the import time, then the values."""
-    return ("data_importacao", *dimension.columns[1:])
+def recency_order(dimension: StarTable, wanted: Iterable[str] | None = None) -> tuple[str, ...]:
+    """The columns that decide which description of an id is current: the import time, then the values.
 
-
-def current_rows(records: DataFrame, dimension: StarTable) -> DataFrame:
-    """One row per non-null id of a dimension: the description that was imported last."""
-    versions = project(records, dimension, keep=["data_importacao"]).where("id IS NOT NULL")
-    return latest(versions, ["id"], recency_order(dimension))
+    The values after the last `wanted` one cannot change those before, so they are neither read nor shuffled.
+    """
+    last = max(map(dimension.columns.index, wanted or dimension.columns))
+    return ("data_importacao", *dimension.columns[1 : last + 1])
 
 
 def current_labels(records: DataFrame, dimension: StarTable, **labels: str) -> DataFrame:
-    """Current values of a dimension, ready to join to facts: its foreign key and `label=column`."""
-    renamed = (f"{column} AS {label}" for label, column in labels.items())
-    return current_rows(records, dimension).selectExpr(f"id AS {dimension.foreign_key}", *renamed)
+    """Per non-null id, values of the description imported last: its foreign key, and `label=column`."""
+    versions = project(records, dimension, keep=["data_importacao"]).where("id IS NOT NULL")
+    return latest(versions, ["id"], recency_order(dimension, labels.values())).selectExpr(
+        f"id AS {dimension.foreign_key}", *(f"{column} AS {label}" for label, column in labels.items())
+    )

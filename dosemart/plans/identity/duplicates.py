@@ -17,7 +17,7 @@ from dosemart.catalog import job
 from dosemart.functions.parsing import day_of
 from dosemart.functions.text import plain_form
 from dosemart.operators.courses import IS_FIRST, IS_SECOND, dated_doses
-from dosemart.operators.joins import hot_keys, key_hash, lookup_table, possible_matches, salted_join
+from dosemart.operators.joins import LookupTable, hot_keys, key_hash, possible_matches, salted_join
 from dosemart.operators.versions import latest
 from dosemart.sources.tables import read_records
 from dosemart.storage.scratch import store
@@ -36,9 +36,9 @@ _BLOCK = ("birthdate", "block")
 def _described_doses(records: DataFrame) -> DataFrame:
     """The doses of patients whose birth date, sex and home are known; `person` stands for the last two."""
     gender, state, city = "paciente_enumsexobiologico", "paciente_endereco_uf", "paciente_endereco_nmmunicipio"
-    plain_cities = lookup_table(records.select(city).distinct().withColumn("plain_city", plain_form(city)))
+    plain_cities = LookupTable(records.select(city).distinct().withColumn("plain_city", plain_form(city)))
     doses = dated_doses(
-        records.dropna(subset=[gender, state]).join(plain_cities, city),
+        plain_cities.join_to(records.dropna(subset=[gender, state, city]), [city]),
         day_of("paciente_datanascimento").alias("birthdate"),
         F.xxhash64(gender, F.upper(state), "plain_city").alias("person"),
         F.expr("nvl2(paciente_endereco_cep, xxhash64(paciente_endereco_cep), NULL) AS postal_area"),

@@ -14,8 +14,8 @@ from dosemart.model import (
     StarTable,
 )
 from dosemart.operators.frames import map_concurrently
-from dosemart.operators.joins import hot_keys, lookup_table, salted_join
-from dosemart.operators.star import current_labels, facts_of
+from dosemart.operators.joins import LookupTable, hot_keys, salted_join
+from dosemart.operators.star import current_labels, facts_of, project
 from dosemart.sources.tables import read_delivery
 from dosemart.storage.warehouse import Warehouse
 
@@ -42,14 +42,15 @@ def described_facts(records: DataFrame) -> DataFrame:
     The patients grow with the facts, so theirs is a salted join. It comes first, while rows are narrow.
     """
 
-    def descriptions_of(dimension: StarTable) -> DataFrame:
-        return lookup_table(current_labels(records, dimension, **_DESCRIPTIONS[dimension]))
+    def descriptions_of(dimension: StarTable) -> LookupTable:
+        return LookupTable(current_labels(records, dimension, **_DESCRIPTIONS[dimension]))
 
+    doses, patient_id = project(records, IMMUNIZATION), [PATIENT.foreign_key]
     patients = current_labels(records.where(is_real_id()), PATIENT, **_PATIENT_DESCRIPTION)
-    facts = salted_join(facts_of(records), patients, [PATIENT.foreign_key], hot_keys(records, ["paciente_id"]), "left")
+    facts = salted_join(facts_of(records), patients, patient_id, hot_keys(doses, patient_id), "left")
     tables = map_concurrently(records.sparkSession, descriptions_of, _DESCRIPTIONS)
     for dimension, table in zip(_DESCRIPTIONS, tables, strict=True):
-        facts = facts.join(table, dimension.foreign_key, "left")
+        facts = table.join_to(facts, [dimension.foreign_key], "left", sample_from=doses)
     labels = (label for labels in _DESCRIPTIONS.values() for label in labels)
     return facts.selectExpr(*IMMUNIZATION.columns, *_PATIENT_DESCRIPTION, *labels)
 

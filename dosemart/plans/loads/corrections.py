@@ -3,15 +3,16 @@
 Each job starts its table from the extract if the warehouse lacks it, and from then on only merges.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dosemart.catalog import job
 from dosemart.functions.ids import is_real_id
 from dosemart.model import IMMUNIZATION, PATIENT
 from dosemart.operators.frames import cached
-from dosemart.operators.increments import newer_versions
-from dosemart.operators.joins import join_with_nulls, lookup_table
+from dosemart.operators.increments import compare_rows, newer_versions
+from dosemart.operators.joins import LookupTable
 from dosemart.operators.star import facts_of, project, recency_order
 from dosemart.operators.upserts import KeyedTable
 from dosemart.operators.versions import latest
@@ -24,7 +25,8 @@ CURRENT_RECORDS = "current_records"
 CURRENT_PATIENTS = "current_patient"
 
 # The newest import wins; then a withdrawal; then the feed, as 'feed' sorts after 'extract'.
-_DOCUMENT_ORDER = ("data_importacao", "withdrawn", "origin", *IMMUNIZATION.sources)
+_PRECEDENCE = ("data_importacao", "withdrawn", "origin")
+_DOCUMENT_ORDER = (*_PRECEDENCE, *IMMUNIZATION.sources)
 _PATIENT_ORDER = recency_order(PATIENT)
 
 
@@ -39,21 +41,16 @@ def patient_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, CURRENT_PATIENTS, text_schema([*PATIENT.columns, "data_importacao"]), ["id"])
 
 
-def _extract_documents(records: DataFrame) -> DataFrame:
-    return records.selectExpr(
-        "document_id", "data_importacao", "false AS withdrawn", "'extract' AS origin", *IMMUNIZATION.sources
-    )
+def _extract_documents(records: DataFrame, values: Sequence[str] = IMMUNIZATION.sources) -> DataFrame:
+    return records.selectExpr("document_id", "data_importacao", "false AS withdrawn", "'extract' AS origin", *values)
 
 
-def _feed_documents(pages: DataFrame) -> DataFrame:
-    versions = feed_versions(pages, IMMUNIZATION.sources)
-    return versions.where("document_id IS NOT NULL").selectExpr("*", "'feed' AS origin")
+def _feed_documents(pages: DataFrame, values: Sequence[str] = IMMUNIZATION.sources) -> DataFrame:
+    return feed_versions(pages, values).where("document_id IS NOT NULL").selectExpr("*", "'feed' AS origin")
 
 
-def _standing(documents: DataFrame) -> DataFrame:
-    return documents.where("NOT withdrawn").selectExpr(
-        "document_id", *IMMUNIZATION.sources, "data_importacao", "origin"
-    )
+def _standing(documents: DataFrame, values: Sequence[str] = IMMUNIZATION.sources) -> DataFrame:
+    return documents.where("NOT withdrawn").selectExpr("document_id", *values, "data_importacao", "origin")
 
 
 def publish_current_records(warehouse: Warehouse, records: DataFrame) -> None:
@@ -76,34 +73,31 @@ def read_current_records(warehouse: Warehouse) -> DataFrame:
     return _standing(document_table(warehouse).read())
 
 
-def current_records(records: DataFrame, pages: DataFrame) -> DataFrame:
+def current_records(records: DataFrame, pages: DataFrame, further_columns: Sequence[str] = ()) -> DataFrame:
     """The documents that stand after all corrections and withdrawals, without a stored table."""
-    versions = _extract_documents(records).unionByName(_feed_documents(pages))
-    return _standing(latest(versions, ["document_id"], _DOCUMENT_ORDER))
+    values = list(dict.fromkeys([*IMMUNIZATION.sources, *further_columns]))
+    versions = _extract_documents(records, values).unionByName(_feed_documents(pages, values))
+    return _standing(latest(versions, ["document_id"], [*_PRECEDENCE, *values]), values)
 
 
 def fact_changes(published: DataFrame, documents: DataFrame) -> DataFrame:
     """The facts to 'insert' or 'delete' so that the published ones become those of the documents."""
-    wanted = project(documents, IMMUNIZATION, keep=["true AS wanted"])
     return (
-        published.selectExpr("*", "false AS wanted")
-        .unionByName(wanted)
-        .groupBy(*IMMUNIZATION.columns)
-        .agg(F.expr("any(wanted) AS wanted"), F.expr("any(NOT wanted) AS published"))
-        .where("wanted <> published")
-        .selectExpr(*IMMUNIZATION.columns, "if(wanted, 'insert', 'delete') AS action")
+        compare_rows(published, project(documents, IMMUNIZATION))
+        .where("in_old <> in_new")
+        .selectExpr(*IMMUNIZATION.columns, "if(in_new, 'insert', 'delete') AS action")
     )
 
 
 def correct_facts(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     """Bring the published fact table in line with the current documents, and return what changed."""
     published = warehouse.read(IMMUNIZATION.name)
-    changes = lookup_table(fact_changes(published, documents))
-    if not changes.isEmpty():
-        kept = join_with_nulls(published, changes, IMMUNIZATION.columns, "left_anti")
-        corrected = kept.unionByName(changes.where("action = 'insert'").drop("action"))
+    changes = LookupTable(fact_changes(published, documents))
+    if not changes.rows.isEmpty():
+        kept = changes.join_to(published, IMMUNIZATION.columns, "left_anti")
+        corrected = kept.unionByName(changes.rows.where("action = 'insert'").drop("action"))
         warehouse.replace(IMMUNIZATION.name, corrected.sortWithinPartitions(IMMUNIZATION.sort_key))
-    return changes
+    return changes.rows
 
 
 def _patient_versions(records: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from dosemart.catalog import job
 from dosemart.functions.parsing import day_of
 from dosemart.functions.rows import packed
-from dosemart.model import HEALTH_INSTITUTION, StarTable
+from dosemart.model import HEALTH_INSTITUTION, IMMUNIZATION, StarTable
+from dosemart.operators.as_of import join_as_of
+from dosemart.operators.joins import LookupTable
 from dosemart.operators.star import project
 from dosemart.operators.versions import commonest
 from dosemart.sources.tables import read_records
@@ -42,7 +44,27 @@ def dimension_versions(records: DataFrame, dimension: StarTable) -> DataFrame:
     )
 
 
+def facts_as_of_their_day(records: DataFrame) -> DataFrame:
+    """Every fact once, with the version of its institution that was valid on its day; null without a day.
+
+    The facts are shuffled with the version's number only, and gain its text afterwards.
+    """
+    site, version = HEALTH_INSTITUTION.foreign_key, "institution_version"
+    details = ["institution_name", "organization", "institution_state", "institution_city"]
+    history = dimension_versions(records, HEALTH_INSTITUTION).drop("valid_to")
+    versions = LookupTable(history.toDF(site, version, *details, "day"))
+    doses = project(records, IMMUNIZATION).withColumn("day", day_of("jab_date"))
+    facts = join_as_of(doses, versions.rows.drop(*details), site, "left").drop("day").distinct()
+    return versions.join_to(facts, [site, version], "left").select(*IMMUNIZATION.columns, version, *details)
+
+
 @job
 def institution_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each institution's changes of name, owner and place, as dated versions without gaps."""
     return dimension_versions(read_records(spark, data_dir), HEALTH_INSTITUTION)
+
+
+@job
+def facts_by_institution_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dose with the name, owner and place that its institution had on that day, rather than today."""
+    return facts_as_of_their_day(read_records(spark, data_dir))

@@ -1,14 +1 @@
-WITH counted AS (
-    SELECT -count(*) AS rarity, estabelecimento_valor AS id, dose_day, estalecimento_nofantasia AS name,
-        estabelecimento_razaosocial AS organization, estabelecimento_uf AS state, estabelecimento_municipio_nome AS city
-    FROM staged WHERE estabelecimento_valor IS NOT NULL AND dose_day IS NOT NULL GROUP BY ALL
-),
-daily AS (SELECT DISTINCT ON (id, dose_day) * FROM counted ORDER BY ALL NULLS FIRST),
-starts AS (
-    SELECT * FROM daily
-    QUALIFY [name, organization, state, city]
-        IS DISTINCT FROM lag([name, organization, state, city]) OVER (PARTITION BY id ORDER BY dose_day)
-)
-SELECT id, (row_number() OVER by_day)::INT AS version, name, organization, state, city,
-    dose_day AS valid_from, lead(dose_day) OVER by_day AS valid_to
-FROM starts WINDOW by_day AS (PARTITION BY id ORDER BY dose_day)
+SELECT * FROM institution_versions

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dosemart.catalog import job
 from dosemart.model import STAGING, extended_contract
-from dosemart.operators.joins import lookup_table
 from dosemart.operators.star import stage
 from dosemart.sources.delimited import bind_columns, file_layouts
 from dosemart.sources.tables import read_delivery, read_table
@@ -26,8 +25,8 @@ def accept_files(warehouse: Warehouse, lines: DataFrame, contract: Sequence[str]
     All other files are listed, with all their missing columns, in the table `rejected_files`.
     """
     columns = extended_contract(contract)
-    layouts = lookup_table(file_layouts(lines, columns))
-    rejected = warehouse.replace(REJECTED_FILES, layouts.where("size(missing_columns) > 0").drop("positions"))
+    layouts = file_layouts(lines, columns)
+    rejected = warehouse.replace(REJECTED_FILES, layouts.rows.where("size(missing_columns) > 0").drop("positions"))
     for file_name, missing in rejected.take(_REJECTIONS_IN_LOG):
         log.warning("rejected %s, which lacks %s (see %s)", file_name, ", ".join(missing), REJECTED_FILES)
     return bind_columns(lines, layouts, columns)

@@ -1,13 +1,11 @@
 """A star schema whose facts point at numbered dimension rows, so that no join multiplies them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from dosemart.catalog import job
-from dosemart.model import DIMENSIONS, IMMUNIZATION, PATIENT, StarTable
+from dosemart.model import DIMENSIONS, IMMUNIZATION, StarTable
 from dosemart.operators.frames import map_concurrently
-from dosemart.operators.joins import hot_keys, join_with_nulls, lookup_table, salted_join
+from dosemart.operators.joins import LookupTable
 from dosemart.operators.numbering import number_rows
 from dosemart.operators.star import derive, stage
 from dosemart.sources.tables import read_delivery
@@ -29,26 +27,20 @@ def numbered_name(table: StarTable) -> str:
 
 
 def publish_numbered_star(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Write the five numbered dimensions and the facts over their numbers; return those facts.
-
-    The patients grow with the facts, so theirs is a salted join. It comes last, when the rows carry
-    numbers instead of the other dimensions' text.
-    """
+    """Write the five numbered dimensions and the facts over their numbers; return those facts."""
 
-    def publish_dimension(dimension: StarTable) -> DataFrame:
+    def publish_dimension(dimension: StarTable) -> LookupTable:
         key = f"{dimension.name}_key"
-        rows = number_rows(derive(records, dimension), key)
-        publish = partial(warehouse.replace, numbered_name(dimension))
-        published = publish(rows) if dimension == PATIENT else lookup_table(rows, publish)
-        return published.toDF(key, *dimension.sources)
-
-    numbered = dict(zip(DIMENSIONS, map_concurrently(warehouse.spark, publish_dimension, DIMENSIONS), strict=True))
-    patients = numbered.pop(PATIENT)
-    facts = stage(records).where("paciente_id IS NOT NULL")
-    hot_patients = hot_keys(facts, PATIENT.sources)
-    for dimension, rows in numbered.items():
-        facts = join_with_nulls(facts, rows, dimension.sources)
-    facts = salted_join(facts, patients, PATIENT.sources, hot_patients)
+        return LookupTable(
+            number_rows(derive(records, dimension), key),
+            write=lambda rows: warehouse.replace(numbered_name(dimension), rows).toDF(key, *dimension.sources),
+        )
+
+    numbers = map_concurrently(warehouse.spark, publish_dimension, DIMENSIONS)
+    # The patients come last, so that the one join that must shuffle carries numbers instead of text.
+    facts = staged = stage(records).where("paciente_id IS NOT NULL")
+    for dimension, numbered in zip(DIMENSIONS, numbers, strict=True):
+        facts = numbered.join_to(facts, dimension.sources, sample_from=staged)
     return warehouse.replace(numbered_name(IMMUNIZATION), facts.selectExpr(*_FACT_COLUMNS).distinct())
 
 

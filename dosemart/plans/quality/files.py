@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dosemart.catalog import job
 from dosemart.functions.ids import is_real_id
 from dosemart.model import CONTRACT_COLUMNS
-from dosemart.operators.joins import join_with_nulls, lookup_table, possible_matches
+from dosemart.operators.joins import hot_keys, join_with_nulls, possible_matches, salted_join
 from dosemart.operators.star import stage
 from dosemart.sources.delimited import bind_columns, field_count, file_layouts, header_names, is_blank
 from dosemart.sources.tables import read_records, read_table
@@ -50,8 +50,9 @@ def compare_with_extract(file_records: DataFrame, records: DataFrame) -> DataFra
     """
     in_files = store(stage(file_records, keep=["file_name"]))
     in_extract = possible_matches(stage(records), CONTRACT_COLUMNS, in_files).distinct()
+    much_copied = hot_keys(in_files, CONTRACT_COLUMNS)
     by_patient = store(
-        join_with_nulls(in_files, in_extract.selectExpr("*", "true AS found"), CONTRACT_COLUMNS, "left")
+        salted_join(in_files, in_extract.selectExpr("*", "true AS found"), CONTRACT_COLUMNS, much_copied, "left")
         .groupBy("file_name", "found", F.expr("if(found, NULL, paciente_id) AS paciente_id"))
         .count()
     )
@@ -78,5 +79,5 @@ def extract_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_files_against_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the complete extract holds every record of the accepted per-state files."""
     lines = read_table(spark, data_dir, "extract_lines")
-    file_records = bind_columns(lines, lookup_table(file_layouts(lines, CONTRACT_COLUMNS)), CONTRACT_COLUMNS)
+    file_records = bind_columns(lines, file_layouts(lines, CONTRACT_COLUMNS), CONTRACT_COLUMNS)
     return compare_with_extract(file_records, read_records(spark, data_dir))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from dosemart.catalog import job
 from dosemart.functions.parsing import day_of
-from dosemart.model import IMMUNIZATION
-from dosemart.operators.joins import join_with_nulls, lookup_table
+from dosemart.model import HEALTH_INSTITUTION, IMMUNIZATION
+from dosemart.operators.as_of import join_as_of
 from dosemart.operators.star import project
 from dosemart.sources.beds import intensive_care_reports, latest_reports
 from dosemart.sources.tables import read_records, read_table
@@ -52,32 +52,14 @@ def weekly_doses_and_beds(records: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def _known_before(hospital_days: DataFrame, reports: DataFrame) -> DataFrame:
-    """For each (cnes, day) of a hospital that ever reported: its latest report from an earlier day.
-
-    Days and daily reports are laid on one timeline per hospital, along which the last report is carried.
-    """
-    daily = _last_of_each_day(reports).selectExpr("cnes", "day", "struct(notified_at, beds, occupied) AS report")
-    hospital = Window.partitionBy("cnes")
-    timeline = hospital.orderBy("day", F.col("report").isNotNull())
-    return (
-        hospital_days.unionByName(daily, allowMissingColumns=True)
-        .withColumns(
-            {"known": F.last("report", ignorenulls=True).over(timeline), "reports": F.count("report").over(hospital)}
-        )
-        .where("report IS NULL AND reports > 0")
-        .select("cnes", "day", "known.*")
-    )
-
-
 def facts_with_bed_pressure(records: DataFrame, reports: DataFrame) -> DataFrame:
-    """The facts of reporting hospitals, with the report that was the latest when their day began.
-
-    The lookup is solved once per hospital and day; the doses themselves are never sorted by hospital.
-    """
-    doses = project(records, IMMUNIZATION, keep=["estabelecimento_valor AS cnes"]).withColumn("day", day_of("jab_date"))
-    situations = lookup_table(_known_before(doses.select("cnes", "day").distinct(), reports))
-    return join_with_nulls(doses, situations, ["cnes", "day"]).drop("cnes", "day").distinct()
+    """The facts of reporting hospitals, with the report that was the latest when their day began."""
+    site = HEALTH_INSTITUTION.foreign_key
+    doses = project(records, IMMUNIZATION).withColumn("day", day_of("jab_date"))
+    known_from = _last_of_each_day(reports).selectExpr(
+        f"cnes AS {site}", "date_add(day, 1) AS day", "notified_at", "beds", "occupied"
+    )
+    return join_as_of(doses, known_from, site).drop("day").distinct()
 
 
 def _read_reports(spark: SparkSession, data_dir: str) -> DataFrame:

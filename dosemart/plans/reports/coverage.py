@@ -26,13 +26,13 @@ def _plain_place(state: str, city: str) -> dict[str, Column]:
     return {"state": plain_form(state, spacing=" "), "city": plain_form(city, spacing=" ")}
 
 
-def _current_patients(records: DataFrame, **had: Column) -> DataFrame:
-    """Each patient's current description, and for each test of the dose label whether a record passes it."""
+def _current_patients(records: DataFrame, *wanted: str, **had: Column) -> DataFrame:
+    """Each patient's current `wanted` values, and for each test of the dose label whether a record passes it."""
     return (
         project(records.where(is_real_id()), PATIENT, keep=["data_importacao", _LABEL])
         .groupBy("id")
         .agg(
-            F.max(packed(recency_order(PATIENT))).alias("newest"),
+            F.max(packed(recency_order(PATIENT, wanted))).alias("newest"),
             *(F.bool_or(test).alias(name) for name, test in had.items()),
         )
         .select("newest.*", *had)
@@ -50,7 +50,7 @@ def coverage_by_city(records: DataFrame, cities: DataFrame) -> DataFrame:
     counted, so once per spelling rather than once per person.
     """
     residents = (
-        _current_patients(records, has_second=dose_number(_LABEL) == SECOND_DOSE)
+        _current_patients(records, "state", "city", has_second=dose_number(_LABEL) == SECOND_DOSE)
         .groupBy("state", "city")
         .agg(F.expr("count(*) AS vaccinated"), F.expr("count_if(has_second) AS with_second"))
         .withColumns(_plain_place("state", "city"))
@@ -89,7 +89,7 @@ def protection_by_age(records: DataFrame, age_bands: DataFrame) -> DataFrame:
     """Per current home state and age band: the patients with any dose, a completed course and a booster."""
     kind = dose_kind(_LABEL)
     return (
-        _current_patients(records, completed=kind.isin("second", "single"), boosted=kind == "booster")
+        _current_patients(records, "state", "age", completed=kind.isin("second", "single"), boosted=kind == "booster")
         .groupBy("state", age_band(age_of("age")).alias("age_band"))
         .agg(
             F.expr("count(*) AS vaccinated"),
@@ -104,7 +104,7 @@ def protection_by_age(records: DataFrame, age_bands: DataFrame) -> DataFrame:
 def releasable_counts(records: DataFrame, smallest_cell: int) -> DataFrame:
     """Patients by current home, age band and sex, in cells of at least `smallest_cell` people."""
     cells = (
-        _current_patients(records)
+        _current_patients(records, "state", "city", "age", "gender")
         .groupBy("state", "city", age_band(age_of("age")).alias("age_band"), "gender")
         .agg(F.expr("count(*) AS patients"))
     )

@@ -80,19 +80,16 @@ def completion_by_cohort(records: DataFrame) -> DataFrame:
 def vaccine_switches(records: DataFrame) -> DataFrame:
     """Patients by the vaccines of their first and second dose, and as a share of the first vaccine's.
 
-    Doses are first reduced to one per patient, number and day, so the calendar bounds a patient's list.
+    A patient's set of second doses has one entry per day and vaccine, however many records the id has.
     """
-    daily = (
+    dose = "struct(day, vaccines_id IS NULL AS is_unknown, vaccines_id AS vaccine)"
+    return (
         dated_doses(records)
         .where(f"{IS_FIRST} OR {IS_SECOND}")
-        .groupBy("patient_id", "number", "day")
-        .agg(F.expr("struct(day, min(vaccines_id) AS vaccine) AS dose"))
-    )
-    return (
-        daily.groupBy("patient_id")
+        .groupBy("patient_id")
         .agg(
-            F.expr(f"min(dose) FILTER (WHERE {IS_FIRST}) AS first"),
-            F.expr(f"collect_list(dose) FILTER (WHERE {IS_SECOND}) AS seconds"),
+            F.expr(f"min({dose}) FILTER (WHERE {IS_FIRST}) AS first"),
+            F.expr(f"collect_set({dose}) FILTER (WHERE {IS_SECOND}) AS seconds"),
         )
         .selectExpr("first", "array_min(filter(seconds, dose -> dose.day > first.day)) AS second")
         .where("second IS NOT NULL")

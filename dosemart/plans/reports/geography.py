@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from dosemart.catalog import job
 from dosemart.functions.parsing import day_of
-from dosemart.model import HEALTH_INSTITUTION, PLACEHOLDER_ID
-from dosemart.operators.joins import join_with_nulls, lookup_table
-from dosemart.operators.star import current_labels, facts_of
+from dosemart.model import HEALTH_INSTITUTION, IMMUNIZATION, PLACEHOLDER_ID
+from dosemart.operators.joins import LookupTable, join_with_nulls
+from dosemart.operators.star import current_labels, facts_of, project
 from dosemart.sources.tables import read_records
 
 _SITE = HEALTH_INSTITUTION.foreign_key
@@ -15,10 +15,9 @@ _SITE = HEALTH_INSTITUTION.foreign_key
 
 def doses_by_place(records: DataFrame) -> DataFrame:
     """Doses and different patients per institution, city, state and country, with each one's share."""
-    places = lookup_table(current_labels(records, HEALTH_INSTITUTION, state="state", city="city"))
+    places = LookupTable(current_labels(records, HEALTH_INSTITUTION, state="state", city="city"))
     totals = (
-        facts_of(records)
-        .join(places, _SITE)
+        places.join_to(facts_of(records), [_SITE], sample_from=project(records, IMMUNIZATION))
         .selectExpr("state", "city", f"{_SITE} AS institution_id", f"nullif(patient_id, '{PLACEHOLDER_ID}') AS patient")
         .rollup("state", "city", "institution_id")
         .agg(

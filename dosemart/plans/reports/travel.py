@@ -10,6 +10,7 @@ from dosemart.operators.graph import follow_to_roots
 from dosemart.operators.joins import join_with_nulls
 from dosemart.operators.versions import commonest
 from dosemart.sources.tables import read_records
+from dosemart.storage.scratch import store
 
 _PLACES = {
     "home": ("paciente_endereco_uf", "paciente_endereco_nmmunicipio"),
@@ -17,24 +18,29 @@ _PLACES = {
 }
 
 
-def _trips(records: DataFrame) -> DataFrame:
-    """The different (home, site, patient) of the records that state all three."""
-    places = (f"struct({state} AS state, {city} AS city) AS {name}" for name, (state, city) in _PLACES.items())
-    complete = records.where(is_real_id() & ~any_null(_PLACES["home"] + _PLACES["site"]))
-    return complete.selectExpr(*places, "paciente_id AS patient").distinct()
-
+def _flows_and_totals(records: DataFrame, end: str) -> tuple[DataFrame, DataFrame]:
+    """The different `patients` per home and other site, and in all per `end`, which is 'home' or 'site'.
 
-def _flows(trips: DataFrame) -> DataFrame:
-    return trips.groupBy("home", "site").agg(F.expr("count(*) AS patients"))
+    One scan counts both. Most people are vaccinated at home, and are shuffled for the total only.
+    """
+    places = (f"struct({state} AS state, {city} AS city) AS {name}" for name, (state, city) in _PLACES.items())
+    (other_end,) = _PLACES.keys() - {end}
+    counted = store(
+        records.where(is_real_id() & ~any_null(_PLACES["home"] + _PLACES["site"]))
+        .selectExpr(*places, "paciente_id")
+        .selectExpr(end, "paciente_id", f"explode(if(home = site, array(NULL), array(NULL, {other_end}))) AS other")
+        .groupBy(end, F.col("other").alias(other_end))
+        .agg(F.expr("count(DISTINCT paciente_id) AS patients"))
+    )
+    return counted.where(F.isnotnull(other_end)), counted.where(F.isnull(other_end)).drop(other_end)
 
 
 def flows_between_cities(records: DataFrame) -> DataFrame:
     """Per home and different site: the patients, those who went the other way, and their share of home."""
-    trips = _trips(records)
-    homes = trips.groupBy("home").agg(F.expr("count(DISTINCT patient) AS residents"))
+    flows, homes = _flows_and_totals(records, "home")
     both_ways = Window.partitionBy(F.least("home", "site"), F.greatest("home", "site"))
-    flows = _flows(trips).withColumn("both_ways", F.sum("patients").over(both_ways)).where("home <> site")
-    return join_with_nulls(flows, homes, ["home"]).selectExpr(
+    flows = flows.withColumn("both_ways", F.sum("patients").over(both_ways))
+    return join_with_nulls(flows, homes.toDF("home", "residents"), ["home"]).selectExpr(
         "home.state AS home_state",
         "home.city AS home_city",
         "site.state AS site_state",
@@ -50,15 +56,13 @@ def catchment_hubs(records: DataFrame) -> DataFrame:
 
     A site's size is the patients vaccinated there. Sizes grow with every step, so there is no cycle.
     """
-    trips = _trips(records)
-    flows = _flows(trips)
-    sizes = trips.groupBy("site").agg(F.expr("count(DISTINCT patient) AS site_size"))
-    sized = join_with_nulls(
-        join_with_nulls(flows, sizes, ["site"]), sizes.toDF("home", "home_size"), ["home"], "left"
-    )
+    flows, sizes = _flows_and_totals(records, "site")
+    sized = join_with_nulls(flows, sizes.toDF("site", "site_size"), ["site"])
+    sized = join_with_nulls(sized, sizes.toDF("home", "home_size"), ["home"], "left")
     steps = commonest(sized.where("site_size > coalesce(home_size, 0)"), ["home"], ["site"], "patients")
     pointers = (
-        flows.selectExpr("explode(array(home, site)) AS node", "NULL AS next")
+        flows.selectExpr("home AS node", "NULL AS next")
+        .unionByName(sizes.selectExpr("site AS node", "NULL AS next"))
         .unionByName(steps.toDF("node", "next"))
         .groupBy("node")
         .agg(F.max("next").alias("next"))

@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream runs the same hundreds of generated classes in every batch; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression takes longer than planning a wide query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosemart.functions.rows import quoted
+from dosemart.operators.joins import LookupTable
 from dosemart.storage.scratch import store
 
 _SEPARATOR = {"sep": ";"}
@@ -95,11 +96,11 @@ def header_names(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def file_layouts(lines: DataFrame, columns: Sequence[str]) -> LookupTable:
     """Per file, the `positions` of the wanted columns in its header, and its `missing_columns`."""
     wanted = F.lit(list(columns))
     names = F.coalesce("names", F.array())
-    return (
+    return LookupTable(
         lines.select("file_name")
         .distinct()
         .join(header_names(lines), "file_name", "left")
@@ -126,16 +127,13 @@ def _with_fields(lines: DataFrame, width: int) -> DataFrame:
     )
 
 
-def bind_columns(lines: DataFrame, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The data lines of the files that have all wanted columns, as file_name and those columns.
-
-    The `file_layouts` are read twice, and should be stored.
-    """
-    accepted = layouts.where("size(missing_columns) = 0")
-    (width,) = accepted.selectExpr("coalesce(max(array_max(positions)), 1)").first()
-    data_lines = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line_text"))).join(accepted, "file_name")
+def bind_columns(lines: DataFrame, layouts: LookupTable, columns: Sequence[str]) -> DataFrame:
+    """The data lines of the files that have all wanted columns, as file_name and those columns."""
+    (width,) = layouts.rows.selectExpr("greatest(max(array_max(positions)), 1)").first()
+    data_lines = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line_text")))
+    accepted = layouts.join_to(data_lines, ["file_name"]).where("size(missing_columns) = 0")
     values = (
         f"nullif(try_element_at(fields, positions[{index}]), '') AS {quoted(column)}"
         for index, column in enumerate(columns)
     )
-    return _with_fields(data_lines, width).selectExpr("file_name", *values)
+    return _with_fields(accepted, width).selectExpr("file_name", *values)

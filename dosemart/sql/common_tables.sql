@@ -218,6 +218,25 @@ banded_patients AS (
     FROM current_patients
 ),
 
+-- Each institution's commonest description of each day, and the stretches over which it stays the same.
+daily_descriptions AS (
+    SELECT DISTINCT ON (id, dose_day) -count(*) AS rarity, estabelecimento_valor AS id, dose_day,
+        estalecimento_nofantasia AS name, estabelecimento_razaosocial AS organization,
+        estabelecimento_uf AS state, estabelecimento_municipio_nome AS city
+    FROM staged WHERE estabelecimento_valor IS NOT NULL AND dose_day IS NOT NULL
+    GROUP BY id, dose_day, name, organization, state, city ORDER BY ALL NULLS FIRST
+),
+institution_versions AS (
+    SELECT id, (row_number() OVER by_day)::INT AS version, name, organization, state, city,
+        dose_day AS valid_from, lead(dose_day) OVER by_day AS valid_to
+    FROM (
+        SELECT * FROM daily_descriptions
+        QUALIFY [name, organization, state, city]
+            IS DISTINCT FROM lag([name, organization, state, city]) OVER (PARTITION BY id ORDER BY dose_day)
+    )
+    WINDOW by_day AS (PARTITION BY id ORDER BY dose_day)
+),
+
 -- The winning version of each document, withdrawn or not.
 winning_versions AS (
     SELECT DISTINCT ON (document_id) data_importacao, status IS NOT DISTINCT FROM 'cancelado' AS withdrawn, origin,

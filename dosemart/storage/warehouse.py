@@ -25,7 +25,7 @@ _NOTE_FILE = "_NOTE.json"
 
 
 class NoEarlierVersionError(LookupError):
-    """A table that was never replaced cannot be rolled back."""
+    """A table that was never replaced cannot be rolled back or compared."""
 
 
 @dataclass(frozen=True)
@@ -157,14 +157,20 @@ class Warehouse:
         """The replaced versions of a table, oldest first, as names that `read` accepts."""
         return [f"_history/{name}/{time}" for time in self.files.names_in(self.path(f"_history/{name}"))]
 
+    def previous_version(self, name: str) -> str:
+        """The last entry of a table's `history`."""
+        versions = self.history(name)
+        if not versions:
+            raise NoEarlierVersionError(f"table {name} has no earlier version")
+        return versions[-1]
+
     def roll_back(self, *names: str) -> None:
-        """Swap tables with the versions that they replaced. Doing so twice restores them."""
+        """Swap tables with the versions that they replaced, or none if one has none. Doing so twice restores them."""
         for name in names:
             self.settle(name)
-            if not self.history(name):
-                raise NoEarlierVersionError(f"table {name} has no earlier version")
-        for name in names:
-            self.publish(Draft(name, self.path(self.history(name)[-1])))
+        earlier = [Draft(name, self.path(self.previous_version(name))) for name in names]
+        for draft in earlier:
+            self.publish(draft)
 
     def settle(self, name: str) -> None:
         """End a swap: file the outgoing version, or put it back if no new one took its place."""

@@ -8,7 +8,7 @@ from dosemart.operators.joins import BROADCAST_LIMIT_SETTING
 from dosemart.session import build_session
 from dosemart.storage.warehouse import Warehouse
 from tests.inputs import write_tables
-from tests.odd_rows import odd_tables
+from tests.odd_rows import odd_tables, skewed_tables
 
 
 @pytest.fixture(scope="session")
@@ -96,6 +96,11 @@ def odd_rows(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def skewed_rows(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("skewed"), **skewed_tables())
+
+
 @pytest.fixture(scope="session")
 def no_rows(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -134,3 +134,11 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "age_population": [{"uf": state, "idade_inicial": age, "populacao": people} for state, age, people in bands],
     }
+
+
+def skewed_tables(hot_rows: int = 40_000) -> dict[str, list[dict]]:
+    """The odd tables, swamped by one patient, site, day and document, and by a file of one repeated line."""
+    tables = odd_tables()
+    tables["vaccination_records"] += [record(group=str(number % 30_000)) for number in range(hot_rows)]
+    tables["extract_lines"] += file_lines("copies.csv", delimited([record(group="1")] * hot_rows))
+    return tables

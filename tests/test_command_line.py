@@ -1,10 +1,11 @@
 """The command line, from delivered files to answers."""
 
 import json
+from pathlib import Path
 
 import pytest
 
-from dosemart.catalog import all_jobs
+from dosemart.catalog import all_jobs, summary
 from dosemart.cli import main
 from dosemart.model import CONTRACT_COLUMNS, STAR_NAMES
 from dosemart.sources.tables import PAGE_SCHEMA
@@ -33,6 +34,17 @@ def test_a_load_and_a_delta_can_be_queried_by_table_name(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(2, "p3")]
 
 
+def test_a_reload_can_be_compared_and_rolled_back(spark, run, warehouse, tmp_path):
+    (tmp_path / "weekly.args").write_text(f"load\n--extract\n{tmp_path / 'extract.csv'}\n")
+    for patients in (["p1", "p2"], ["p2", "p3", "p4"]):
+        write_file(tmp_path / "extract.csv", *(record(patient=patient) for patient in patients))
+        assert run(f"@{tmp_path / 'weekly.args'}") == 0
+    assert run("diff", "--save", tmp_path / "diff") == 0
+    assert {("patient", 1, 2, 1), ("vaccines", 1, 0, 0)} < set(rows_of(spark.read.parquet(str(tmp_path / "diff"))))
+    assert run("rollback", "patient") == 0
+    assert rows_of(warehouse.read("patient"), "id") == [("p1",), ("p2",)]
+
+
 def test_a_failed_gate_is_named_and_gives_exit_status_1(run, warehouse, tmp_path, capsys):
     write_file(tmp_path / "states" / "MA.csv", record())
     write_file(tmp_path / "states" / "PI.csv", record(vaccine="86", city=None), columns=CONTRACT_COLUMNS[::-1])
@@ -68,3 +80,8 @@ def test_the_jobs_and_the_tables_describe_themselves(capsys):
     dictionary = json.loads(capsys.readouterr().out)
     assert tuple(dictionary) == STAR_NAMES
     assert dictionary["immunization"]["columns"]["vaccines_id"]["points_at"] == "vaccines.id"
+
+
+def test_the_documentation_lists_every_job():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name, job in all_jobs().items() if f"`{name}`" not in listing or summary(job) not in listing] == []

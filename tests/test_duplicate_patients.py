@@ -3,6 +3,7 @@
 import random
 from itertools import permutations
 
+from dosemart.plans.identity.clusters import patient_identity_clusters
 from dosemart.plans.identity.duplicates import probable_duplicate_patients, score_duplicates
 from tests.comparison import rows_of
 from tests.inputs import record, records_frame
@@ -60,6 +61,15 @@ def test_a_crowd_of_look_alikes_gives_one_doubtful_row_per_id(spark):
     assert rows == 2999 and highest_score < 0.05
 
 
+def test_ids_that_share_a_document_are_found_without_looking_at_documents(spark, large_sample):
+    person = dict(rows_of(patient_identity_clusters(spark, large_sample), "patient_id", "person_id"))
+    pairs = probable_duplicate_patients(spark, large_sample).collect()
+    confirmed = {pair for pair in pairs if person.get(pair.patient_id, "") == person.get(pair.other_patient_id)}
+    likely = {pair for pair in pairs if pair.score > 0.5}
+    assert len(confirmed) >= 0.95 * (len(person) - len(set(person.values())))
+    assert len(likely & confirmed) >= 0.95 * len(likely)
+
+
 def test_odd_records_give_the_same_proper_scores_in_every_run(spark, odd_rows):
     rows = rows_of(probable_duplicate_patients(spark, odd_rows))
     assert all(one != other and 0 < score < 1 for one, other, score, *_ in rows)

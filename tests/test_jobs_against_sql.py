@@ -15,10 +15,12 @@ WITHOUT_SQL = [name for name in JOBS if name not in WITH_SQL]
 # The jobs that choose how to join by the size of a table.
 SIZE_DEPENDENT = [
     "analysis_table",
+    "corrected_column_report",
     "daily_delta_load",
     "doses_with_bed_pressure",
     "duplicate_record_report",
     "fact_corrections_merge",
+    "facts_by_institution_version",
     "foreign_key_orphans",
     "geography_rollup",
     "lake_publish_by_month",
@@ -52,8 +54,8 @@ def test_job_gives_the_rows_of_its_sql(comparisons, name, tables):
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_result_is_the_same_without_broadcasts(spark, odd_rows, nothing_fits_a_broadcast, name):
-    check(spark, name, odd_rows)
+def test_result_is_right_with_hot_keys_and_without_broadcasts(spark, skewed_rows, nothing_fits_a_broadcast, name):
+    check(spark, name, skewed_rows)
 
 
 @pytest.mark.parametrize("name", ["bed_state_search", "bed_daily_occupancy", "stream_quality_monitor", "reporting_lag"])

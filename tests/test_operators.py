@@ -21,14 +21,19 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
     left = spark.range(150_000, numPartitions=16).selectExpr("elt(1 + id % 3, 'hot', NULL, string(id % 50)) AS key")
     right = literal_frame(spark, [("hot", 1), ("hot", 2), (None, 3), ("7", 4), ("absent", 5)], "key string, value int")
     hot = hot_keys(left, ["key"])
     salted, plain = salted_join(left, right, ["key"], hot, how), join_with_nulls(left, right, ["key"], how)
     assert len(hot) == 2
-    assert rows_of(salted.groupBy("key", "value").count()) == rows_of(plain.groupBy("key", "value").count())
+    assert rows_of(salted.groupBy(salted.columns).count()) == rows_of(plain.groupBy(plain.columns).count())
+
+
+def test_keys_that_would_hash_differently_are_not_salted(spark):
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"], hot=[0])
 
 
 @pytest.mark.parametrize("filter_bytes, most_kept", [("0", 100_000), ("4000", 5000), ("1000000", 1010)])

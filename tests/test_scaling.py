@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dosemart.model import IMMUNIZATION
-from dosemart.operators.joins import BROADCAST_LIMIT_SETTING, hot_keys, join_with_nulls, lookup_table, salted_join
+from dosemart.operators.joins import BROADCAST_LIMIT_SETTING, LookupTable, join_with_nulls
 from dosemart.operators.star import facts_of, in_table_order
 from dosemart.plans.feeds.flatten import bed_occupancy_flatten
 from dosemart.plans.feeds.searches import bed_state_search
@@ -61,18 +61,18 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, small_sample, plan_of
 
 def test_a_lookup_table_is_broadcast_only_if_it_was_measured_to_fit(spark, configure, plan_of):
     configure({BROADCAST_LIMIT_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    short, long = (lookup_table(spark.range(10).selectExpr("id", f"repeat('x', {size}) AS name")) for size in (9, 2000))
-    assert "BroadcastHashJoin" in plan_of(spark.range(100).join(short, "id"))
-    assert "Broadcast" not in plan_of(spark.range(100).join(long, "id"))
+    short, long = (LookupTable(spark.range(10).selectExpr("id", f"repeat('x', {size}) AS name")) for size in (9, 2000))
+    assert "BroadcastHashJoin" in plan_of(short.join_to(spark.range(100), ["id"]))
+    assert "Broadcast" not in plan_of(long.join_to(spark.range(100), ["id"]))
 
 
-def test_salting_spreads_a_hot_key(skewed):
+def test_a_lookup_table_that_is_too_large_to_broadcast_spreads_a_hot_key(skewed):
     counts = skewed.groupBy("key").count()
-    assert largest_share(join_with_nulls(skewed, counts, ["key"])) > 1 / 3
-    assert largest_share(salted_join(skewed, counts, ["key"], hot_keys(skewed, ["key"]))) < 1 / 5
+    assert largest_share(skewed.join(counts, "key")) > 1 / 3
+    assert largest_share(LookupTable(counts).join_to(skewed, ["key"])) < 1 / 5
 
 
-def test_spark_can_split_a_hot_key_of_a_side_that_is_too_large_to_broadcast(skewed, configure, plan_of):
+def test_spark_can_still_split_a_hot_key_that_was_not_salted(skewed, configure, plan_of):
     configure(
         {
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -82,7 +82,8 @@ def test_spark_can_split_a_hot_key_of_a_side_that_is_too_large_to_broadcast(skew
         }
     )
     counts = skewed.groupBy("key").count()
-    for joined in (join_with_nulls(skewed, counts, ["key"]), skewed.join(lookup_table(counts), "key")):
+    for side in (counts, LookupTable(counts).rows):
+        joined = join_with_nulls(skewed, side, ["key"])
         joined.toArrow()
         assert "skew=true" in plan_of(joined)
 

@@ -56,8 +56,3 @@ def map_concurrently(
     with ThreadPoolExecutor(len(items)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
-
-
-def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run Spark actions that don't depend on each other at the same time."""
-    return map_concurrently(spark, lambda action: action(), actions)

@@ -16,15 +16,15 @@ _OUTCOME = """
          ELSE 'complete'
     END"""
 
-# The content of a JSON string and, if it is a value rather than a key, the punctuation after it.
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"(?=\s*+([,\]}])?)'
+# The opening quote of a string value that begins like a number, an object, an array or a boolean.
+_LOOK_ALIKE_STRING = r':\s*"(?=[-0-9{\[tf])'
 
 _JSON_TYPE = """
     CASE WHEN value IS NULL THEN 'null'
-         WHEN ascii(value) IN (ascii(','), ascii(']'), ascii('}')) THEN 'string'
          WHEN startswith(value, '{') THEN 'object'
          WHEN startswith(value, '[') THEN 'array'
          WHEN value IN ('true', 'false') THEN 'boolean'
+         WHEN NOT (startswith(value, '-') OR left(value, 1) BETWEEN '0' AND '9') THEN 'string'
          WHEN value RLIKE '^-?[0-9]+$' THEN 'integer'
          ELSE 'float'
     END"""
@@ -44,10 +44,9 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 def field_inventory(pages: DataFrame) -> DataFrame:
     """Per feed, source field and JSON type: the hits that hold it, and when it was first and last fetched.
 
-    Read as text, "12" and 12 look alike. So each string value is first made to begin with the comma or
-    bracket that follows it, with which no other JSON value can begin.
+    Read as text, "12" and 12 look alike. So such strings are first made to begin with a space.
     """
-    marked = pages.withColumn("response_body", F.regexp_replace("response_body", _JSON_STRING, '"$2$1"'))
+    marked = pages.withColumn("response_body", F.regexp_replace("response_body", _LOOK_ALIKE_STRING, ':" '))
     return (
         read_hits(marked, "map<string, string>", keep=["feed", "fetched_at"])
         .selectExpr("feed", "fetched_at", "explode(source) AS (field_name, value)")

@@ -12,18 +12,47 @@ from dosemart.sources.tables import read_records
 
 _SITE = HEALTH_INSTITUTION.foreign_key
 
+# The levels of the rollup, finest first, and when a visit is the patient's first in its group of that level.
+_IS_FIRST_IN = {
+    "institution": "true",
+    "city": "previous IS DISTINCT FROM struct(state, city)",
+    "state": "previous IS NULL OR previous.state IS DISTINCT FROM state",
+    "country": "previous IS NULL",
+}
+
+
+def _site_totals(records: DataFrame) -> DataFrame:
+    """Per institution: its place, its `doses`, and for each level the patients who are counted here.
+
+    In a city, a state and the country, a patient is counted at only the first of their institutions.
+    Different patients then simply add up, and needn't be shuffled once per level. The window sees one
+    row per patient and institution, so never more rows than the report has.
+    """
+    places = LookupTable(current_labels(records, HEALTH_INSTITUTION, state="state", city="city"))
+    visits = facts_of(records).groupBy("patient_id", _SITE).count()
+    previous = F.lag(F.struct("state", "city")).over(Window.partitionBy("patient_id").orderBy("state", "city"))
+    is_real = f"patient_id <> '{PLACEHOLDER_ID}'"
+    return (
+        places.join_to(visits, [_SITE], sample_from=project(records, IMMUNIZATION))
+        .withColumn("previous", previous)
+        .groupBy("state", "city", F.col(_SITE).alias("institution_id"))
+        .agg(
+            F.expr("sum(count) AS doses"),
+            *(F.expr(f"count_if({is_real} AND ({test})) AS for_{level}") for level, test in _IS_FIRST_IN.items()),
+        )
+    )
+
 
 def doses_by_place(records: DataFrame) -> DataFrame:
     """Doses and different patients per institution, city, state and country, with each one's share."""
-    places = LookupTable(current_labels(records, HEALTH_INSTITUTION, state="state", city="city"))
+    level_no = F.bit_count(F.grouping_id())
     totals = (
-        places.join_to(facts_of(records), [_SITE], sample_from=project(records, IMMUNIZATION))
-        .selectExpr("state", "city", f"{_SITE} AS institution_id", f"nullif(patient_id, '{PLACEHOLDER_ID}') AS patient")
+        _site_totals(records)
         .rollup("state", "city", "institution_id")
         .agg(
-            F.expr("elt(1 + bit_count(grouping_id()), 'institution', 'city', 'state', 'country') AS level"),
-            F.expr("count(*) AS doses"),
-            F.expr("count(DISTINCT patient) AS patients"),
+            F.get(F.lit(list(_IS_FIRST_IN)), level_no).alias("level"),
+            F.sum("doses").alias("doses"),
+            F.get(F.array(*(F.sum(f"for_{level}") for level in _IS_FIRST_IN)), level_no).alias("patients"),
         )
     )
     siblings = Window.partitionBy(

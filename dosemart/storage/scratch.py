@@ -63,3 +63,13 @@ def temporary_scratch() -> Iterator[None]:
 def store(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers."""
     return ScratchFolder(rows.sparkSession, "table").store(rows)
+
+
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store rows for the length of a block only."""
+    folder = ScratchFolder(rows.sparkSession, "table")
+    try:
+        yield folder.store(rows)
+    finally:
+        folder.remove()

@@ -50,6 +50,10 @@ class Addition:
         self._draft = warehouse.draft(name, rows.observe(written, F.expr("count(*) AS rows")), partition_by)
         self.row_count: int = written.get["rows"]
 
+    def read(self) -> DataFrame:
+        """The rows as they were written aside, until they are committed or discarded."""
+        return self._warehouse.spark.read.schema(self._draft.schema).parquet(self._draft.path)
+
     def commit(self) -> int:
         """Add the files, creating the table if need be. Return how many rows they hold."""
         warehouse, draft = self._warehouse, self._draft

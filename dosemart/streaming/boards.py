@@ -16,6 +16,16 @@ from dosemart.sources.tables import PAGE_SCHEMA, table_path, text_schema
 from dosemart.storage.warehouse import Warehouse
 from dosemart.streaming.runner import StreamJob
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# No job here drops late data, so an aggregation keeps one row per key for good. RocksDB holds them off the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class UpsertStream(StreamJob):
     """A streaming aggregation whose changed rows are upserted into the table of the job's name.
@@ -26,12 +36,20 @@ class UpsertStream(StreamJob):
     table_schema: str
     keys: tuple[str, ...]
     max_change_sets = 0
+    max_state_partitions: int | None = 32
     output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self._table = KeyedTable(warehouse, self.name, self.table_schema, self.keys, self.max_change_sets)
 
+    def settings(self) -> dict[str, str]:
+        """Every partition of the state costs a commit in every batch. Unless told otherwise, take one per core."""
+        spark = self.warehouse.spark
+        partitions = int(spark.conf.get(_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism)))
+        state = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        return {**state, _PARTITIONS_SETTING: str(min(partitions, self.max_state_partitions or partitions))}
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._table.upsert(batch)
 
@@ -47,6 +65,7 @@ class PatientStatusStream(UpsertStream):
     table_schema = "patient_id string, first_day date, second_day date, last_day date, status string"
     keys = ("patient_id",)
     max_change_sets = MAX_CHANGE_SETS
+    max_state_partitions = None
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         status = (
@@ -54,6 +73,10 @@ class PatientStatusStream(UpsertStream):
         )
         return courses(dated_doses(arriving)).withColumn("status", status)
 
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Otherwise even a small batch would leave a file for each partition of the state.
+        super().write_batch(batch.hint("rebalance"), batch_id)
+
 
 class BedBoardStream(UpsertStream):
     """Each hospital's latest intensive-care report by report time, not by arrival."""

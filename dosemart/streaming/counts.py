@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from dosemart.catalog import job
 from dosemart.functions.parsing import day_of
 from dosemart.model import IMMUNIZATION, VACCINES
-from dosemart.operators.frames import cached, run_concurrently
+from dosemart.operators.frames import cached
 from dosemart.operators.increments import missing_rows, newer_versions
 from dosemart.operators.star import project
 from dosemart.operators.upserts import KeyedTable
 from dosemart.plans.reports.cubes import supplier_totals
 from dosemart.sources.registry import feed_versions
 from dosemart.sources.tables import PAGE_SCHEMA, table_path, text_schema
-from dosemart.storage.warehouse import Warehouse
+from dosemart.storage.scratch import stored
+from dosemart.storage.warehouse import Addition, Warehouse
 from dosemart.streaming.runner import StreamJob
 from dosemart.streaming.totals import RunningTotals
 
@@ -43,16 +44,13 @@ class SupplierReportStream(StreamJob):
         self._tallies = RunningTotals(warehouse, "live_supplier_tallies", spelling, "facts", "records")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        facts = project(batch, IMMUNIZATION)
-        with cached(missing_rows(self.warehouse, self._COUNTED, facts, prune_on="jab_date")) as new_facts:
-            spellings = project(batch, VACCINES, keep=["0 AS facts", "1 AS records"])
-            doses = new_facts.selectExpr("vaccines_id AS id", "1 AS facts", "0 AS records")
-            self._tallies.add(spellings.unionByName(doses, allowMissingColumns=True), batch_id)
-            run_concurrently(
-                self.warehouse.spark,
-                lambda: self.warehouse.append(self._COUNTED, new_facts.sortWithinPartitions("jab_date")),
-                self._publish_report,
-            )
+        uncounted = missing_rows(self.warehouse, self._COUNTED, project(batch, IMMUNIZATION), prune_on="jab_date")
+        new_facts = Addition(self.warehouse, self._COUNTED, uncounted.sortWithinPartitions("jab_date"))
+        spellings = project(batch, VACCINES, keep=["0 AS facts", "1 AS records"])
+        doses = new_facts.read().selectExpr("vaccines_id AS id", "1 AS facts", "0 AS records")
+        self._tallies.add(spellings.unionByName(doses, allowMissingColumns=True), batch_id)
+        new_facts.commit()
+        self._publish_report()
 
     def _publish_report(self) -> None:
         tallies = self._tallies.read()
@@ -94,12 +92,13 @@ class DailyDosesStream(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(missing_rows(self.warehouse, self._COUNTED, batch, prune_on="dose_day")) as new_marks:
-            changes = new_marks.selectExpr(
-                "state", "dose_day", "int(mark = 'seen') AS documents", "if(mark = 'seen', 1, -1) AS late_documents"
-            )
-            self._totals.add(changes, batch_id)
-            self.warehouse.append(self._COUNTED, new_marks.sortWithinPartitions("dose_day"))
+        uncounted = missing_rows(self.warehouse, self._COUNTED, batch, prune_on="dose_day")
+        new_marks = Addition(self.warehouse, self._COUNTED, uncounted.sortWithinPartitions("dose_day"))
+        changes = new_marks.read().selectExpr(
+            "state", "dose_day", "int(mark = 'seen') AS documents", "if(mark = 'seen', 1, -1) AS late_documents"
+        )
+        self._totals.add(changes, batch_id)
+        new_marks.commit()
 
     def result(self) -> DataFrame:
         return self._totals.read()
@@ -131,7 +130,7 @@ class NetDocumentsStream(StreamJob):
         return versions.withColumnsRenamed(dict(zip(self._SOURCES, self._GROUP, strict=True)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(newer_versions(self._standing, batch, self._VERSION_ORDER)) as replaced:
+        with cached(batch), stored(newer_versions(self._standing, batch, self._VERSION_ORDER)) as replaced:
             changes = (
                 replaced.selectExpr("stack(2, old, -1, new, 1) AS (version, change)")
                 .where("version IS NOT NULL")

@@ -70,6 +70,8 @@ def test_both_terms_must_match_in_one_hit(spark):
 def test_the_inventory_tells_a_quoted_number_from_a_number(spark):
     source = {"a": 12, "b": "12", "c": 1.0, "d": "true", "e": True, "f": "[", "g": ["x"], "h": {}, "i": None}
     types = ["integer", "string", "float", "string", "boolean", "string", "array", "object", "null"]
+    source |= {"j:": "", 'k:"1': ':"1', "l": 10**40, "m": -1e30}
+    types += ["string", "string", "integer", "float"]
     inventory = field_inventory(feed_of(spark, body({"_source": source})))
     assert rows_of(inventory, "field_name", "json_type") == list(zip(source, types, strict=True))
 

@@ -12,7 +12,7 @@ from dosemart.storage.files import FileSystem
 from dosemart.storage.warehouse import Warehouse
 from dosemart.streaming import boards, counts, star
 from tests.comparison import assert_same_rows, duckdb_over, rows_of
-from tests.inputs import body, deliver, pages, record, registry_hit
+from tests.inputs import bed_hit, body, deliver, pages, record, registry_hit
 from tests.odd_rows import odd_tables
 
 STREAMS = {
@@ -77,6 +77,16 @@ def test_a_running_stream_moves_a_corrected_document_and_drops_the_emptied_row(w
         query.stop()
 
 
+def test_a_small_board_keeps_few_state_partitions_and_leaves_the_session_alone(spark, warehouse, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    before = spark.conf.getAll
+    stream = boards.BedBoardStream(warehouse)
+    stream.catch_up(deliver(tmp_path / "inbox", pages(body(bed_hit())), PAGE_SCHEMA))
+    state = warehouse.path(f"_progress/{stream.name}/state/0")
+    assert len(warehouse.files.folders_in(state)) == stream.max_state_partitions
+    assert spark.conf.getAll == before
+
+
 def test_a_table_of_many_files_is_streamed_in_place_and_only_once(warehouse, tmp_path):
     stream = counts.DailyDosesStream(warehouse)
     for number in range(3):

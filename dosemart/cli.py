@@ -1,4 +1,4 @@
-"""The command line: `python -m dosemart <command>`, or the installed `dosemart` script under spark-submit."""
+"""The command line: `python -m dosemart <command>`, or `dosemart/__main__.py` under spark-submit."""
 
 import argparse
 import inspect
@@ -26,7 +26,7 @@ from dosemart.sources.delimited import land_lines, read_extract
 from dosemart.sources.search import read_response_files
 from dosemart.sources.tables import PAGE_SCHEMA, read_contract_file
 from dosemart.storage.scratch import temporary_scratch
-from dosemart.storage.warehouse import NoEarlierVersionError, Warehouse
+from dosemart.storage.warehouse import NoSuchTableError, Warehouse
 from dosemart.streaming.boards import BedBoardStream, FeedMonitorStream, PatientStatusStream
 from dosemart.streaming.counts import DailyDosesStream, NetDocumentsStream, SupplierReportStream
 from dosemart.streaming.star import FactStream, StarStream
@@ -224,7 +224,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with temporary_scratch():
             options.action(options)
-    except (GateError, MissingColumnsError, NoEarlierVersionError, UsageError) as refusal:
+    except (GateError, MissingColumnsError, NoSuchTableError, UsageError) as refusal:
         print(f"dosemart: {refusal}", file=sys.stderr)
         return 1
     return 0

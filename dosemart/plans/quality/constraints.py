@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dosemart.catalog import job
 from dosemart.functions.parsing import as_declared
-from dosemart.functions.rows import names_where
+from dosemart.functions.rows import any_null, names_where
 from dosemart.model import DEFAULTS, DIMENSIONS, IMMUNIZATION, STAR_TABLES, StarTable
 from dosemart.operators.frames import literal_frame, union_all
 from dosemart.operators.frequent import value_counts
@@ -18,37 +18,30 @@ from dosemart.storage.scratch import store
 _STAGES = ("raw", "staged")
 
 
-def _null_pattern(columns: list[str]) -> str:
-    """SQL for a number in which bit i is set if the i-th column is null."""
-    return " + ".join(f"if({column} IS NULL, {1 << bit}, 0)" for bit, column in enumerate(columns)) or "0"
-
-
 def _rows_by_null_pattern(records: DataFrame, table: StarTable) -> DataFrame:
     """A table's distinct rows per stage, counted by the set of `null_columns` that they have.
 
-    A raw row is a staged row plus the pattern of which defaults were filled in it. So one shuffle of
-    the staged rows serves both stages, if each remembers in a bit set which patterns it came from.
+    Most records need no default. Their row is the same in both stages, and is shuffled only once.
     """
-    filled = [field for field in table.fields if field.source in DEFAULTS]
-    unfilled = [field.name for field in table.fields if field.source not in DEFAULTS]
-    fill_pattern = _null_pattern([field.source for field in filled])
-    counted = (
-        project(records, table, keep=[f"shiftleft(1L, {fill_pattern}) AS fill_patterns"])
+    raw = ", ".join(f"{field.source} AS {field.name}" for field in table.fields)
+    staged = ", ".join(table.columns)
+    one_row = f"array(struct({raw}, true AS raw, true AS staged))"
+    two_rows = f"array(struct({raw}, true AS raw, false AS staged), struct({staged}, false AS raw, true AS staged))"
+    needs_default = any_null(source for source in table.sources if source in DEFAULTS)
+    return (
+        project(records, table, keep=table.sources)
+        .select(F.inline_outer(F.when(needs_default, F.expr(two_rows)).otherwise(F.expr(one_row))))
         .groupBy(*table.columns)
-        .agg(F.bit_or("fill_patterns").alias("fill_patterns"))
-        .groupBy("fill_patterns", F.expr(f"{_null_pattern(unfilled)} AS still_null"))
+        .agg(F.expr("any(raw) AS raw"), F.expr("any(staged) AS staged"))
+        .selectExpr(*_STAGES, *(f"{column} IS NULL AS {column}" for column in table.columns))
+        .groupBy(*_STAGES, *table.columns)
         .count()
-    )
-    variants = f"""
-        inline(array_append(
-            transform(
-                filter(sequence(0, {2 ** len(filled) - 1}), pattern -> getbit(fill_patterns, pattern) = 1),
-                pattern -> struct('raw' AS stage, pattern AS filled)),
-            struct('staged' AS stage, 0 AS filled)))"""
-    is_null = {field.name: f"getbit(filled, {bit}) = 1" for bit, field in enumerate(filled)}
-    is_null |= {name: f"getbit(still_null, {bit}) = 1" for bit, name in enumerate(unfilled)}
-    return counted.selectExpr("still_null", "count", variants).select(
-        "stage", F.lit(table.name).alias("table_name"), names_where(is_null).alias("null_columns"), "count"
+        .select(
+            F.explode(names_where({name: name for name in _STAGES})).alias("stage"),
+            F.lit(table.name).alias("table_name"),
+            names_where({column: column for column in table.columns}).alias("null_columns"),
+            "count",
+        )
     )
 
 

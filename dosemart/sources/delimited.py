@@ -24,6 +24,9 @@ _FIELD = r';("(?:[^"\\]++|\\"?+)*+"(?=;|\z)|[^;]*+)'
 _CSV_MAX_FIELDS = 20480
 _CSV_SPECIAL = "\\\0\uffff"
 
+# One very wide file must not make the parser's rows wide for all.
+_CSV_MAX_WIDTH = 64
+
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read files with one common header. A file with another header fails the job instead of shifting."""
@@ -113,12 +116,12 @@ def file_layouts(lines: DataFrame, columns: Sequence[str]) -> LookupTable:
 
 
 def _with_fields(lines: DataFrame, width: int) -> DataFrame:
-    """Add each line's `fields`, at least the first `width` of those that it has.
+    """Add each line's `fields`, as far as its `positions` reach. The parser reads `width` of them.
 
     Spark's CSV parser is three times as fast as `split_fields`, so it takes every line that is safe for it.
     """
     line = F.col("line_text")
-    is_safe = F.octet_length(line) < _CSV_MAX_FIELDS
+    is_safe = (F.octet_length(line) < _CSV_MAX_FIELDS) & (F.array_max("positions") <= width)
     for character in _CSV_SPECIAL:
         is_safe &= ~line.contains(character)
     schema = ", ".join(f"field_{position} string" for position in range(width))
@@ -129,7 +132,8 @@ def _with_fields(lines: DataFrame, width: int) -> DataFrame:
 
 def bind_columns(lines: DataFrame, layouts: LookupTable, columns: Sequence[str]) -> DataFrame:
     """The data lines of the files that have all wanted columns, as file_name and those columns."""
-    (width,) = layouts.rows.selectExpr("greatest(max(array_max(positions)), 1)").first()
+    widths = layouts.rows.selectExpr("array_max(positions) AS width").where(f"width <= {_CSV_MAX_WIDTH}")
+    (width,) = widths.selectExpr("greatest(max(width), 1)").first()
     data_lines = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line_text")))
     accepted = layouts.join_to(data_lines, ["file_name"]).where("size(missing_columns) = 0")
     values = (

@@ -24,8 +24,8 @@ from dosemart.storage.scratch import ScratchFolder
 _NOTE_FILE = "_NOTE.json"
 
 
-class NoEarlierVersionError(LookupError):
-    """A table that was never replaced cannot be rolled back or compared."""
+class NoSuchTableError(LookupError):
+    """The warehouse lacks a table, or an earlier version of it."""
 
 
 @dataclass(frozen=True)
@@ -104,9 +104,12 @@ class Warehouse:
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The published table. Its schema is taken from the files unless it is stated or known."""
+        folder = self._readable_path(name)
+        if folder is None:
+            raise NoSuchTableError(f"table {name} has not been published in {self.root}")
         schema = schema or self._schemas.get(name)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self._readable_path(name) or self.path(name))
+        return reader.parquet(folder)
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """The published table, or no rows if nothing has been published yet."""
@@ -165,7 +168,7 @@ class Warehouse:
         """The last entry of a table's `history`."""
         versions = self.history(name)
         if not versions:
-            raise NoEarlierVersionError(f"table {name} has no earlier version")
+            raise NoSuchTableError(f"table {name} has no earlier version")
         return versions[-1]
 
     def roll_back(self, *names: str) -> None:

@@ -53,6 +53,11 @@ def test_a_failed_gate_is_named_and_gives_exit_status_1(run, warehouse, tmp_path
     assert rows_of(warehouse.read("vaccines"), "id") == [("85",), ("86",)]
 
 
+def test_a_missing_table_is_named(run, capsys):
+    assert run("audit") == 1
+    assert "table vaccines has not been published" in capsys.readouterr().err
+
+
 def test_a_contract_file_can_require_further_columns(run, tmp_path, capsys):
     (tmp_path / "contract.json").write_text(json.dumps({"vacina_lote": "The lot"}))
     extract = write_file(tmp_path / "extract.csv", record(), columns=CONTRACT_COLUMNS)

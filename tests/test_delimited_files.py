@@ -51,8 +51,9 @@ def test_columns_bind_to_the_first_occurrence_of_their_exact_name(spark):
         plain=["a;b", "1;2", "", "   ", "3", '"";4;surplus'],
         reordered=['\ufeff"b";x;a;b', "6;x;5;x"],
         other_case=["A;b", "7;8"],
+        wide=["a" + ";x" * 500 + ";b", "9" + ";x" * 500 + ";0"],
     )
-    assert rows_of(bound(lines, ["a", "b"]), "a", "b") == [(None, "4"), ("1", "2"), ("3", None), ("5", "6")]
+    assert rows_of(bound(lines, ["a", "b"]), "a", "b") == [(None, "4"), ("1", "2"), ("3", None), ("5", "6"), ("9", "0")]
 
 
 def test_any_text_comes_back_from_a_quoted_or_a_bare_field(spark):

@@ -3,7 +3,16 @@
 import pyarrow.parquet as pq
 import pytest
 
-from dosemart.model import CONTRACT_COLUMNS, PATIENT, POPULATION_GROUP, STAGING, STAR_NAMES, STAR_TABLES, VACCINES
+from dosemart.model import (
+    CONTRACT_COLUMNS,
+    PATIENT,
+    POPULATION_GROUP,
+    STAGING,
+    STAR_NAMES,
+    STAR_TABLES,
+    VACCINES,
+    create_table_statement,
+)
 from dosemart.operators.gates import GateError, check_gates, has_content, has_expected_nulls
 from dosemart.operators.star import MissingColumnsError, stage
 from dosemart.plans.loads.full import FullLoad, readable_rows, refresh_with_reports
@@ -119,6 +128,16 @@ def test_the_typed_load_sets_aside_what_does_not_fit_with_its_original_text(spar
     assert vaccines == ("vaccines", '{"id":"8x","name":"Alfa","supplier":"LAB NORTE"}', ["id"])
 
 
+def test_the_table_declarations_fit_the_typed_tables(spark, warehouse):
+    publish_typed_tables(warehouse, records_frame(spark, record()))
+    for table in STAR_TABLES:
+        spark.catalog.dropTempView(table.name)
+        spark.sql(f"{create_table_statement(table)} LOCATION '{warehouse.path(typed_name(table))}'")
+        declared = rows_of(spark.table(table.name))
+        spark.sql(f"DROP TABLE {table.name}")
+        assert declared == rows_of(warehouse.read(typed_name(table)))
+
+
 def test_a_numbered_dimension_gives_each_fact_its_own_description(spark, warehouse):
     facts = publish_numbered_star(warehouse, records_frame(spark, record(), record(age=None, dose="2ª Dose")))
     described = facts.join(warehouse.read(numbered_name(PATIENT)), "patient_key")

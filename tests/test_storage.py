@@ -8,7 +8,7 @@ from dosemart.operators.frames import literal_frame
 from dosemart.operators.upserts import KeyedTable, register_all_tables
 from dosemart.storage.files import FileSystem
 from dosemart.storage.scratch import SHARED_FOLDER_SETTING, ScratchFolder, shared_folder, temporary_scratch
-from dosemart.storage.warehouse import NoEarlierVersionError
+from dosemart.storage.warehouse import NoSuchTableError
 from tests.comparison import data_files, rows_of
 
 KEYED_SCHEMA = "id string, value int"
@@ -24,7 +24,7 @@ def test_a_draft_is_invisible_until_it_is_published(spark, warehouse):
 
 def test_a_table_can_be_replaced_by_rows_of_its_own_and_rolled_back(spark, warehouse):
     warehouse.replace("numbers", spark.range(3))
-    with pytest.raises(NoEarlierVersionError):
+    with pytest.raises(NoSuchTableError, match="no earlier version"):
         warehouse.roll_back("numbers")
     assert rows_of(warehouse.replace("numbers", warehouse.read("numbers").where("id = 2"))) == [(2,)]
     warehouse.roll_back("numbers")

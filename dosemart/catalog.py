@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
-_JOB_PACKAGES = ("dosemart.plans", "dosemart.streaming")
+JOB_PACKAGES = ("dosemart.plans", "dosemart.streaming")
 _jobs: dict[str, Job] = {}
 
 
@@ -30,7 +30,7 @@ def summary(function: Job) -> str:
 
 def all_jobs() -> dict[str, Job]:
     """Return every job of the library by name."""
-    for name in _JOB_PACKAGES:
+    for name in JOB_PACKAGES:
         package = importlib.import_module(name)
         for module in pkgutil.walk_packages(package.__path__, f"{name}."):
             importlib.import_module(module.name)

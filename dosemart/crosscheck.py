@@ -1,18 +1,21 @@
 """A second statement of the jobs' results, in DuckDB SQL, against which the tests compare them.
 
 A job's query lies in the `sql` folder beside its module, under the job's name. It reads the input
-tables as views, and may use the common table expressions of `sql/common_tables.sql`.
+tables as views. Those of the catalog's jobs may use the table expressions of `sql/common_tables.sql`.
 """
 
 from importlib.resources import files
 
-from dosemart.catalog import Job
+from dosemart.catalog import JOB_PACKAGES, Job
 
 
 def crosscheck_sql(job: Job) -> str | None:
     """The self-contained query for a job; None if its result is random, estimated or learned."""
-    query = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not query.is_file():
+    package = job.__module__.rpartition(".")[0]
+    if not package or not (query := files(package) / "sql" / f"{job.__name__}.sql").is_file():
         return None
+    statement = query.read_text(encoding="utf-8")
+    if not package.startswith(JOB_PACKAGES):
+        return statement
     common = (files("dosemart") / "sql" / "common_tables.sql").read_text(encoding="utf-8")
-    return f"{common}SELECT * FROM (\n{query.read_text(encoding='utf-8')})"
+    return f"{common}SELECT * FROM (\n{statement})"

@@ -1,5 +1,6 @@
 """Expressions over a list of columns."""
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -11,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def fresh_name(purpose: str) -> str:
+    """A name for a working column that no column of the caller has."""
+    return f"{purpose}_{uuid.uuid4().hex[:12]}"
+
+
 def packed(columns: Iterable[str]) -> Column:
     """The columns as one struct. Structs compare field by field, with nulls equal and lowest."""
     return F.expr(f"struct({', '.join(map(quoted, columns))})")

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dosemart.functions.rows import quoted
+from dosemart.functions.rows import fresh_name, quoted
 from dosemart.storage.scratch import store
 
 BROADCAST_LIMIT_SETTING = "spark.dosemart.broadcastBytes"
@@ -33,7 +33,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same names, with null equal to null. The keys come from the left."""
-    others = {key: f"right_{key}" for key in keys}
+    others = {key: fresh_name(f"right_{key}") for key in keys}
     same = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in others.items())
     return left.join(right.withColumnsRenamed(others), F.expr(same), how).drop(*others.values())
 
@@ -69,9 +69,10 @@ def salted_join(
         raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides")
     salts = min(4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
     is_hot = f"{_hash_of(keys)} IN ({', '.join(f'{value}L' for value in hot)})"
-    spread = left.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS salt")
-    copied = right.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS salt")
-    return join_with_nulls(spread, copied, [*keys, "salt"], how).drop("salt")
+    salt = fresh_name("salt")
+    spread = left.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS {salt}")
+    copied = right.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS {salt}")
+    return join_with_nulls(spread, copied, [*keys, salt], how).drop(salt)
 
 
 def _total_bytes(rows: DataFrame) -> Column:

@@ -14,8 +14,6 @@ from dosemart.storage.warehouse import Warehouse
 
 REJECTED_FILES = "rejected_files"
 
-_REJECTIONS_IN_LOG = 50
-
 log = logging.getLogger(__name__)
 
 
@@ -27,7 +25,7 @@ def accept_files(warehouse: Warehouse, lines: DataFrame, contract: Sequence[str]
     columns = extended_contract(contract)
     layouts = file_layouts(lines, columns)
     rejected = warehouse.replace(REJECTED_FILES, layouts.rows.where("size(missing_columns) > 0").drop("positions"))
-    for file_name, missing in rejected.take(_REJECTIONS_IN_LOG):
+    for file_name, missing in rejected.toLocalIterator():
         log.warning("rejected %s, which lacks %s (see %s)", file_name, ", ".join(missing), REJECTED_FILES)
     return bind_columns(lines, layouts, columns)
 

@@ -13,20 +13,12 @@ from dosemart.functions.rows import quoted
 from dosemart.operators.joins import LookupTable
 from dosemart.storage.scratch import store
 
-_SEPARATOR = {"sep": ";"}
-_CSV_OPTIONS = {**_SEPARATOR, "header": True}
+_CSV_OPTIONS = {"sep": ";", "header": True}
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 
 # A separator and the field after it: quoted as a whole, with \" for a quote, or else bare.
 _FIELD = r';("(?:[^"\\]++|\\"?+)*+"(?=;|\z)|[^;]*+)'
 
-# Spark's CSV parser fails on more fields than this, and gives these characters a meaning of its own.
-_CSV_MAX_FIELDS = 20480
-_CSV_SPECIAL = "\\\0\uffff"
-
-# One very wide file must not make the parser's rows wide for all.
-_CSV_MAX_WIDTH = 64
-
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read files with one common header. A file with another header fails the job instead of shifting."""
@@ -115,29 +107,18 @@ def file_layouts(lines: DataFrame, columns: Sequence[str]) -> LookupTable:
     )
 
 
-def _with_fields(lines: DataFrame, width: int) -> DataFrame:
-    """Add each line's `fields`, as far as its `positions` reach. The parser reads `width` of them.
+def bind_columns(lines: DataFrame, layouts: LookupTable, columns: Sequence[str]) -> DataFrame:
+    """The data lines of the files that have all wanted columns, as file_name and those columns.
 
-    Spark's CSV parser is three times as fast as `split_fields`, so it takes every line that is safe for it.
+    Every line is split as by `split_fields`, but only the wanted fields are unquoted.
     """
-    line = F.col("line_text")
-    is_safe = (F.octet_length(line) < _CSV_MAX_FIELDS) & (F.array_max("positions") <= width)
-    for character in _CSV_SPECIAL:
-        is_safe &= ~line.contains(character)
-    schema = ", ".join(f"field_{position} string" for position in range(width))
-    return lines.withColumn("parsed", F.when(is_safe, F.from_csv(line, schema, _SEPARATOR))).withColumn(
-        "fields", F.when(F.isnull("parsed"), split_fields(line)).otherwise(F.array("parsed.*"))
-    )
-
-
-def bind_columns(lines: DataFrame, layouts: LookupTable, columns: Sequence[str]) -> DataFrame:
-    """The data lines of the files that have all wanted columns, as file_name and those columns."""
-    widths = layouts.rows.selectExpr("array_max(positions) AS width").where(f"width <= {_CSV_MAX_WIDTH}")
-    (width,) = widths.selectExpr("greatest(max(width), 1)").first()
     data_lines = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line_text")))
-    accepted = layouts.join_to(data_lines, ["file_name"]).where("size(missing_columns) = 0")
-    values = (
-        f"nullif(try_element_at(fields, positions[{index}]), '') AS {quoted(column)}"
-        for index, column in enumerate(columns)
+    picked = (f"try_element_at(fields, positions[{index}]) AS {quoted(name)}" for index, name in enumerate(columns))
+    values = (F.nullif(_unquote(F.col(quoted(name))), F.lit("")).alias(name) for name in columns)
+    return (
+        layouts.join_to(data_lines, ["file_name"])
+        .where("size(missing_columns) = 0")
+        .withColumn("fields", _raw_fields(F.col("line_text")))
+        .selectExpr("file_name", *picked)
+        .select("file_name", *values)
     )
-    return _with_fields(accepted, width).selectExpr("file_name", *values)

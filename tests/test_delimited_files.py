@@ -81,3 +81,14 @@ def test_a_rejected_file_is_reported_with_all_that_it_lacks(spark, warehouse, ca
     assert rows_of(accept_files(warehouse, lines), "file_name") == [("whole",)]
     assert rows_of(warehouse.read(REJECTED_FILES)) == [("narrow", ["paciente_id", "paciente_idade"])]
     assert "narrow, which lacks paciente_id, paciente_idade" in caplog.text
+
+
+@pytest.mark.parametrize("field, value", [('"UBS "X" SUL"', 'UBS "X" SUL'), ('"open', '"open'), ('a"b', 'a"b')])
+def test_irregular_quoting_is_read_alike_whatever_else_the_line_holds(spark, field, value):
+    lines = lines_frame(spark, file=["a;b;c", *(f"{field};next;{rest}" for rest in ("short", "x" * 21_000, "\\"))])
+    assert rows_of(bound(lines, ["a", "b"]), "a", "b") == [(value, "next")] * 3
+
+
+def test_every_rejected_file_is_named(spark, warehouse, caplog):
+    accept_files(warehouse, lines_frame(spark, **{f"file{number}": ["a;b"] for number in range(51)}))
+    assert all(f"rejected file{number}," in caplog.text for number in range(51))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosemart.catalog import job
-from dosemart.sources.search import parse_pages, read_hits, source_struct
+from dosemart.sources.search import parse_pages, source_struct, source_values
 from dosemart.sources.tables import read_both_feeds
 
 _OUTCOME = """
@@ -16,16 +16,13 @@ _OUTCOME = """
          ELSE 'complete'
     END"""
 
-# The opening quote of a string value that begins like a number, an object, an array or a boolean.
-_LOOK_ALIKE_STRING = r':\s*"(?=[-0-9{\[tf])'
-
 _JSON_TYPE = """
-    CASE WHEN value IS NULL THEN 'null'
-         WHEN startswith(value, '{') THEN 'object'
-         WHEN startswith(value, '[') THEN 'array'
-         WHEN value IN ('true', 'false') THEN 'boolean'
-         WHEN NOT (startswith(value, '-') OR left(value, 1) BETWEEN '0' AND '9') THEN 'string'
-         WHEN value RLIKE '^-?[0-9]+$' THEN 'integer'
+    CASE WHEN json = 'null' THEN 'null'
+         WHEN json IN ('true', 'false') THEN 'boolean'
+         WHEN startswith(json, '"') THEN 'string'
+         WHEN startswith(json, '{') THEN 'object'
+         WHEN startswith(json, '[') THEN 'array'
+         WHEN json RLIKE '^-?[0-9]+$' THEN 'integer'
          ELSE 'float'
     END"""
 
@@ -42,14 +39,9 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 
 
 def field_inventory(pages: DataFrame) -> DataFrame:
-    """Per feed, source field and JSON type: the hits that hold it, and when it was first and last fetched.
-
-    Read as text, "12" and 12 look alike. So such strings are first made to begin with a space.
-    """
-    marked = pages.withColumn("response_body", F.regexp_replace("response_body", _LOOK_ALIKE_STRING, ':" '))
+    """Per feed, source field and JSON type: the hits that hold it, and when it was first and last fetched."""
     return (
-        read_hits(marked, "map<string, string>", keep=["feed", "fetched_at"])
-        .selectExpr("feed", "fetched_at", "explode(source) AS (field_name, value)")
+        source_values(pages, keep=["feed", "fetched_at"])
         .groupBy("feed", "field_name", F.expr(_JSON_TYPE).alias("json_type"))
         .agg(
             F.expr("count(*) AS hit_count"),

@@ -2,43 +2,54 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dosemart.catalog import job
 from dosemart.functions.rows import quoted
 from dosemart.model import CONTRACT_COLUMNS
 from dosemart.sources.beds import bed_reports
-from dosemart.sources.search import read_hits, source_struct
+from dosemart.sources.search import read_hits, source_struct, source_values, with_decimals_as_text
 from dosemart.sources.tables import read_both_feeds, read_table
 
-MAX_DISCOVERED_FIELDS = 2000
+# A number that a double may not hold exactly: one of over fifteen digits, or with a very large exponent.
+_WIDE_NUMBER = r"[0-9](?:\.?[0-9]){15}|[0-9][eE][-+]?[0-9]{3}"
 
-# In the text of a discovered type: a field name, which must stay as it is, or a type to be replaced.
-_DISCOVERED_TYPE = re.compile(r"`(?:[^`]|``)*`|\w+:|(OBJECT|VARIANT|VOID|DECIMAL)(?:\(\d+,\d+\))?")
-_COLUMN_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING", "DECIMAL": "DOUBLE"}
+# In the text of a discovered type: a field name, which must stay as it is, or a type that columns lack.
+_DISCOVERED_TYPE = re.compile(r"`(?:[^`]|``)*`|\w+:|(OBJECT|VARIANT|VOID)")
+_COLUMN_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
 
 
-def discover_fields(pages: DataFrame) -> dict[str, str]:
-    """The top-level source fields of all hits, each with a type that holds all its values.
+def _with_leaves(data_type: T.DataType, leaf: Callable[[T.DataType], T.DataType]) -> T.DataType:
+    """A type with other scalars. An object that Parquet cannot hold, without fields or with namesakes, is text."""
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_with_leaves(data_type.elementType, leaf))
+    if not isinstance(data_type, T.StructType):
+        return leaf(data_type)
+    if len({name.lower() for name in data_type.names}) < max(len(data_type), 1):
+        return T.StringType()
+    return T.StructType([T.StructField(field.name, _with_leaves(field.dataType, leaf)) for field in data_type])
 
-    A field whose values are of different kinds is text. Only one row per field is collected.
+
+def _column_type(discovered: str, has_wide_number: bool) -> T.DataType:
+    parsed = T.DataType.fromDDL(_DISCOVERED_TYPE.sub(lambda match: _COLUMN_TYPES.get(match[1], match[0]), discovered))
+    fraction = T.StringType() if has_wide_number else T.DoubleType()
+    return _with_leaves(parsed, lambda leaf: fraction if isinstance(leaf, T.FractionalType) else leaf)
+
+
+def discover_fields(pages: DataFrame) -> dict[str, T.DataType]:
+    """The top-level source fields of all hits, each with a type that holds all its values without loss.
+
+    Values of different kinds are text, and so are objects with a repeated key, and numbers that neither
+    a bigint nor a double can hold. Only one row per field is collected.
     """
-    found = (
-        read_hits(pages, "map<string, variant>")
-        .selectExpr("explode(source) AS (field, value)")
-        .groupBy("field")
-        .agg(F.schema_of_variant_agg("value"))
-        .take(MAX_DISCOVERED_FIELDS + 1)
-    )
-    if len(found) > MAX_DISCOVERED_FIELDS:
-        raise ValueError(f"the hits hold over {MAX_DISCOVERED_FIELDS} different fields; read them as a map")
-    return {
-        field: _DISCOVERED_TYPE.sub(lambda match: _COLUMN_TYPES.get(match[1], match[0]), discovered)
-        for field, discovered in sorted(found)
-    }
+    value = F.coalesce(F.try_parse_json("json"), F.parse_json(F.lit('""')))
+    measures = (F.schema_of_variant_agg(value), F.bool_or(F.col("json").rlike(_WIDE_NUMBER)))
+    found = source_values(pages).groupBy("field_name").agg(*measures).collect()
+    return {field: _column_type(discovered, has_wide_number) for field, discovered, has_wide_number in sorted(found)}
 
 
 def _column_names(fields: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
@@ -55,10 +66,11 @@ def _column_names(fields: Iterable[str], taken: Iterable[str]) -> dict[str, str]
     return names
 
 
-def _typed(column: str, column_type: str) -> Column:
-    if "<" in column_type:
-        return F.from_json(column, column_type).alias(column)
-    return F.expr(f"try_cast({quoted(column)} AS {column_type}) AS {quoted(column)}")
+def _typed(column: str, column_type: T.DataType) -> Column:
+    value = F.col(column)
+    if isinstance(column_type, T.ArrayType | T.StructType):
+        value = F.from_json(value, _with_leaves(column_type, lambda leaf: T.StringType()))
+    return value.try_cast(column_type).alias(column)
 
 
 def flatten_hits(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -68,7 +80,8 @@ def flatten_hits(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     names = _column_names(types, leading)
     # A cast renames by position, and so also reaches fields whose names differ only in case.
     renamed = F.col("source").cast(source_struct(names.values()))
-    hits = read_hits(pages, source_struct(types), keep).withColumn("source", renamed).select(*leading, "source.*")
+    hits = read_hits(with_decimals_as_text(pages), source_struct(types), keep)
+    hits = hits.withColumn("source", renamed).select(*leading, "source.*")
     return hits.select(*leading, *(_typed(name, types[field]) for field, name in names.items()))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dosemart.functions.parsing import instant_of, integer_of
 from dosemart.operators.versions import latest
-from dosemart.sources.search import read_hits, source_struct
+from dosemart.sources.search import read_hits, source_struct, with_decimals_as_text
 
 # The service's field names.
 _TEXT_FIELDS = ("estadoSigla", "municipio", "cnes", "nomeCnes", "dataNotificacaoOcupacao")
@@ -17,7 +17,7 @@ _OPTIONAL_FIELDS = {"validado": "boolean", "observacao": "string", "alas": "arra
 
 def bed_reports(pages: DataFrame) -> DataFrame:
     """One row per hit, with lower-case column names. A count that is no whole number is null."""
-    hits = read_hits(pages, source_struct(_TEXT_FIELDS + _COUNT_FIELDS, **_OPTIONAL_FIELDS))
+    hits = read_hits(with_decimals_as_text(pages), source_struct(_TEXT_FIELDS + _COUNT_FIELDS, **_OPTIONAL_FIELDS))
     return hits.select(
         *(F.expr(f"source.{field} AS {field.lower()}") for field in _TEXT_FIELDS),
         *(integer_of(f"source.{field}").alias(field.lower()) for field in _COUNT_FIELDS),
@@ -29,7 +29,7 @@ def intensive_care_reports(pages: DataFrame) -> DataFrame:
     """The usable intensive-care reports: cnes, state, notified_at, beds and occupied."""
     fields = ["cnes", "estadoSigla", "dataNotificacaoOcupacao", "ofertaHospUti", "ocupHospUti"]
     return (
-        read_hits(pages, source_struct(fields))
+        read_hits(with_decimals_as_text(pages), source_struct(fields))
         .select(
             "source.cnes",
             F.expr("source.estadoSigla AS state"),

@@ -4,6 +4,7 @@ No body makes a job fail. One that is not well-formed as a whole has no hits, no
 the damage.
 """
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,20 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# A word that no body can contain, since none could know it.
+_SEAL = f"seal{uuid.uuid4().hex}"
+
+# JSON tokens: a string after its opening quote; a number that the parser writes back as it was; any number.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_PLAIN_INTEGER = r"(?!-0)-?[0-9]++(?![.eE])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+
+# All up to the next other number that is a value, and that number. Strings are skipped whole.
+_NEXT_DECIMAL = rf'\G((?:"{_STRING_REST}|[^"0-9-]++|{_PLAIN_INTEGER})*+)({_NUMBER})(?=\s*+[,}}\]])'
+
+# A string and, if it is the name of a field that holds a string, that value, cut after its opening quote.
+_STRING_AND_VALUE = rf'("{_STRING_REST})(?:(\s*+:\s*+")({_STRING_REST}))?'
+
 
 def read_response_files(spark: SparkSession, path: str, one_per_line: bool = False) -> DataFrame:
     """Read saved response bodies as pages: one body per file, or one per line.
@@ -37,18 +52,28 @@ def source_struct(text_fields: Iterable[str], **typed_fields: str) -> str:
     return f"struct<{', '.join(f'{quoted(name)}: {kind}' for name, kind in fields.items())}>"
 
 
+def with_decimals_as_text(pages: DataFrame, mark: str = "") -> DataFrame:
+    """Quote the numbers that the parser would rewrite, so that 1.50 is not read as 1.5. `mark` goes before each."""
+    return pages.withColumn("response_body", F.regexp_replace("response_body", _NEXT_DECIMAL, f'$1"{mark}$2"'))
+
+
 def _envelope(hit_type: str) -> str:
-    return f"struct<timed_out: boolean, hits: struct<total: struct<value: double>, hits: array<{hit_type}>>>"
+    hits = f"struct<total: struct<value: double>, hits: array<{hit_type}>>"
+    return f"struct<timed_out: boolean, hits: {hits}, {_SEAL}: boolean>"
 
 
 def _parse_whole(body_type: str) -> Column:
-    """Parse the body inside a wrapper, because `from_json` ignores whatever follows the first value."""
-    wrapped = F.expr("""concat('{"bodies":[', response_body, '],"closed":true}')""")
-    return F.from_json(wrapped, f"bodies array<{body_type}>, closed boolean, damage string", _STRICT_JSON)
+    """Parse the body inside a wrapper, because `from_json` ignores whatever follows the first value.
+
+    The body is one whole value just if the seal comes out as the element after it.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), "response_body", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    return F.from_json(wrapped, f"{_SEAL} array<{body_type}>, damage string", _STRICT_JSON)
 
 
-def _is_intact(parsed: str) -> str:
-    return f"({parsed}.damage IS NULL AND {parsed}.closed AND size({parsed}.bodies) = 1) IS TRUE"
+def _is_intact(parsed: str, is_seal: str) -> str:
+    last = f"get({parsed}.{_SEAL}, 1)"
+    return f"({parsed}.damage IS NULL AND size({parsed}.{_SEAL}) = 2 AND {is_seal.format(last)}) IS TRUE"
 
 
 def parse_pages(pages: DataFrame, source_type: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -59,8 +84,8 @@ def parse_pages(pages: DataFrame, source_type: str, keep: Sequence[str] = ()) ->
     costs neither its neighbours nor its own position.
     """
     hit_type = f"struct<_id: string, _source: {source_type}>"
-    regular = _is_intact("typed")
-    irregular = _is_intact("untyped")
+    regular = _is_intact("typed", f"{{}}.{_SEAL}")
+    irregular = _is_intact("untyped", f"contains({{}}, '{_SEAL}')")
     one_by_one = F.transform("loose.hits.hits", lambda hit: F.from_json(hit, hit_type, _STRICT_JSON))
     return (
         pages.withColumn("typed", _parse_whole(_envelope(hit_type)))
@@ -71,9 +96,9 @@ def parse_pages(pages: DataFrame, source_type: str, keep: Sequence[str] = ()) ->
             *keep,
             "response_body IS NOT NULL AS has_body",
             f"{regular} OR {irregular} AS well_formed",
-            f"if({regular}, typed.bodies[0].timed_out, loose.timed_out) AS timed_out",
-            f"if({regular}, typed.bodies[0].hits.total.value, loose.hits.total.value) AS total_hits",
-            f"if({regular}, typed.bodies[0].hits.hits, loose_hits) AS hits",
+            f"if({regular}, typed.{_SEAL}[0].timed_out, loose.timed_out) AS timed_out",
+            f"if({regular}, typed.{_SEAL}[0].hits.total.value, loose.hits.total.value) AS total_hits",
+            f"if({regular}, typed.{_SEAL}[0].hits.hits, loose_hits) AS hits",
         )
     )
 
@@ -89,9 +114,23 @@ def read_hits(pages: DataFrame, source_type: str, keep: Sequence[str] = ()) -> D
     )
 
 
+def source_values(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per field of each hit's source: `keep`, field_name, and as `json` its value with numbers as written.
+
+    A value that is a string shows only as an empty one.
+    """
+    # Read as text, "12" and 12 look alike. So every string is first made to begin with a space.
+    marked = pages.withColumn("response_body", F.regexp_replace("response_body", _STRING_AND_VALUE, "$1$2 $3"))
+    hits = read_hits(with_decimals_as_text(marked, _SEAL), "map<string, string>", keep)
+    as_written = F.regexp_replace("value", f'"?{_SEAL}([^"]*)"?', "$1")
+    json = F.when(F.col("value").startswith(" "), '""').otherwise(F.coalesce(as_written, F.lit("null")))
+    fields = hits.selectExpr(*keep, "explode(source) AS (field_name, value)")
+    return fields.select(*keep, "field_name", json.alias("json"))
+
+
 def search(pages: DataFrame, terms: Mapping[str, str], fields: Sequence[str] = ()) -> DataFrame:
     """The hits whose source equals all `terms` exactly: hit_id and the named fields, as text."""
-    hits = read_hits(pages, source_struct([*terms, *fields]))
+    hits = read_hits(with_decimals_as_text(pages), source_struct([*terms, *fields]))
     for field, value in terms.items():
         hits = hits.where(F.col("source")[field] == value)
     return hits.selectExpr("hit_id", *(f"source.{quoted(field)} AS {quoted(field)}" for field in fields))

@@ -9,7 +9,7 @@ from dosemart.model import CONTRACT_COLUMNS
 from dosemart.sources.tables import RECORD_COLUMNS
 from tests.inputs import bed_hit, body, delimited, file_lines, pages, record, registry_hit
 
-_CITIES = ["PINHEIRO", "SÃO LUÍS", "Sa\u0303o  Luís ", "SAO\u00a0LUIS", "CAXIAS", "CODÓ", None]
+_CITIES = ["PINHEIRO", "SÃO LUÍS", "Sa\u0303o  Lui\u0301s ", "SAO\u00a0LUIS", "CAXIAS", "CODÓ", None]
 _STATES = ["MA", "MA", "MA", "PI", "ma", None]
 _SITES = ["0000001", "1", "0000002", "0000003", "0000004", "A7", "", None]
 _GOOD_DAYS = [f"2021-{month:02}-{day:02}" for month in (3, 5, 7, 8, 9) for day in (1, 2, 3, 20, 29)]

@@ -25,6 +25,9 @@ def test_every_kind_of_page_gets_its_outcome(spark):
         whole + whole: "not_json",
         f"{whole},{whole}": "not_json",
         whole.replace('"', "'"): "not_json",
+        whole + '],"x":[1': "not_json",
+        whole + '],"closed":true} junk': "not_json",
+        whole + ",{}]} junk": "not_json",
         '{"error": "busy"}': "no_hits",
         f"[{whole}]": "no_hits",
         body(bed_hit(), total=2): "partial",
@@ -104,3 +107,44 @@ def test_discovered_columns_agree_with_the_stated_schemas(spark, odd_rows):
     columns = ["cnes", "estadosigla", "validado", "alas"]
     reports = bed_reports(read_table(spark, odd_rows, "bed_pages"))
     assert rows_of(discovered.where("feed = 'bed'"), *columns) == rows_of(reports, *columns)
+
+
+def source_page(spark, *sources: str):
+    """A page whose hits have sources that are written out as JSON."""
+    return feed_of(spark, '{"hits": {"hits": [' + ",".join(f'{{"_source": {source}}}' for source in sources) + "]}}")
+
+
+def test_a_body_that_is_malformed_after_its_hits_gives_no_rows(spark):
+    whole = body(bed_hit(occupied=1.5))
+    broken = [whole + '],"x":[1', whole + '],"closed":true} junk', whole.replace("1.5", "01.5"), whole.replace("1.5", "1.")]
+    assert bed_reports(pages_frame(spark, *broken)).count() == 0
+
+
+def test_a_number_in_a_text_field_stays_as_it_was_written(spark):
+    source = r'{"cnes": 12345678.0, "municipio" : 1.50 , "nomeCnes": -0, "observacao": "\": 1.50, \\", "altas": 1e1}'
+    reports = bed_reports(source_page(spark, source))
+    assert rows_of(reports, "cnes", "municipio", "nomecnes", "observacao", "altas") == [
+        ("12345678.0", "1.50", "-0", '": 1.50, \\', None)
+    ]
+
+
+def test_the_inventory_goes_by_the_token_and_not_by_its_decoded_text(spark):
+    source = r'{"a": "\u00347", "b": "\u0074rue", "c": "\u005bx] UBS", "d": 1e999, "e": -0, "f": "null"}'
+    found = dict(rows_of(field_inventory(source_page(spark, source)), "field_name", "json_type"))
+    assert found == {"a": "string", "b": "string", "c": "string", "d": "float", "e": "integer", "f": "string"}
+
+
+def test_flattening_loses_neither_digits_nor_fields_and_can_be_stored(spark, tmp_path):
+    first = '{"big": 12345678901234567890123, "deep": {"x": [0.10000000000000000001]}, "id": 9007199254740993}'
+    second = '{"none": {}, "only_here": 1, "twice": {"k": 1, "k": 2}, "cases": {"k": 1, "K": 2}}'
+    flatten_hits(source_page(spark, first, second)).write.parquet(str(tmp_path / "flat"))
+    flat = spark.read.parquet(str(tmp_path / "flat"))
+    assert rows_of(flat, "hit_no", "big", "deep.x", "id", "none", "only_here", "twice", "cases") == [
+        (1, "12345678901234567890123", ["0.10000000000000000001"], 9007199254740993, None, None, None, None),
+        (2, None, None, None, "{}", 1, '{"k":1,"k":2}', '{"k":1,"K":2}'),
+    ]
+
+
+def test_any_number_of_fields_is_flattened(spark):
+    source = {f"field_{number:04}": number for number in range(2001)}
+    assert flatten_hits(pages_frame(spark, body({"_source": source}))).first()[2:] == tuple(range(2001))

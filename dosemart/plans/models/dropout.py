@@ -20,7 +20,9 @@ SCORING_START = date(2021, 7, 1)
 DROPOUT_DAYS = 120
 
 _FEATURES = ("vaccines_id", "age_band", "gender", "state", "category_id", "is_visitor")
-_MAX_WEIGHTS = 256
+
+# Only a guard against running for ever; the fit ends when it has converged, as a rule within twenty.
+_MAX_ITERATIONS = 10_000
 
 # Sums over partitions differ in their last bits from run to run; the weights must not.
 _WEIGHT_DIGITS = 4
@@ -61,7 +63,7 @@ def labelled_patients(records: DataFrame, dropout_days: int = DROPOUT_DAYS) -> D
 
 
 def fit_model(history: DataFrame) -> DropoutModel:
-    """Learn weights for the commonest traits. A history without both outcomes teaches only its base rate.
+    """Learn a weight for every trait. A history without both outcomes teaches only its base rate.
 
     All features are categories, so the regression is fitted to the counts of their combinations: its
     iterations cost the same however many patients there are.
@@ -71,10 +73,9 @@ def fit_model(history: DataFrame) -> DropoutModel:
         patients, dropouts = cells.selectExpr("zeroifnull(sum(count))", "zeroifnull(sum(count * label))").first()
         if dropouts in (0, patients):
             return DropoutModel(math.log((dropouts + 1) / (patients - dropouts + 1)), {})
-        by_trait = cells.selectExpr("explode(traits) AS trait", "count").groupBy("trait").sum("count")
-        traits = [row.trait for row in by_trait.orderBy(F.desc("sum(count)"), "trait").take(_MAX_WEIGHTS)]
+        traits = sorted(trait for (trait,) in cells.selectExpr("explode(traits)").distinct().collect())
         encoder = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
-        regression = LogisticRegression(weightCol="count", family="binomial", regParam=0.01, maxIter=10)
+        regression = LogisticRegression(weightCol="count", family="binomial", regParam=0.01, maxIter=_MAX_ITERATIONS)
         fitted = regression.fit(encoder.transform(cells))
     weights = fitted.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
     return DropoutModel(round(fitted.intercept, _WEIGHT_DIGITS), dict(zip(traits, weights, strict=True)))

@@ -8,9 +8,16 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from dosemart.plans.models.demand import FORECAST_START, dose_demand_forecast, forecast_demand
-from dosemart.plans.models.dropout import SCORING_START, dropout_risks, second_dose_dropout_model
+from dosemart.plans.models.dropout import (
+    SCORING_START,
+    dropout_risks,
+    fit_model,
+    labelled_patients,
+    second_dose_dropout_model,
+)
 from dosemart.plans.models.nowcast import NOWCAST_DAY, late_report_nowcast, nowcast
 from dosemart.plans.models.segments import institution_segments
 from tests.brute_force import day_in, dose_number_of, has_patient, records_in
@@ -92,6 +99,16 @@ def test_dropouts_are_labelled_exactly_and_scored_from_the_first_dose_alone(spar
     assert rows_of(risks, "patient_id", "risk") == [(row[0], row[3]) for row in found]
 
 
+def test_even_the_rarest_of_many_traits_gets_a_weight_and_the_fit_converges(spark):
+    began = [record(patient=f"p{number}", state=f"S{number % 300}") for number in range(599)]
+    returned = [{**row, "vacina_descricao_dose": "2ª Dose", "vacina_dataaplicacao": "2021-06-01"} for row in began[::3]]
+    history = labelled_patients(records_frame(spark, *began, *returned))
+    model = fit_model(history)
+    assert model.weights["state=S299"] > 0 > model.weights["state=S0"]
+    # At the optimum the intercept, which is not penalised, makes the mean risk equal the rate of dropouts.
+    assert history.select(F.avg(model.risk())).first()[0] == pytest.approx(399 / 599, abs=1e-4)
+
+
 def test_a_history_of_one_outcome_still_gives_risks(spark):
     records = records_frame(spark, record(), record(patient="p2", day="2021-07-01"))
     assert rows_of(dropout_risks(records, SCORING_START), "patient_id", "risk") == [("p2", pytest.approx(2 / 3))]

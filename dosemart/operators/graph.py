@@ -120,8 +120,6 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
             raise ValueError("the pointers form a cycle")
         still_travelling = travelling
         ahead = paths.selectExpr("node AS root", "root AS further", "hops AS more_hops", "arrived")
-        paths = (
-            paths.drop("arrived")
-            .join(ahead, "root")
-            .selectExpr("node", "next", "further AS root", "hops + more_hops AS hops", "arrived")
+        paths = _join_on_end(paths.drop("arrived"), ahead, "root").selectExpr(
+            "node", "next", "further AS root", "hops + more_hops AS hops", "arrived"
         )

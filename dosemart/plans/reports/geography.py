@@ -26,12 +26,14 @@ def _site_totals(records: DataFrame) -> DataFrame:
 
     In a city, a state and the country, a patient is counted at only the first of their institutions.
     Different patients then simply add up, and needn't be shuffled once per level. The window sees one
-    row per patient and institution, so never more rows than the report has.
+    row per patient and institution, so never more rows than the report has. The placeholder id counts
+    nowhere as a patient, so its rows need not meet.
     """
     places = LookupTable(current_labels(records, HEALTH_INSTITUTION, state="state", city="city"))
     visits = facts_of(records).groupBy("patient_id", _SITE).count()
-    previous = F.lag(F.struct("state", "city")).over(Window.partitionBy("patient_id").orderBy("state", "city"))
     is_real = f"patient_id <> '{PLACEHOLDER_ID}'"
+    of_patient = Window.partitionBy("patient_id", F.expr(f"if({is_real}, NULL, {_SITE})"))
+    previous = F.lag(F.struct("state", "city")).over(of_patient.orderBy("state", "city"))
     return (
         places.join_to(visits, [_SITE], sample_from=project(records, IMMUNIZATION))
         .withColumn("previous", previous)

@@ -7,7 +7,7 @@ from dosemart.catalog import job
 from dosemart.functions.ids import is_real_id
 from dosemart.functions.rows import any_null
 from dosemart.operators.graph import follow_to_roots
-from dosemart.operators.joins import join_with_nulls
+from dosemart.operators.joins import hot_keys, salted_join
 from dosemart.operators.versions import commonest
 from dosemart.sources.tables import read_records
 from dosemart.storage.scratch import store
@@ -39,8 +39,8 @@ def flows_between_cities(records: DataFrame) -> DataFrame:
     """Per home and different site: the patients, those who went the other way, and their share of home."""
     flows, homes = _flows_and_totals(records, "home")
     both_ways = Window.partitionBy(F.least("home", "site"), F.greatest("home", "site"))
-    flows = flows.withColumn("both_ways", F.sum("patients").over(both_ways))
-    return join_with_nulls(flows, homes.toDF("home", "residents"), ["home"]).selectExpr(
+    paired = flows.withColumn("both_ways", F.sum("patients").over(both_ways))
+    return salted_join(paired, homes.toDF("home", "residents"), ["home"], hot_keys(flows, ["home"])).selectExpr(
         "home.state AS home_state",
         "home.city AS home_city",
         "site.state AS site_state",
@@ -57,8 +57,8 @@ def catchment_hubs(records: DataFrame) -> DataFrame:
     A site's size is the patients vaccinated there. Sizes grow with every step, so there is no cycle.
     """
     flows, sizes = _flows_and_totals(records, "site")
-    sized = join_with_nulls(flows, sizes.toDF("site", "site_size"), ["site"])
-    sized = join_with_nulls(sized, sizes.toDF("home", "home_size"), ["home"], "left")
+    sized = salted_join(flows, sizes.toDF("site", "site_size"), ["site"], hot_keys(flows, ["site"]))
+    sized = salted_join(sized, sizes.toDF("home", "home_size"), ["home"], hot_keys(flows, ["home"]), "left")
     steps = commonest(sized.where("site_size > coalesce(home_size, 0)"), ["home"], ["site"], "patients")
     pointers = (
         flows.selectExpr("home AS node", "NULL AS next")

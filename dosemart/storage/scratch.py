@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from dosemart.storage.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_in_use: set["ScratchFolder"] = set()
+_temporary_folders: ContextVar[set["ScratchFolder"]] = ContextVar("temporary_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +33,8 @@ class ScratchFolder:
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
         self._path = f"{shared_folder(spark).rstrip('/')}/dosemart-{purpose}-{uuid.uuid4().hex}"
-        _in_use.add(self)
+        self._companions = _temporary_folders.get(set())
+        self._companions.add(self)
 
     @property
     def path(self) -> str:
@@ -45,18 +47,22 @@ class ScratchFolder:
 
     def remove(self) -> None:
         FileSystem(self._spark, self._path).remove(self._path)
-        _in_use.discard(self)
+        self._companions.discard(self)
 
 
 @contextmanager
 def temporary_scratch() -> Iterator[None]:
     """Remove the scratch folders that are made within the block. Results must be saved before it ends.
 
-    After a failure they stay, because a stream that resumes may need them.
+    After a failure they stay, so that it can be studied. Folders of unrelated threads are left alone.
     """
-    earlier = set(_in_use)
-    yield
-    for folder in _in_use - earlier:
+    made = set()
+    token = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+    for folder in list(made):
         folder.remove()
 
 

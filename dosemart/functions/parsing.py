@@ -1,6 +1,6 @@
 """Strict readers for the numbers, days and times that deliveries hold as text.
 
-Each gives null for text of any other shape. None depends on ANSI mode or the session's time zone.
+Text of any other shape has no value. None depends on ANSI mode or the session's time zone.
 """
 
 from pyspark.sql import Column
@@ -22,12 +22,24 @@ def day_of(column: str) -> Column:
     return F.when(text.rlike(_DAY), text.substr(1, 10).try_cast("date"))
 
 
+def month_of(column: str) -> Column:
+    """The yyyy-MM of a text that has a `day_of`, and 'unknown' for any other."""
+    return F.when(day_of(column).isNotNull(), F.substring(column, 1, 7)).otherwise("unknown")
+
+
 def instant_of(column: str) -> Column:
     """The UTC time of a text like 2021-05-04T13:07:55.000Z, as a timestamp without zone."""
     text = F.col(column)
     return F.when(text.rlike(_INSTANT), text.substr(1, 23).try_cast("timestamp_ntz"))
 
 
+def instant_text(column: str) -> Column:
+    """The text from which `instant_of` gave a timestamp."""
+    plain = F.col(column).cast("string")
+    milliseconds = F.rpad(plain.substr(21, 3), 3, "0")
+    return F.concat(plain.substr(1, 10), F.lit("T"), plain.substr(12, 8), F.lit("."), milliseconds, F.lit("Z"))
+
+
 def integer_of(column: str) -> Column:
     """The value of an optional minus and one to nine ASCII digits."""
     text = F.col(column)

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 
 STAGING = "staging_immunization"
 
+# The partition column of facts that are stored by month.
+MONTH = "jab_month"
+
 # The registry's column names that every delivery must have, with their meanings.
 CONTRACT = {
     "paciente_id": "Pseudonym of the patient",

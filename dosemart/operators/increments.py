@@ -1,7 +1,9 @@
 """What a delta changes in a stored table. A delta that was already brought in changes nothing.
 
-A large table is thinned out first: just its rows that may concern the delta are shuffled. The
-two then meet in an aggregate, so copies and versions of one key merge before they leave their task.
+Only the partitions that the delta touches are opened. A large table is thinned out further, so that
+just its rows that may concern the delta are shuffled. The two then meet in an aggregate, where copies
+and versions of one key merge before they leave their task.
+
 The delta is read more than once, and should be cached or stored.
 """
 
@@ -12,64 +14,75 @@ from pyspark.sql import functions as F
 
 from dosemart.functions.rows import packed
 from dosemart.operators.joins import broadcast_limit, possible_matches
-from dosemart.operators.upserts import KeyedTable
-from dosemart.storage.warehouse import Warehouse
+from dosemart.storage.partitioned import PartitionedTable
+from dosemart.storage.warehouse import Addition, Warehouse
 
-_MAX_PRUNING_VALUES = 2000
+_MAX_PUSHED_VALUES = 2000
 
 # Roughly how much larger rows are in memory than in Parquet.
 _INFLATION = 8
 
 
-def _is_worth_thinning(warehouse: Warehouse, name: str) -> bool:
-    """Shuffling a table that is small enough to be broadcast costs less than building a filter for it."""
-    return warehouse.size(name) * _INFLATION > broadcast_limit(warehouse.spark)
+def thinned(warehouse: Warehouse, name: str, stored: DataFrame, keys: Sequence[str], delta: DataFrame) -> DataFrame:
+    """Of some stored rows of a table, at least those that have keys of the delta.
+
+    Shuffling a table that is small enough to be broadcast costs less than building a filter for it.
+    """
+    is_large = warehouse.size(name) * _INFLATION > broadcast_limit(warehouse.spark)
+    return possible_matches(stored, keys, delta) if is_large else stored
 
 
 def _side_by_side(stored: DataFrame, delta: DataFrame) -> DataFrame:
     return stored.selectExpr("*", "true AS is_stored").union(delta.selectExpr(*stored.columns, "false"))
 
 
-def _pruned(stored: DataFrame, delta: DataFrame, column: str) -> DataFrame:
-    """Skip the folders and row groups that hold none of the delta's values, unless these are many."""
-    found = delta.select(column).distinct().take(_MAX_PRUNING_VALUES + 1)
-    if len(found) > _MAX_PRUNING_VALUES:
-        return stored
-    values = [value for (value,) in found if value is not None]
-    return stored.where(F.col(column).isin(values) | F.isnull(column))
-
-
 def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every different row of either side, with null equal to null, and whether it is `in_old` and `in_new`."""
     sides = (F.expr("any(is_stored) AS in_old"), F.expr("any(NOT is_stored) AS in_new"))
     return _side_by_side(old, new).groupBy(*old.columns).agg(*sides)
 
 
-def missing_rows(warehouse: Warehouse, name: str, delta: DataFrame, prune_on: str | None = None) -> DataFrame:
+def missing_rows(warehouse: Warehouse, name: str, delta: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The different rows of the delta that a table lacks, with null equal to null.
 
-    `prune_on` names a column by which the table is partitioned or sorted.
+    `stored` is the part of the table in which they could be, if that is known.
     """
     if not warehouse.exists(name):
         return delta.distinct()
-    stored = warehouse.read(name, delta.schema)
-    if _is_worth_thinning(warehouse, name):
-        stored = possible_matches(_pruned(stored, delta, prune_on) if prune_on else stored, delta.columns, delta)
+    stored = warehouse.read(name, delta.schema) if stored is None else stored
+    stored = thinned(warehouse, name, stored, delta.columns, delta)
     return compare_rows(stored, delta).where("NOT in_old").select(*delta.columns)
 
 
-def newer_versions(table: KeyedTable, delta: DataFrame, order: Sequence[str]) -> DataFrame:
+def stored_near(table: PartitionedTable, delta: DataFrame) -> DataFrame:
+    """The rows of the partitions that the delta touches.
+
+    A table that was published without partitions is sorted instead. There the delta's values, unless
+    they are many, let the reader skip row groups.
+    """
+    stored = table.read(table.partitions_of(delta))
+    if not table.is_flat():
+        return stored
+    key = F.col(table.order[0])
+    values = [value for (value,) in delta.select(key).dropna().distinct().take(_MAX_PUSHED_VALUES + 1)]
+    return stored.where(key.isin(values) | key.isNull()) if len(values) <= _MAX_PUSHED_VALUES else stored
+
+
+def new_rows(table: PartitionedTable, delta: DataFrame) -> Addition:
+    """Write aside the `missing_rows` of a partitioned table."""
+    stored = stored_near(table, delta) if table.warehouse.exists(table.name) else None
+    return table.addition(missing_rows(table.warehouse, table.name, delta, stored))
+
+
+def newer_versions(stored: DataFrame, delta: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The keys for which the delta has a greater version, by `order`, than any that is stored.
 
     Returns the keys and two structs of the `order` columns: `old`, null for a new key, and `new`.
     """
-    stored = table.versions()
-    if _is_worth_thinning(table.warehouse, table.name):
-        stored = possible_matches(stored, table.keys, delta)
     return (
         _side_by_side(stored, delta)
         .withColumn("version", packed(order))
-        .groupBy(*table.keys)
+        .groupBy(*keys)
         .agg(F.expr("max(version) FILTER (WHERE is_stored) AS old"), F.expr("max(version) AS new"))
         .where("old IS DISTINCT FROM new")
     )

@@ -57,7 +57,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left or anti `join_with_nulls` that spreads the left rows of the `hot_keys` over many tasks.
+    """An inner, left, semi or anti `join_with_nulls` that spreads the left rows of the `hot_keys` over tasks.
 
     The right rows of those keys are copied to each of these tasks, so the result is the same whichever
     keys are called hot. The salt is the partition that a row comes from: unlike a hash it separates equal

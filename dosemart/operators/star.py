@@ -7,9 +7,12 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from dosemart.functions.parsing import month_of
 from dosemart.functions.rows import quoted
-from dosemart.model import CONTRACT_COLUMNS, DEFAULTS, IMMUNIZATION, StarTable
+from dosemart.model import CONTRACT_COLUMNS, DEFAULTS, IMMUNIZATION, MONTH, StarTable
 from dosemart.operators.versions import latest
+from dosemart.storage.partitioned import PartitionedTable
+from dosemart.storage.warehouse import Warehouse
 
 
 class MissingColumnsError(ValueError):
@@ -58,9 +61,31 @@ def facts_of(records: DataFrame) -> DataFrame:
     return derive(records, IMMUNIZATION)
 
 
+def facts_by_month(warehouse: Warehouse, name: str = IMMUNIZATION.name) -> PartitionedTable:
+    """A table of facts in one folder per month of the dose."""
+    schema = ", ".join(f"{column} string" for column in IMMUNIZATION.columns)
+    return PartitionedTable(warehouse, name, schema, MONTH, month_of("jab_date"), _table_order(IMMUNIZATION)[:2])
+
+
+def _table_order(table: StarTable) -> list[str]:
+    """The table's key, and then the other columns, which let a hot key value spread over several files."""
+    return [table.sort_key, *(column for column in table.columns if column != table.sort_key)]
+
+
 def in_table_order(rows: DataFrame, table: StarTable) -> DataFrame:
-    """Sort by the table's key; the other columns let a hot key value spread over several files."""
-    return rows.orderBy(table.sort_key, *(column for column in table.columns if column != table.sort_key))
+    return rows.orderBy(*_table_order(table))
+
+
+def derive_in_order(records: DataFrame, table: StarTable) -> DataFrame:
+    """The rows of a star table, sorted across all files.
+
+    Patients and facts repeat so rarely that one shuffle into ranges is best, which also brings copies
+    together. The other tables shrink to a few rows per task before their first shuffle.
+    """
+    if not table.needs_patient:
+        return in_table_order(derive(records, table), table)
+    order = _table_order(table)
+    return project(records, table).repartitionByRange(*order).distinct().sortWithinPartitions(*order)
 
 
 def recency_order(dimension: StarTable, wanted: Iterable[str] | None = None) -> tuple[str, ...]:

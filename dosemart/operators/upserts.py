@@ -1,108 +1,41 @@
-"""A Parquet table with one row per key, into which changed rows are upserted."""
+"""A Parquet table with one row per key, into which changed rows are merged."""
 
 from collections.abc import Sequence
-from itertools import count, takewhile
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from dosemart.operators.frames import union_all
-from dosemart.operators.joins import join_with_nulls
-from dosemart.operators.versions import latest
-from dosemart.storage.warehouse import Addition, Warehouse
-
-MAX_CHANGE_SETS = 32
-
-# The share of a table's bytes that its change sets may reach before they are folded in.
-_MAX_CHANGE_SHARE = 0.2
+from dosemart.operators.joins import LookupTable
+from dosemart.storage.partitioned import PartitionedTable
+from dosemart.storage.scratch import ScratchFolder
+from dosemart.storage.warehouse import Warehouse
 
 
 class KeyedTable:
-    """An upsert stores only the changed rows, so that it costs what it changes and not what is stored.
+    """A merge rewrites the key buckets that it touches, so any Parquet reader finds just the current rows."""
 
-    Each upsert becomes a folder `_changes/<number>` in the table's, in a single move. Once these are
-    many or large, the table is rewritten with them. `read` lays them over the table; a plain Parquet
-    reader sees the table as of its last rewrite. With `max_change_sets=0` the two are the same.
-    """
-
-    def __init__(
-        self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str], max_change_sets: int = MAX_CHANGE_SETS
-    ):
-        self.warehouse = warehouse
-        self.name = name
-        self._schema = schema
-        self._columns = StructType.fromDDL(schema).names
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str], buckets: int | None = None):
         self.keys = list(keys)
-        self._max_change_sets = max_change_sets
+        self.stored = PartitionedTable.by_key(warehouse, name, schema, keys, buckets)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows, one per key, the whole content."""
-        draft = self.warehouse.draft(self.name, rows.selectExpr(*self._columns))
-        self.warehouse.publish(draft, {"schema": self._schema, "keys": ",".join(self.keys)})
-
-    def upsert(self, changed: DataFrame) -> None:
-        """Insert or overwrite rows, one per key. Doing so again with the same rows changes no content."""
-        changed = changed.selectExpr(*self._columns)
-        self.warehouse.settle(self.name)
-        if not self.warehouse.exists(self.name):
-            self.replace(changed)
-        elif not self._max_change_sets:
-            self._rewrite(changed)
-        else:
-            self._add_change_set(changed)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        change_sets = self._change_sets()
-        if not change_sets:
-            return self._base()
-        untouched = join_with_nulls(self._base(), union_all(change_sets).select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(self._newest(change_sets))
-
-    def versions(self) -> DataFrame:
-        """All stored rows, superseded ones included. This is a mere scan, unlike `read`."""
-        return union_all([self._base(), *self._change_sets()])
-
-    def _add_change_set(self, changed: DataFrame) -> None:
-        earlier = len(self._change_sets())
-        addition = Addition(self.warehouse, self._change_set_name(earlier), changed)
-        if not addition.row_count:
-            addition.discard()
-            return
-        addition.commit()
-        if earlier >= self._max_change_sets or (earlier and self._changes_are_large()):
-            self._rewrite()
-
-    def _rewrite(self, *further_changes: DataFrame) -> None:
-        self.replace(self._newest([self._base(), *self._change_sets(), *further_changes]))
-
-    def _base(self) -> DataFrame:
-        return self.warehouse.read_or_empty(self.name, self._schema)
-
-    def _change_set_name(self, number: int) -> str:
-        return f"{self.name}/_changes/{number}"
-
-    def _change_sets(self) -> list[DataFrame]:
-        names = takewhile(self.warehouse.exists, map(self._change_set_name, count()))
-        return [self.warehouse.read(name, self._schema) for name in names]
-
-    def _changes_are_large(self) -> bool:
-        files, folder = self.warehouse.files, self.warehouse.path(self.name)
-        return files.size(f"{folder}/_changes") > _MAX_CHANGE_SHARE * files.size(folder)
-
-    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Each key's row from the last layer that has one."""
-        if len(layers) == 1:
-            return layers[0]
-        numbered = union_all(rows.selectExpr("*", f"{number} AS layer") for number, rows in enumerate(layers))
-        values = [column for column in self._columns if column not in self.keys]
-        return latest(numbered, self.keys, ["layer", *values]).drop("layer")
-
-
-def register_all_tables(warehouse: Warehouse) -> None:
-    """Offer every table to `spark.sql`, keyed ones with their upserts; `typed/patient` becomes `typed_patient`."""
-    for name in warehouse.table_names():
-        note = warehouse.note(name)
-        keyed = KeyedTable(warehouse, name, note["schema"], note["keys"].split(",")) if "keys" in note else None
-        rows = keyed.read() if keyed else warehouse.read(name)
-        rows.createOrReplaceTempView(name.replace("/", "_"))
+        self.stored.replace(rows)
+
+    def merge(self, changed: DataFrame, deletes: Column | None = None) -> None:
+        """Insert or overwrite rows, one per key, but delete the keys of those for which `deletes` holds.
+
+        Doing so again with the same rows changes no content, and no rows change no file.
+        """
+        self.stored.warehouse.settle(self.stored.name)
+        marked = changed.select(*self.stored.columns, (F.lit(False) if deletes is None else deletes).alias("deletes"))
+        folder = ScratchFolder(changed.sparkSession, "changes")
+        changes = LookupTable(marked, folder.store)
+        if touched := self.stored.partitions_of(changes.rows):
+            kept = changes.join_to(self.stored.read(touched), self.keys, "left_anti")
+            self.stored.replace_partitions(kept.unionByName(changes.rows.where("NOT deletes").drop("deletes")), touched)
+        folder.remove()
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The row of every key, or only the rows in the buckets that the keys of other rows fall into."""
+        return self.stored.read(None if near is None else self.stored.partitions_of(near))

@@ -6,14 +6,15 @@ Each job starts its table from the extract if the warehouse lacks it, and from t
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dosemart.catalog import job
 from dosemart.functions.ids import is_real_id
 from dosemart.model import IMMUNIZATION, PATIENT
 from dosemart.operators.frames import cached
-from dosemart.operators.increments import compare_rows, newer_versions
+from dosemart.operators.increments import compare_rows, newer_versions, thinned
 from dosemart.operators.joins import LookupTable
-from dosemart.operators.star import facts_of, project, recency_order
+from dosemart.operators.star import facts_by_month, facts_of, project, recency_order
 from dosemart.operators.upserts import KeyedTable
 from dosemart.operators.versions import latest
 from dosemart.sources.registry import feed_versions
@@ -22,18 +23,22 @@ from dosemart.storage.scratch import store
 from dosemart.storage.warehouse import Warehouse
 
 CURRENT_RECORDS = "current_records"
+WITHDRAWN_RECORDS = "withdrawn_records"
 CURRENT_PATIENTS = "current_patient"
 
+# The note of this folder names the versions of the facts and documents that were last known to agree.
+_LAST_CORRECTION = "_progress/fact_corrections"
+
 # The newest import wins; then a withdrawal; then the feed, as 'feed' sorts after 'extract'.
 _PRECEDENCE = ("data_importacao", "withdrawn", "origin")
-_DOCUMENT_ORDER = (*_PRECEDENCE, *IMMUNIZATION.sources)
+DOCUMENT_ORDER = (*_PRECEDENCE, *IMMUNIZATION.sources)
 _PATIENT_ORDER = recency_order(PATIENT)
 
 
-def document_table(warehouse: Warehouse) -> KeyedTable:
-    """The winning version of every document, withdrawn or not."""
-    text_columns = ["document_id", *IMMUNIZATION.sources, "data_importacao", "origin"]
-    return KeyedTable(warehouse, CURRENT_RECORDS, f"{text_schema(text_columns)}, withdrawn boolean", ["document_id"])
+def document_table(warehouse: Warehouse, name: str = CURRENT_RECORDS) -> KeyedTable:
+    """The standing version of every document, or under `WITHDRAWN_RECORDS`, the last withdrawal of each."""
+    columns = ["document_id", *IMMUNIZATION.sources, "data_importacao", "origin"]
+    return KeyedTable(warehouse, name, text_schema(columns), ["document_id"])
 
 
 def patient_table(warehouse: Warehouse) -> KeyedTable:
@@ -41,65 +46,103 @@ def patient_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, CURRENT_PATIENTS, text_schema([*PATIENT.columns, "data_importacao"]), ["id"])
 
 
-def _extract_documents(records: DataFrame, values: Sequence[str] = IMMUNIZATION.sources) -> DataFrame:
+def extract_documents(records: DataFrame, values: Sequence[str] = IMMUNIZATION.sources) -> DataFrame:
+    """The records as versions of documents."""
     return records.selectExpr("document_id", "data_importacao", "false AS withdrawn", "'extract' AS origin", *values)
 
 
-def _feed_documents(pages: DataFrame, values: Sequence[str] = IMMUNIZATION.sources) -> DataFrame:
-    return feed_versions(pages, values).where("document_id IS NOT NULL").selectExpr("*", "'feed' AS origin")
+def feed_documents(
+    pages: DataFrame, values: Sequence[str] = IMMUNIZATION.sources, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The hits as versions of documents, with the columns of their pages that `keep` names."""
+    return feed_versions(pages, values, keep).where("document_id IS NOT NULL").selectExpr("*", "'feed' AS origin")
 
 
-def _standing(documents: DataFrame, values: Sequence[str] = IMMUNIZATION.sources) -> DataFrame:
+def standing(documents: DataFrame, values: Sequence[str] = IMMUNIZATION.sources) -> DataFrame:
+    """The winning versions that are no withdrawals, in the columns of the current records."""
     return documents.where("NOT withdrawn").selectExpr("document_id", *values, "data_importacao", "origin")
 
 
+def _near(table: KeyedTable, delta: DataFrame) -> DataFrame:
+    """The stored rows that may have one of the delta's keys."""
+    return thinned(table.stored.warehouse, table.stored.name, table.read(near=delta), table.keys, delta)
+
+
 def publish_current_records(warehouse: Warehouse, records: DataFrame) -> None:
     """Start the table of current records with the winning version of each document in the extract."""
-    document_table(warehouse).replace(latest(_extract_documents(records), ["document_id"], _DOCUMENT_ORDER))
+    document_table(warehouse).replace(latest(extract_documents(records), ["document_id"], DOCUMENT_ORDER))
 
 
-def merge_documents(warehouse: Warehouse, pages: DataFrame) -> None:
-    """Insert, update and delete current records as the pages say.
+def merge_documents(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    """Insert, update and delete current records as the pages say. Return their `old` and `new` versions.
 
-    A deleted document leaves a row marked `withdrawn`, so that a stale hit in a later merge cannot
-    bring it back. `read_current_records` hides those rows.
+    Withdrawals are kept in a table of their own, so that a stale hit in a later merge cannot bring a
+    document back. That is written last: a merge that stopped in between then finds them again.
     """
-    table = document_table(warehouse)
-    with cached(_feed_documents(pages)) as delta:
-        table.upsert(newer_versions(table, delta, _DOCUMENT_ORDER).select("document_id", "new.*"))
+    current, withdrawn = document_table(warehouse), document_table(warehouse, WITHDRAWN_RECORDS)
+    with cached(feed_documents(pages)) as delta:
+        versions = _near(current, delta).withColumn("withdrawn", F.lit(False))
+        versions = versions.union(_near(withdrawn, delta).withColumn("withdrawn", F.lit(True)))
+        changes = store(newer_versions(versions, delta, current.keys, DOCUMENT_ORDER))
+    winners = changes.select("document_id", "new.*")
+    current.merge(winners, deletes=F.col("withdrawn"))
+    withdrawn.merge(winners.where("withdrawn"))
+    return changes
 
 
 def read_current_records(warehouse: Warehouse) -> DataFrame:
-    return _standing(document_table(warehouse).read())
+    return document_table(warehouse).read()
 
 
 def current_records(records: DataFrame, pages: DataFrame, further_columns: Sequence[str] = ()) -> DataFrame:
     """The documents that stand after all corrections and withdrawals, without a stored table."""
     values = list(dict.fromkeys([*IMMUNIZATION.sources, *further_columns]))
-    versions = _extract_documents(records, values).unionByName(_feed_documents(pages, values))
-    return _standing(latest(versions, ["document_id"], [*_PRECEDENCE, *values]), values)
-
-
-def fact_changes(published: DataFrame, documents: DataFrame) -> DataFrame:
-    """The facts to 'insert' or 'delete' so that the published ones become those of the documents."""
-    return (
-        compare_rows(published, project(documents, IMMUNIZATION))
-        .where("in_old <> in_new")
-        .selectExpr(*IMMUNIZATION.columns, "if(in_new, 'insert', 'delete') AS action")
-    )
-
-
-def correct_facts(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
-    """Bring the published fact table in line with the current documents, and return what changed."""
-    published = warehouse.read(IMMUNIZATION.name)
-    changes = LookupTable(fact_changes(published, documents))
-    if not changes.rows.isEmpty():
-        kept = changes.join_to(published, IMMUNIZATION.columns, "left_anti")
-        corrected = kept.unionByName(changes.rows.where("action = 'insert'").drop("action"))
-        warehouse.replace(IMMUNIZATION.name, corrected.sortWithinPartitions(IMMUNIZATION.sort_key))
+    versions = extract_documents(records, values).unionByName(feed_documents(pages, values))
+    return standing(latest(versions, ["document_id"], [*_PRECEDENCE, *values]), values)
+
+
+def correct_facts(warehouse: Warehouse, documents: DataFrame, in_doubt: DataFrame | None = None) -> DataFrame:
+    """Bring the published facts in line with the current documents, and return those to 'insert' or 'delete'.
+
+    Only months that change are rewritten. If just the facts `in_doubt` can be wrong, only their months
+    are opened, and only they are compared.
+    """
+    table, wanted = facts_by_month(warehouse), project(documents, IMMUNIZATION)
+    if in_doubt is None:
+        published = table.read()
+    else:
+        doubts = LookupTable(in_doubt.distinct())
+        published = doubts.join_to(table.read(table.partitions_of(doubts.rows)), IMMUNIZATION.columns, "left_semi")
+        wanted = doubts.join_to(wanted, IMMUNIZATION.columns, "left_semi")
+    differing = compare_rows(published, wanted).where("in_old <> in_new")
+    changes = LookupTable(differing.selectExpr(*IMMUNIZATION.columns, "if(in_new, 'insert', 'delete') AS action"))
+    if months := table.partitions_of(changes.rows):
+        kept = changes.join_to(table.read(months), IMMUNIZATION.columns, "left_anti")
+        table.replace_partitions(kept.unionByName(changes.rows.where("action = 'insert'").drop("action")), months)
     return changes.rows
 
 
+def apply_corrections(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    """Merge the pages into the current records, carry that through to the facts, and return the facts' changes.
+
+    As a rule only the facts of changed documents are checked. All are checked if either table was
+    written since the last complete correction, be it by another job or by a run that stopped.
+    """
+
+    def versions() -> dict[str, str]:
+        return {"facts": facts_by_month(warehouse).version(), "documents": document_table(warehouse).stored.version()}
+
+    for name in (IMMUNIZATION.name, CURRENT_RECORDS):
+        warehouse.settle(name)
+    were_in_line = warehouse.note(_LAST_CORRECTION) == versions()
+    changed = merge_documents(warehouse, pages).selectExpr("inline(array(old, new))")
+    in_doubt = project(changed, IMMUNIZATION) if were_in_line else None
+    changes = correct_facts(warehouse, read_current_records(warehouse), in_doubt)
+    if warehouse.note(_LAST_CORRECTION) != versions():
+        warehouse.replace_files(_LAST_CORRECTION, warehouse.files.make_folder, versions())
+    return changes
+
+
 def _patient_versions(records: DataFrame) -> DataFrame:
     return project(records.where(is_real_id()), PATIENT, keep=["data_importacao"])
 
@@ -119,8 +162,9 @@ def merge_patients(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     same = " AND ".join(f"old.{column} <=> new.{column}" for column in PATIENT.columns[1:])
     outcome = f"CASE WHEN old IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END AS outcome"
     with cached(_patient_versions(feed_versions(pages, PATIENT.sources).where("NOT withdrawn"))) as delta:
-        changes = store(newer_versions(table, delta, _PATIENT_ORDER).selectExpr("id", "new.*", outcome))
-    table.upsert(changes)
+        newer = newer_versions(_near(table, delta), delta, table.keys, _PATIENT_ORDER)
+        changes = store(newer.selectExpr("id", "new.*", outcome))
+    table.merge(changes)
     return changes.select("id", "outcome")
 
 
@@ -138,10 +182,11 @@ def record_corrections_upsert(spark: SparkSession, data_dir: str, output_dir: st
 def fact_corrections_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all corrections and withdrawals to the published facts, and list the changes."""
     warehouse = Warehouse(spark, output_dir)
-    records = read_delivery(spark, data_dir)
     if not warehouse.exists(IMMUNIZATION.name):
-        warehouse.replace(IMMUNIZATION.name, facts_of(records))
-    return correct_facts(warehouse, current_records(records, read_table(spark, data_dir, "vaccination_pages")))
+        facts_by_month(warehouse).replace(facts_of(read_delivery(spark, data_dir)))
+    if not warehouse.exists(CURRENT_RECORDS):
+        publish_current_records(warehouse, read_delivery(spark, data_dir))
+    return apply_corrections(warehouse, read_table(spark, data_dir, "vaccination_pages"))
 
 
 @job

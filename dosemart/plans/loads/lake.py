@@ -1,45 +1,81 @@
 """The facts in one folder per month, for many readers who each want only some months."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosemart.catalog import job
-from dosemart.functions.parsing import day_of
-from dosemart.model import IMMUNIZATION
+from dosemart.model import IMMUNIZATION, MONTH
 from dosemart.operators.frames import cached
-from dosemart.operators.increments import missing_rows
-from dosemart.operators.star import facts_of, project
+from dosemart.operators.increments import new_rows
+from dosemart.operators.star import facts_by_month, facts_of, project
 from dosemart.sources.registry import feed_records
 from dosemart.sources.tables import read_delivery, read_table
 from dosemart.storage.warehouse import Warehouse
 
 MONTHLY_FACTS = "immunization_by_month"
-MONTH = "jab_month"
-
+SMALL_FILE_BYTES = 64 * 1024 * 1024
 
-def _with_month(facts: DataFrame) -> DataFrame:
-    month = F.when(day_of("jab_date").isNotNull(), F.substring("jab_date", 1, 7)).otherwise("unknown")
-    return facts.withColumn(MONTH, month)
+# A rewritten file is planned as so many times the size of a small one, which leaves it room to shrink.
+_REWRITTEN_FILE_FACTOR = 2
 
 
-def publish_by_month(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Replace the monthly table with the records' facts. A large month is split over several files."""
-    return warehouse.replace(MONTHLY_FACTS, _with_month(facts_of(records)).hint("rebalance", MONTH), [MONTH])
+def publish_by_month(warehouse: Warehouse, records: DataFrame) -> None:
+    """Replace the monthly table with the records' facts."""
+    facts_by_month(warehouse, MONTHLY_FACTS).replace(facts_of(records))
 
 
 def add_to_months(warehouse: Warehouse, records: DataFrame) -> int:
     """Add the facts not yet published, opening only the months that the records touch."""
-    with cached(_with_month(project(records, IMMUNIZATION))) as delta:
-        new_facts = missing_rows(warehouse, MONTHLY_FACTS, delta, prune_on=MONTH)
-        return warehouse.append(MONTHLY_FACTS, new_facts.hint("rebalance", MONTH), [MONTH])
+    with cached(project(records, IMMUNIZATION)) as delta:
+        return new_rows(facts_by_month(warehouse, MONTHLY_FACTS), delta).commit()
+
+
+def files_by_month(warehouse: Warehouse, name: str = MONTHLY_FACTS, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+    """Each month's `files`, `small_files` and `bytes`. The files are only listed, not opened."""
+    listing = warehouse.spark.read.load(warehouse.path(name), "binaryFile", recursiveFileLookup=True)
+    return listing.groupBy(F.regexp_extract("path", f".*/{MONTH}=([^/]+)/", 1).alias(MONTH)).agg(
+        F.expr("count(*) AS files"),
+        F.count_if(F.col("length") < small_bytes).alias("small_files"),
+        F.expr("sum(length) AS bytes"),
+    )
+
+
+def compact_months(warehouse: Warehouse, name: str = MONTHLY_FACTS, small_bytes: int = SMALL_FILE_BYTES) -> list[str]:
+    """Rewrite the months that have several small files until none has, and return these months.
+
+    Files are planned from the sizes of the old ones. If tiny files made a month look larger than it
+    is, a further pass plans it anew. Each pass gives it fewer files than the one before.
+    """
+    table, rewritten, most_files = facts_by_month(warehouse, name), set(), {}
+    warehouse.settle(name)
+    while crowded := files_by_month(warehouse, name, small_bytes).where("small_files > 1").collect():
+        months = [month[MONTH] for month in crowded]
+        planned = [month.bytes // (_REWRITTEN_FILE_FACTOR * small_bytes) for month in crowded]
+        counts = [max(min(count, most_files.get(month, count)), 1) for month, count in zip(months, planned, strict=True)]
+        most_files = {month: count - 1 for month, count in zip(months, counts, strict=True)}
+        place = F.array_position(F.lit(months), F.col(MONTH)).cast("int") - 1
+        first_file, files = F.lit(list(accumulate(counts, initial=0)))[place], F.lit(counts)[place]
+        facts = warehouse.read(name).where(F.col(MONTH).isin(months))
+        dealt = facts.repartitionById(sum(counts), first_file + F.pmod(F.hash(*table.columns), files))
+        warehouse.publish_partitions(table.draft_as_dealt(dealt), MONTH, months)
+        rewritten.update(months)
+    return sorted(rewritten)
 
 
 @job
 def lake_publish_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the facts by month, add those of the search service, and show which months grew."""
+    """Publish the facts by month, add those of the search service, and show which months grew.
+
+    The extract is read only if the warehouse lacks the monthly table.
+    """
     warehouse = Warehouse(spark, output_dir)
+    if not warehouse.exists(MONTHLY_FACTS):
+        publish_by_month(warehouse, read_delivery(spark, data_dir))
+    warehouse.settle(MONTHLY_FACTS)
     # A DataFrame keeps the list of files that it was opened with, and the delta only adds files.
-    before = publish_by_month(warehouse, read_delivery(spark, data_dir))
+    before = warehouse.read(MONTHLY_FACTS)
     add_to_months(warehouse, feed_records(read_table(spark, data_dir, "vaccination_pages"), IMMUNIZATION.sources))
     after = warehouse.read(MONTHLY_FACTS)
     return (

@@ -15,7 +15,7 @@ from dosemart.model import (
     StarTable,
 )
 from dosemart.operators.gates import GateError, check_gates
-from dosemart.operators.star import derive, in_table_order
+from dosemart.operators.star import derive, derive_in_order
 from dosemart.sources.tables import read_delivery
 from dosemart.storage.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def publish_table(warehouse: Warehouse, records: DataFrame, table: StarTable) ->
     (gate,) = check_gates(records, [table])
     if not gate.passed:
         raise GateError(gate)
-    return warehouse.replace(table.name, in_table_order(derive(records, table), table))
+    return warehouse.replace(table.name, derive_in_order(records, table))
 
 
 def _refresh(spark: SparkSession, data_dir: str, output_dir: str | None, table: StarTable) -> DataFrame:

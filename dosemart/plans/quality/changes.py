@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dosemart.catalog import job
 from dosemart.functions.rows import names_where, packed
-from dosemart.model import CONTRACT_COLUMNS, STAR_NAMES, STAR_TABLES
+from dosemart.model import CONTRACT_COLUMNS, STAR_TABLES, StarTable
 from dosemart.operators.frames import union_all
 from dosemart.operators.increments import compare_rows
 from dosemart.operators.joins import key_hash, possible_matches
@@ -62,9 +62,12 @@ def count_differences(tables: Mapping[str, tuple[DataFrame, DataFrame]]) -> Data
 
 def last_reload_changes(warehouse: Warehouse) -> DataFrame:
     """How each published star table differs from the version that it replaced."""
-    return count_differences(
-        {name: (warehouse.read(warehouse.previous_version(name)), warehouse.read(name)) for name in STAR_NAMES}
-    )
+
+    def versions(table: StarTable) -> tuple[DataFrame, ...]:
+        names = (warehouse.previous_version(table.name), table.name)
+        return tuple(warehouse.read(name).select(*table.columns) for name in names)
+
+    return count_differences({table.name: versions(table) for table in STAR_TABLES})
 
 
 @job

@@ -13,12 +13,13 @@ def feed_records(pages: DataFrame, columns: Sequence[str] = CONTRACT_COLUMNS) ->
     return read_hits(pages, source_struct(columns)).where("source IS NOT NULL").select("source.*")
 
 
-def feed_versions(pages: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Hits as versions of documents: document_id, data_importacao, withdrawn and the named columns."""
+def feed_versions(pages: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Hits as versions of documents: `keep`, document_id, data_importacao, withdrawn and the named columns."""
     return (
-        read_hits(pages, source_struct(["status", "data_importacao", *columns]))
+        read_hits(pages, source_struct(["status", "data_importacao", *columns]), keep)
         .where("source IS NOT NULL")
         .selectExpr(
+            *keep,
             "hit_id AS document_id",
             f"source.status <=> '{WITHDRAWN_STATUS}' AS withdrawn",
             "source.* EXCEPT (status)",

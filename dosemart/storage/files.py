@@ -1,7 +1,6 @@
 """The few folder operations that DataFrame writers lack, on any file system that Spark can reach."""
 
 import posixpath
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -49,16 +48,12 @@ class FileSystem:
         """The bytes of a file, or of everything under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def data_files(self, folder: str) -> Iterator[str]:
-        """The paths, relative to a folder, of the files in it that Spark would read."""
-        for status in self._fs.listStatus(self._path(folder)):
-            name = status.getPath().getName()
-            if name.startswith(_HIDDEN):
-                continue
-            if status.isDirectory():
-                yield from (f"{name}/{inner}" for inner in self.data_files(f"{folder}/{name}"))
-            else:
-                yield name
+    def merge(self, source: str, target: str) -> None:
+        """Move what Spark would read in one folder into another. A folder that the target lacks moves as a whole."""
+        for name in self.names_in(source):
+            if not name.startswith(_HIDDEN):
+                combine = self.merge if "=" in name and self.exists(f"{target}/{name}") else self.move
+                combine(f"{source}/{name}", f"{target}/{name}")
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file; it must not exist yet."""

@@ -1,17 +1,19 @@
 """A folder of plain Parquet tables that are written aside and then moved into place.
 
-    <root>/<table>/                    what readers see
-    <root>/_drafts/<table>-<unique>/   being written, or left by a run that stopped
-    <root>/_outgoing/<table>/          the old version, for the moment in which it is replaced
-    <root>/_history/<table>/<time>/    replaced versions, kept for comparison and rollback
-
-No published data is ever deleted here. A table may have one writer at a time.
+    <root>/<table>/                         what readers see
+    <root>/_drafts/<table>-<unique>/        being written, or left by a run that stopped
+    <root>/_outgoing/<table>/               the old version, for the moment in which it is replaced
+    <root>/_incoming/<table>/<unique>/      new partitions, from the decision to publish them until they are in place
+    <root>/_history/<table>/<time>/         replaced versions, kept for comparison and rollback
+    <root>/_history/_partitions/<table>/    replaced partitions
+
+Published data is deleted only under a `Retention`. A table may have one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,8 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dosemart.storage.files import FileSystem
+from dosemart.storage.retention import Retention
 from dosemart.storage.scratch import ScratchFolder
 
+# The partition column that only tells apart the writes to a partition.
+DELIVERY = "delivery"
+
 _NOTE_FILE = "_NOTE.json"
 
 
@@ -30,11 +36,12 @@ class NoSuchTableError(LookupError):
 
 @dataclass(frozen=True)
 class Draft:
-    """Completely written rows that readers cannot see yet."""
+    """Completely written rows that readers cannot see yet, and what the table's note must say of their layout."""
 
     name: str
     path: str
     schema: StructType | None = None
+    layout: dict = field(default_factory=dict)
 
 
 class Addition:
@@ -44,10 +51,10 @@ class Addition:
     and so add those rows twice. Files that are written aside cannot be picked up in that way.
     """
 
-    def __init__(self, warehouse: "Warehouse", name: str, rows: DataFrame, partition_by: Sequence[str] = ()):
+    def __init__(self, warehouse: "Warehouse", rows: DataFrame, write: Callable[[DataFrame], Draft]):
         written = Observation()
         self._warehouse = warehouse
-        self._draft = warehouse.draft(name, rows.observe(written, F.expr("count(*) AS rows")), partition_by)
+        self._draft = write(rows.observe(written, F.expr("count(*) AS rows")))
         self.row_count: int = written.get["rows"]
 
     def read(self) -> DataFrame:
@@ -62,8 +69,7 @@ class Addition:
             warehouse.publish(draft)
             return self.row_count
         if self.row_count:
-            for file in warehouse.files.data_files(draft.path):
-                warehouse.files.move(f"{draft.path}/{file}", f"{warehouse.path(draft.name)}/{file}")
+            warehouse.files.merge(draft.path, warehouse.path(draft.name))
         self.discard()
         return self.row_count
 
@@ -79,6 +85,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/") if root else ScratchFolder(spark, "warehouse").path
         self.files = FileSystem(spark, self.root)
+        self.retention: Retention | None = None
         self._schemas: dict[str, StructType | None] = {}
 
     def path(self, name: str) -> str:
@@ -92,7 +99,7 @@ class Warehouse:
         for entry in self.files.folders_in(self.path(within)):
             name = within + entry
             content = self.files.names_in(self.path(name))
-            if any(inner.endswith(".parquet") or "=" in inner for inner in content):
+            if any(inner.endswith(".parquet") or inner == _NOTE_FILE for inner in content):
                 yield name
             else:
                 yield from self.table_names(f"{name}/")
@@ -107,15 +114,20 @@ class Warehouse:
         folder = self._readable_path(name)
         if folder is None:
             raise NoSuchTableError(f"table {name} has not been published in {self.root}")
-        schema = schema or self._schemas.get(name)
+        schema = schema or self._schemas.get(name) or self.note(name).get("schema")
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(folder)
+        rows = reader.parquet(folder)
+        for incoming, partitions in self._incoming(name):
+            columns, values = zip(*(partition.split("=") for partition in partitions), strict=True)
+            rows = rows.where(~F.col(columns[0]).isin(*values))
+            rows = rows.unionByName(reader.parquet(incoming), allowMissingColumns=True)
+        return rows.drop(DELIVERY)
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """The published table, or no rows if nothing has been published yet."""
         return self.read(name, schema) if self.exists(name) else self.spark.createDataFrame([], schema).limit(0)
 
-    def note(self, name: str) -> dict[str, str]:
+    def note(self, name: str) -> dict:
         """The note that was published together with a table; empty if there is none."""
         folder = self._readable_path(name)
         if folder is None or not self.files.exists(f"{folder}/{_NOTE_FILE}"):
@@ -123,19 +135,19 @@ class Warehouse:
         return json.loads(self.files.read_text(f"{folder}/{_NOTE_FILE}"))
 
     def register_views(self, names: Iterable[str]) -> None:
-        """Make those of the named tables that exist available to `spark.sql`."""
+        """Offer those of the named tables that exist to `spark.sql`; `typed/patient` becomes `typed_patient`."""
         for name in filter(self.exists, names):
-            self.read(name).createOrReplaceTempView(name)
+            self.read(name).createOrReplaceTempView(name.replace("/", "_"))
 
-    def draft(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
+    def draft(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **writer_options: int) -> Draft:
         """Write the next version of a table without publishing it."""
         path = self._new_draft_path(name)
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        rows.write.options(**writer_options).parquet(path, partitionBy=list(partition_by) or None)
         return Draft(name, path, rows.schema)
 
-    def publish(self, draft: Draft, note: dict[str, str] | None = None) -> None:
+    def publish(self, draft: Draft, note: dict | None = None) -> None:
         """Swap a draft in, together with its note."""
-        if note:
+        if note := draft.layout | (note or {}):
             self.files.write_text(f"{draft.path}/{_NOTE_FILE}", json.dumps(note))
         self.settle(draft.name)
         table = self.path(draft.name)
@@ -143,22 +155,41 @@ class Warehouse:
             self.files.move(table, self._outgoing_path(draft.name))
         self.files.move(draft.path, table)
         self._schemas[draft.name] = draft.schema
+        self._published(draft.name, self._file_away(self._outgoing_path(draft.name), draft.name))
+
+    def publish_partitions(self, draft: Draft, column: str, values: Iterable[str]) -> None:
+        """Swap in a draft's partitions, and empty those of the values for which it has no rows.
+
+        One move decides for all of them. From then on `read` gives the new rows, and if the run stops,
+        the next write to the table finishes the swap. Other readers see one partition change after another.
+        """
+        for value in values:
+            self.files.make_folder(f"{draft.path}/{column}={value}")
         self.settle(draft.name)
+        incoming = self.path(f"_incoming/{draft.name}/{uuid.uuid4().hex}")
+        self.files.move(draft.path, incoming)
+        for partition in self.files.folders_in(incoming):
+            self._published(f"{draft.name}/{partition}", self._swap_partition(draft.name, incoming, partition))
+        self.files.remove(incoming)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows, which may come from the table itself, its whole content; read it back."""
-        self.publish(self.draft(name, rows, partition_by))
+        self.publish(self.draft(name, rows))
         return self.read(name)
 
-    def replace_files(self, name: str, write: Callable[[str], None]) -> None:
+    def replace_files(self, name: str, write: Callable[[str], None], note: dict | None = None) -> None:
         """Publish files of another format, which `write` puts into the new folder that it is given."""
         path = self._new_draft_path(name)
         write(path)
-        self.publish(Draft(name, path))
+        self.publish(Draft(name, path), note)
+
+    def addition(self, name: str, rows: DataFrame) -> Addition:
+        """Write rows aside that are to be added to a table without partitions."""
+        return Addition(self, rows, lambda counted: self.draft(name, counted))
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+    def append(self, name: str, rows: DataFrame) -> int:
         """Add the rows as new files, creating the table if need be. Return how many they are."""
-        return Addition(self, name, rows, partition_by).commit()
+        return self.addition(name, rows).commit()
 
     def history(self, name: str) -> list[str]:
         """The replaced versions of a table, oldest first, as names that `read` accepts."""
@@ -180,14 +211,40 @@ class Warehouse:
             self.publish(draft)
 
     def settle(self, name: str) -> None:
-        """End a swap: file the outgoing version, or put it back if no new one took its place."""
+        """End the swap of a run that stopped: put the outgoing version away or back, and incoming partitions in."""
         outgoing = self._outgoing_path(name)
-        if not self.files.exists(outgoing):
-            return
         if self.files.exists(self.path(name)):
-            self.files.move(outgoing, self.path(f"_history/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
-        else:
+            self._file_away(outgoing, name)
+        elif self.files.exists(outgoing):
             self.files.move(outgoing, self.path(name))
+        for incoming, partitions in self._incoming(name):
+            for partition in partitions:
+                self._swap_partition(name, incoming, partition)
+
+    def _incoming(self, name: str) -> Iterator[tuple[str, list[str]]]:
+        """The folder of an unfinished swap of partitions, if there is one, and the partitions still in it."""
+        for swap in self.files.names_in(self.path(f"_incoming/{name}")):
+            folder = self.path(f"_incoming/{name}/{swap}")
+            if partitions := self.files.folders_in(folder):
+                yield folder, partitions
+
+    def _swap_partition(self, name: str, incoming: str, partition: str) -> str | None:
+        place = self.path(f"{name}/{partition}")
+        replaced = self._file_away(place, f"_partitions/{name}/{partition}")
+        self.files.move(f"{incoming}/{partition}", place)
+        return replaced
+
+    def _file_away(self, folder: str, name: str) -> str | None:
+        """Move a folder, if it exists, to the history under a name, and return its new path."""
+        if not self.files.exists(folder):
+            return None
+        filed = self.path(f"_history/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        self.files.move(folder, filed)
+        return filed
+
+    def _published(self, name: str, replaced: str | None) -> None:
+        if self.retention:
+            self.retention.published(name, replaced)
 
     def _new_draft_path(self, name: str) -> str:
         return self.path(f"_drafts/{name.replace('/', '-')}-{uuid.uuid4().hex}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dosemart.catalog import job
 from dosemart.model import CONTRACT_COLUMNS, DEFAULTS
 from dosemart.operators.courses import courses, dated_doses
-from dosemart.operators.upserts import MAX_CHANGE_SETS, KeyedTable
+from dosemart.operators.upserts import KeyedTable
 from dosemart.sources.beds import intensive_care_reports, latest_reports
 from dosemart.sources.search import parse_pages, source_struct
 from dosemart.sources.tables import PAGE_SCHEMA, table_path, text_schema
@@ -30,18 +30,18 @@ _STATE_DEFAULTS = {
 class UpsertStream(StreamJob):
     """A streaming aggregation whose changed rows are upserted into the table of the job's name.
 
-    A small table is rewritten by every batch, so that a dashboard can read its folder as plain Parquet.
+    By default the table is small, and lies in a single bucket. A dashboard can read it as plain Parquet.
     """
 
     table_schema: str
     keys: tuple[str, ...]
-    max_change_sets = 0
+    buckets: int | None = 1
     max_state_partitions: int | None = 32
     output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._table = KeyedTable(warehouse, self.name, self.table_schema, self.keys, self.max_change_sets)
+        self._table = KeyedTable(warehouse, self.name, self.table_schema, self.keys, self.buckets)
 
     def settings(self) -> dict[str, str]:
         """Every partition of the state costs a commit in every batch. Unless told otherwise, take one per core."""
@@ -51,7 +51,7 @@ class UpsertStream(StreamJob):
         return {**state, _PARTITIONS_SETTING: str(min(partitions, self.max_state_partitions or partitions))}
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch)
+        self._table.merge(batch)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -64,7 +64,7 @@ class PatientStatusStream(UpsertStream):
     input_schema = text_schema(["paciente_id", "vacina_codigo", "vacina_dataaplicacao", "vacina_descricao_dose"])
     table_schema = "patient_id string, first_day date, second_day date, last_day date, status string"
     keys = ("patient_id",)
-    max_change_sets = MAX_CHANGE_SETS
+    buckets = None
     max_state_partitions = None
 
     def transform(self, arriving: DataFrame) -> DataFrame:
@@ -73,10 +73,6 @@ class PatientStatusStream(UpsertStream):
         )
         return courses(dated_doses(arriving)).withColumn("status", status)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Otherwise even a small batch would leave a file for each partition of the state.
-        super().write_batch(batch.hint("rebalance"), batch_id)
-
 
 class BedBoardStream(UpsertStream):
     """Each hospital's latest intensive-care report by report time, not by arrival."""
@@ -94,7 +90,7 @@ class BedBoardStream(UpsertStream):
 class FeedMonitorStream(UpsertStream):
     """The gates' null and content checks, over day-long windows of the feed that start every six hours.
 
-    A page that lands twice counts once.
+    The state is one row per window. Pages are not remembered, so each must land only once.
     """
 
     name = "live_feed_quality"
@@ -108,16 +104,14 @@ class FeedMonitorStream(UpsertStream):
     def transform(self, arriving: DataFrame) -> DataFrame:
         required = [column for column in CONTRACT_COLUMNS if column not in DEFAULTS]
         incomplete = " OR ".join(f"record.{column} IS NULL" for column in required)
-        pages = parse_pages(arriving, source_struct(required), keep=["page_id", "fetched_at"]).selectExpr(
-            "page_id",
+        pages = parse_pages(arriving, source_struct(required), keep=["fetched_at"]).selectExpr(
             "fetched_at",
             "hits IS NULL AS failed",
             "array_size(array_compact(hits._source)) AS records",
             f"array_size(filter(hits._source, record -> record.paciente_id IS NOT NULL AND ({incomplete}))) AS nulls",
         )
         return (
-            pages.dropDuplicates(["page_id"])
-            .groupBy(F.window("fetched_at", "24 hours", "6 hours"))
+            pages.groupBy(F.window("fetched_at", "24 hours", "6 hours"))
             .agg(
                 F.expr("count(*) AS pages"),
                 F.expr("count_if(failed) AS failed_pages"),

@@ -1,8 +1,8 @@
 """Streams that keep counts current under repeats, late arrivals and corrections.
 
 A repeat may come at any time, so no watermark could ever drop what was counted. It is remembered in
-Parquet tables rather than in the executors' state. Each batch finds out there what it changes, adds
-that to the totals, and then stores it.
+Parquet tables rather than in the executors' state. Each batch finds out what it changes from the
+months or key buckets that it touches, adds that to the totals, and then stores it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +12,14 @@ from dosemart.catalog import job
 from dosemart.functions.parsing import day_of
 from dosemart.model import IMMUNIZATION, VACCINES
 from dosemart.operators.frames import cached
-from dosemart.operators.increments import missing_rows, newer_versions
-from dosemart.operators.star import project
-from dosemart.operators.upserts import KeyedTable
+from dosemart.operators.increments import new_rows, newer_versions, thinned
+from dosemart.operators.star import facts_by_month, project
 from dosemart.plans.reports.cubes import supplier_totals
 from dosemart.sources.registry import feed_versions
 from dosemart.sources.tables import PAGE_SCHEMA, table_path, text_schema
+from dosemart.storage.partitioned import PartitionedTable
 from dosemart.storage.scratch import stored
-from dosemart.storage.warehouse import Addition, Warehouse
+from dosemart.storage.warehouse import Warehouse
 from dosemart.streaming.runner import StreamJob
 from dosemart.streaming.totals import RunningTotals
 
@@ -36,19 +36,18 @@ class SupplierReportStream(StreamJob):
     name = "live_supplier_report"
     input_schema = text_schema(dict.fromkeys(IMMUNIZATION.sources + VACCINES.sources))
 
-    _COUNTED = "live_supplier_facts"
-
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         spelling = text_schema(VACCINES.columns)
+        self._counted = facts_by_month(warehouse, "live_supplier_facts")
         self._tallies = RunningTotals(warehouse, "live_supplier_tallies", spelling, "facts", "records")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        uncounted = missing_rows(self.warehouse, self._COUNTED, project(batch, IMMUNIZATION), prune_on="jab_date")
-        new_facts = Addition(self.warehouse, self._COUNTED, uncounted.sortWithinPartitions("jab_date"))
-        spellings = project(batch, VACCINES, keep=["0 AS facts", "1 AS records"])
-        doses = new_facts.read().selectExpr("vaccines_id AS id", "1 AS facts", "0 AS records")
-        self._tallies.add(spellings.unionByName(doses, allowMissingColumns=True), batch_id)
+        with cached(batch):
+            new_facts = new_rows(self._counted, project(batch, IMMUNIZATION))
+            spellings = project(batch, VACCINES, keep=["0 AS facts", "1 AS records"])
+            doses = new_facts.read().selectExpr("vaccines_id AS id", "1 AS facts", "0 AS records")
+            self._tallies.add(spellings.unionByName(doses, allowMissingColumns=True), batch_id)
         new_facts.commit()
         self._publish_report()
 
@@ -71,10 +70,10 @@ class DailyDosesStream(StreamJob):
     name = "live_daily_doses"
     input_schema = text_schema(["document_id", "estabelecimento_uf", "vacina_dataaplicacao", "data_importacao"])
 
-    _COUNTED = "live_daily_documents"
-
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
+        marks, month = "state string, dose_day date, document_id string, mark string", F.expr("left(dose_day, 7)")
+        self._counted = PartitionedTable(warehouse, "live_daily_documents", marks, "dose_month", month, ["dose_day"])
         self._totals = RunningTotals(warehouse, self.name, "state string, dose_day date", "documents", "late_documents")
 
     def transform(self, arriving: DataFrame) -> DataFrame:
@@ -92,8 +91,8 @@ class DailyDosesStream(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        uncounted = missing_rows(self.warehouse, self._COUNTED, batch, prune_on="dose_day")
-        new_marks = Addition(self.warehouse, self._COUNTED, uncounted.sortWithinPartitions("dose_day"))
+        with cached(batch):
+            new_marks = new_rows(self._counted, batch)
         changes = new_marks.read().selectExpr(
             "state", "dose_day", "int(mark = 'seen') AS documents", "if(mark = 'seen', 1, -1) AS late_documents"
         )
@@ -107,8 +106,8 @@ class DailyDosesStream(StreamJob):
 class NetDocumentsStream(StreamJob):
     """Standing documents by state, vaccine and dose label, which corrections move and withdrawals end.
 
-    A table holds each document's standing version. A batch looks up only its own documents there, takes
-    a replaced version out of the counts and puts the new one in.
+    A table holds every version that ever stood, in buckets of the document id. A batch looks up its own
+    documents there, takes each replaced version out of the counts, puts the new one in, and appends it.
     """
 
     name = "live_document_counts"
@@ -122,15 +121,20 @@ class NetDocumentsStream(StreamJob):
         super().__init__(warehouse)
         group = text_schema(self._GROUP)
         version = f"document_id string, data_importacao string, withdrawn boolean, {group}"
-        self._standing = KeyedTable(warehouse, "live_standing_documents", version, ["document_id"])
+        self._versions = PartitionedTable.by_key(warehouse, "live_document_versions", version, ["document_id"])
         self._totals = RunningTotals(warehouse, self.name, group, "active", "withdrawn")
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         versions = feed_versions(arriving, self._SOURCES).where("document_id IS NOT NULL")
         return versions.withColumnsRenamed(dict(zip(self._SOURCES, self._GROUP, strict=True)))
 
+    def _replaced_by(self, batch: DataFrame) -> DataFrame:
+        table, key = self._versions, ["document_id"]
+        earlier = thinned(self.warehouse, table.name, table.read(table.partitions_of(batch)), key, batch)
+        return newer_versions(earlier, batch, key, self._VERSION_ORDER)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), stored(newer_versions(self._standing, batch, self._VERSION_ORDER)) as replaced:
+        with cached(batch), stored(self._replaced_by(batch)) as replaced:
             changes = (
                 replaced.selectExpr("stack(2, old, -1, new, 1) AS (version, change)")
                 .where("version IS NOT NULL")
@@ -141,7 +145,7 @@ class NetDocumentsStream(StreamJob):
                 )
             )
             self._totals.add(changes, batch_id)
-            self._standing.upsert(replaced.select("document_id", "new.*"))
+            self._versions.addition(replaced.select("document_id", "new.*")).commit()
 
     def result(self) -> DataFrame:
         return self._totals.read()

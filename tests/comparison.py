@@ -50,3 +50,10 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def data_files(folder: str) -> dict[str, int]:
     """The Parquet files under a local folder, each with the time of its last change."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def damage(folder: str) -> None:
+    """Deliberately corrupt the Parquet files under a folder, so that any reader that opens one of them fails."""
+    assert data_files(folder)
+    for path in data_files(folder):
+        Path(path).write_bytes(b"unreadable")

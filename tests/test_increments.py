@@ -1,19 +1,28 @@
 """Deltas and corrections give the result of a reload, however often and in whatever order they are applied."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from dosemart.model import IMMUNIZATION, STAR_NAMES, STAR_TABLES
-from dosemart.operators.star import derive, facts_of
+from dosemart.operators.star import derive, facts_by_month, facts_of
 from dosemart.plans.loads import corrections
 from dosemart.plans.loads.delta import compact_tables, load_delta, load_pages, publish_complete_rows
 from dosemart.plans.loads.full import readable_rows
-from dosemart.plans.loads.lake import MONTHLY_FACTS, add_to_months, publish_by_month
+from dosemart.plans.loads.lake import (
+    MONTHLY_FACTS,
+    add_to_months,
+    compact_months,
+    files_by_month,
+    lake_publish_by_month,
+    publish_by_month,
+)
 from dosemart.plans.quality.published import audit_warehouse
 from dosemart.sources.registry import feed_records
 from dosemart.sources.tables import read_records, read_table
-from dosemart.storage.warehouse import Addition
-from tests.comparison import data_files, rows_of
-from tests.inputs import body, pages_frame, record, records_frame, registry_hit
+from dosemart.storage.files import FileSystem
+from dosemart.storage.warehouse import Addition, Warehouse
+from tests.comparison import damage, data_files, rows_of
+from tests.inputs import body, pages, pages_frame, record, records_frame, registry_hit, write_tables
 
 JUNE, JULY, AUGUST = (f"2021-{month:02}-01T00:00:00.000Z" for month in (6, 7, 8))
 
@@ -30,7 +39,7 @@ def test_a_delta_gives_the_tables_of_a_reload_and_adds_nothing_twice(spark, ware
     both = records.unionByName(feed_records(pages), allowMissingColumns=True)
     for table in STAR_TABLES:
         expected = rows_of(derive(both, table))
-        assert rows_of(warehouse.read(table.name)) == [row for row in expected if None not in row]
+        assert rows_of(warehouse.read(table.name), *table.columns) == [row for row in expected if None not in row]
         if rejected := [row for row in expected if None in row]:
             assert rows_of(warehouse.read(f"quarantine/{table.name}")) == rejected
 
@@ -60,12 +69,9 @@ def test_the_audit_finds_a_fact_whose_patient_went_to_quarantine(spark, warehous
     assert rows_of(findings, "table_name", "orphan_facts") == [("patient", 1)]
 
 
-def test_a_late_dose_opens_and_changes_only_its_own_month(spark, warehouse, nothing_fits_a_broadcast):
+def test_a_late_dose_opens_and_changes_only_its_own_month(spark, warehouse):
     publish_by_month(warehouse, records_frame(spark, record(day="2021-03-01"), record(day="2021-05-03")))
-    (march,) = data_files(warehouse.path(f"{MONTHLY_FACTS}/jab_month=2021-03"))
-    # Deliberately corrupted, so that any reader that opens this month fails.
-    with open(march, "wb") as file:
-        file.write(b"unreadable")
+    damage(warehouse.path(f"{MONTHLY_FACTS}/jab_month=2021-03"))
     before = data_files(warehouse.root)
 
     delta = records_frame(spark, record(day="2021-05-03"), record(day="2021-05-04"), record(day="soon"))
@@ -75,12 +81,65 @@ def test_a_late_dose_opens_and_changes_only_its_own_month(spark, warehouse, noth
     assert rows_of(others, "jab_month") == [("2021-05",), ("2021-05",), ("unknown",)]
 
 
+def test_a_delta_opens_only_its_months_and_enters_each_in_one_move(spark, warehouse, configure, monkeypatch):
+    publish_complete_rows(warehouse, records_frame(spark, record(day="2021-03-01"), record()))
+    damage(warehouse.path("immunization/jab_month=2021-03"))
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})
+    targets, move = [], FileSystem.move
+    monkeypatch.setattr(FileSystem, "move", lambda *arguments: targets.append(arguments[-1]) or move(*arguments))
+    delta = records_frame(spark, *(record(patient=f"p{number}") for number in range(5)))
+    assert load_delta(warehouse, delta, [IMMUNIZATION]) == {"immunization": 4}
+    assert [len(data_files(target)) for target in targets] == [4]
+
+
+def test_the_lake_keeps_earlier_deltas_and_a_rerun_touches_nothing(spark, warehouse, tmp_path):
+    def run(day):
+        hits = pages(body(registry_hit(day=day)))
+        data = write_tables(tmp_path / day, vaccination_records=[record()], vaccination_pages=hits)
+        return rows_of(lake_publish_by_month(spark, data, warehouse.root))
+
+    assert run(JUNE[:10]) == [("2021-05", 1, 1, False), ("2021-06", 0, 1, True)]
+    assert run(JULY[:10]) == [("2021-05", 1, 1, False), ("2021-06", 1, 1, False), ("2021-07", 0, 1, True)]
+    before = data_files(warehouse.root)
+    assert run(JULY[:10]) == [(f"2021-0{month}", 1, 1, False) for month in (5, 6, 7)]
+    assert data_files(warehouse.root) == before
+
+
+def test_compaction_rewrites_only_crowded_months_and_survives_a_stop(spark, warehouse, stop_at):
+    for days in (["2021-03-01", "2021-05-09", "soon"], ["2021-05-02", "later"]):
+        add_to_months(warehouse, records_frame(spark, *(record(day=day) for day in days)))
+    march, may = (warehouse.path(f"{MONTHLY_FACTS}/jab_month=2021-0{month}") for month in (3, 5))
+    rows, untouched = rows_of(warehouse.read(MONTHLY_FACTS)), data_files(march)
+    stop_at(FileSystem, "move", lambda files, source, target: target == may)
+    with pytest.raises(InterruptedError):
+        compact_months(warehouse)
+    assert rows_of(warehouse.read(MONTHLY_FACTS)) == rows
+    assert compact_months(warehouse) == []
+    assert (rows_of(warehouse.read(MONTHLY_FACTS)), data_files(march)) == (rows, untouched)
+    assert [pq.ParquetFile(file).read()["jab_date"].to_pylist() for file in data_files(may)] == [
+        ["2021-05-02", "2021-05-09"]
+    ]
+
+
+def test_a_large_month_is_compacted_into_several_files_that_are_not_small(spark, warehouse, configure):
+    facts = spark.range(8000).selectExpr("md5(string(id)) AS patient_id").join(
+        facts_of(records_frame(spark, record())).drop("patient_id")
+    )
+    configure({"spark.sql.files.maxRecordsPerFile": "200"})
+    facts_by_month(warehouse, MONTHLY_FACTS).replace(facts)
+    configure({"spark.sql.files.maxRecordsPerFile": "0"})
+    assert compact_months(warehouse, small_bytes=40_000) == ["2021-05"]
+    (month,) = files_by_month(warehouse, small_bytes=40_000).collect()
+    assert month.files > 1 and month.small_files == 0 and warehouse.read(MONTHLY_FACTS).count() == 8000
+
+
 def test_only_a_newer_version_revives_a_document_that_an_earlier_merge_withdrew(spark, warehouse):
     def vaccines_after(hit):
         corrections.merge_documents(warehouse, page_of(spark, hit))
-        return [row.vacina_codigo for row in corrections.read_current_records(warehouse).collect()]
+        as_any_reader = spark.read.parquet(warehouse.path(corrections.CURRENT_RECORDS))
+        return [row.vacina_codigo for row in as_any_reader.where("document_id = 'd1'").collect()]
 
-    corrections.publish_current_records(warehouse, records_frame(spark, record()))
+    corrections.publish_current_records(warehouse, records_frame(spark, record(), record(document="d2")))
     assert vaccines_after(registry_hit("cancelado", imported=JULY)) == []
     assert vaccines_after(registry_hit(imported=JUNE, vaccine="86")) == []
     assert vaccines_after(registry_hit(imported=JULY, vaccine="87")) == []
@@ -92,7 +151,7 @@ def test_only_a_newer_version_revives_a_document_that_an_earlier_merge_withdrew(
 
 def test_a_stopped_merge_leaves_the_old_records(spark, warehouse, stop_at):
     corrections.publish_current_records(warehouse, records_frame(spark, record()))
-    stop_at(Addition, "commit")
+    stop_at(Warehouse, "publish_partitions")
     with pytest.raises(InterruptedError):
         corrections.merge_documents(warehouse, page_of(spark, registry_hit("cancelado", imported=JULY)))
     assert rows_of(corrections.read_current_records(warehouse), "document_id", "origin") == [("d1", "extract")]
@@ -111,6 +170,32 @@ def test_a_fact_stays_while_any_document_yields_it(spark, warehouse):
     assert data_files(warehouse.root) == before
 
 
+def test_corrections_day_by_day_equal_all_at_once_and_leave_other_months_alone(spark, warehouse, tmp_path):
+    records = [record(), record(document="twin"), record(document="d3", patient="p3", day="2021-03-01")]
+    first = body(registry_hit(document="new", patient="p4", day=JUNE), registry_hit("cancelado"))
+    second = body(registry_hit(document="twin", patient="p2", imported=JULY), registry_hit(document="d5", patient="p2"))
+
+    def run(root, *bodies):
+        data = write_tables(tmp_path / "data", vaccination_records=records, vaccination_pages=pages(*bodies))
+        return rows_of(corrections.fact_corrections_merge(spark, data, root), "patient_id", "action")
+
+    assert run(str(tmp_path / "at once"), first, second) == [("p1", "delete"), ("p2", "insert"), ("p4", "insert")]
+    assert run(warehouse.root, first) == [("p4", "insert")]
+    damage(warehouse.path("immunization/jab_month=2021-03"))
+    june = data_files(warehouse.path("immunization/jab_month=2021-06"))
+    assert run(warehouse.root, second) == [("p1", "delete"), ("p2", "insert")]
+    assert run(warehouse.root) == []
+    assert rows_of(facts_by_month(warehouse).read(["2021-05", "2021-06"]), "patient_id") == [("p2",), ("p4",)]
+    assert data_files(warehouse.path("immunization/jab_month=2021-06")) == june
+
+
+def test_facts_catch_up_with_documents_that_were_merged_without_them(spark, warehouse):
+    corrections.apply_corrections(warehouse, page_of(spark, registry_hit()))
+    corrections.merge_documents(warehouse, page_of(spark, registry_hit(patient="p2", imported=JULY)))
+    changes = corrections.apply_corrections(warehouse, page_of(spark))
+    assert rows_of(changes, "patient_id", "action") == [("p1", "delete"), ("p2", "insert")]
+
+
 def test_a_confirmed_description_outranks_an_older_one_that_arrives_later(spark, warehouse):
     corrections.publish_current_patients(warehouse, records_frame(spark, record()))
     pages = page_of(spark, registry_hit(imported=AUGUST), registry_hit(patient="p2"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dosemart.model import IMMUNIZATION
 from dosemart.operators.joins import BROADCAST_LIMIT_SETTING, LookupTable, join_with_nulls
-from dosemart.operators.star import facts_of, in_table_order
+from dosemart.operators.star import derive_in_order, facts_of, in_table_order
 from dosemart.plans.feeds.flatten import bed_occupancy_flatten
 from dosemart.plans.feeds.searches import bed_state_search
 from dosemart.plans.quality.profile import column_profile
@@ -46,6 +46,10 @@ def test_a_table_reads_only_its_own_columns_and_shuffles_once(spark, small_sampl
     assert plan.count("Exchange") == 1
 
 
+def test_the_facts_are_made_distinct_and_sorted_by_one_shuffle(spark, small_sample, plan_of):
+    assert plan_of(derive_in_order(read_records(spark, small_sample), IMMUNIZATION)).count("Exchange") == 1
+
+
 def test_all_columns_are_profiled_in_one_scan(spark, small_sample, plan_of):
     assert plan_of(column_profile(spark, small_sample)).count("vaccination_records.parquet") == 1
 

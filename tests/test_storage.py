@@ -1,13 +1,16 @@
 """Readers find a whole table at any moment, and nothing that was published is ever lost."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from dosemart.operators.frames import literal_frame
-from dosemart.operators.upserts import KeyedTable, register_all_tables
+from dosemart.operators.frames import literal_frame, map_concurrently
+from dosemart.operators.upserts import KeyedTable
 from dosemart.storage.files import FileSystem
-from dosemart.storage.scratch import SHARED_FOLDER_SETTING, ScratchFolder, shared_folder, temporary_scratch
+from dosemart.storage.retention import KEPT_VERSIONS_SETTING, Retention
+from dosemart.storage.scratch import SHARED_FOLDER_SETTING, ScratchFolder, shared_folder, store, temporary_scratch
 from dosemart.storage.warehouse import NoSuchTableError
 from tests.comparison import data_files, rows_of
 
@@ -49,27 +52,49 @@ def test_appending_no_rows_adds_no_file(spark, warehouse):
     assert data_files(warehouse.root) == before
 
 
-@pytest.mark.parametrize("max_change_sets", [0, 2, 32])
-def test_upserts_act_like_updates_of_a_dictionary(spark, warehouse, max_change_sets):
-    table = KeyedTable(warehouse, "keyed", KEYED_SCHEMA, ["id"], max_change_sets)
+@pytest.mark.parametrize("buckets", [1, 5])
+def test_a_plain_reader_sees_merges_like_updates_of_a_dictionary(spark, warehouse, buckets):
+    table = KeyedTable(warehouse, "keyed", KEYED_SCHEMA, ["id"], buckets)
     expected = {}
     for changes in [{str(number): number for number in range(3000)}, {"1": 9, None: 1}, {}, {"1": None}, {None: 0}]:
-        table.upsert(literal_frame(spark, changes.items(), KEYED_SCHEMA))
+        table.merge(literal_frame(spark, changes.items(), KEYED_SCHEMA))
         expected |= changes
-        assert dict(rows_of(table.read())) == expected
+        assert dict(rows_of(spark.read.parquet(warehouse.path("keyed")), "id", "value")) == expected
     assert table.read().count() == len(expected)
 
 
-def test_an_upsert_leaves_the_stored_files_alone_and_sql_sees_it(spark, warehouse):
-    table = KeyedTable(warehouse, "live/keyed", KEYED_SCHEMA, ["id"])
-    table.replace(literal_frame(spark, [("a", 1), ("b", 1)], KEYED_SCHEMA))
-    before = data_files(warehouse.root)
-    table.upsert(literal_frame(spark, [("b", 2)], KEYED_SCHEMA))
-    assert before.items() < data_files(warehouse.root).items()
+def test_a_merge_rewrites_only_its_own_buckets_and_sql_sees_it(spark, warehouse):
+    rows = [(letter, 1) for letter in "abcdefgh"]
+    KeyedTable(warehouse, "live/keyed", KEYED_SCHEMA, ["id"], 64).replace(literal_frame(spark, rows, KEYED_SCHEMA))
+    before = data_files(warehouse.path("live/keyed"))
+    changes = literal_frame(spark, [("a", 2), ("b", None)], KEYED_SCHEMA)
+    KeyedTable(warehouse, "live/keyed", KEYED_SCHEMA, ["id"]).merge(changes, deletes=F.isnull("value"))
+    assert len(before.items() - data_files(warehouse.path("live/keyed")).items()) == 2
     warehouse.replace_files("text", spark.range(1).write.csv)
     assert list(warehouse.table_names()) == ["live/keyed"]
-    register_all_tables(warehouse)
-    assert rows_of(spark.table("live_keyed")) == [("a", 1), ("b", 2)]
+    warehouse.register_views(warehouse.table_names())
+    assert rows_of(spark.table("live_keyed"), "id", "value") == [("a", 2), *rows[2:]]
+
+
+def test_a_stop_between_two_partitions_shows_all_of_the_merge_and_the_next_write_ends_it(spark, warehouse, stop_at):
+    table = KeyedTable(warehouse, "keyed", KEYED_SCHEMA, ["id"], 3)
+    old, new = (literal_frame(spark, [(str(key), value) for key in range(30)], KEYED_SCHEMA) for value in (1, 2))
+    table.replace(old)
+    stop_at(FileSystem, "move", lambda files, source, target: target == warehouse.path("keyed/key_bucket=1"))
+    with pytest.raises(InterruptedError):
+        table.merge(new)
+    assert rows_of(table.read()) == rows_of(new)
+    table.merge(new)
+    assert rows_of(spark.read.parquet(warehouse.path("keyed")), "id", "value") == rows_of(new)
+
+
+def test_retention_removes_only_the_older_versions_that_its_own_run_published(spark, warehouse, configure):
+    warehouse.replace("numbers", spark.range(1))
+    configure({KEPT_VERSIONS_SETTING: "1"})
+    warehouse.retention = Retention(spark, warehouse.files)
+    for size in range(2, 6):
+        warehouse.replace("numbers", spark.range(size))
+    assert [warehouse.read(version).count() for version in warehouse.history("numbers")] == [1, 4]
 
 
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path, configure):
@@ -82,6 +107,13 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path,
     assert list(tmp_path.iterdir()) == [Path(earlier.path)]
 
 
+def test_temporary_scratch_covers_its_own_helpers_but_no_unrelated_thread(spark, warehouse):
+    with temporary_scratch(), ThreadPoolExecutor(1) as unrelated:
+        own = map_concurrently(spark, store, [spark.range(1), spark.range(2)])
+        other = unrelated.submit(store, spark.range(3)).result()
+    assert [warehouse.files.exists(rows.inputFiles()[0]) for rows in (*own, other)] == [False, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda conf, name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 from dosemart.crosscheck import crosscheck_sql
 from dosemart.sources.tables import PAGE_SCHEMA, RECORD_SCHEMA, SCHEMAS
 from dosemart.storage.files import FileSystem
+from dosemart.storage.retention import KEPT_VERSIONS_SETTING
 from dosemart.storage.warehouse import Warehouse
 from dosemart.streaming import boards, counts, star
-from tests.comparison import assert_same_rows, duckdb_over, rows_of
-from tests.inputs import bed_hit, body, deliver, pages, record, registry_hit
+from tests.comparison import assert_same_rows, damage, data_files, duckdb_over, rows_of
+from tests.inputs import bed_hit, body, deliver, pages, record, registry_hit, write_tables
 from tests.odd_rows import odd_tables
 
 STREAMS = {
@@ -40,7 +41,9 @@ def test_a_batch_that_is_stopped_and_repeated_counts_once(spark, warehouse, tmp_
     inbox = deliver(tmp_path / "inbox", rows[: len(rows) // 2], SCHEMAS[table])
     stream(warehouse).catch_up(inbox)
 
-    deliver(tmp_path / "inbox", rows[len(rows) // 3 :], SCHEMAS[table])
+    # Page ids are unique, and the monitor relies on that. All other streams also get some rows again.
+    first_row = len(rows) // (2 if stream is boards.FeedMonitorStream else 3)
+    deliver(tmp_path / "inbox", rows[first_row:], SCHEMAS[table])
     moves = count(1)
     stop_at(FileSystem, "move", lambda *arguments: next(moves) == 2)
     for _ in ("between two of its writes", "after all of them"):
@@ -94,3 +97,44 @@ def test_a_table_of_many_files_is_streamed_in_place_and_only_once(warehouse, tmp
     for _ in range(2):
         assert rows_of(stream.backfill(table), "documents") == [(3,)]
         assert warehouse.note(stream.name)["batch_id"] == "2"
+
+
+@pytest.mark.parametrize(
+    "stream, march",
+    [
+        (star.FactStream, "immunization/jab_month=2021-03"),
+        (star.StarStream, "immunization/jab_month=2021-03"),
+        (counts.SupplierReportStream, "live_supplier_facts/jab_month=2021-03"),
+        (counts.DailyDosesStream, "live_daily_documents/dose_month=2021-03"),
+    ],
+)
+def test_a_batch_opens_only_the_months_that_it_touches(warehouse, tmp_path, stream, march):
+    def take_in(*days):
+        table = STREAMS[stream][1]
+        as_pages = pages(body(*(registry_hit(day=day) for day in days)))
+        rows = as_pages if table == "vaccination_pages" else [record(day=day) for day in days]
+        stream(warehouse).catch_up(deliver(tmp_path / "inbox", rows, SCHEMAS[table]))
+
+    take_in("2021-03-01", "2021-05-03")
+    damage(warehouse.path(march))
+    take_in("2021-05-03", "2021-05-04")
+    assert len(data_files(warehouse.path(march.replace("-03", "-05")))) == 2
+
+
+def test_the_monitor_keeps_state_per_window_only_and_its_history_stops_growing(spark, warehouse, tmp_path, configure):
+    configure({KEPT_VERSIONS_SETTING: "1", "spark.sql.shuffle.partitions": "1"})
+    stream = boards.FeedMonitorStream(warehouse)
+    for page_id in range(4):
+        inbox = deliver(tmp_path / "inbox", [pages(body())[0] | {"page_id": page_id}], PAGE_SCHEMA)
+    stream.catch_up(inbox, files_per_batch=1)
+    progress = warehouse.path(f"_progress/{stream.name}")
+    assert warehouse.files.folders_in(f"{progress}/state") == ["0"]
+    assert rows_of(stream.result(), "pages") == [(4,)] * 4
+    assert len(data_files(warehouse.path("_history"))) == 1
+
+
+def test_a_backfill_counts_each_page_once_when_its_table_has_grown(spark, warehouse, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    for size in (1, 1, 2):
+        data = write_tables(tmp_path / "data", vaccination_pages=pages(*[body()] * size))
+        assert sum(row.pages for row in boards.stream_quality_monitor(spark, data, warehouse.root).collect()) == 4 * size

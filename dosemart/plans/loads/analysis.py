@@ -1,21 +1,16 @@
 """The wide table for readers who don't want to join."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dosemart.catalog import job
 from dosemart.functions.ids import is_real_id
-from dosemart.model import (
-    CATEGORY,
-    HEALTH_INSTITUTION,
-    IMMUNIZATION,
-    PATIENT,
-    POPULATION_GROUP,
-    VACCINES,
-    StarTable,
-)
+from dosemart.functions.parsing import instant_of, instant_text
+from dosemart.model import CATEGORY, CONTRACT, HEALTH_INSTITUTION, IMMUNIZATION, PATIENT, POPULATION_GROUP, VACCINES
 from dosemart.operators.frames import map_concurrently
 from dosemart.operators.joins import LookupTable, hot_keys, salted_join
-from dosemart.operators.star import current_labels, facts_of, project
+from dosemart.operators.star import current_labels, facts_of, project, stage
+from dosemart.operators.versions import latest
 from dosemart.sources.tables import read_delivery
 from dosemart.storage.warehouse import Warehouse
 
@@ -36,23 +31,53 @@ _DESCRIPTIONS = {
 }
 
 
+def _current_descriptions(records: DataFrame) -> DataFrame:
+    """The current row of every id of the four small dimensions, from one scan: dimension, id and numbered values.
+
+    Spark keeps the maximum of a time in a hash table, but sorts all rows to find that of a text. So
+    import times of the usual form are first merged as times, and only the few rows left are sorted.
+    """
+    width = max(len(dimension.fields) for dimension in _DESCRIPTIONS)
+    rows = (", ".join([f"'{each.name}'", *each.sources, *["NULL"] * width][: width + 1]) for each in _DESCRIPTIONS)
+    values = [f"value_{number}" for number in range(1, width)]
+    stacked = f"stack({len(_DESCRIPTIONS)}, {', '.join(rows)}) AS (dimension, id, {', '.join(values)})"
+    versions = (
+        stage(records, keep=["data_importacao"])
+        .withColumn("instant", instant_of("data_importacao"))
+        .selectExpr(stacked, "instant", "if(instant IS NULL, data_importacao, NULL) AS unusual")
+        .where("id IS NOT NULL")
+        .groupBy("dimension", "id", *values, "unusual")
+        .agg(F.max("instant").alias("instant"))
+        .withColumn("imported", F.coalesce("unusual", instant_text("instant")))
+    )
+    return latest(versions, ["dimension", "id"], ["imported", *values]).drop("imported")
+
+
 def described_facts(records: DataFrame) -> DataFrame:
     """Every fact once, with the current description of each of its ids; the placeholder id has none.
 
     The patients grow with the facts, so theirs is a salted join. It comes first, while rows are narrow.
     """
-
-    def descriptions_of(dimension: StarTable) -> LookupTable:
-        return LookupTable(current_labels(records, dimension, **_DESCRIPTIONS[dimension]))
-
     doses, patient_id = project(records, IMMUNIZATION), [PATIENT.foreign_key]
+    preparations = [lambda: hot_keys(doses, patient_id), lambda: LookupTable(_current_descriptions(records))]
+    hot_patients, descriptions = map_concurrently(records.sparkSession, lambda prepare: prepare(), preparations)
     patients = current_labels(records.where(is_real_id()), PATIENT, **_PATIENT_DESCRIPTION)
-    facts = salted_join(facts_of(records), patients, patient_id, hot_keys(doses, patient_id), "left")
-    tables = map_concurrently(records.sparkSession, descriptions_of, _DESCRIPTIONS)
-    for dimension, table in zip(_DESCRIPTIONS, tables, strict=True):
-        facts = table.join_to(facts, [dimension.foreign_key], "left", sample_from=doses)
-    labels = (label for labels in _DESCRIPTIONS.values() for label in labels)
-    return facts.selectExpr(*IMMUNIZATION.columns, *_PATIENT_DESCRIPTION, *labels)
+    facts = salted_join(facts_of(records), patients, patient_id, hot_patients, "left")
+    for dimension, labels in _DESCRIPTIONS.items():
+        key = (f"'{dimension.name}' AS dimension", f"{dimension.foreign_key} AS id")
+        values = (f"value_{dimension.columns.index(column)} AS {label}" for label, column in labels.items())
+        joined = descriptions.join_to(facts.selectExpr("*", *key), ["dimension", "id"], "left", doses.selectExpr(*key))
+        facts = joined.selectExpr(*facts.columns, *values)
+    return facts
+
+
+def column_meanings() -> dict[str, str]:
+    """What each column of `described_facts` holds, in their order."""
+    meanings = {field.name: CONTRACT[field.source] for field in IMMUNIZATION.fields}
+    for dimension, labels in {PATIENT: _PATIENT_DESCRIPTION, **_DESCRIPTIONS}.items():
+        sources = dict(zip(dimension.columns, dimension.sources, strict=True))
+        meanings |= {label: CONTRACT[sources[column]] for label, column in labels.items()}
+    return meanings | {"age": "Age in years at the patient's last recorded dose"}
 
 
 @job

@@ -3,9 +3,9 @@
 Two ids are candidates if they agree in birth date, sex and home city, and if their doses fit in one
 of two ways: both record the same dose, or one has only a first dose and the other only a later second.
 
-Candidates are never paired off, because a default birth date in a large city would give billions of
-pairs. Instead they are summarised for every combination of the details on which they might agree.
-An id then finds its best partner among all of them by looking up its own four combinations.
+A default birth date in a large city would give billions of pairs. So candidates are first counted, for
+every combination of the details on which they might agree and for every period of time. The more
+rivals there are, the lower the score; where it cannot reach the wanted one, no pair is ever formed.
 """
 
 from itertools import product
@@ -19,14 +19,25 @@ from dosemart.functions.text import plain_form
 from dosemart.operators.courses import IS_FIRST, IS_SECOND, dated_doses
 from dosemart.operators.joins import LookupTable, hot_keys, key_hash, possible_matches, salted_join
 from dosemart.operators.versions import latest
-from dosemart.sources.tables import read_records
+from dosemart.sources.tables import read_records, read_table
 from dosemart.storage.scratch import store
 
+MIN_SCORE = 0.1
+
 # The log-odds of being one person for each way in which doses fit, and what each agreeing detail adds.
 _SAME_DOSE_LOG_ODDS = -0.5
 _COMPLETED_COURSE_LOG_ODDS = -2.0
 _DETAIL_LOG_ODDS = {"postal_area": 3.0, "vaccine": 1.0}
 
+# The usual days from a first to a second dose, and the log-odds lost for each day less or more.
+_USUAL_WAIT = (21, 90)
+_LOSS_PER_EARLY_DAY = 0.15
+_LOSS_PER_LATE_DAY = 0.02
+
+# First doses are rivals if they fall into the same period. Doses further apart than this complete no course.
+_PERIOD_DAYS = 91
+_MAX_WAIT = 4 * _PERIOD_DAYS
+
 _AGREEMENTS = tuple(f"same_{detail}" for detail in _DETAIL_LOG_ODDS)
 
 # Whatever else must be equal travels as a hash, which need only tell apart the people born on one day.
@@ -103,46 +114,83 @@ def _by_agreement(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _score() -> Column:
-    log_odds = F.when(F.col("offers"), _SAME_DOSE_LOG_ODDS).otherwise(_COMPLETED_COURSE_LOG_ODDS)
+def _by_period(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The offers, each in its `period`; and the seekers, once for each period in which their partner may be."""
+
+    def period(days_earlier: int) -> str:
+        return f"if(seeks AND offers, 0, floor((turn - {days_earlier}) / {_PERIOD_DAYS}))"
+
+    sought = f"explode(sequence({period(_MAX_WAIT)}, {period(1)})) AS period"
+    offers = candidates.where("offers").selectExpr("*", f"{period(0)} AS period")
+    return offers, candidates.where("seeks").selectExpr("*", sought)
+
+
+def _score(loss: Column | float = 0.0) -> Column:
+    """The chance that a pair is one person, from its kind, its agreements, its rivals and a loss of log-odds."""
+    log_odds = F.when(F.expr("seeks AND offers"), _SAME_DOSE_LOG_ODDS).otherwise(_COMPLETED_COURSE_LOG_ODDS)
     for detail, weight in _DETAIL_LOG_ODDS.items():
         log_odds += F.when(F.col(f"same_{detail}"), weight).otherwise(0.0)
-    return 1 / (1 + (1 + F.col("rivals")) * F.exp(-log_odds))
+    return 1 / (1 + (1 + F.col("rivals")) * F.exp(loss - log_odds))
+
 
+def _loss_by_wait() -> Column:
+    wait, (shortest, longest) = F.col("wait_days"), _USUAL_WAIT
+    return F.greatest((shortest - wait) * _LOSS_PER_EARLY_DAY, (wait - longest) * _LOSS_PER_LATE_DAY, F.lit(0.0))
 
-def score_duplicates(records: DataFrame) -> DataFrame:
-    """One row per `patient_id` that has a candidate: its likeliest `other_patient_id`, and a `score` below 1.
 
-    Of two ids with the same dose only one names the other; a second dose names the first. `rivals` counts
-    the further ids that agree just as well, and the more there are, the lower the score.
+def score_duplicates(records: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """Every pair of `patient_id` and `other_patient_id` whose `score` reaches `min_score`, once, with its evidence.
+
+    A second dose names the first, and `wait_days` lie between them. `rivals` counts the further ids of
+    the same period that agree just as well. An id's partners are bounded in inverse proportion to `min_score`.
     """
-    candidates = _by_agreement(store(_in_promising_blocks(_candidates(_described_doses(records)))))
-    first_offers = (
-        candidates.where("offers")
-        .groupBy(*_BLOCK)
-        .agg(F.expr("min(struct(turn, patient_id)) AS partner"), F.expr("count(*) AS offering_ids"))
+    if not 0 < min_score < 1:
+        raise ValueError("min_score must lie between 0 and 1")
+    offers, seekers = _by_period(_by_agreement(store(_in_promising_blocks(_candidates(_described_doses(records))))))
+    cell = [*_BLOCK, "period"]
+    uncrowded = (
+        offers.groupBy(*cell, "seeks", "offers", *_AGREEMENTS)
+        .agg(F.expr("count(*) - 1 - int(seeks) AS rivals"))
+        .where((F.col("rivals") >= 0) & (_score() >= min_score))
+        .select(*cell, "rivals")
+    )
+    partners = salted_join(offers, uncrowded, cell, hot_keys(offers, cell)).selectExpr(
+        *cell, "patient_id AS other_patient_id", "turn AS other_turn", "rivals"
     )
-    seekers = candidates.where("seeks")
     pairs = (
-        salted_join(seekers, first_offers, _BLOCK, hot_keys(seekers, _BLOCK))
-        .where("partner.turn < turn")
-        .withColumn("rivals", F.expr("offering_ids - 1 - int(offers)"))
-        .select(
-            "patient_id",
-            _score().alias("score"),
-            F.expr("partner.patient_id AS other_patient_id"),
-            F.expr("if(offers, 'same_dose', 'completes_course') AS evidence"),
-            *_AGREEMENTS,
-            "rivals",
-            "birthdate",
-        )
+        salted_join(seekers, partners, cell, hot_keys(seekers, cell))
+        .withColumn("wait_days", F.expr("if(offers, NULL, int(turn - other_turn))"))
+        .where(f"other_turn < turn AND (offers OR wait_days <= {_MAX_WAIT})")
+        .withColumn("score", _score(_loss_by_wait()))
+        .where(F.col("score") >= min_score)
+        .withColumn("evidence", F.expr("if(offers, 'same_dose', 'completes_course')"))
     )
-    return latest(pairs, ["patient_id"], pairs.columns[1:]).select(
-        "patient_id", "other_patient_id", "score", "evidence", *_AGREEMENTS, "rivals", "birthdate"
+    findings = ["score", "evidence", *_AGREEMENTS, "wait_days", "rivals", "birthdate"]
+    return latest(pairs, ["patient_id", "other_patient_id"], findings)
+
+
+def match_walk_ins(records: DataFrame, walk_ins: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """For the `provisional_id` of each walk-in dose that the records lack, the ids that are probably the same person.
+
+    Such a `patient_id` may be provisional too, if the person came twice without papers.
+    """
+    unfiled = store(walk_ins.join(records.select("document_id").distinct(), "document_id", "left_anti"))
+    both_ways = "stack(2, patient_id, other_patient_id, other_patient_id, patient_id) AS (provisional_id, partner_id)"
+    return (
+        score_duplicates(records.unionByName(unfiled), min_score)
+        .selectExpr(both_ways, "* EXCEPT (patient_id, other_patient_id)")
+        .join(unfiled.selectExpr("paciente_id AS provisional_id").distinct(), "provisional_id", "left_semi")
+        .withColumnRenamed("partner_id", "patient_id")
     )
 
 
 @job
-def probable_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def probable_duplicate_patients(spark: SparkSession, data_dir: str, *, min_score: float = MIN_SCORE) -> DataFrame:
     """Score pairs of patient ids that are probably one person, for the registry's clerks to check."""
-    return score_duplicates(read_records(spark, data_dir))
+    return score_duplicates(read_records(spark, data_dir), min_score)
+
+
+@job
+def walk_in_patient_matches(spark: SparkSession, data_dir: str, *, min_score: float = MIN_SCORE) -> DataFrame:
+    """Suggest whose course each dose completes that was given without papers and has not been filed yet."""
+    return match_walk_ins(read_records(spark, data_dir), read_table(spark, data_dir, "walk_in_records"), min_score)

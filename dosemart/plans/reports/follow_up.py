@@ -10,9 +10,10 @@ from dosemart.functions.ids import is_real_id
 from dosemart.functions.parsing import day_of, dose_kind
 from dosemart.model import IMMUNIZATION
 from dosemart.operators.courses import IS_FIRST, IS_SECOND, dated_doses, started_courses
+from dosemart.operators.joins import LookupTable
 from dosemart.operators.quantiles import describe_integers
 from dosemart.operators.star import project
-from dosemart.sources.tables import read_records
+from dosemart.sources.tables import read_records, read_table
 
 RECALL_DAY = date(2021, 12, 1)
 RECALL_WAIT_DAYS = 90
@@ -35,13 +36,20 @@ def waits_by_vaccine(records: DataFrame) -> DataFrame:
     )
 
 
-def overdue_patients(records: DataFrame, as_of: date, wait_days: int) -> DataFrame:
-    """The patients whose second dose was due before a day and had not been given by then."""
+def overdue_patients(records: DataFrame, as_of: date, wait_days: int, schedule: DataFrame | None = None) -> DataFrame:
+    """The patients whose second dose was due before a day and had not been given by then.
+
+    A `schedule` overrides the wait for the vaccines that it lists. Where its wait is null, no second dose is due.
+    """
     today = F.lit(as_of)
+    doses = dated_doses(records).where(F.col("day") <= today)
+    waiting, wait = started_courses(doses, ["vaccines_id"]).where("second_day IS NULL"), F.lit(wait_days)
+    if schedule is not None:
+        waits = LookupTable(schedule.selectExpr("vacina_codigo AS vaccines_id", "intervalo_dias", "true AS is_listed"))
+        waiting = waits.join_to(waiting, ["vaccines_id"], "left", sample_from=doses)
+        wait = F.when(F.col("is_listed"), F.col("intervalo_dias")).otherwise(wait)
     return (
-        started_courses(dated_doses(records).where(F.col("day") <= today), ["vaccines_id"])
-        .where("second_day IS NULL")
-        .select("patient_id", "vaccines_id", "first_day", F.date_add("first_day", wait_days).alias("due_day"))
+        waiting.select("patient_id", "vaccines_id", "first_day", F.date_add("first_day", wait).alias("due_day"))
         .withColumn("days_overdue", F.datediff(today, "due_day"))
         .where("days_overdue > 0")
     )
@@ -124,6 +132,15 @@ def second_dose_overdue(
     return overdue_patients(read_records(spark, data_dir), as_of, wait_days)
 
 
+@job
+def second_dose_overdue_by_schedule(
+    spark: SparkSession, data_dir: str, *, as_of: date = RECALL_DAY, wait_days: int = RECALL_WAIT_DAYS
+) -> DataFrame:
+    """The recall list by each vaccine's own recommended wait, without those who got a single-dose vaccine."""
+    schedule = read_table(spark, data_dir, "vaccine_schedule")
+    return overdue_patients(read_records(spark, data_dir), as_of, wait_days, schedule)
+
+
 @job
 def booster_due_list(
     spark: SparkSession, data_dir: str, *, as_of: date = RECALL_DAY, wait_days: int = BOOSTER_WAIT_DAYS

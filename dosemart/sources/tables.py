@@ -36,6 +36,8 @@ SCHEMAS = {
     "column_contract": "field_name string, meaning string",
     "city_population": "municipio_codigo bigint, uf string, municipio string, populacao bigint",
     "age_population": "uf string, idade_inicial int, populacao bigint",
+    "walk_in_records": RECORD_SCHEMA,
+    "vaccine_schedule": "vacina_codigo string, intervalo_dias int",
 }
 
 

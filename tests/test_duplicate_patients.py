@@ -1,10 +1,11 @@
 """Finding patient ids that are probably one person."""
 
 import random
-from itertools import permutations
+from itertools import combinations, permutations
 
 from dosemart.plans.identity.clusters import patient_identity_clusters
-from dosemart.plans.identity.duplicates import probable_duplicate_patients, score_duplicates
+from dosemart.plans.identity.duplicates import match_walk_ins, probable_duplicate_patients, score_duplicates
+from dosemart.sources.tables import read_records, read_table
 from tests.comparison import rows_of
 from tests.inputs import record, records_frame
 
@@ -28,7 +29,15 @@ def test_doses_that_fit_link_two_ids_of_one_description(spark):
     assert pairs == {frozenset(["first", "second"]): "completes_course", frozenset(["entered", "again"]): "same_dose"}
 
 
-def test_the_partner_is_the_best_of_all_pairs(spark):
+def test_a_usual_wait_ranks_above_a_long_one(spark):
+    days = {"A1": "01-20", "A2": "02-17", "B1": "09-01", "B2": "09-29"}
+    records = (record(patient=name, dose=f"{name[1]}ª Dose", day=f"2021-{day}") for name, day in days.items())
+    pairs = sorted(score_duplicates(records_frame(spark, *records)).collect(), key=lambda pair: (-pair.score, pair))
+    assert [(*pair[:2], pair.wait_days) for pair in pairs] == [("A2", "A1", 28), ("B2", "B1", 28), ("B2", "A1", 252)]
+    assert pairs[1].score > 0.8 and pairs[2].score < 0.3
+
+
+def test_a_low_bar_gives_all_pairs_and_a_higher_one_just_those_that_reach_it(spark):
     draw = random.Random(7)
     people = [
         {
@@ -48,17 +57,18 @@ def test_the_partner_is_the_best_of_all_pairs(spark):
         for first, second in permutations(people, 2)
         if first["born"] == second["born"] and first["dose"] < second["dose"] and first["day"] < second["day"]
     }
-    found = score_duplicates(records_frame(spark, *(record(**person) for person in people))).collect()
-    assert sorted(row.patient_id for row in found) == sorted({seeker for seeker, _ in agreements})
-    for row in found:
-        best = max(agreement for (seeker, _), agreement in agreements.items() if seeker == row.patient_id)
-        assert (row.same_postal_area, row.same_vaccine) == agreements[row[:2]] == best
+    records = records_frame(spark, *(record(**person) for person in people))
+    found = score_duplicates(records, min_score=1e-6).collect()
+    assert {row[:2]: (row.same_postal_area, row.same_vaccine) for row in found} == agreements
+    assert sorted(score_duplicates(records, 0.2).collect()) == sorted(row for row in found if row.score >= 0.2)
 
 
-def test_a_crowd_of_look_alikes_gives_one_doubtful_row_per_id(spark):
-    crowd = score_duplicates(records_frame(spark, *(record(patient=f"p{number}") for number in range(3000))))
-    rows, highest_score = crowd.selectExpr("count(*)", "max(score)").first()
-    assert rows == 2999 and highest_score < 0.05
+def test_a_small_group_gives_all_its_pairs_and_a_crowd_of_look_alikes_none(spark):
+    group = [record(patient=f"g{number}", postal_area="small") for number in range(4)]
+    pairs = score_duplicates(records_frame(spark, *group, *(record(patient=f"p{number}") for number in range(3000))))
+    assert sorted(sorted(pair[:2]) for pair in pairs.collect()) == [
+        [f"g{one}", f"g{other}"] for one, other in combinations(range(4), 2)
+    ]
 
 
 def test_ids_that_share_a_document_are_found_without_looking_at_documents(spark, large_sample):
@@ -70,6 +80,16 @@ def test_ids_that_share_a_document_are_found_without_looking_at_documents(spark,
     assert len(likely & confirmed) >= 0.95 * len(likely)
 
 
+def test_walk_in_doses_are_matched_to_the_people_under_whom_they_were_later_filed(spark, large_sample):
+    records, walk_ins = read_records(spark, large_sample), read_table(spark, large_sample, "walk_in_records")
+    unaware = records.join(walk_ins, "document_id", "left_anti")
+    filed = records.join(unaware, "paciente_id", "left_semi").selectExpr("document_id", "paciente_id AS person")
+    truth = dict(rows_of(walk_ins.join(filed, "document_id"), "paciente_id", "person"))
+    likely = match_walk_ins(unaware, walk_ins, min_score=0.5).collect()
+    verdicts = [truth[match.provisional_id] == match.patient_id for match in likely if match.provisional_id in truth]
+    assert sum(verdicts) >= 0.98 * len(verdicts) and sum(verdicts) >= 0.5 * len(truth)
+
+
 def test_odd_records_give_the_same_proper_scores_in_every_run(spark, odd_rows):
     rows = rows_of(probable_duplicate_patients(spark, odd_rows))
     assert all(one != other and 0 < score < 1 for one, other, score, *_ in rows)

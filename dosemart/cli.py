@@ -14,17 +14,21 @@ from dosemart.catalog import Job, all_jobs, summary
 from dosemart.model import STAR_TABLES, create_table_statement, data_dictionary
 from dosemart.operators.gates import GateError
 from dosemart.operators.star import MissingColumnsError
-from dosemart.operators.upserts import register_all_tables
-from dosemart.plans.loads.delta import compact_tables, load_pages
+from dosemart.plans.loads.analysis import ANALYSIS_TABLE
+from dosemart.plans.loads.delta import compact_tables
 from dosemart.plans.loads.full import deliver_reports, refresh_with_reports, status_table
+from dosemart.plans.loads.open_data import release
 from dosemart.plans.loads.repairs import repair_values
+from dosemart.plans.loads.responses import load_responses, responses_in_files, responses_in_lines, responses_in_pages
+from dosemart.plans.loads.snapshots import snapshot
 from dosemart.plans.loads.staging import accept_files
 from dosemart.plans.quality.changes import last_reload_changes
+from dosemart.plans.quality.null_checks import PASSED, NullCheck, run_null_checks
 from dosemart.plans.quality.published import audit_warehouse
+from dosemart.plans.reports.cubes import PUBLISHED_REPORTS
 from dosemart.session import build_session
 from dosemart.sources.delimited import land_lines, read_extract
-from dosemart.sources.search import read_response_files
-from dosemart.sources.tables import PAGE_SCHEMA, read_contract_file
+from dosemart.sources.tables import read_contract_file
 from dosemart.storage.scratch import temporary_scratch
 from dosemart.storage.warehouse import NoSuchTableError, Warehouse
 from dosemart.streaming.boards import BedBoardStream, FeedMonitorStream, PatientStatusStream
@@ -50,6 +54,10 @@ class UsageError(ValueError):
     """The command line asks a job for something that it doesn't offer."""
 
 
+class CheckError(RuntimeError):
+    """A check that the command line asked for did not pass."""
+
+
 def job_arguments(job: Job, settings: Sequence[str], warehouse: str | None) -> dict[str, object]:
     """Turn `name=value` texts into a job's keyword arguments, each of the type of its default."""
     parameters = inspect.signature(job).parameters
@@ -111,7 +119,7 @@ def _load(options: argparse.Namespace) -> None:
         records = spark.read.parquet(options.parquet)
     if options.repair:
         records = repair_values(records)
-    result = refresh_with_reports(warehouse, records, options.load_id, contract)
+    result = refresh_with_reports(warehouse, records, options.load_id, contract, options.by_month)
     status_table(warehouse, result).show(truncate=False)
     if result.failure:
         raise GateError(result.failure)
@@ -120,12 +128,20 @@ def _load(options: argparse.Namespace) -> None:
 def _delta(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     if options.pages:
-        pages = warehouse.spark.read.schema(PAGE_SCHEMA).parquet(options.pages)
+        responses = responses_in_pages(warehouse.spark, options.pages)
+    elif options.responses:
+        responses = responses_in_files(warehouse.spark, options.responses)
     else:
-        pages = read_response_files(warehouse.spark, options.responses)
-    for name, rows in load_pages(warehouse, pages).items():
+        responses = responses_in_lines(warehouse.spark, options.response_lines)
+    loaded = load_responses(warehouse, responses)
+    for name, rows in loaded.added.items():
         print(f"{name}: {rows} rows added")
+    for file_name, response_no, reason in loaded.broken.toLocalIterator():
+        print(f"broken response {response_no} in {file_name}: {reason}", file=sys.stderr)
     deliver_reports(warehouse)
+    days = loaded.days.collect()
+    if days and all(day.broken == day.responses for day in days):
+        raise CheckError("every response is broken")
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -138,10 +154,32 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
-    register_all_tables(warehouse)
+    warehouse.register_views(warehouse.table_names())
     _deliver(warehouse.spark.sql(options.query), options)
 
 
+def _report(options: argparse.Namespace) -> None:
+    _deliver(PUBLISHED_REPORTS[options.name](_warehouse(options)), options)
+
+
+def _snapshot(options: argparse.Namespace) -> None:
+    _deliver(snapshot(_warehouse(options), options.day), options)
+
+
+def _release(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    _deliver(release(Warehouse(warehouse.spark, options.to), warehouse.read(ANALYSIS_TABLE)), options)
+
+
+def _check_nulls(options: argparse.Namespace) -> None:
+    warehouse, table = _warehouse(options), options.table
+    check = NullCheck("nulls", table, tuple(options.columns), options.expected)
+    (result,) = run_null_checks(warehouse.spark, {table: warehouse.read(table)}, [check]).collect()
+    if result.outcome != PASSED:
+        raise CheckError(f"the null check on table {table} did not pass")
+    print(f"{table}: {result.null_rows} rows hold a null, as expected")
+
+
 def _audit(options: argparse.Namespace) -> None:
     _deliver(audit_warehouse(_warehouse(options)), options)
 
@@ -184,7 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run a job over a folder of input tables", result)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--data", required=True, metavar="DIR", help="the folder of the input tables")
-    run.add_argument("--warehouse", metavar="DIR", help="where the job publishes; by default a scratch folder")
+    run.add_argument("--warehouse", metavar="DIR", help="the job's published tables; by default a scratch folder")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")
 
     load = command("load", _load, "replace the star tables and reports from a complete delivery", warehouse)
@@ -194,12 +232,14 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--parquet", metavar="PATH", help="records that are already split into text columns")
     load.add_argument("--contract", metavar="FILE", help="a JSON object whose keys are further required columns")
     load.add_argument("--repair", action="store_true", help="first bring dates, ages, codes and labels into one form")
+    load.add_argument("--by-month", action="store_true", help="store the facts in monthly folders, for cheaper deltas")
     load.add_argument("--load-id", help="a name for this load; repeat it to resume the load after a stop")
 
     delta = command("delta", _delta, "add search responses to the star tables, and renew the reports", warehouse)
     pages = delta.add_mutually_exclusive_group(required=True)
     pages.add_argument("--pages", metavar="PATH", help="a Parquet table of landed pages")
     pages.add_argument("--responses", metavar="PATH", help="files that hold one JSON response each")
+    pages.add_argument("--response-lines", metavar="PATH", help="files that hold one JSON response per line")
 
     stream = command("stream", _stream, "take in the Parquet files that have arrived in a folder", warehouse)
     stream.add_argument("name", choices=STREAMS)
@@ -207,9 +247,19 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running at an interval such as '5 minutes'")
 
     command("sql", _query, "query the published tables by name", warehouse, result).add_argument("query")
+    report = command("report", _report, "answer a standing report from the published tables", warehouse, result)
+    report.add_argument("name", choices=PUBLISHED_REPORTS)
+    past = command("snapshot", _snapshot, "the current records as a past weekly run saw them", warehouse, result)
+    past.add_argument("day", type=date.fromisoformat, metavar="yyyy-MM-dd")
+    downloads = command("release", _release, "write the published analysis table as downloads", warehouse, result)
+    downloads.add_argument("--to", required=True, metavar="DIR", help="where the folder open_data is replaced")
+    nulls = command("check-nulls", _check_nulls, "count a table's rows with a null in any of some columns", warehouse)
+    nulls.add_argument("table")
+    nulls.add_argument("columns", nargs="*", metavar="column")
+    nulls.add_argument("--expected", type=int, default=0, metavar="ROWS", help="the count that passes; by default 0")
     command("audit", _audit, "check the nulls, repeats and keys of the published tables", warehouse, result)
     command("diff", _diff, "compare the star tables with the versions that they replaced", warehouse, result)
-    command("compact", _compact, "rewrite the star tables, sorted, after many small deltas", warehouse)
+    command("compact", _compact, "merge the small files that many deltas leave", warehouse)
     roll_back = command("rollback", _roll_back, "swap tables with the versions that they replaced", warehouse)
     roll_back.add_argument("tables", nargs="+", metavar="table")
     dictionary = command("dictionary", _print_dictionary, "describe the star tables")
@@ -218,13 +268,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a delivery or a request was refused, and 0 otherwise."""
+    """Run one command. The exit status is 1 if a delivery, a check or a request was refused, and 0 otherwise."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     options = _parser().parse_args(arguments)
     try:
         with temporary_scratch():
             options.action(options)
-    except (GateError, MissingColumnsError, NoSuchTableError, UsageError) as refusal:
+    except (CheckError, GateError, MissingColumnsError, NoSuchTableError, UsageError) as refusal:
         print(f"dosemart: {refusal}", file=sys.stderr)
         return 1
     return 0

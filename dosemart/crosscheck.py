@@ -9,13 +9,15 @@ from importlib.resources import files
 from dosemart.catalog import JOB_PACKAGES, Job
 
 
+def with_common_tables(statement: str) -> str:
+    common = (files("dosemart") / "sql" / "common_tables.sql").read_text(encoding="utf-8")
+    return f"{common}SELECT * FROM (\n{statement})"
+
+
 def crosscheck_sql(job: Job) -> str | None:
     """The self-contained query for a job; None if its result is random, estimated or learned."""
     package = job.__module__.rpartition(".")[0]
     if not package or not (query := files(package) / "sql" / f"{job.__name__}.sql").is_file():
         return None
     statement = query.read_text(encoding="utf-8")
-    if not package.startswith(JOB_PACKAGES):
-        return statement
-    common = (files("dosemart") / "sql" / "common_tables.sql").read_text(encoding="utf-8")
-    return f"{common}SELECT * FROM (\n{statement})"
+    return with_common_tables(statement) if package.startswith(JOB_PACKAGES) else statement

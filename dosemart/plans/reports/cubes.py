@@ -74,10 +74,12 @@ PUBLISHED_REPORTS = {
 }
 
 
-def _ungated_tables(records: DataFrame, tables: Sequence[StarTable]) -> Warehouse:
-    """Store star tables as they are. They skip the gates, so they go to a warehouse of their own."""
-    warehouse = Warehouse(records.sparkSession)
-    map_concurrently(warehouse.spark, lambda table: warehouse.replace(table.name, derive(records, table)), tables)
+def _star_tables(spark: SparkSession, data_dir: str, location: str | None, tables: Sequence[StarTable]) -> Warehouse:
+    """The warehouse at a location. Without one, a scratch warehouse of the extract's tables, which skip the gates."""
+    warehouse = Warehouse(spark, location)
+    if not location:
+        records = read_records(spark, data_dir)
+        map_concurrently(spark, lambda table: warehouse.replace(table.name, derive(records, table)), tables)
     return warehouse
 
 
@@ -118,16 +120,22 @@ def doses_by_sex_and_age(records: DataFrame) -> DataFrame:
 
 
 @job
-def institution_vaccine_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Doses by institution and vaccine name, from the stored star tables; repeated ids count repeatedly."""
+def institution_vaccine_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Doses by institution and vaccine name, from the stored star tables; repeated ids count repeatedly.
+
+    With `output_dir` these are the tables of that warehouse, which is only read.
+    """
     tables = (IMMUNIZATION, HEALTH_INSTITUTION, VACCINES)
-    return published_institution_report(_ungated_tables(read_records(spark, data_dir), tables))
+    return published_institution_report(_star_tables(spark, data_dir, output_dir, tables))
 
 
 @job
-def supplier_vaccine_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Doses by supplier and vaccine name, from the stored star tables; repeated ids count repeatedly."""
-    return published_supplier_report(_ungated_tables(read_records(spark, data_dir), (IMMUNIZATION, VACCINES)))
+def supplier_vaccine_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Doses by supplier and vaccine name, from the stored star tables; repeated ids count repeatedly.
+
+    With `output_dir` these are the tables of that warehouse, which is only read.
+    """
+    return published_supplier_report(_star_tables(spark, data_dir, output_dir, (IMMUNIZATION, VACCINES)))
 
 
 @job

@@ -9,7 +9,7 @@ from dosemart.catalog import all_jobs, summary
 from dosemart.cli import main
 from dosemart.model import CONTRACT_COLUMNS, STAR_NAMES
 from dosemart.sources.tables import PAGE_SCHEMA
-from tests.comparison import rows_of
+from tests.comparison import data_files, rows_of
 from tests.inputs import bed_hit, body, delimited, deliver, pages, record, registry_hit, write_tables
 
 
@@ -34,6 +34,45 @@ def test_a_load_and_a_delta_can_be_queried_by_table_name(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(2, "p3")]
 
 
+def test_a_backlog_of_response_lines_is_loaded_once_and_its_broken_lines_are_named(run, warehouse, tmp_path, capsys):
+    assert run("load", "--by-month", "--extract", write_file(tmp_path / "extract.csv", record())) == 0
+    # The second line is deliberately cut off.
+    lines = [body(registry_hit(patient="p2")), body(registry_hit(patient="p3"))[:-1], body(registry_hit(patient="p4"))]
+    (tmp_path / "2021-12-01.jsonl").write_text("\n".join(lines))
+    for added in (2, 0):
+        assert run("delta", "--response-lines", tmp_path / "2021-12-01.jsonl") == 0
+        printed = capsys.readouterr()
+        assert f"immunization: {added} rows added" in printed.out
+        assert "broken response 2 in" in printed.err and "2021-12-01.jsonl: not_json" in printed.err
+    assert rows_of(warehouse.read("broken_responses"), "response_no") == [(2,)]
+    assert rows_of(warehouse.read("immunization"), "jab_month") == [("2021-05",)] * 3
+    assert run("delta", "--responses", tmp_path / "2021-12-01.jsonl") == 1
+    assert "every response is broken" in capsys.readouterr().err
+
+
+def test_reports_and_null_checks_only_read_an_existing_warehouse(spark, run, warehouse, tmp_path, caplog):
+    assert run("load", "--extract", write_file(tmp_path / "extract.csv", record(), record(patient=None))) == 0
+    before = data_files(warehouse.root)
+    assert run("report", "supplier_vaccine_report", "--save", tmp_path / "one") == 0
+    assert run("run", "institution_vaccine_report", "--data", tmp_path / "none", "--save", tmp_path / "two") == 0
+    assert [rows_of(spark.read.parquet(str(tmp_path / name)), "total") for name in ("one", "two")] == [[(1,)] * 4] * 2
+    check = ["check-nulls", "staging_immunization", "paciente_id", "vacina_nome"]
+    assert (run(*check, "--expected", 1), run(*check), run(*check, "Vacina_Nome", "--expected", 1)) == (0, 1, 1)
+    assert "staging_immunization: failed; 1 rows hold a null, not 0" in caplog.text and "lacks Vacina_Nome" in caplog.text
+    assert data_files(warehouse.root) == before
+
+
+def test_snapshots_and_downloads_come_from_the_stored_tables(spark, run, tmp_path):
+    records = [record(), record(vaccine="86", imported="2021-05-10T00:00:00.000Z")]
+    data = write_tables(tmp_path / "data", vaccination_records=records)
+    assert run("run", "weekly_snapshot_backfill", "--data", data) == run("run", "analysis_table", "--data", data) == 0
+    for day, vaccines in {"2021-05-03": [], "2021-05-10": [("85",)], "2021-05-17": [("86",)]}.items():
+        assert run("snapshot", day, "--save", tmp_path / day) == 0
+        assert rows_of(spark.read.parquet(str(tmp_path / day)), "vacina_codigo") == vaccines
+    assert run("release", "--to", tmp_path / "site") == 0
+    assert list((tmp_path / "site").glob("open_data/downloads/download=MA/*.csv"))
+
+
 def test_a_reload_can_be_compared_and_rolled_back(spark, run, warehouse, tmp_path):
     (tmp_path / "weekly.args").write_text(f"load\n--extract\n{tmp_path / 'extract.csv'}\n")
     for patients in (["p1", "p2"], ["p2", "p3", "p4"]):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dosemart.catalog import job
-from dosemart.functions.rows import quoted
 from dosemart.model import CONTRACT_COLUMNS
 from dosemart.sources.beds import bed_reports
 from dosemart.sources.search import read_hits, source_struct, source_values, with_decimals_as_text

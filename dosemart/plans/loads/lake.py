@@ -51,10 +51,10 @@ def compact_months(warehouse: Warehouse, name: str = MONTHLY_FACTS, small_bytes:
     table, rewritten, most_files = facts_by_month(warehouse, name), set(), {}
     warehouse.settle(name)
     while crowded := files_by_month(warehouse, name, small_bytes).where("small_files > 1").collect():
-        months = [month[MONTH] for month in crowded]
-        planned = [month.bytes // (_REWRITTEN_FILE_FACTOR * small_bytes) for month in crowded]
-        counts = [max(min(count, most_files.get(month, count)), 1) for month, count in zip(months, planned, strict=True)]
-        most_files = {month: count - 1 for month, count in zip(months, counts, strict=True)}
+        by_size = {row[MONTH]: row.bytes // (_REWRITTEN_FILE_FACTOR * small_bytes) for row in crowded}
+        planned = {month: max(min(count, most_files.get(month, count)), 1) for month, count in by_size.items()}
+        most_files = {month: count - 1 for month, count in planned.items()}
+        months, counts = list(planned), list(planned.values())
         place = F.array_position(F.lit(months), F.col(MONTH)).cast("int") - 1
         first_file, files = F.lit(list(accumulate(counts, initial=0)))[place], F.lit(counts)[place]
         facts = warehouse.read(name).where(F.col(MONTH).isin(months))

@@ -58,7 +58,8 @@ def test_reports_and_null_checks_only_read_an_existing_warehouse(spark, run, war
     assert [rows_of(spark.read.parquet(str(tmp_path / name)), "total") for name in ("one", "two")] == [[(1,)] * 4] * 2
     check = ["check-nulls", "staging_immunization", "paciente_id", "vacina_nome"]
     assert (run(*check, "--expected", 1), run(*check), run(*check, "Vacina_Nome", "--expected", 1)) == (0, 1, 1)
-    assert "staging_immunization: failed; 1 rows hold a null, not 0" in caplog.text and "lacks Vacina_Nome" in caplog.text
+    assert "staging_immunization: failed; 1 rows hold a null, not 0" in caplog.text
+    assert "invalid; it lacks Vacina_Nome" in caplog.text
     assert data_files(warehouse.root) == before
 
 

@@ -116,7 +116,8 @@ def source_page(spark, *sources: str):
 
 def test_a_body_that_is_malformed_after_its_hits_gives_no_rows(spark):
     whole = body(bed_hit(occupied=1.5))
-    broken = [whole + '],"x":[1', whole + '],"closed":true} junk', whole.replace("1.5", "01.5"), whole.replace("1.5", "1.")]
+    broken = [whole + '],"x":[1', whole + '],"closed":true} junk']
+    broken += [whole.replace("1.5", number) for number in ("01.5", "1.")]
     assert bed_reports(pages_frame(spark, *broken)).count() == 0
 
 

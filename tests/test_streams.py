@@ -137,4 +137,5 @@ def test_a_backfill_counts_each_page_once_when_its_table_has_grown(spark, wareho
     configure({"spark.sql.shuffle.partitions": "1"})
     for size in (1, 1, 2):
         data = write_tables(tmp_path / "data", vaccination_pages=pages(*[body()] * size))
-        assert sum(row.pages for row in boards.stream_quality_monitor(spark, data, warehouse.root).collect()) == 4 * size
+        windows = boards.stream_quality_monitor(spark, data, warehouse.root).collect()
+        assert sum(window.pages for window in windows) == 4 * size

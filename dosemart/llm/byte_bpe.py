@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from dosemart.llm.arrays import as_binary, from_binary, from_lists
 from dosemart.llm.documents import map_texts, slices
-from dosemart.llm.pieces import PieceCache, cut_ids
+from dosemart.llm.pieces import TEXT_BYTES_PER_CALL, PieceCache, cut_ids
 
 # The pre-tokens of GPT-2 style vocabularies: contractions, runs of letters, digits or other signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,7 +63,7 @@ def sentencepiece_model(tokens: Sequence[bytes]) -> bytes:
     return b"".join([*pieces, _piece("<unk>", 0.0, _UNKNOWN_PIECE), _field(2, trainer), _field(3, normalizer)])
 
 
-def _merge_pre_tokens(processor: SentencePieceProcessor, pre_tokens: list[str]) -> list[bytes]:
+def _merge_pre_tokens(processor: SentencePieceProcessor, pre_tokens: list[str]) -> list[list[int]]:
     """Encode several pre-tokens in one call. An unknown character after each keeps merges from crossing."""
     data = np.frombuffer(bytes([_NEVER_IN_UTF8]).join([*map(str.encode, pre_tokens), b""]), np.uint8)
     characters = np.where(data == _NEVER_IN_UTF8, _UNKNOWN_CHARACTER, data.astype("<u2") + _FIRST_CHARACTER)
@@ -93,7 +94,8 @@ class ByteBpe:
 
         Every row is encoded on its own, whatever its other columns hold. Null and empty texts have no ids.
         """
-        return docs.withColumn("token_ids", map_texts(self._encode_texts, "array<int>", "text"))
+        token_ids = map_texts(self._encode_texts, "array<int>", "text", slice_bytes=TEXT_BYTES_PER_CALL)
+        return docs.withColumn("token_ids", token_ids)
 
     def decode(self, docs: DataFrame) -> DataFrame:
         """Add `decoded`, the bytes that `token_ids` stand for, in place of any column of that name.
@@ -109,8 +111,11 @@ class ByteBpe:
 
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         split = regex.compile(self.pattern).findall
-        pre_tokens = pa.array([split(text, concurrent=False) for text in texts.to_pylist()], pa.list_(pa.string()))
-        return self._cache.encode(*from_lists(pre_tokens))
+        pre_tokens = [
+            pa.array([split(text, concurrent=False) for text in texts[rows].to_pylist()], pa.list_(pa.string()))
+            for rows in slices(pc.binary_length(texts))
+        ]
+        return self._cache.encode(*from_lists(pa.concat_arrays(pre_tokens)))
 
     def _token_bytes(self) -> pa.Array:
         """The bytes of each id, by the inverse of the mapping that made its piece."""

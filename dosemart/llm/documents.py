@@ -34,13 +34,15 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def map_texts(kernel: Callable[..., pa.Array], returns: str, text: Column | str, *others: Column | str) -> Column:
-    """A column computed from Arrow arrays of `whole_text`s and other columns, about a megabyte at a time."""
+def map_texts(
+    kernel: Callable[..., pa.Array], returns: str, text: Column | str, *others: str, slice_bytes: int = _SLICE_BYTES
+) -> Column:
+    """A column computed from Arrow arrays of `whole_text`s and other columns, about `slice_bytes` at a time."""
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in slices(pc.binary_length(batch.field(0))):
+            for rows in slices(pc.binary_length(batch.field(0)), slice_bytes):
                 yield kernel(*batch[rows].flatten())
 
     return over_texts(F.struct(whole_text(text), *others))

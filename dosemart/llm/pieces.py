@@ -1,50 +1,45 @@
 """Encoding texts piece by piece. Most pieces of a corpus recur, so each is handed to the tokenizer only once."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from dosemart.llm.arrays import as_lists, from_binary
+from dosemart.llm.arrays import as_lists, from_lists
 
-_ID_BYTES = 4
-_PIECES_PER_CALL = 64
-_ENTRY_BYTES = 150
-_CACHE_BYTES = 160 << 20
+# Every call to the cache hashes its known pieces anew, so it should bring about this much text.
+TEXT_BYTES_PER_CALL = 6 << 20
 
+_IDS = pa.list_(pa.int32())
+_PIECES_PER_GROUP = 128
+_CACHE_BYTES = 48 << 20
 
-def cut_ids(ids: list[int], terminator: int) -> list[bytes]:
-    """The packed ids that stand before each terminator, back to the one before it."""
-    ids = np.array(ids, np.int32)
-    packed = ids.tobytes()
-    ends = (_ID_BYTES * np.flatnonzero(ids == terminator)).tolist()
-    return [packed[last + _ID_BYTES : end] for last, end in pairwise([-_ID_BYTES, *ends])]
+
+def cut_ids(ids: list[int], terminator: int) -> list[list[int]]:
+    """The ids that stand before each terminator, back to the one before it."""
+    next_id = iter(ids).__next__
+    return [list(iter(next_id, terminator)) for _ in range(ids.count(terminator))]
 
 
 class PieceCache:
-    """Remembers what `encode_new` gives for a list of pieces: the ids of each, packed as 32-bit integers.
+    """Remembers what `encode_new` gives for a list of pieces: the ids of each.
 
     When it is full it starts afresh, which costs time but changes no result.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_new: Callable[[list[str]], list[list[int]]]):
         self._encode_new = encode_new
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, offsets: np.ndarray, pieces: pa.StringArray) -> pa.ListArray:
         """The ids of each text; text i consists of the pieces from `offsets[i]` up to `offsets[i + 1]`."""
-        if self._bytes > _CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        known, numbered = self._known, pieces.dictionary_encode()
-        different = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [piece for piece in different if piece not in known]
-        for first in range(0, len(new), _PIECES_PER_CALL):
-            group = new[first : first + _PIECES_PER_CALL]
-            encoded = self._encode_new(group)
-            known.update(zip(group, encoded, strict=True))
-            self._bytes += _ENTRY_BYTES * len(group) + 2 * sum(map(len, encoded))
-        packed = pa.array([known[piece] for piece in different], pa.large_binary()).take(numbered.indices)
-        byte_offsets, data = from_binary(packed)
-        return as_lists(byte_offsets[offsets] // _ID_BYTES, data.view(np.int32))
+        known = len(self._pieces) if self._pieces.nbytes + self._ids.nbytes < _CACHE_BYTES else 0
+        # A dictionary numbers its values as they first appear, so the known pieces keep their numbers.
+        numbered = pa.concat_arrays([self._pieces[:known], pieces]).dictionary_encode()
+        self._pieces = numbered.dictionary
+        new = self._pieces[known:].to_numpy(zero_copy_only=False).tolist()
+        groups = (new[first : first + _PIECES_PER_GROUP] for first in range(0, len(new), _PIECES_PER_GROUP))
+        new_ids = [pa.array(self._encode_new(group), _IDS) for group in groups]
+        self._ids = pa.concat_arrays([self._ids[:known], *new_ids])
+        id_offsets, ids = from_lists(self._ids.take(numbered.indices[known:]))
+        return as_lists(id_offsets[offsets], ids)

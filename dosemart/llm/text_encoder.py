@@ -67,17 +67,27 @@ class TextEncoder:
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         return "|".join([r"\pM", *(rf"(?i:\Q{content}\E)" for content in added)])
 
+    @cached_property
+    def _terminator(self) -> list[int]:
+        return self._ids(_TERMINATOR)
+
     @cached_property
     def _cache(self) -> PieceCache:
         return PieceCache(self._encode_words)
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """A word of a-z needs neither normalising nor splitting, so it goes straight to the tokenizer's model."""
+        others = [word for word in words if not (word.isascii() and word.isalpha() and word.islower())]
+        encoded = dict(zip(others, self._encode_together(others), strict=True))
+        tokenize = self._tokenizer.model.tokenize
+        return [encoded[word] if word in encoded else [token.id for token in tokenize(word)] for word in words]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_together(self, words: list[str]) -> list[list[int]]:
         """Encode several words in one call, unless the terminator after each is not the only one of its kind."""
         ids = self._ids(f" {_TERMINATOR} ".join([*words, ""]))
-        terminator = self._ids(_TERMINATOR)
-        if len(terminator) == 1 and len(encoded := cut_ids(ids, terminator[0])) == len(words):
+        if len(self._terminator) == 1 and len(encoded := cut_ids(ids, *self._terminator)) == len(words):
             return encoded
-        return [np.array(self._ids(word), np.int32).tobytes() for word in words]
+        return [self._ids(word) for word in words]

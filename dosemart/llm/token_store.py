@@ -33,6 +33,7 @@ from dosemart.llm import perfect_hash
 from dosemart.llm.arrays import GOLDEN, as_binary, from_lists, mix, offsets_of
 from dosemart.llm.documents import slices, whole_text
 from dosemart.llm.id_ranges import IdRanges
+from dosemart.llm.pieces import TEXT_BYTES_PER_CALL
 from dosemart.llm.text_encoder import TextEncoder
 from dosemart.storage.files import FileSystem
 
@@ -170,8 +171,8 @@ class TokenStore:
         return keys.withColumn("part", part("doc_id", "occurrence")).groupBy("part")
 
     def _path(self, name: str) -> tuple[pyarrow.fs.FileSystem, str]:
-        uri = f"file://{self.location}" if self.location.startswith("/") else self.location.replace("s3a://", "s3://", 1)
-        return pyarrow.fs.FileSystem.from_uri(quote(f"{uri}/{name}", safe="/:@"))
+        uri = f"file://{self.location}" if self.location.startswith("/") else self.location
+        return pyarrow.fs.FileSystem.from_uri(quote(f"{uri}/{name}", safe="/:@").replace("s3a://", "s3://", 1))
 
     def _reading(self, name: str) -> pa.NativeFile:
         files, path = self._path(name)
@@ -187,7 +188,9 @@ class TokenStore:
     def _write_shard(
         self, batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int
     ) -> Iterator[pa.RecordBatch]:
-        parts = (batch[rows] for batch in batches for rows in slices(pc.binary_length(batch["text"])))
+        parts = (
+            batch[rows] for batch in batches for rows in slices(pc.binary_length(batch["text"]), TEXT_BYTES_PER_CALL)
+        )
         for shard, of_shard in groupby(parts, lambda part: part["shard"][0].as_py()):
             written, seen = 0, Counter()
             with self._writing(_SHARD.format(shard)) as file:

@@ -105,6 +105,6 @@ class _TreeBuilder(HTMLParser):
 def parse_html(html: str) -> Element:
     """The body of a page, with character references decoded. What the head holds becomes part of it."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(html.removeprefix("\ufeff"))
     builder.close()
     return builder.body

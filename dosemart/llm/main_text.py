@@ -7,13 +7,14 @@ what the markup itself declares to be page furniture is cut out first.
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dosemart.llm.documents import map_texts
-from dosemart.llm.html_tree import BLOCKS, LISTS, REGIONS, Element, parse_html
+from dosemart.llm.html_tree import BLOCKS, HEADINGS, LISTS, REGIONS, Element, parse_html
 
 # Elements that show no running text; and the elements, ARIA roles and class or id words of page furniture.
 _UNSEEN_TAGS = frozenset(
@@ -31,6 +32,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply respond responses".split())
 
+_COMMENT_HEADING = re.compile(r"(?i)[\W\d]*(reader comments|comments?|replies|leave a (comment|reply))[\W\d]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -120,10 +122,17 @@ def _name_words(element: Element) -> set[str]:
     return {word.lower() for word in _NAME_WORD.findall(names)}
 
 
+def _is_headed_as_comments(element: Element) -> bool:
+    headings = (child for child in element.children[:1] if child.tag in HEADINGS)
+    return element.tag in REGIONS and any(_COMMENT_HEADING.fullmatch(_text_of([heading])) for heading in headings)
+
+
 def _is_furniture(element: Element, below: Measures, page: Measures) -> bool:
     words = _name_words(element) if element.attributes else set()
-    if below.has_main or (words & _COMMENT_WORDS and not below.has_headline):
-        return not below.has_main
+    if below.has_main:
+        return False
+    if not below.has_headline and (words & _COMMENT_WORDS or _is_headed_as_comments(element)):
+        return True
     plain_characters = below.characters - below.link_characters
     has_most_text = 2 * plain_characters > page.characters - page.link_characters
     # Whatever it is called, this is a wrapper around the article.
@@ -139,27 +148,41 @@ def _is_furniture(element: Element, below: Measures, page: Measures) -> bool:
     return is_group and is_linked and not has_most_text
 
 
-def _cut_out(body: Element, is_unwanted) -> None:
+def _cut_out(body: Element, is_unwanted: Callable[[Element], bool]) -> None:
     for element in body.walk():
         for place, part in enumerate(element.content):
             if not isinstance(part, str) and is_unwanted(part):
                 element.content[place] = " " if part.tag in BLOCKS else ""
 
 
-def _article_regions(body: Element, measures: dict[Element, Measures]) -> list[Element]:
-    """The region with the greatest density sum, and those that belong with it, in page order."""
+def _continues(region: Element, other: Element) -> bool:
+    """Whether an element beside a region is a section of the same kind, or loose text in their common wrapper."""
+    if other.parent is None or other.parent is not region.parent:
+        return False
+    if other.tag not in REGIONS:
+        return other.parent.tag != "body"
+    kind = region.attributes.get("class")
+    return (other.tag, other.attributes.get("class")) == (region.tag, kind) and bool(kind or region.tag == "section")
+
+
+def _densest_region(measures: dict[Element, Measures]) -> Element:
+    """The region with the greatest density sum, widened to the article element around it if there is one.
+
+    Where article elements hold a headline, only they compete.
+    """
     regions = [element for element in measures if element.tag in REGIONS]
-    densest = max(regions, key=lambda region: measures[region].density_sum)
-    declared = next((outer for outer in densest.path() if outer.tag == "article"), None)
     titled = [region for region in regions if region.tag == "article" and measures[region].has_headline]
-    if titled and declared not in titled:
-        declared = max(titled, key=lambda region: measures[region].density_sum)
-    if declared:
-        return [declared]
+    densest = max(titled or regions, key=lambda region: measures[region].density_sum)
+    return next((outer for outer in densest.path() if outer.tag == "article"), densest)
+
+
+def _article_regions(measures: dict[Element, Measures]) -> list[Element]:
+    """The densest region and those that belong with it, in page order."""
+    densest = _densest_region(measures)
     # The article itself is reached through the thinnest element of its path, so nothing thinner leads to more of it.
     threshold = min(measures[outer].density for outer in densest.path())
     enough = _FURTHER_REGION_SHARE * measures[densest].density_sum
-    scope = next(outer for outer in densest.path() if outer.tag in ("main", "body"))
+    scope = next(outer for outer in densest.path() if outer.tag in ("article", "main", "body"))
     around = set(densest.path()) - {densest}
 
     def is_dense(element: Element) -> bool:
@@ -169,7 +192,8 @@ def _article_regions(body: Element, measures: dict[Element, Measures]) -> list[E
         if element.tag == "h1":
             return element.parent in around
         is_rich = element.tag in REGIONS and measures[element].density_sum >= enough
-        return element is densest or (is_rich and is_dense(element) and element not in around)
+        is_further = is_rich and is_dense(element) and element not in around
+        return element is densest or is_further or _continues(densest, element)
 
     return list(filter(belongs, scope.walk(lambda element: is_dense(element) and not belongs(element))))
 
@@ -198,7 +222,7 @@ def main_text(html: str) -> str:
     if measures[body].characters == measures[body].link_characters:
         return ""
     _add_densities(measures, page.link_characters / page.characters)
-    return _text_of(_article_regions(body, measures))
+    return _text_of(_article_regions(measures))
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:

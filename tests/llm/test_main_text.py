@@ -10,6 +10,7 @@ from tests.llm.corpus import documents, odd_documents, prose
 FIRST, SECOND, OTHER = prose(1, 60), prose(2, 40), prose(3, 12)
 BODY = f"<p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 ARTICLE = f"Title {FIRST} Yes. {SECOND}"
+SCRAPS = "<p>|</p>|<div>|</div>|<td>|<h1>|<article>|<main>|<a href>|<![|<!--|<|&#|x".split("|")
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(8))
 
 
@@ -25,6 +26,7 @@ def test_links_and_tags_lower_the_density():
         f"<div><ul>{LINKS}</ul></div><div>{OTHER}</div><div><h1>Title</h1>{BODY}</div><div>All rights kept</div>",
         f"<div><h1>Title</h1><div>{BODY}</div></div><div><div>{OTHER}</div><ul>{LINKS}</ul></div>",
         f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{BODY}<td>{OTHER}</table>",
+        f"<p>{OTHER}</p><div><h1>Title</h1><section><p>{FIRST}</section><section><p>Yes.</section><p>{SECOND}</div>",
     ],
 )
 def test_density_alone_finds_the_article_in_pages_without_telling_markup(page):
@@ -44,6 +46,7 @@ def test_an_article_in_two_dense_regions_is_kept_whole():
         f'<div class="cookie-notice">{OTHER}</div><div id="sideBar ad">{BODY}</div>',
         f"<form><label>{OTHER}</label><input><button>Send</button></form>",
         f'<section id="comments"><article>{BODY * 5}</article></section>',
+        f"<div><h3>12 Comments</h3>{BODY * 5}</div>",
         f'<script>var end = "</p>";</script><style>p {{}}</style><!-- {OTHER} --><div hidden>{BODY * 3}</div>',
     ],
 )
@@ -64,7 +67,7 @@ def test_a_wrapper_around_the_article_is_no_furniture(wrapper):
 
 
 def test_references_white_space_and_unclosed_tags():
-    page = '<article><p><b>A &amp;\n\t B<br>c&#233;<i>d</i><p>&lt;e&gt;&nbsp; <a href="/">f</a><ul><li>g<li>h</article>i'
+    page = '<article><p><b>A &amp;\n\t B<br>c&#233;<i>d</i><p>&lt;e&gt;&nbsp; <a href=/>f</a><ul><li>g<li>h</article>i'
     assert main_text(page) == "A & B céd <e> f g h"
 
 
@@ -79,7 +82,7 @@ def test_deep_and_long_pages_are_read_whole():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <td> <h1> <article> <main> <![ <!-- < &# x".split() + ["<a href>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

@@ -24,7 +24,7 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def is_held_out() -> Column:
-    """True for a fixed fifth of all ids, and for null. Models do not learn from these, so they can be judged on them."""
+    """True for a fixed fifth of all ids, and for null. Models do not learn from these, but are tested on them."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0, F.lit(True))
 
 

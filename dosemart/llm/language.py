@@ -6,12 +6,13 @@ loss-weighted decoding of Escalera, Pujol and Radeva, "On the Decoding Process i
 Error-Correcting Output Codes" (2010): a bit counts for a language as far as it was right for it in training.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosemart.llm.arrays import as_lists, as_struct, offsets_of, seeds
@@ -27,6 +28,7 @@ _LONGEST_GRAM = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SMOOTHING = 0.1 / _BUCKETS
 
+_MAX_LANGUAGES = 1000
 _MAX_BITS = 31
 _CODE_TRIALS = 64
 _LANGUAGES_IN_MEMORY = 16
@@ -67,11 +69,11 @@ def _gram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, buckets
 
 
-def _count_grams(batches):
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum up a task's n-grams per language, so that only counts are shuffled."""
     counts = {}
 
-    def flush():
+    def flush() -> Iterator[pa.RecordBatch]:
         while counts:
             language, of_bucket = counts.popitem()
             buckets = np.flatnonzero(of_bucket)
@@ -102,13 +104,16 @@ class LanguageIdentifier:
     def fit(cls, examples: DataFrame) -> "LanguageIdentifier":
         """Learn from all rows that have a `lang` and a letter in their `text`; repeated rows count each time.
 
-        Only sums reach the application. They take at most 32 MB however large the corpus is.
+        Only sums reach the application. They take at most 32 MB however large the corpus is. Over a
+        thousand different languages are refused as a mistake.
         """
         examples = examples.select("lang", whole_text("text").alias("text"))
         examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         partial_counts = examples.mapInArrow(_count_grams, "lang string, bucket bigint, grams bigint")
         with stored(partial_counts.groupBy("lang", "bucket").agg(F.sum("grams").alias("grams"))) as counts:
-            totals = dict(sorted(counts.groupBy("lang").sum("grams").collect()))
+            totals = dict(sorted(counts.groupBy("lang").sum("grams").take(_MAX_LANGUAGES + 1)))
+            if len(totals) > _MAX_LANGUAGES:
+                raise ValueError(f"lang has over {_MAX_LANGUAGES} different values; is it a column of languages?")
             code = codewords(len(totals))
             model = cls(tuple(totals), code, _bit_weights(counts, totals, code), np.ones(code.shape))
         return replace(model, reliability=model._measure_reliability(examples))
@@ -181,7 +186,7 @@ def _bit_weights(counts: DataFrame, totals: dict[str, int], code: np.ndarray) ->
     rows = zip(totals, totals.values(), code.tolist(), strict=True)
     languages = literal_frame(counts.sparkSession, rows, "lang string, total bigint, codeword array<int>")
 
-    def frequency(bit: int, sign: int):
+    def frequency(bit: int, sign: int) -> Column:
         on_side = F.when(F.col("codeword")[bit] == sign, F.col("grams") / F.col("total")).otherwise(0)
         return F.sum(on_side) / int((code[:, bit] == sign).sum()) + _SMOOTHING
 

@@ -55,7 +55,8 @@ class LineDeduplicator:
         lines = self._repeated_lines(docs)
         intervals = lcp_intervals(suffix_array(lines.select("position", "end", "symbol")), self.min_lines)
         long_lines = lines.where("is_long").selectExpr("*", "-1 - symbol AS interval", "1L AS lcp")
-        starts = store(lines.join(intervals, "position").unionByName(long_lines).select(*KEY, "line", "interval", "lcp"))
+        starts = lines.join(intervals, "position").unionByName(long_lines)
+        starts = store(starts.select(*KEY, "line", "interval", "lcp"))
         runs = starts.groupBy("interval").agg(
             F.count("*").alias("copies"), F.min("lcp").alias("length"), F.min(corpus_order("line")).alias("first")
         )

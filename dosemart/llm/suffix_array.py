@@ -9,14 +9,14 @@ Every pass is written to the shared folder. No step gathers equal suffixes in on
 from collections.abc import Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dosemart.operators.frames import union_all
 from dosemart.storage.scratch import store, stored
 
 
-def _in_sequence():
+def _in_sequence() -> WindowSpec:
     return Window.partitionBy("end").orderBy("position")
 
 
@@ -88,7 +88,8 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     A suffix stops at the end of its sequence. Of equal suffixes, the one at the greater position comes first.
     """
     row_count = symbols.count()
-    unsorted = symbols.selectExpr("position", "end", "0L AS rank", "true AS tied", "0L AS matched", "symbol AS follower")
+    all_tied = ("0L AS rank", "true AS tied", "0L AS matched")
+    unsorted = symbols.selectExpr("position", "end", *all_tied, "symbol AS follower")
     compared, finished = 0, []
     with ExitStack() as passes:
         while True:

@@ -29,7 +29,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (901, ""),
         (902, " \n\t \n"),
         (903, "?! 123"),
-        (904, "Ünïcödé 漢字 🙂 J̌ a b \x00 it's <|endoftext|> <|EndOfText|> ^ x.\r\n"),
+        (904, "Ünïcödé 漢字 🙂 J\u030c a b \x00 it's <|endoftext|> <|EndOfText|> ^ x.\r\n"),
         (905, "\n".join(prose(1000 + line, 100) for line in range(1500))),
         (906, "z" * 50_000),
         (907, twice),

@@ -45,7 +45,7 @@ def test_null_ids_and_cut_characters_decode_to_bytes(spark, tokenizer):
 def test_bytes_that_are_not_utf8_become_the_replacement_character(spark, tokenizer):
     # Deliberately corrupted text, made up for this test.
     damaged = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
-    assert tokenizer.decode(tokenizer.encode(damaged)).first().decoded == "a�b".encode()
+    assert tokenizer.decode(tokenizer.encode(damaged)).first().decoded == "a\ufffdb".encode()
 
 
 @pytest.mark.parametrize("content, complaint", [("YQ== 1\n", "without gaps"), ("YQ== 0\n", "256 bytes")])

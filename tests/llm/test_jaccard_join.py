@@ -47,4 +47,5 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     docs = documents(spark, odd_documents())
     kept = JaccardJoin().keep_first(docs)
     assert kept.dtypes == docs.dtypes
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([-5, 903, 904, 905, 906, 907, 908, 908, None, 2**62])
+    firsts = [-5, 903, 904, 905, 906, 907, 908, 908, None, 2**62]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(firsts)

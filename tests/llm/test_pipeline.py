@@ -43,7 +43,8 @@ def test_every_stage_takes_effect_and_clean_documents_pass_whole(spark, corpus):
     rows = ByteBpe.from_rank_file(tokenizer_path(BYTE_BPE_FILE)).decode(tokens).collect()
     odd = [odd_documents()[place] for place in (0, 3, 4, 5, 6, 7, 9, 10, 11, 14)]
     expected = [*CLEAN, PLANTED[1], (102, prose(102, 20)), PLANTED[4], *odd]
-    assert Counter((row.doc_id, row.decoded.decode()) for row in rows) == Counter((key, text or "") for key, text in expected)
+    decoded = Counter((row.doc_id, row.decoded.decode()) for row in rows)
+    assert decoded == Counter((key, text or "") for key, text in expected)
     assert all(row.decodes_to_text and row.n_tokens == len(row.token_ids) for row in rows)
 
 

@@ -16,6 +16,7 @@ from dosemart.llm.token_store import TokenStore
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, odd_documents, prose
 
+SIGNS = [*"aJsÉΣ.,' \n^1\u030c \x1f", "<|endoftext|>", "<|ENDOFTEXT|>"]
 ROWS = [*((3 * seed % 100, prose(seed, seed % 7)) for seed in range(100)), *odd_documents()]
 
 
@@ -51,7 +52,7 @@ def test_the_hash_is_minimal_and_perfect(count):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.lists(st.sampled_from([*"aJsÉΣ.,' \n^1̌ \x1f", "<|endoftext|>", "<|ENDOFTEXT|>"])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(SIGNS)).map("".join)))
 def test_encoding_by_word_gives_the_ids_of_whole_texts(encoder, library_ids, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library_ids, texts))
 

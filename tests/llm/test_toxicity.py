@@ -33,7 +33,8 @@ def fit(spark, rows=EXAMPLES, labels=LABELS, **settings):
 
 @pytest.fixture(scope="module")
 def scorer(spark):
-    return fit(spark, [*EXAMPLES, *odd_documents()], [*LABELS, (0, 0), (-5, 0), (907, 0), (908, 0), (901, None), (None, 1)])
+    odd_labels = [(0, 0), (-5, 0), (907, 0), (908, 0), (901, None), (None, 1)]
+    return fit(spark, [*EXAMPLES, *odd_documents()], [*LABELS, *odd_labels])
 
 
 @pytest.mark.parametrize("indexed, block_size", [(0, 8), (3, 8), (700, 1), (700, 8), (700, 1000)])

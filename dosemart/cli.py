@@ -6,6 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -271,8 +272,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a delivery, a check or a request was refused, and 0 otherwise."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     options = _parser().parse_args(arguments)
+    needs_spark = options.action not in (_list_jobs, _print_dictionary)
     try:
-        with temporary_scratch():
+        with temporary_scratch(build_session(options.master)) if needs_spark else nullcontext():
             options.action(options)
     except (CheckError, GateError, MissingColumnsError, NoSuchTableError, UsageError) as refusal:
         print(f"dosemart: {refusal}", file=sys.stderr)

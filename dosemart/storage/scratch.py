@@ -4,7 +4,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +11,8 @@ from dosemart.storage.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_temporary_folders: ContextVar[set["ScratchFolder"]] = ContextVar("temporary_folders")
+# The folder of the current `temporary_scratch` block. As a local property it passes on to helper threads only.
+_BLOCK_PROPERTY = "dosemart.scratch.block"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,9 +32,8 @@ class ScratchFolder:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
-        self._path = f"{shared_folder(spark).rstrip('/')}/dosemart-{purpose}-{uuid.uuid4().hex}"
-        self._companions = _temporary_folders.get(set())
-        self._companions.add(self)
+        parent = spark.sparkContext.getLocalProperty(_BLOCK_PROPERTY) or shared_folder(spark)
+        self._path = f"{parent.rstrip('/')}/dosemart-{purpose}-{uuid.uuid4().hex}"
 
     @property
     def path(self) -> str:
@@ -47,23 +46,22 @@ class ScratchFolder:
 
     def remove(self) -> None:
         FileSystem(self._spark, self._path).remove(self._path)
-        self._companions.discard(self)
 
 
 @contextmanager
-def temporary_scratch() -> Iterator[None]:
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders that are made within the block. Results must be saved before it ends.
 
     After a failure they stay, so that it can be studied. Folders of unrelated threads are left alone.
     """
-    made = set()
-    token = _temporary_folders.set(made)
+    context, block = spark.sparkContext, ScratchFolder(spark, "block")
+    outer = context.getLocalProperty(_BLOCK_PROPERTY)
+    context.setLocalProperty(_BLOCK_PROPERTY, block.path)
     try:
         yield
     finally:
-        _temporary_folders.reset(token)
-    for folder in list(made):
-        folder.remove()
+        context.setLocalProperty(_BLOCK_PROPERTY, outer)
+    block.remove()
 
 
 def store(rows: DataFrame) -> DataFrame:

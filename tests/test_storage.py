@@ -101,14 +101,14 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path,
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", SHARED_FOLDER_SETTING: str(tmp_path)})
     earlier = ScratchFolder(spark, "earlier")
     earlier.store(spark.range(1))
-    with temporary_scratch():
+    with temporary_scratch(spark):
         ScratchFolder(spark, "later").store(spark.range(1))
         assert len(list(tmp_path.iterdir())) == 2
     assert list(tmp_path.iterdir()) == [Path(earlier.path)]
 
 
 def test_temporary_scratch_covers_its_own_helpers_but_no_unrelated_thread(spark, warehouse):
-    with temporary_scratch(), ThreadPoolExecutor(1) as unrelated:
+    with temporary_scratch(spark), ThreadPoolExecutor(1) as unrelated:
         own = map_concurrently(spark, store, [spark.range(1), spark.range(2)])
         other = unrelated.submit(store, spark.range(3)).result()
     assert [warehouse.files.exists(rows.inputFiles()[0]) for rows in (*own, other)] == [False, False, True]

@@ -3,9 +3,9 @@
 Nothing else in the library depends on this subpackage.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# The code that tasks run travels with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import dosemart
+
+# The code that tasks run travels with them, so executors need not have this library installed.
+cloudpickle.register_pickle_by_value(dosemart)

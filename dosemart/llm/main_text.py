@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from dosemart.llm.documents import map_texts
 from dosemart.llm.html_tree import BLOCKS, HEADINGS, LISTS, REGIONS, Element, parse_html
 
-# Elements that show no running text; and the elements, ARIA roles and class or id words of page furniture.
+# Elements that show no running text; the elements and ARIA roles of page furniture; and telling class or id words.
 _UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noembed noframes noscript object script select style svg template textarea title "
     "video".split()
@@ -31,6 +31,7 @@ _FURNITURE_WORDS = frozenset(
     "related share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply respond responses".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _COMMENT_HEADING = re.compile(r"(?i)[\W\d]*(reader comments|comments?|replies|leave a (comment|reply))[\W\d]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -39,7 +40,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 # A region or list is a menu if links hold this share of its text.
 _MENU_LINK_SHARE = 0.7
-# A further region belongs to the article if its density sum is this share of the greatest.
+# Unless the densest region has the headline, a further one belongs with it if its density sum is this share of it.
 _FURTHER_REGION_SHARE = 0.5
 
 
@@ -127,6 +128,18 @@ def _is_headed_as_comments(element: Element) -> bool:
     return element.tag in REGIONS and any(_COMMENT_HEADING.fullmatch(_text_of([heading])) for heading in headings)
 
 
+def _is_article_header(header: Element, below: Measures) -> bool:
+    """Whether a header opens an article rather than the page."""
+    if any(outer.tag in ("article", "main") for outer in header.path()):
+        return True
+    if not below.has_headline:
+        return False
+    wrapper = header.parent
+    is_named_so = bool((_name_words(header) | _name_words(wrapper)) & _ARTICLE_WORDS)
+    opens_paragraphs = wrapper.tag != "body" and any(child.tag == "p" for child in wrapper.children)
+    return is_named_so or opens_paragraphs
+
+
 def _is_furniture(element: Element, below: Measures, page: Measures) -> bool:
     words = _name_words(element) if element.attributes else set()
     if below.has_main:
@@ -139,8 +152,7 @@ def _is_furniture(element: Element, below: Measures, page: Measures) -> bool:
     if below.has_headline + below.has_article + has_most_text >= 2 and element.tag not in ("aside", "nav"):
         return False
     if element.tag == "header" or "header" in words:
-        is_title = below.has_headline and not words.isdisjoint(("article", "entry", "post"))
-        return not is_title and not any(outer.tag in ("article", "main") for outer in element.path())
+        return not _is_article_header(element, below)
     if element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
         return True
     is_group = element.tag in REGIONS or element.tag in LISTS
@@ -181,7 +193,7 @@ def _article_regions(measures: dict[Element, Measures]) -> list[Element]:
     densest = _densest_region(measures)
     # The article itself is reached through the thinnest element of its path, so nothing thinner leads to more of it.
     threshold = min(measures[outer].density for outer in densest.path())
-    enough = _FURTHER_REGION_SHARE * measures[densest].density_sum
+    enough = math.inf if measures[densest].has_headline else _FURTHER_REGION_SHARE * measures[densest].density_sum
     scope = next(outer for outer in densest.path() if outer.tag in ("article", "main", "body"))
     around = set(densest.path()) - {densest}
 

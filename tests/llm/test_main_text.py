@@ -26,6 +26,7 @@ def test_links_and_tags_lower_the_density():
         f"<div><ul>{LINKS}</ul></div><div>{OTHER}</div><div><h1>Title</h1>{BODY}</div><div>All rights kept</div>",
         f"<div><h1>Title</h1><div>{BODY}</div></div><div><div>{OTHER}</div><ul>{LINKS}</ul></div>",
         f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{BODY}<td>{OTHER}</table>",
+        f"<div><h1>Title</h1>{BODY}</div><div><ul>{LINKS}</ul><p>{prose(4, 80)}</p></div>",
         f"<p>{OTHER}</p><div><h1>Title</h1><section><p>{FIRST}</section><section><p>Yes.</section><p>{SECOND}</div>",
     ],
 )
@@ -59,6 +60,7 @@ def test_furniture_is_left_out_however_long_it_is(furniture, tag):
 def test_furniture_inside_the_article_goes_but_its_own_header_stays():
     inside = f'<div class="ad">{OTHER}</div><ul>{LINKS}</ul><div class="comments">{BODY}</div>'
     assert main_text(f"<article><header><h1>Title</h1></header><div>{BODY}</div>{inside}</article>") == ARTICLE
+    assert main_text(f"<div><header><h1>Title</h1></header>{BODY}{inside}</div>") == ARTICLE
 
 
 @pytest.mark.parametrize("wrapper", ["form", 'div class="sidebar-layout"', 'div class="has-comments"'])

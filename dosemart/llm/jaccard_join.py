@@ -26,6 +26,7 @@ from dosemart.operators.graph import connected_components
 from dosemart.storage.scratch import store, stored
 
 _BLOCK_SHINGLES = 1 << 19
+_BLOCKS_PER_LANE = 8
 _SHINGLES_PER_PRODUCT = 4096
 _ROUNDING = 1e-9
 
@@ -124,7 +125,7 @@ class JaccardJoin:
         buckets = postings.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("least"))
         with stored(join_groups(postings, buckets.where("size > 1"), ["bucket"])) as collisions:
             candidates = self._deal_into_blocks(texts, collisions)
-            meetings = store(_meetings(collisions.join(candidates, "node")))
+            meetings = store(_meetings(collisions.join(candidates, "node"), _BLOCKS_PER_LANE * self.block_texts))
         wanted = candidates.select("first.doc_id", "first.text_hash", "node")
         fetched = with_findings(docs.select("doc_id", "text"), wanted, "inner")
         return (
@@ -161,12 +162,17 @@ class JaccardJoin:
         return pa.table({"node": nodes, "links": links, "parent": nodes[_least_reachable(is_linked)]}).filter(links > 0)
 
 
-def _meetings(collisions: DataFrame) -> DataFrame:
-    """Rows of (node, other): each block, its own included, in which a text has a bucket mate."""
-    parts = collisions.groupBy("bucket", "block").agg(F.collect_list("node").alias("nodes"))
-    others = collisions.select("bucket", F.col("block").alias("other")).distinct()
+def _meetings(collisions: DataFrame, texts_per_lane: int) -> DataFrame:
+    """Rows of (node, other): each block, its own included, in which a text has a bucket mate.
+
+    The blocks of a large bucket are spread over lanes, so that no task has to match up all of them.
+    """
+    lanes = F.ceil(F.col("size") / texts_per_lane)
+    own_lane, every_lane = F.pmod("block", lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
+    parts = collisions.groupBy("bucket", own_lane.alias("lane"), "block").agg(F.collect_list("node").alias("nodes"))
+    blocks = collisions.select("bucket", "size", F.col("block").alias("other")).distinct()
     return (
-        parts.join(others, "bucket")
+        parts.join(blocks.select("bucket", every_lane.alias("lane"), "other"), ["bucket", "lane"])
         .where("block <> other OR size(nodes) > 1")
         .groupBy("block", "other")
         .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))

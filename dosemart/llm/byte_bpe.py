@@ -14,7 +14,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,15 +106,14 @@ class ByteBpe:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(partial(_merge_pre_tokens, SentencePieceProcessor(model_proto=self.model)))
+        return PieceCache(self._pre_tokens, partial(_merge_pre_tokens, SentencePieceProcessor(model_proto=self.model)))
 
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        return self._cache.encode(texts)
+
+    def _pre_tokens(self, texts: pa.Array) -> pa.ListArray:
         split = regex.compile(self.pattern).findall
-        pre_tokens = [
-            pa.array([split(text, concurrent=False) for text in texts[rows].to_pylist()], pa.list_(pa.string()))
-            for rows in slices(pc.binary_length(texts))
-        ]
-        return self._cache.encode(*from_lists(pa.concat_arrays(pre_tokens)))
+        return pa.array([split(text, concurrent=False) for text in texts.to_pylist()], pa.list_(pa.string()))
 
     def _token_bytes(self) -> pa.Array:
         """The bytes of each id, by the inverse of the mapping that made its piece."""

@@ -2,17 +2,18 @@
 
 from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from dosemart.llm.arrays import as_lists, from_lists
+from dosemart.llm.documents import slices
 
 # Every call to the cache hashes its known pieces anew, so it should bring about this much text.
-TEXT_BYTES_PER_CALL = 6 << 20
+TEXT_BYTES_PER_CALL = 4 << 20
 
 _IDS = pa.list_(pa.int32())
 _PIECES_PER_GROUP = 128
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 24 << 20
 
 
 def cut_ids(ids: list[int], terminator: int) -> list[list[int]]:
@@ -22,17 +23,21 @@ def cut_ids(ids: list[int], terminator: int) -> list[list[int]]:
 
 
 class PieceCache:
-    """Remembers what `encode_new` gives for a list of pieces: the ids of each.
+    """Cuts texts into lists of pieces by `split`, and remembers what `encode_new` gives for pieces: the ids of each.
 
     When it is full it starts afresh, which costs time but changes no result.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[list[int]]]):
-        self._encode_new = encode_new
+    def __init__(self, split: Callable[[pa.Array], pa.ListArray], encode_new: Callable[[list[str]], list[list[int]]]):
+        self._split, self._encode_new = split, encode_new
         self._pieces, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
-    def encode(self, offsets: np.ndarray, pieces: pa.StringArray) -> pa.ListArray:
-        """The ids of each text; text i consists of the pieces from `offsets[i]` up to `offsets[i + 1]`."""
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        # Arrow would otherwise hold on to the outgrown copies of the cache.
+        pa.default_memory_pool().release_unused()
+        parts = list(slices(pc.binary_length(texts))) or [slice(0)]
+        offsets, pieces = from_lists(pa.concat_arrays([self._split(texts[rows]) for rows in parts]))
         known = len(self._pieces) if self._pieces.nbytes + self._ids.nbytes < _CACHE_BYTES else 0
         # A dictionary numbers its values as they first appear, so the known pieces keep their numbers.
         numbered = pa.concat_arrays([self._pieces[:known], pieces]).dictionary_encode()

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from dosemart.llm.arrays import as_binary, from_binary
+from dosemart.llm.arrays import as_binary, as_lists, from_binary
 from dosemart.llm.pieces import PieceCache, cut_ids
 from dosemart.llm.words import WHITE_SPACE, Words
 
@@ -50,9 +50,7 @@ class TextEncoder:
         """The ids of each text; none of them may be null."""
         if not self.by_word:
             return pa.array([self._ids(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
-        folded = pc.if_else(pc.match_substring_regex(texts, self._case_matters), texts, _folded(texts))
-        words = Words.split(folded, WHITE_SPACE)
-        return self._cache.encode(words.offsets, words.strings())
+        return self._cache.encode(texts)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -73,7 +71,12 @@ class TextEncoder:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_words)
+        return PieceCache(self._words, self._encode_words)
+
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        folded = pc.if_else(pc.match_substring_regex(texts, self._case_matters), texts, _folded(texts))
+        words = Words.split(folded, WHITE_SPACE)
+        return as_lists(words.offsets, words.strings())
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

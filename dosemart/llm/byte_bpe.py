@@ -15,12 +15,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from dosemart.llm.arrays import as_binary, from_binary, from_lists
-from dosemart.llm.documents import map_texts, slices
+from dosemart.llm.arrays import as_binary, as_struct, from_binary, from_lists
+from dosemart.llm.documents import map_texts, slices, with_fields
 from dosemart.llm.pieces import TEXT_BYTES_PER_CALL, PieceCache, cut_ids
 
 # The pre-tokens of GPT-2 style vocabularies: contractions, runs of letters, digits or other signs, and white space.
@@ -102,7 +102,22 @@ class ByteBpe:
         They are binary, because ids that were cut may end inside a character. Null lists and null ids
         give no bytes; an id outside the vocabulary fails the job.
         """
-        return docs.withColumn("decoded", self._decoded(F.col("token_ids")))
+
+        @F.arrow_udf("binary")
+        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (self._decode_ids(batch[rows]) for batch in batches for rows in slices(batch.value_lengths()))
+
+        return docs.withColumn("decoded", decoded("token_ids"))
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """`encode` and then `decode` in one step, so that a task needs one Python worker rather than two."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            token_ids = self._encode_texts(texts)
+            return as_struct(token_ids=token_ids, decoded=self._decode_ids(token_ids))
+
+        returns = "token_ids array<int>, decoded binary"
+        return with_fields(docs, map_texts(there_and_back, returns, "text", slice_bytes=TEXT_BYTES_PER_CALL))
 
     @cached_property
     def _cache(self) -> PieceCache:
@@ -115,6 +130,7 @@ class ByteBpe:
         split = regex.compile(self.pattern).findall
         return pa.array([split(text, concurrent=False) for text in texts.to_pylist()], pa.list_(pa.string()))
 
+    @cached_property
     def _token_bytes(self) -> pa.Array:
         """The bytes of each id, by the inverse of the mapping that made its piece."""
         processor = SentencePieceProcessor(model_proto=self.model)
@@ -122,14 +138,7 @@ class ByteBpe:
         pieces = processor.id_to_piece(list(range(processor.unk_id())))
         return pa.array([piece.translate(unmapped).encode("latin-1") for piece in pieces], pa.large_binary())
 
-    def _decoded(self, token_ids: Column) -> Column:
-        @F.arrow_udf("binary")
-        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            token_bytes = self._token_bytes()
-            for batch in batches:
-                for rows in slices(batch.value_lengths()):
-                    offsets, ids = from_lists(batch[rows])
-                    byte_offsets, data = from_binary(token_bytes.take(ids).fill_null(b""))
-                    yield as_binary(byte_offsets[offsets], data)
-
-        return decoded(token_ids)
+    def _decode_ids(self, token_ids: pa.ListArray) -> pa.Array:
+        offsets, ids = from_lists(token_ids)
+        byte_offsets, data = from_binary(self._token_bytes.take(ids).fill_null(b""))
+        return as_binary(byte_offsets[offsets], data)

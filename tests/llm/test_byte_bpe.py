@@ -36,6 +36,11 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, name):
         assert row.decoded == (row.text or "").encode()
 
 
+def test_the_round_trip_in_one_step_gives_the_same_rows(spark, tokenizer):
+    docs = documents(spark, odd_documents()[:5])
+    assert tokenizer.round_trip(docs).collect() == tokenizer.decode(tokenizer.encode(docs)).collect()
+
+
 def test_null_ids_and_cut_characters_decode_to_bytes(spark, tokenizer):
     first_half = library_encoding(tokenizer_path(BYTE_BPE_FILE)).encode_single_token(b"\xc3")
     ids = literal_frame(spark, [(None,), ([],), ([None, first_half],)], "token_ids array<int>")

@@ -21,7 +21,7 @@ from dosemart.storage.scratch import ScratchFolder, temporary_scratch
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that are likelier clean than toxic, going by the folder's labelled documents.
 
-    Each row is judged by its own text. Null and empty texts count like others without a telling term.
+    Each row is scored by its own text. Null and empty texts count like others without a telling term.
     """
     scorer = ToxicityScorer.fit(read_table(spark, sf_dir, "documents"), training_rows(spark, sf_dir, "labels"))
     return scorer.drop_toxic(docs)
@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's byte-level BPE ids, and whether they decode to its text. A null text is empty and has no ids."""
     tokenizer = ByteBpe.from_rank_file(tokenizer_path(BYTE_BPE_FILE))
-    return tokenizer.decode(tokenizer.encode(docs.select("doc_id", "text"))).select(
+    return tokenizer.round_trip(docs.select("doc_id", "text")).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         "token_ids",

@@ -140,24 +140,29 @@ def _is_article_header(header: Element, below: Measures) -> bool:
     return is_named_so or opens_paragraphs
 
 
+def _has_most_text(below: Measures, page: Measures) -> bool:
+    return 2 * (below.characters - below.link_characters) > page.characters - page.link_characters
+
+
 def _is_furniture(element: Element, below: Measures, page: Measures) -> bool:
     words = _name_words(element) if element.attributes else set()
     if below.has_main:
         return False
     if not below.has_headline and (words & _COMMENT_WORDS or _is_headed_as_comments(element)):
         return True
-    plain_characters = below.characters - below.link_characters
-    has_most_text = 2 * plain_characters > page.characters - page.link_characters
+    signs_of_article = below.has_headline + below.has_article + _has_most_text(below, page)
     # Whatever it is called, this is a wrapper around the article.
-    if below.has_headline + below.has_article + has_most_text >= 2 and element.tag not in ("aside", "nav"):
+    if signs_of_article >= 2 and element.tag not in ("aside", "nav"):
         return False
     if element.tag == "header" or "header" in words:
         return not _is_article_header(element, below)
-    if element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
-        return True
-    is_group = element.tag in REGIONS or element.tag in LISTS
+    role = element.attributes.get("role")
+    return element.tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or bool(words & _FURNITURE_WORDS)
+
+
+def _is_menu(element: Element, below: Measures, page: Measures) -> bool:
     is_linked = below.links > 1 and below.link_characters > _MENU_LINK_SHARE * below.characters
-    return is_group and is_linked and not has_most_text
+    return is_linked and element.tag in REGIONS | LISTS and not _has_most_text(below, page)
 
 
 def _cut_out(body: Element, is_unwanted: Callable[[Element], bool]) -> None:
@@ -234,7 +239,8 @@ def main_text(html: str) -> str:
     if measures[body].characters == measures[body].link_characters:
         return ""
     _add_densities(measures, page.link_characters / page.characters)
-    return _text_of(_article_regions(measures))
+    _cut_out(body, lambda element: _is_menu(element, measures[element], measures[body]))
+    return _text_of(_article_regions({element: measures[element] for element in body.walk()}))
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:
@@ -245,6 +251,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add `text`, the article in the whole `html`, in place of any column of that name. Nothing is shuffled.
 
     Every row is read on its own, at any length and depth of nesting. The text is empty if the page is
-    null, empty or nothing but links and furniture. Of equally dense regions the later one counts.
+    null, empty or nothing but links and furniture. Of equally dense regions the first one counts.
     """
     return pages.withColumn("text", map_texts(_main_texts, "string", "html"))

@@ -4,9 +4,6 @@ Both take a number of passes that grows with the logarithm of the longest chain.
 to the shared folder, and no step gathers the neighbours of a node in one place.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -32,14 +29,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """From edges (node, parent) with parent < node: every node with its component's `root` and `size`.
 
     The root is the smallest node. This is the alternating star algorithm of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014), with local shortcuts between its passes.
+    "Connected Components in MapReduce and Beyond" (2014).
     """
     spark = edges.sparkSession
     folder = ScratchFolder(spark, "components")
-    edges = folder.store(_shortcut_locally(edges.distinct()))
+    edges = folder.store(edges.distinct())
     while not _is_star_forest(edges):
         used, folder = folder, ScratchFolder(spark, "components")
-        edges = folder.store(_shortcut_locally(_small_star(_large_star(edges))))
+        edges = folder.store(_small_star(_large_star(edges)))
         used.remove()
     children = edges.selectExpr("node", "parent AS root")
     sizes = children.groupBy("root").agg(F.expr("count(*) + 1 AS size"))
@@ -75,29 +72,6 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return loose.isEmpty()
 
 
-def _shortcut_locally(edges: DataFrame) -> DataFrame:
-    """Within each Arrow batch, tie every node straight to the smallest node that it reaches."""
-
-    # Nested so that it travels with the task, and executors need not have this package installed.
-    def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root_of(parents: dict, node):
-            while node in parents:
-                parents[node] = parents.get(parents[node], parents[node])
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            parents = {}
-            for ends in zip(batch["node"].to_pylist(), batch["parent"].to_pylist(), strict=True):
-                low, high = sorted(root_of(parents, end) for end in ends)
-                if low != high:
-                    parents[high] = low
-            nodes = list(parents)
-            yield pa.record_batch([nodes, [root_of(parents, node) for node in nodes]], schema=batch.schema)
-
-    return edges.mapInArrow(shortcut, edges.schema)
-
-
 def follow_to_roots(pointers: DataFrame) -> DataFrame:
     """To a forest of (node, next), in which a root's next is null, add each node's `root` and `hops`.
 

@@ -51,8 +51,7 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, many_partitions
     assert rows_of(number_rows(rows, "number")) == list(enumerate(names, 1))
 
 
-def test_components_are_found_when_no_task_sees_much_of_one(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+def test_components_are_found_in_chains_stars_and_tangles(spark):
     draw = random.Random(5)
     chain = draw.sample(range(60), 60)
     pairs = [*zip(chain, chain[1:]), *((99, spoke) for spoke in range(70, 90))]

@@ -122,15 +122,17 @@ def test_compaction_rewrites_only_crowded_months_and_survives_a_stop(spark, ware
 
 
 def test_a_large_month_is_compacted_into_several_files_that_are_not_small(spark, warehouse, configure):
-    facts = spark.range(8000).selectExpr("md5(string(id)) AS patient_id").join(
-        facts_of(records_frame(spark, record())).drop("patient_id")
-    )
+    alike = (f"'x' AS {column}" for column in IMMUNIZATION.columns[1:-1])
+    facts = spark.range(8000).selectExpr("md5(string(id)) AS patient_id", *alike, "'2021-05-1' || id % 10 AS jab_date")
     configure({"spark.sql.files.maxRecordsPerFile": "200"})
     facts_by_month(warehouse, MONTHLY_FACTS).replace(facts)
     configure({"spark.sql.files.maxRecordsPerFile": "0"})
     assert compact_months(warehouse, small_bytes=40_000) == ["2021-05"]
     (month,) = files_by_month(warehouse, small_bytes=40_000).collect()
     assert month.files > 1 and month.small_files == 0 and warehouse.read(MONTHLY_FACTS).count() == 8000
+    for file in data_files(warehouse.path(MONTHLY_FACTS)):
+        days = pq.ParquetFile(file).read()["jab_date"].to_pylist()
+        assert days == sorted(days)
 
 
 def test_only_a_newer_version_revives_a_document_that_an_earlier_merge_withdrew(spark, warehouse):

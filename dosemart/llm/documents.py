@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosemart.functions.rows import fresh_name
@@ -19,7 +19,11 @@ from dosemart.operators.joins import LookupTable, hot_keys, salted_join
 KEY = ("doc_id", "text_hash")
 
 # Kernels hold some tens of bytes per byte of text, so they get little text at a time.
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
+
+# A batch is held several times over, outside the executor's heap, on its way to Python. Spark allows 64 MB.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
 
 
 def slices(sizes: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
@@ -34,16 +38,29 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def release_memory() -> None:
+    """Give back what the allocators hold in reserve. A worker outlives its task, and would keep its peak for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(
     kernel: Callable[..., pa.Array], returns: str, text: Column | str, *others: str, slice_bytes: int = _SLICE_BYTES
 ) -> Column:
-    """A column computed from Arrow arrays of `whole_text`s and other columns, about `slice_bytes` at a time."""
+    """A column computed from Arrow arrays of `whole_text`s and other columns, about `slice_bytes` at a time.
+
+    Unless the session already limits the bytes of Arrow batches, this sets a limit that suits texts.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in slices(pc.binary_length(batch.field(0)), slice_bytes):
                 yield kernel(*batch[rows].flatten())
+        release_memory()
 
     return over_texts(F.struct(whole_text(text), *others))
 

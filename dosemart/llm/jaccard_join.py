@@ -25,9 +25,9 @@ from dosemart.llm.words import word_shingles
 from dosemart.operators.graph import connected_components
 from dosemart.storage.scratch import store, stored
 
-_BLOCK_SHINGLES = 1 << 19
+_BLOCK_SHINGLES = 1 << 17
 _BLOCKS_PER_LANE = 8
-_SHINGLES_PER_PRODUCT = 4096
+_SHINGLES_PER_PRODUCT = 2048
 _ROUNDING = 1e-9
 
 

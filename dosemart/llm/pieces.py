@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from dosemart.llm.arrays import as_lists, from_lists
-from dosemart.llm.documents import slices
+from dosemart.llm.documents import release_memory, slices
 
 # Every call to the cache hashes its known pieces anew, so it should bring about this much text.
 TEXT_BYTES_PER_CALL = 4 << 20
@@ -34,8 +34,7 @@ class PieceCache:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        # Arrow would otherwise hold on to the outgrown copies of the cache.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         parts = list(slices(pc.binary_length(texts))) or [slice(0)]
         offsets, pieces = from_lists(pa.concat_arrays([self._split(texts[rows]) for rows in parts]))
         known = len(self._pieces) if self._pieces.nbytes + self._ids.nbytes < _CACHE_BYTES else 0

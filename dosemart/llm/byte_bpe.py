@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from dosemart.llm.arrays import as_binary, as_struct, from_binary, from_lists
 from dosemart.llm.documents import map_texts, slices, with_fields
-from dosemart.llm.pieces import TEXT_BYTES_PER_CALL, PieceCache, cut_ids
+from dosemart.llm.pieces import PieceCache, cut_ids
 
 # The pre-tokens of GPT-2 style vocabularies: contractions, runs of letters, digits or other signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,6 +34,8 @@ _NEVER_IN_UTF8 = 0xFF
 # Values of the enums in sentencepiece's model format.
 _NORMAL_PIECE, _UNKNOWN_PIECE, _BPE_MODEL = 1, 2, 2
 
+_CACHE_BYTES = 4 << 20
+
 
 def _varint(number: int) -> bytes:
     return bytes([number]) if number < 0x80 else bytes([number & 0x7F | 0x80]) + _varint(number >> 7)
@@ -93,8 +95,7 @@ class ByteBpe:
 
         Every row is encoded on its own, whatever its other columns hold. Null and empty texts have no ids.
         """
-        token_ids = map_texts(self._encode_texts, "array<int>", "text", slice_bytes=TEXT_BYTES_PER_CALL)
-        return docs.withColumn("token_ids", token_ids)
+        return docs.withColumn("token_ids", map_texts(self._encode_texts, "array<int>", "text"))
 
     def decode(self, docs: DataFrame) -> DataFrame:
         """Add `decoded`, the bytes that `token_ids` stand for, in place of any column of that name.
@@ -117,11 +118,12 @@ class ByteBpe:
             return as_struct(token_ids=token_ids, decoded=self._decode_ids(token_ids))
 
         returns = "token_ids array<int>, decoded binary"
-        return with_fields(docs, map_texts(there_and_back, returns, "text", slice_bytes=TEXT_BYTES_PER_CALL))
+        return with_fields(docs, map_texts(there_and_back, returns, "text"))
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._pre_tokens, partial(_merge_pre_tokens, SentencePieceProcessor(model_proto=self.model)))
+        merge = partial(_merge_pre_tokens, SentencePieceProcessor(model_proto=self.model))
+        return PieceCache(self._pre_tokens, merge, _CACHE_BYTES)
 
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         return self._cache.encode(texts)

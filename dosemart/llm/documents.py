@@ -44,10 +44,8 @@ def release_memory() -> None:
         pool.release_unused()
 
 
-def map_texts(
-    kernel: Callable[..., pa.Array], returns: str, text: Column | str, *others: str, slice_bytes: int = _SLICE_BYTES
-) -> Column:
-    """A column computed from Arrow arrays of `whole_text`s and other columns, about `slice_bytes` at a time.
+def map_texts(kernel: Callable[..., pa.Array], returns: str, text: Column | str, *others: str) -> Column:
+    """A column computed from Arrow arrays of `whole_text`s and other columns, in small slices.
 
     Unless the session already limits the bytes of Arrow batches, this sets a limit that suits texts.
     """
@@ -58,7 +56,7 @@ def map_texts(
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in slices(pc.binary_length(batch.field(0)), slice_bytes):
+            for rows in slices(pc.binary_length(batch.field(0))):
                 yield kernel(*batch[rows].flatten())
         release_memory()
 

@@ -8,12 +8,8 @@ import pyarrow.compute as pc
 from dosemart.llm.arrays import as_lists, from_lists
 from dosemart.llm.documents import release_memory, slices
 
-# Every call to the cache hashes its known pieces anew, so it should bring about this much text.
-TEXT_BYTES_PER_CALL = 6 << 20
-
 _IDS = pa.list_(pa.int32())
 _PIECES_PER_GROUP = 128
-_CACHE_BYTES = 48 << 20
 
 
 def cut_ids(ids: list[int], terminator: int) -> list[list[int]]:
@@ -25,11 +21,17 @@ def cut_ids(ids: list[int], terminator: int) -> list[list[int]]:
 class PieceCache:
     """Cuts texts into lists of pieces by `split`, and remembers what `encode_new` gives for pieces: the ids of each.
 
-    When it is full it starts afresh, which costs time but changes no result.
+    At `max_bytes` it starts afresh, which costs time but changes no result. Every call hashes the known
+    pieces anew, so a larger cache should get more text at a time.
     """
 
-    def __init__(self, split: Callable[[pa.Array], pa.ListArray], encode_new: Callable[[list[str]], list[list[int]]]):
-        self._split, self._encode_new = split, encode_new
+    def __init__(
+        self,
+        split: Callable[[pa.Array], pa.ListArray],
+        encode_new: Callable[[list[str]], list[list[int]]],
+        max_bytes: int,
+    ):
+        self._split, self._encode_new, self._max_bytes = split, encode_new, max_bytes
         self._pieces, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -37,7 +39,7 @@ class PieceCache:
         release_memory()
         parts = list(slices(pc.binary_length(texts))) or [slice(0)]
         offsets, pieces = from_lists(pa.concat_arrays([self._split(texts[rows]) for rows in parts]))
-        known = len(self._pieces) if self._pieces.nbytes + self._ids.nbytes < _CACHE_BYTES else 0
+        known = len(self._pieces) if self._pieces.nbytes + self._ids.nbytes < self._max_bytes else 0
         # A dictionary numbers its values as they first appear, so the known pieces keep their numbers.
         numbered = pa.concat_arrays([self._pieces[:known], pieces]).dictionary_encode()
         self._pieces = numbered.dictionary

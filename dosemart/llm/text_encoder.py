@@ -13,6 +13,10 @@ from dosemart.llm.arrays import as_binary, as_lists, from_binary
 from dosemart.llm.pieces import PieceCache, cut_ids
 from dosemart.llm.words import WHITE_SPACE, Words
 
+# The library is slow on new words, so many are remembered. A call should bring about this much text.
+_CACHE_BYTES = 48 << 20
+TEXT_BYTES_PER_CALL = 6 << 20
+
 _PROBE = "It's  One,\ttwo.. 3.5 Étés,x\n\n(ÜBER). "
 _TERMINATOR = "^"
 
@@ -71,7 +75,7 @@ class TextEncoder:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._words, self._encode_words)
+        return PieceCache(self._words, self._encode_words, _CACHE_BYTES)
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
         folded = pc.if_else(pc.match_substring_regex(texts, self._case_matters), texts, _folded(texts))

@@ -33,8 +33,7 @@ from dosemart.llm import perfect_hash
 from dosemart.llm.arrays import GOLDEN, as_binary, from_lists, mix, offsets_of
 from dosemart.llm.documents import slices, whole_text
 from dosemart.llm.id_ranges import IdRanges
-from dosemart.llm.pieces import TEXT_BYTES_PER_CALL
-from dosemart.llm.text_encoder import TextEncoder
+from dosemart.llm.text_encoder import TEXT_BYTES_PER_CALL, TextEncoder
 from dosemart.storage.files import FileSystem
 
 _COUNT = np.dtype("<u8")

@@ -14,7 +14,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -22,9 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from dosemart.llm.arrays import as_binary, as_struct, from_binary, from_lists
 from dosemart.llm.documents import map_texts, slices, with_fields
 from dosemart.llm.pieces import PieceCache, cut_ids
-
-# The pre-tokens of GPT-2 style vocabularies: contractions, runs of letters, digits or other signs, and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from dosemart.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 
 # Byte b is written as U+0100 + b. None of these characters means anything to sentencepiece.
 _FIRST_CHARACTER = 0x100
@@ -76,7 +73,7 @@ class ByteBpe:
     """A tokenizer that loses nothing and knows no special tokens."""
 
     model: bytes
-    pattern: str = SPLIT_PATTERN
+    pre_tokenizer: PreTokenizer
 
     @classmethod
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "ByteBpe":
@@ -88,7 +85,7 @@ class ByteBpe:
             raise ValueError(f"the ranks in {path} must count up from 0 without gaps")
         if len({token for token in tokens if len(token) == 1}) < 256:
             raise ValueError(f"{path} must have a token for each of the 256 bytes")
-        return cls(sentencepiece_model(tokens), pattern)
+        return cls(sentencepiece_model(tokens), PreTokenizer.like_tiktoken(pattern))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add `token_ids`, the ids of the whole `text`, in place of any column of that name.
@@ -123,15 +120,11 @@ class ByteBpe:
     @cached_property
     def _cache(self) -> PieceCache:
         merge = partial(_merge_pre_tokens, SentencePieceProcessor(model_proto=self.model))
-        return PieceCache(self._pre_tokens, merge, _CACHE_BYTES)
+        return PieceCache(self.pre_tokenizer.split, merge, _CACHE_BYTES)
 
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         return self._cache.encode(texts)
 
-    def _pre_tokens(self, texts: pa.Array) -> pa.ListArray:
-        split = regex.compile(self.pattern).findall
-        return pa.array([split(text, concurrent=False) for text in texts.to_pylist()], pa.list_(pa.string()))
-
     @cached_property
     def _token_bytes(self) -> pa.Array:
         """The bytes of each id, by the inverse of the mapping that made its piece."""

@@ -4,10 +4,12 @@ import base64
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
 
-from dosemart.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
+from dosemart.llm.byte_bpe import ByteBpe
 from dosemart.llm.inputs import BYTE_BPE_FILE, tokenizer_path
+from dosemart.llm.pre_tokens import SPLIT_PATTERN
 from dosemart.operators.frames import literal_frame
 from tests.llm.corpus import documents, odd_documents
 
@@ -36,6 +38,15 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, name):
         assert row.decoded == (row.text or "").encode()
 
 
+def test_every_letter_and_digit_of_unicode_is_split_as_tiktoken_splits_it(spark, tokenizer):
+    # A contraction is one token after a letter or digit, and two after any other sign.
+    known = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x110000))))
+    rows = [(first, "'s ".join([*known[first : first + 1000], ""])) for first in range(0, len(known), 1000)]
+    library = library_encoding(tokenizer_path(BYTE_BPE_FILE))
+    result = tokenizer.encode(documents(spark, rows)).collect()
+    assert [row.doc_id for row in result if row.token_ids != library.encode_ordinary(row.text)] == []
+
+
 def test_the_round_trip_in_one_step_gives_the_same_rows(spark, tokenizer):
     docs = documents(spark, odd_documents()[:5])
     assert tokenizer.round_trip(docs).collect() == tokenizer.decode(tokenizer.encode(docs)).collect()

@@ -55,13 +55,16 @@ def profile_columns(rows: DataFrame, contract: DataFrame) -> DataFrame:
 def repeated_doses(records: DataFrame) -> DataFrame:
     """The facts that several records yield, with how many records, different rows and documents do so.
 
-    Few facts are repeated. They are found by their hashes, so that only their records are shuffled whole.
+    Few facts are repeated. A filter of their hashes thins out the others while it has room. At any size,
+    the columns that only tell one document's rows apart are shuffled as a single hash.
     """
     told_by_fact = {"document_id", *IMMUNIZATION.sources} - set(DEFAULTS)
     other_columns = [column for column in records.columns if column not in told_by_fact]
     doses = project(records, IMMUNIZATION, keep=["document_id", *other_columns])
     repeated = doses.groupBy(key_hash(IMMUNIZATION.columns)).count().where("count > 1")
-    rows = possible_matches(doses, IMMUNIZATION.columns, repeated)
+    # A hash passes over nulls, so it must be told which columns have them.
+    version = F.xxhash64(*(F.isnull(column) for column in other_columns), *other_columns).alias("version")
+    rows = possible_matches(doses, IMMUNIZATION.columns, repeated).select(*IMMUNIZATION.columns, "document_id", version)
     return (
         rows.groupBy(*rows.columns)
         .count()

@@ -265,3 +265,11 @@ def test_merged_identity_star(run):
         ("a", "07", "1981-01-01", "NEW", 2),
         ("null", None, None, None, 1),
     ]
+
+
+def test_repeats_versions_and_second_entries_of_a_dose_are_told_apart(run):
+    # The two versions differ only in which column holds the null.
+    first = record(document="d1") | {"vacina_lote": "x", "sistema_origem": None}
+    second = record(document="d1") | {"vacina_lote": None, "sistema_origem": "x"}
+    report = run("duplicate_record_report", first, first, second, record(document="d2"), record(patient="alone"))
+    assert rows_of(report, "record_count", "distinct_rows", "documents") == [(4, 3, 2)]

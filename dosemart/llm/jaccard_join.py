@@ -2,13 +2,15 @@
 
 1. Documents with the same n-grams are merged into one *text*, so copies cost nothing further.
 2. Texts are shuffled on the hashes of their signature's bands. Those that share a *bucket* are candidates.
-3. Candidates are dealt into *blocks* of bounded size, with the others of their largest bucket.
-4. Two blocks that meet in a bucket make a *tile*, in which one task compares the full n-gram sets.
-   A pair of texts lies in one tile at most, however many bands it shares.
-5. A tile reports link counts and a spanning forest, never its pairs. The forests are joined into classes.
-
-Exact link counts still take work that grows with the square of a group of different near copies. It is
-done by matrix products, in as many bounded tasks as it needs.
+3. The texts of crowded buckets are verified against the n-grams that most of them hold. Those close
+   enough form a *clique*, whose links are counted without visiting its pairs (see `cliques`).
+4. Candidates are dealt into *blocks* of bounded size, with the others of their clique or largest bucket.
+5. Two blocks that meet in a bucket, unless of one clique, make a *tile*, in which one task compares the
+   full n-gram sets. A pair of texts lies in one tile at most, however many bands it shares.
+6. A tile reports link counts and a spanning forest, never its pairs. The forests are joined into classes.
+
+So a close family of near copies costs work in proportion to its size. Each of its members that is outside
+the clique is still compared with all others, by matrix products, in as many bounded tasks as that needs.
 """
 
 from dataclasses import dataclass
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosemart.llm.arrays import as_lists, as_struct, mix, owners_of, seeds
+from dosemart.llm.cliques import find_cliques
 from dosemart.llm.documents import KEY, corpus_order, join_groups, map_texts, text_hash, whole_text, with_findings
 from dosemart.llm.words import word_shingles
 from dosemart.operators.graph import connected_components
@@ -120,32 +123,48 @@ class JaccardJoin:
         )
 
     def _verify(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
-        """Rows of (node, links, parent), one for each text and tile in which it has a link."""
+        """Rows of (node, links, parent), one for each text and each clique or tile in which it has links."""
         postings = texts.select("node", F.explode("buckets").alias("bucket"))
         buckets = postings.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("least"))
-        with stored(join_groups(postings, buckets.where("size > 1"), ["bucket"])) as collisions:
-            candidates = self._deal_into_blocks(texts, collisions)
+        with (
+            stored(join_groups(postings, buckets.where("size > 1"), ["bucket"])) as collisions,
+            stored(texts.drop("buckets").join(_homes(collisions), "node")) as housed,
+        ):
+            wanted = housed.select("first.doc_id", "first.text_hash", "node", "bucket")
+            fetched = with_findings(docs.select("doc_id", "text"), wanted, "inner")
+            fetched = store(fetched.select("node", "bucket", whole_text("text").alias("text")))
+            crowds = collisions.where(F.col("size") > self.block_texts)
+            cliques = find_cliques(fetched, crowds, self.shingle_words, self.threshold)
+            candidates = self._deal_into_blocks(housed.join(cliques, "node", "left"))
             meetings = store(_meetings(collisions.join(candidates, "node"), _BLOCKS_PER_LANE * self.block_texts))
-        wanted = candidates.select("first.doc_id", "first.text_hash", "node")
-        fetched = with_findings(docs.select("doc_id", "text"), wanted, "inner")
         return (
             fetched.groupBy("node")
-            .agg(F.first(whole_text("text")).alias("text"))
+            .agg(F.first("text").alias("text"))
             .join(candidates.select("node", "block", "copies"), "node")
             .join(meetings, "node")
             .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
             .groupBy("left", "right")
             .applyInArrow(lambda tile: self._compare_tile(tile), "node bigint, links bigint, parent bigint")
+            .union(candidates.where("in_clique").selectExpr("node", "home_copies - copies", "home_least"))
         )
 
-    def _deal_into_blocks(self, texts: DataFrame, collisions: DataFrame) -> DataFrame:
-        """The texts that share a bucket, each with its `block`. Near copies mostly have the same `home`."""
-        homes = collisions.groupBy("node").agg(F.min(F.struct(-F.col("size"), "least"))["least"].alias("home"))
-        with stored(texts.drop("buckets").join(homes, "node")) as housed:
+    def _deal_into_blocks(self, housed: DataFrame) -> DataFrame:
+        """Each text with its `block`, and the range of blocks that its bucket mates meet: that one, or its clique's."""
+        homes = ("coalesce(clique, home) AS home", "clique IS NOT NULL AS in_clique")
+        with stored(housed.selectExpr("node", "shingles", "copies", *homes)) as housed:
             fill = F.greatest(F.count("*") / self.block_texts, F.sum("shingles") / _BLOCK_SHINGLES)
-            sized = join_groups(housed, housed.groupBy("home").agg(F.ceil(fill).alias("blocks")), ["home"])
-            block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks"))
-            return store(sized.select("node", "first", "copies", block.alias("block")))
+            totals = housed.groupBy("home", "in_clique").agg(
+                F.ceil(fill).alias("blocks"), F.sum("copies").alias("home_copies"), F.min("node").alias("home_least")
+            )
+            # Halving the hash leaves room to count up from it.
+            first = F.shiftright(F.xxhash64("home", "in_clique"), 1)
+            block, last = first + F.pmod(F.xxhash64("node"), "blocks"), first + F.col("blocks") - 1
+            places = {
+                "block": block,
+                "first_block": F.when(F.col("in_clique"), first).otherwise(block),
+                "last_block": F.when(F.col("in_clique"), last).otherwise(block),
+            }
+            return store(join_groups(housed, totals, ["home", "in_clique"]).withColumns(places))
 
     def _compare_tile(self, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
@@ -162,20 +181,27 @@ class JaccardJoin:
         return pa.table({"node": nodes, "links": links, "parent": nodes[_least_reachable(is_linked)]}).filter(links > 0)
 
 
+def _homes(collisions: DataFrame) -> DataFrame:
+    """Each text's largest `bucket`, and its `home`, the least text in there. Near copies mostly have the same home."""
+    largest = F.min(F.struct(-F.col("size"), "least", "bucket")).alias("largest")
+    return collisions.groupBy("node").agg(largest).selectExpr("node", "largest.bucket", "largest.least AS home")
+
+
 def _meetings(collisions: DataFrame, texts_per_lane: int) -> DataFrame:
-    """Rows of (node, other): each block, its own included, in which a text has a bucket mate.
+    """Rows of (node, other): the blocks that a text's bucket mates stand for, except those of its own clique.
 
     The blocks of a large bucket are spread over lanes, so that no task has to match up all of them.
     """
-    lanes = F.ceil(F.col("size") / texts_per_lane)
-    own_lane, every_lane = F.pmod("block", lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
-    parts = collisions.groupBy("bucket", own_lane.alias("lane"), "block").agg(F.collect_list("node").alias("nodes"))
-    blocks = collisions.select("bucket", "size", F.col("block").alias("other")).distinct()
+    lanes, met = F.ceil(F.col("size") / texts_per_lane), ("first_block", "last_block")
+    own_lane, every_lane = F.pmod("block", lanes).alias("lane"), F.explode(F.sequence(F.lit(0), lanes - 1))
+    parts = collisions.groupBy("bucket", own_lane, "block", "in_clique").agg(F.collect_list("node").alias("nodes"))
+    mates = collisions.select("bucket", "size", *met).distinct()
     return (
-        parts.join(blocks.select("bucket", every_lane.alias("lane"), "other"), ["bucket", "lane"])
-        .where("block <> other OR size(nodes) > 1")
-        .groupBy("block", "other")
+        parts.join(mates.select("bucket", every_lane.alias("lane"), *met), ["bucket", "lane"])
+        .where("block NOT BETWEEN first_block AND last_block OR (size(nodes) > 1 AND NOT in_clique)")
+        .groupBy("block", *met)
         .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
+        .select("nodes", F.explode(F.sequence(*met)).alias("other"))
         .select(F.explode("nodes").alias("node"), "other")
     )
 

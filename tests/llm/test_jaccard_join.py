@@ -5,7 +5,9 @@ from collections import Counter
 
 import pytest
 
+from dosemart.llm.cliques import find_cliques
 from dosemart.llm.jaccard_join import Banding, JaccardJoin
+from dosemart.operators.frames import literal_frame
 from tests.llm.brute_force import jaccard, similarity_classes
 from tests.llm.corpus import documents, odd_documents, prose
 
@@ -43,6 +45,30 @@ def test_classes_and_links_are_those_of_all_pairs(spark, nothing_fits_a_broadcas
     assert Counter(map(tuple, classes.select("doc_id", "class_id", "n_links").collect())) == similarity_classes(rows)
 
 
+def test_close_families_are_linked_without_comparing_their_pairs(spark, monkeypatch):
+    def refuse(join, tile):
+        raise AssertionError("pairs were compared")
+
+    def family(seed, size):
+        words = prose(seed, 200).split()
+        return [" ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]]) for n in range(size)]
+
+    rows = list(enumerate([*family(1, 3000), *family(1, 10), *family(2, 1500)]))
+    monkeypatch.setattr(JaccardJoin, "_compare_tile", refuse)
+    classes = JaccardJoin().classes(documents(spark, rows))
+    assert Counter(map(tuple, classes.select("class_id", "n_links").collect())) == {(0, 3009): 3010, (3010, 1499): 1500}
+
+
+def test_a_clique_ends_where_two_of_its_texts_could_miss_the_threshold(spark):
+    # Two texts that each add 12 words to the same 96 shingles are exactly at the threshold.
+    texts = [(node, 0, f"{prose(1, 100)} {prose(100 + node, 12 + node % 2)}") for node in range(20)]
+    assert jaccard(texts[0][2], texts[2][2]) == 0.8 > jaccard(texts[0][2], texts[1][2])
+    rows = literal_frame(spark, [*texts, *[texts[1]] * 30], "node bigint, bucket bigint, text string")
+    cliques = find_cliques(rows, rows.selectExpr("node", "bucket", "20L AS size").distinct(), 5, 0.8).collect()
+    assert sorted(row.node for row in cliques) == list(range(0, 20, 2))
+    assert len({row.clique for row in cliques}) == 1
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     docs = documents(spark, odd_documents())
     kept = JaccardJoin().keep_first(docs)

@@ -59,6 +59,20 @@ class Element:
             element = element.parent
 
 
+def text_of(parts: list[Element | str]) -> str:
+    """What the parts show, with a space between blocks and for every stretch of white space."""
+    texts, waiting = [], parts[::-1]
+    while waiting:
+        part = waiting.pop()
+        if isinstance(part, str):
+            texts.append(part)
+        elif part.tag in BLOCKS or part.tag == "br":
+            waiting += [" ", *reversed(part.content), " "]
+        else:
+            waiting += reversed(part.content)
+    return " ".join("".join(texts).split())
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)

@@ -2,7 +2,8 @@
 
 The measure is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011): much
 text under few tags and few links. Density cannot tell a long comment or notice from an article, so
-what the markup itself declares to be page furniture is cut out first.
+what the markup itself declares to be page furniture is cut out first, and what merely has the shape of
+furniture competes with a handicap.
 """
 
 import math
@@ -14,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dosemart.llm.documents import map_texts
-from dosemart.llm.html_tree import BLOCKS, HEADINGS, LISTS, REGIONS, Element, parse_html
+from dosemart.llm.html_tree import BLOCKS, HEADINGS, LISTS, REGIONS, Element, parse_html, text_of
+from dosemart.llm.page_shapes import mark_headline, signed_entries
 
 # Elements that show no running text; the elements and ARIA roles of page furniture; and telling class or id words.
 _UNSEEN_TAGS = frozenset(
@@ -43,6 +45,20 @@ _MENU_LINK_SHARE = 0.7
 # Unless the densest region has the headline, a further one belongs with it if its density sum is this share of it.
 _FURTHER_REGION_SHARE = 0.5
 
+# The share of its density sum with which a suspect competes: a box with controls, a menu or a copyright line;
+# and a thread of comments or teasers.
+_BOX_WEIGHT = 0.3
+_THREAD_WEIGHT = 0.05
+_CONTROL_TAGS = frozenset("button form select textarea".split())
+_COPYRIGHT = re.compile(r"(?i)\s*(©|\(c\) \d{4}|copyright\W+\d{4})")
+
+# With so much text beside the headline, a region is more than the head of an article.
+_BODY_CHARACTERS = 300
+_HEADLINE_WEIGHT = 3.0
+
+_CAPTION_CHARACTERS = 60
+_SCOPES = ("article", "main", "body")
+
 
 @dataclass(slots=True)
 class Measures:
@@ -57,6 +73,11 @@ class Measures:
     has_main: bool = False
     density: float = 0.0
     density_sum: float = 0.0
+    weight: float = 1.0
+
+    @property
+    def standing(self) -> float:
+        return self.weight * self.density_sum
 
 
 def composite_density(below: Measures, page_link_share: float) -> float:
@@ -97,12 +118,18 @@ def _count(body: Element) -> dict[Element, Measures]:
     return measures
 
 
-def _add_densities(measures: dict[Element, Measures], page_link_share: float) -> None:
-    """Children come before their parents. Text that lies directly in an element counts as one more child."""
+def _add_densities(measures: dict[Element, Measures], page_link_share: float, suspects: dict[Element, float]) -> None:
+    """Children come before their parents. Text that lies directly in an element counts as one more child.
+
+    A suspect adds nothing to its parent's sum, and hands its weight down.
+    """
     for element, own in measures.items():
         own.density = composite_density(own, page_link_share)
         own.density_sum = composite_density(Measures(_own_characters(element)), page_link_share)
-        own.density_sum += sum(measures[child].density for child in element.children)
+        own.density_sum += sum(measures[child].density for child in element.children if child not in suspects)
+    for element, own in reversed(measures.items()):
+        if element.parent:
+            own.weight = min(suspects.get(element, 1.0), measures[element.parent].weight)
 
 
 def _is_unseen(element: Element) -> bool:
@@ -125,7 +152,7 @@ def _name_words(element: Element) -> set[str]:
 
 def _is_headed_as_comments(element: Element) -> bool:
     headings = (child for child in element.children[:1] if child.tag in HEADINGS)
-    return element.tag in REGIONS and any(_COMMENT_HEADING.fullmatch(_text_of([heading])) for heading in headings)
+    return element.tag in REGIONS and any(_COMMENT_HEADING.fullmatch(text_of([heading])) for heading in headings)
 
 
 def _is_article_header(header: Element, below: Measures) -> bool:
@@ -161,15 +188,48 @@ def _is_furniture(element: Element, below: Measures, page: Measures) -> bool:
 
 
 def _is_menu(element: Element, below: Measures, page: Measures) -> bool:
-    is_linked = below.links > 1 and below.link_characters > _MENU_LINK_SHARE * below.characters
+    if below.links == 1:
+        is_box = element.tag in REGIONS and element.tag != "td"
+        return is_box and below.link_characters == below.characters and not below.has_headline
+    is_linked = below.link_characters > _MENU_LINK_SHARE * below.characters
     return is_linked and element.tag in REGIONS | LISTS and not _has_most_text(below, page)
 
 
-def _cut_out(body: Element, is_unwanted: Callable[[Element], bool]) -> None:
+def _boxes(measures: dict[Element, Measures], fittings: list[Element]) -> list[Element]:
+    """The regions without the headline that have one of the fittings, or a copyright line, as a part of their own."""
+    notes = [
+        element
+        for element in measures
+        if element.content and isinstance(element.content[0], str) and _COPYRIGHT.match(element.content[0])
+    ]
+    holders = [part.parent for part in fittings] + [note if note.tag in REGIONS else note.parent for note in notes]
+    regions = (holder if holder.tag in REGIONS else holder.parent for holder in holders)
+    return [box for box in regions if box in measures and box.tag not in _SCOPES and not measures[box].has_headline]
+
+
+def _threads(measures: dict[Element, Measures]) -> dict[Element, bool]:
+    """Signed entries, or their wrapper if it has little else, and whether they are dated."""
+    threads = {}
+    for element, below in measures.items():
+        if element.tag in REGIONS or element.tag in LISTS:
+            entries, is_dated = signed_entries(element, lambda part: measures[part].characters)
+            are_sections = not is_dated and any(child.tag == "h1" for child in element.children)
+            if are_sections or any(measures[entry].has_headline for entry in entries):
+                continue
+            rest = below.characters - sum(measures[entry].characters for entry in entries)
+            is_wrapper = entries and rest < _CAPTION_CHARACTERS and element.parent and not below.has_headline
+            threads |= dict.fromkeys([element] if is_wrapper else entries, is_dated)
+    return threads
+
+
+def _cut_out(body: Element, is_unwanted: Callable[[Element], bool]) -> list[Element]:
+    cut = []
     for element in body.walk():
         for place, part in enumerate(element.content):
             if not isinstance(part, str) and is_unwanted(part):
                 element.content[place] = " " if part.tag in BLOCKS else ""
+                cut.append(part)
+    return cut
 
 
 def _continues(region: Element, other: Element) -> bool:
@@ -183,64 +243,101 @@ def _continues(region: Element, other: Element) -> bool:
 
 
 def _densest_region(measures: dict[Element, Measures]) -> Element:
-    """The region with the greatest density sum, widened to the article element around it if there is one.
+    """The region with the greatest weighted density sum, widened to the article element around it if there is one.
 
     Where article elements hold a headline, only they compete.
     """
+
+    def rank(region: Element) -> tuple[float, int]:
+        below = measures[region]
+        is_headed = region.parent and any(child.tag == "h1" for child in region.children)
+        is_whole = is_headed and below.characters - below.link_characters >= _BODY_CHARACTERS
+        return below.standing * (_HEADLINE_WEIGHT if is_whole else 1), -below.tags
+
     regions = [element for element in measures if element.tag in REGIONS]
     titled = [region for region in regions if region.tag == "article" and measures[region].has_headline]
-    densest = max(titled or regions, key=lambda region: measures[region].density_sum)
+    densest = max(titled or regions, key=rank)
     return next((outer for outer in densest.path() if outer.tag == "article"), densest)
 
 
+def _head_of(region: Element, measures: dict[Element, Measures]) -> Element | None:
+    """The nearest element before a region that holds the headline, or just the headline if that one has links.
+
+    A box at the top of the body heads the site rather than the article.
+    """
+    for inner in region.path():
+        if measures[inner].has_headline or inner.tag in _SCOPES:
+            return None
+        siblings = inner.parent.children
+        for head in reversed(siblings[: siblings.index(inner)]):
+            if head.tag == "h1" or (measures[head].has_headline and head.parent.tag != "body"):
+                headlines = (part for part in head.walk() if part.tag == "h1" and not measures[part].links)
+                return head if head.tag == "h1" or not measures[head].links else next(headlines, None)
+    return None
+
+
 def _article_regions(measures: dict[Element, Measures]) -> list[Element]:
     """The densest region and those that belong with it, in page order."""
     densest = _densest_region(measures)
     # The article itself is reached through the thinnest element of its path, so nothing thinner leads to more of it.
     threshold = min(measures[outer].density for outer in densest.path())
     enough = math.inf if measures[densest].has_headline else _FURTHER_REGION_SHARE * measures[densest].density_sum
-    scope = next(outer for outer in densest.path() if outer.tag in ("article", "main", "body"))
-    around = set(densest.path()) - {densest}
+    scope = next(outer for outer in densest.path() if outer.tag in _SCOPES or measures[outer].has_headline)
+    around, head = set(densest.path()) - {densest}, _head_of(densest, measures)
+    above_head = set(head.path()) - {head} if head else set()
 
     def is_dense(element: Element) -> bool:
         return measures[element].density >= threshold
 
     def belongs(element: Element) -> bool:
-        if element.tag == "h1":
-            return element.parent in around
+        if element is densest or element is head:
+            return True
         is_rich = element.tag in REGIONS and measures[element].density_sum >= enough
-        is_further = is_rich and is_dense(element) and element not in around
-        return element is densest or is_further or _continues(densest, element)
+        is_trusted = measures[element].weight >= measures[densest].weight
+        is_further = is_rich and is_trusted and is_dense(element) and element not in around
+        return is_further or _continues(densest, element)
 
-    return list(filter(belongs, scope.walk(lambda element: is_dense(element) and not belongs(element))))
+    def leads_on(element: Element) -> bool:
+        return (is_dense(element) or element in above_head) and not belongs(element)
 
+    return list(filter(belongs, scope.walk(leads_on)))
 
-def _text_of(regions: list[Element]) -> str:
-    texts, waiting = [], regions[::-1]
-    while waiting:
-        part = waiting.pop()
-        if isinstance(part, str):
-            texts.append(part)
-        elif part.tag in BLOCKS or part.tag == "br":
-            waiting += [" ", *reversed(part.content), " "]
-        else:
-            waiting += reversed(part.content)
-    return " ".join("".join(texts).split())
+
+def _closing_threads(region: Element, threads: dict[Element, bool], measures: dict[Element, Measures]) -> set[Element]:
+    """The dated threads after a region's last paragraph, unless it has none and they are all that it tells."""
+    closing = set()
+    for element in reversed(list(region.walk(lambda outer: not threads.get(outer)))):
+        if threads.get(element):
+            closing.add(element)
+        elif element.tag not in HEADINGS and _own_characters(element) and measures[element].weight == 1:
+            return closing
+    return set()
 
 
 def main_text(html: str) -> str:
     """The blocks of one page's article in page order, with every stretch of white space as one space."""
     body = parse_html(html)
-    _cut_out(body, _is_unseen)
+    cut = _cut_out(body, _is_unseen)
+    mark_headline(body, text_of([element for element in cut if element.tag == "title"][:1]))
     whole = _count(body)
     page = whole[body]
-    _cut_out(body, lambda element: _is_furniture(element, whole[element], page))
+    cut += _cut_out(body, lambda element: _is_furniture(element, whole[element], page))
     measures = _count(body)
     if measures[body].characters == measures[body].link_characters:
         return ""
-    _add_densities(measures, page.link_characters / page.characters)
-    _cut_out(body, lambda element: _is_menu(element, measures[element], measures[body]))
-    return _text_of(_article_regions({element: measures[element] for element in body.walk()}))
+
+    menus = {element for element, below in measures.items() if _is_menu(element, below, measures[body])} - {body}
+    fittings = [menu for menu in menus if measures[menu].links > 1]
+    fittings += [part for part in cut if part.tag in _CONTROL_TAGS]
+    threads = _threads(measures)
+    suspects = dict.fromkeys(_boxes(measures, fittings), _BOX_WEIGHT) | dict.fromkeys(threads, _THREAD_WEIGHT)
+    _add_densities(measures, page.link_characters / page.characters, suspects)
+    _cut_out(body, menus.__contains__)
+
+    article = Element("div", content=_article_regions({element: measures[element] for element in body.walk()}))
+    if threads:
+        _cut_out(article, _closing_threads(article, threads, measures).__contains__)
+    return text_of([article])
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:
@@ -251,6 +348,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add `text`, the article in the whole `html`, in place of any column of that name. Nothing is shuffled.
 
     Every row is read on its own, at any length and depth of nesting. The text is empty if the page is
-    null, empty or nothing but links and furniture. Of equally dense regions the first one counts.
+    null, empty or nothing but links and furniture. Of equally dense regions the one with the fewest tags counts, and
+    then the first.
     """
     return pages.withColumn("text", map_texts(_main_texts, "string", "html"))

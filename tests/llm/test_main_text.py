@@ -11,6 +11,7 @@ FIRST, SECOND, OTHER = prose(1, 60), prose(2, 40), prose(3, 12)
 BODY = f"<p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 ARTICLE = f"Title {FIRST} Yes. {SECOND}"
 SCRAPS = "<p>|</p>|<div>|</div>|<td>|<h1>|<article>|<main>|<a href>|<![|<!--|<|&#|x".split("|")
+SCRAPS += "<li>|<title>x</title>|<h2>|<form>|<button>|</button>|©|<div><time>x</time><p>x</p></div>".split("|")
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(8))
 
 
@@ -68,6 +69,58 @@ def test_a_wrapper_around_the_article_is_no_furniture(wrapper):
     assert main_text(f"<{wrapper}><div><h1>Title</h1>{BODY}</div>") == ARTICLE
 
 
+def entries(shape: str) -> str:
+    return "".join(shape.format(prose(10 + number, 90)) for number in range(6))
+
+
+DATED_COMMENTS = entries("<li><b>Ana</b> <time>3 May 2021</time><p>{}</p></li>")
+
+
+@pytest.mark.parametrize(
+    "beside",
+    [
+        f"<div><ol>{DATED_COMMENTS}</ol></div>",
+        f"<div>{entries('<div><div><a href=/u>Ana</a> 2021-05-03</div><p>{}</p><a href=#>Answer</a></div>')}</div>",
+        f"<div><h3>Your views</h3>{entries('<div><span>Ana</span><p>{}</p></div>')}</div>",
+        f"<div>{entries('<div><h4><a href=/t>Also new</a></h4><p>{}</p></div>')}</div>",
+        f"<div><p>{prose(4, 150)}</p><button>Agree</button></div>",
+        f"<div><p>{prose(4, 150)}</p><ul>{LINKS}</ul></div>",
+        f"<div><p>&copy; 2021 {prose(4, 150)}</p></div>",
+    ],
+    ids=["dated", "linked names", "names", "teasers", "notice", "sidebar", "footer"],
+)
+def test_unlabelled_furniture_is_known_by_its_shape_even_if_it_outweighs_the_article(beside):
+    assert main_text(f"<div><div><h1>Title</h1></div><div>{BODY}</div></div>{beside}") == ARTICLE
+    assert main_text(f"<div>{beside}<div>{BODY}</div></div>") == ARTICLE.removeprefix("Title ")
+
+
+def test_dated_entries_go_after_an_article_but_stay_where_they_are_the_article():
+    thread = f"<ol>{DATED_COMMENTS}</ol>"
+    assert main_text(f"<article><h1>Title</h1>{BODY}{thread}</article>") == ARTICLE
+    for page in (f"<h1>Title</h1>{thread}", f"<h1>Title</h1>{thread}{BODY}"):
+        assert main_text(f"<article>{page}</article>").count("Ana") == 6
+
+
+@pytest.mark.parametrize("shape", ["<section><h2>Step</h2><p>{}</p></section>", "<div><b>Step</b><p>{}</p></div>"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_the_like_sections_of_an_article_are_no_thread(shape, tag):
+    expected = f"{ARTICLE} {entries('Step {} ')}".strip()
+    assert main_text(f"<{tag}><h1>Title</h1>{BODY}{entries(shape)}</{tag}><div>{OTHER}</div>") == expected
+    expected = f"Title {entries('Step {} ')}".strip()
+    assert main_text(f"<{tag}><h1>Title</h1>{entries(shape)}</{tag}><div>{OTHER}</div>") == expected
+
+
+def test_a_box_that_is_one_link_goes_but_such_a_paragraph_or_headline_stays():
+    link = "<a href=/>Title</a>"
+    assert main_text(f"<div><div><h1>{link}</h1></div>{BODY}<div>{link}</div><p>{link}</div>") == f"{ARTICLE} Title"
+
+
+def test_the_title_tells_the_headline_from_the_name_of_the_site():
+    page = f"<title>Title | Us</title><div><h1>Us</h1></div><div><div><h2>Title</h2></div><div>{BODY}</div></div>"
+    assert main_text(page) == ARTICLE
+    assert main_text(f"<div><h1>Us</h1><p>{OTHER}</p></div><div><h2>Title</h2>{BODY}</div>") == ARTICLE
+
+
 def test_references_white_space_and_unclosed_tags():
     page = '<article><p><b>A &amp;\n\t B<br>c&#233;<i>d</i><p>&lt;e&gt;&nbsp; <a href=/>f</a><ul><li>g<li>h</article>i'
     assert main_text(page) == "A & B céd <e> f g h"

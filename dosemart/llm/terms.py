@@ -17,6 +17,9 @@ from dosemart.llm.words import NOT_ALPHANUMERIC, Words
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 
+# The squared weight at which terms count as half salient, for each unit of the root of a text's characters.
+_CHANCE_WEIGHT = 24.0
+
 
 def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[SparseRows, pa.Array]:
     """How often each text has each term of the vocabulary, and that vocabulary. By default it is all their terms."""
@@ -49,6 +52,12 @@ class TfIdf:
 
     def vectors(self, texts: pa.Array) -> SparseRows:
         """Unit vectors of (1 + ln count) * idf. A text without any term of the vocabulary has no entries."""
+        return self.vectors_with_salience(texts)[0]
+
+    def vectors_with_salience(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
+        """The `vectors`, and what scaling them loses: from 0 to 1, how far the terms stand out in a text that long."""
         counts, _ = count_terms(texts, self.vocabulary)
         weights, owners = (1 + np.log(counts.weights)) * self.idf[counts.terms], owners_of(counts.lengths)
-        return counts._replace(weights=weights / np.sqrt(np.bincount(owners, weights**2))[owners])
+        squares = np.bincount(owners, weights**2, len(texts))
+        by_chance = _CHANCE_WEIGHT * np.sqrt(pc.utf8_length(texts).to_numpy() + 1.0)
+        return counts._replace(weights=weights / np.sqrt(squares)[owners]), squares / (squares + by_chance)

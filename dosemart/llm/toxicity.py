@@ -3,6 +3,8 @@
 A few abusive words hardly move a cosine over all of a text's words. So, as usual for nearest
 neighbours (Yang and Pedersen, "A Comparative Study on Feature Selection in Text Categorization", 1997),
 texts are compared in the terms that the examples show to bear on the label. In that space the search is exact.
+A cosine cannot tell one stray word from a tirade, so the votes also count by how salient those terms are in
+the text. The labels decide how much that matters.
 """
 
 from collections.abc import Iterator
@@ -63,7 +65,7 @@ class ToxicityScorer:
                 vocabulary = terms.toArrow()["term"].combine_chunks().cast(pa.string()).sort()
             tfidf = TfIdf(vocabulary, _inverse_document_frequencies(docs, vocabulary))
             scorer = cls(tfidf, *_index_examples(examples, tfidf), neighbours)
-            votes = map_texts(scorer._votes_of_others, "toxic double, clean double", "text", "doc_id")
+            votes = map_texts(scorer._votes_of_others, "toxic double, clean double, salient double", "text", "doc_id")
             tallies = examples.groupBy(votes.alias("votes"), "is_toxic").count().select("votes.*", "is_toxic", "count")
             return replace(scorer, calibration=_calibrate(tallies.toArrow()))
 
@@ -85,29 +87,34 @@ class ToxicityScorer:
         evidence = "array<struct<doc_id: bigint, toxic: boolean, cosine: double>>"
         return map_texts(self._assess_texts, f"score double, terms array<string>, evidence {evidence}", "text")
 
-    def _votes(self, rows: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The votes for toxic and for clean, as ln(1 + weight). An example weighs the square of its cosine."""
+    def _votes(self, rows: np.ndarray, cosines: np.ndarray, salience: np.ndarray) -> np.ndarray:
+        """The votes for toxic, for clean, and for toxic times the salience, each as ln(1 + weight).
+
+        An example weighs the square of its cosine.
+        """
         is_toxic = np.append(self.example_is_toxic, False)[rows]
-        return np.log1p((cosines**2 * is_toxic).sum(axis=1)), np.log1p((cosines**2 * ~is_toxic).sum(axis=1))
+        toxic, clean = ((cosines**2 * of_label).sum(axis=1) for of_label in (is_toxic, ~is_toxic))
+        return np.log1p([toxic, clean, toxic * salience])
 
     def _votes_of_others(self, texts: pa.Array, doc_ids: pa.Array) -> pa.Array:
         """The votes that examples would get if they were not in the index themselves."""
-        rows, cosines = self.index.nearest(self.tfidf.vectors(texts), self.neighbours + 1)
+        vectors, salience = self.tfidf.vectors_with_salience(texts)
+        rows, cosines = self.index.nearest(vectors, self.neighbours + 1)
         is_other = np.append(self.example_ids, 0)[rows] != doc_ids.to_numpy()[:, None]
-        toxic, clean = self._votes(rows, cosines * (is_other & (is_other.cumsum(axis=1) <= self.neighbours)))
-        return as_struct(toxic=toxic, clean=clean)
+        is_voting = is_other & (is_other.cumsum(axis=1) <= self.neighbours)
+        toxic, clean, salient = self._votes(rows, cosines * is_voting, salience)
+        return as_struct(toxic=toxic, clean=clean, salient=salient)
 
     def _assess_texts(self, texts: pa.Array) -> pa.Array:
-        vectors = self.tfidf.vectors(texts)
+        vectors, salience = self.tfidf.vectors_with_salience(texts)
         rows, cosines = self.index.nearest(vectors, self.neighbours)
-        toxic, clean = self._votes(rows, cosines)
-        intercept, per_toxic, per_clean = self.calibration
+        log_odds = self.calibration[0] + (self.calibration[1:, None] * self._votes(rows, cosines, salience)).sum(axis=0)
         found = rows >= 0
         evidence = as_struct(
             doc_id=self.example_ids[rows[found]], toxic=self.example_is_toxic[rows[found]], cosine=cosines[found]
         )
         return as_struct(
-            score=(1 + np.tanh((intercept + per_toxic * toxic + per_clean * clean) / 2)) / 2,
+            score=(1 + np.tanh(log_odds / 2)) / 2,
             terms=as_lists(vectors.offsets, self.tfidf.vocabulary.take(vectors.terms)),
             evidence=as_lists(offsets_of(found.sum(axis=1)), evidence),
         )
@@ -210,20 +217,32 @@ def _index_examples(examples: DataFrame, tfidf: TfIdf) -> tuple[BlockMaxIndex, n
 
 
 def _calibrate(tallies: pa.Table) -> np.ndarray:
-    """Platt scaling: a logistic regression of softened labels on the two votes.
+    """Platt scaling: a logistic regression of softened labels on the three votes.
 
-    One made-up clean example without votes keeps an empty sample from calling everything toxic. Each
-    step maximises a quadratic lower bound, which unlike Newton's method cannot overshoot.
+    One made-up clean example without votes keeps an empty sample from calling everything toxic. Salience
+    counts only if the examples clearly speak for it, since a slope fitted to noise misjudges texts of other lengths.
     """
     tallies = tallies.sort_by([(name, "ascending") for name in tallies.column_names])
-    toxic, clean, is_toxic, counts = map(np.append, (column.to_numpy() for column in tallies), (0, 0, False, 1))
-    features = np.column_stack((np.ones(len(counts)), toxic, clean))
+    *votes, is_toxic, counts = map(np.append, (column.to_numpy() for column in tallies), (0, 0, 0, False, 1))
+    features = np.column_stack((np.ones(len(counts)), *votes))
     targets = np.where(is_toxic, 1 - 1 / (counts[is_toxic].sum() + 2), 1 / (counts[~is_toxic].sum() + 2))
+    plain, plain_fit = _regress(features[:, :-1], targets, counts)
+    salient, salient_fit = _regress(features, targets, counts)
+    return salient if salient[-1] > 0 and 2 * (salient_fit - plain_fit) >= _MIN_G else np.append(plain, 0)
+
+
+def _regress(features: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
+    """The coefficients of a logistic regression whose first feature is constant, and their log-likelihood.
+
+    Each step maximises a quadratic lower bound, which unlike Newton's method cannot overshoot.
+    """
+    ridge = np.diag([0] + [_RIDGE] * (features.shape[1] - 1))
     pull = features.T @ (counts * (targets - 0.5))
-    coefficients, change = np.zeros(3), np.inf
+    coefficients, change = np.zeros(features.shape[1]), np.inf
     while change > _CALIBRATION_TOLERANCE:
         logits = np.maximum(np.abs(features @ coefficients), 1e-9)
         curvature = features.T * (counts * np.tanh(logits / 2) / (2 * logits)) @ features
-        improved = np.linalg.solve(curvature + np.diag([0, _RIDGE, _RIDGE]), pull)
+        improved = np.linalg.solve(curvature + ridge, pull)
         coefficients, change = improved, np.abs(improved - coefficients).max()
-    return coefficients
+    logits = features @ coefficients
+    return coefficients, counts @ (targets * logits - np.logaddexp(0, logits))

@@ -83,6 +83,16 @@ def test_scores_are_calibrated_where_labels_disagree(spark):
     assert scores == pytest.approx([0.7, 0.1], abs=0.04)
 
 
+def test_a_stray_word_is_told_from_a_tirade_where_the_labels_do_so(spark):
+    def text(seed, words, insults):
+        return seed, prose(seed, words) + " snerd" * insults
+
+    rows = [text(seed, *[(30, 6), (600, 1), (30, 0), (600, 0), (100, 0)][seed % 5]) for seed in range(300)]
+    scorer = fit(spark, rows, [(seed, int(seed % 5 == 0)) for seed in range(300)])
+    tirade, stray = scorer.score(documents(spark, [text(500, 40, 5), text(501, 500, 1)])).collect()
+    assert tirade.score > 0.8 and stray.score < 0.2
+
+
 @pytest.mark.parametrize("bound", [{"max_examples": 100}, {"max_postings": 150}])
 def test_the_examples_are_bounded(spark, scorer, bound):
     assert 0 < len(fit(spark, **bound).example_ids) < 40 < len(scorer.example_ids)

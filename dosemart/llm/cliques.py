@@ -31,7 +31,7 @@ def find_cliques(texts: DataFrame, crowds: DataFrame, shingle_words: int, thresh
     of that one bucket. `crowds` has a row of (node, bucket, size) for every text of every crowded bucket.
     A family's buckets mostly have the same centre, and then make one clique.
     """
-    shingles = map_texts(partial(_shingle_lists, shingle_words), "array<bigint>", "text")
+    shingles = shingles_of("text", shingle_words)
     held, own = F.size(F.array_intersect(shingles, "centre")), F.size(F.array_distinct(shingles))
     return (
         LookupTable(_centres(texts, crowds, shingles))
@@ -42,6 +42,11 @@ def find_cliques(texts: DataFrame, crowds: DataFrame, shingle_words: int, thresh
     )
 
 
+def shingles_of(text: str, shingle_words: int) -> Column:
+    """The hashes of a text column's shingles, repeats included."""
+    return map_texts(partial(_shingle_lists, shingle_words), "array<bigint>", text)
+
+
 def _shingle_lists(shingle_words: int, texts: pa.Array) -> pa.Array:
     offsets, shingles = word_shingles(texts, shingle_words)
     return as_lists(offsets, shingles.view(np.int64))

@@ -2,6 +2,7 @@
 
 1. Documents with the same n-grams are merged into one *text*, so copies cost nothing further.
 2. Texts are shuffled on the hashes of their signature's bands. Those that share a *bucket* are candidates.
+   Where a common passage makes a bucket huge, texts with enough of their own leave it (see `throngs`).
 3. The texts of crowded buckets are verified against the n-grams that most of them hold. Those close
    enough form a *clique*, whose links are counted without visiting its pairs (see `cliques`).
 4. Candidates are dealt into *blocks* of bounded size, with the others of their clique or largest bucket.
@@ -13,6 +14,7 @@ So a close family of near copies costs work in proportion to its size. Each of i
 the clique is still compared with all others, by matrix products, in as many bounded tasks as that needs.
 """
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from dosemart.llm.arrays import as_lists, as_struct, mix, owners_of, seeds
 from dosemart.llm.cliques import find_cliques
 from dosemart.llm.documents import KEY, corpus_order, join_groups, map_texts, text_hash, whole_text, with_findings
+from dosemart.llm.throngs import disperse
 from dosemart.llm.words import word_shingles
 from dosemart.operators.graph import connected_components
 from dosemart.storage.scratch import store, stored
@@ -124,19 +127,26 @@ class JaccardJoin:
 
     def _verify(self, docs: DataFrame, texts: DataFrame) -> DataFrame:
         """Rows of (node, links, parent), one for each text and each clique or tile in which it has links."""
-        postings = texts.select("node", F.explode("buckets").alias("bucket"))
-        buckets = postings.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("least"))
-        with (
-            stored(join_groups(postings, buckets.where("size > 1"), ["bucket"])) as collisions,
-            stored(texts.drop("buckets").join(_homes(collisions), "node")) as housed,
-        ):
+        lane_texts, least_similarity = _BLOCKS_PER_LANE * self.block_texts, self.threshold - _ROUNDING
+        with ExitStack() as steps:
+
+            def house(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+                shared = steps.enter_context(stored(_collisions(postings)))
+                return shared, steps.enter_context(stored(texts.drop("buckets").join(_homes(shared), "node")))
+
+            collisions, housed = house(texts.select("node", F.explode("buckets").alias("bucket")))
             wanted = housed.select("first.doc_id", "first.text_hash", "node", "bucket")
             fetched = with_findings(docs.select("doc_id", "text"), wanted, "inner")
             fetched = store(fetched.select("node", "bucket", whole_text("text").alias("text")))
+            if not collisions.where(F.col("size") > lane_texts).isEmpty():
+                postings = disperse(
+                    collisions, fetched, self.shingle_words, least_similarity, lane_texts, self.block_texts
+                )
+                collisions, housed = house(steps.enter_context(stored(postings)))
             crowds = collisions.where(F.col("size") > self.block_texts)
             cliques = find_cliques(fetched, crowds, self.shingle_words, self.threshold)
             candidates = self._deal_into_blocks(housed.join(cliques, "node", "left"))
-            meetings = store(_meetings(collisions.join(candidates, "node"), _BLOCKS_PER_LANE * self.block_texts))
+            meetings = store(_meetings(collisions.join(candidates, "node"), lane_texts))
         return (
             fetched.groupBy("node")
             .agg(F.first("text").alias("text"))
@@ -181,6 +191,12 @@ class JaccardJoin:
         return pa.table({"node": nodes, "links": links, "parent": nodes[_least_reachable(is_linked)]}).filter(links > 0)
 
 
+def _collisions(postings: DataFrame) -> DataFrame:
+    """The rows of (node, bucket) whose bucket has several texts, with its `size` and its `least` text."""
+    buckets = postings.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("least"))
+    return join_groups(postings, buckets.where("size > 1"), ["bucket"])
+
+
 def _homes(collisions: DataFrame) -> DataFrame:
     """Each text's largest `bucket`, and its `home`, the least text in there. Near copies mostly have the same home."""
     largest = F.min(F.struct(-F.col("size"), "least", "bucket")).alias("largest")

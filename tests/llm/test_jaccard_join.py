@@ -7,6 +7,7 @@ import pytest
 
 from dosemart.llm.cliques import find_cliques
 from dosemart.llm.jaccard_join import Banding, JaccardJoin
+from dosemart.llm.throngs import disperse
 from dosemart.operators.frames import literal_frame
 from tests.llm.brute_force import jaccard, similarity_classes
 from tests.llm.corpus import documents, odd_documents, prose
@@ -59,6 +60,32 @@ def test_close_families_are_linked_without_comparing_their_pairs(spark, monkeypa
     assert Counter(map(tuple, classes.select("class_id", "n_links").collect())) == {(0, 3009): 3010, (3010, 1499): 1500}
 
 
+def test_texts_of_one_template_are_not_compared_but_their_near_copies_are_found(spark, monkeypatch):
+    compare, compared = JaccardJoin._compare_tile, spark.sparkContext.accumulator(0)
+
+    def counting(join, tile):
+        compared.add(len(tile))
+        return compare(join, tile)
+
+    template = prose(1, 100)
+    texts = [f"{template} {prose(100 + number, 30)}" for number in range(3000)]
+    rows = list(enumerate([*texts, *(f"{text} edited" for text in texts[:300])]))
+    monkeypatch.setattr(JaccardJoin, "_compare_tile", counting)
+    classes = JaccardJoin(block_texts=16).classes(documents(spark, rows)).select("doc_id", "class_id", "n_links")
+    assert sorted(map(tuple, classes.collect())) == [(key, key % 3000, int(key % 3000 < 300)) for key, _ in rows]
+    # Comparing all blocks with each other would put every text into some 200 tiles.
+    assert 600 <= compared.value < len(rows)
+
+
+def test_a_text_leaves_a_huge_bucket_only_if_the_common_shingles_cannot_link_it(spark):
+    # With 24 shingles beside the 96 common ones, a text is exactly at the threshold to the bare template.
+    texts = [(node, 0, f"{prose(1, 100)} {prose(100 + node, 24 + node % 2)}") for node in range(20)]
+    assert jaccard(texts[0][2], prose(1, 100)) == 0.8
+    rows = literal_frame(spark, [*texts, *[texts[1]] * 30], "node bigint, bucket bigint, text string")
+    postings = disperse(rows.selectExpr("node", "bucket", "20L AS size").distinct(), rows, 5, 0.8 - 1e-9, 10, 5)
+    assert sorted(row.node for row in postings.where("bucket = 0").collect()) == list(range(0, 20, 2))
+
+
 def test_a_clique_ends_where_two_of_its_texts_could_miss_the_threshold(spark):
     # Two texts that each add 12 words to the same 96 shingles are exactly at the threshold.
     texts = [(node, 0, f"{prose(1, 100)} {prose(100 + node, 12 + node % 2)}") for node in range(20)]

@@ -8,14 +8,13 @@ however many files it has. Any Parquet reader can open such a table.
 
 import dataclasses
 import hashlib
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dosemart.storage.warehouse import DELIVERY, Addition, Draft, Warehouse
+from dosemart.storage.warehouse import DELIVERY, Addition, Draft, Warehouse, new_delivery
 
 KEY_BUCKET = "key_bucket"
 
@@ -86,7 +85,7 @@ class PartitionedTable:
 
     def draft_as_dealt(self, rows: DataFrame) -> Draft:
         """Write rows that have their partition column. Each task makes one file per partition that it holds."""
-        delivered = rows.withColumn(DELIVERY, F.lit(f"d{uuid.uuid4().hex[:16]}"))
+        delivered = rows.withColumn(DELIVERY, F.lit(new_delivery()))
         folders = [self.column, DELIVERY]
         draft = self.warehouse.draft(self.name, delivered.sortWithinPartitions(*folders, *self.order), folders)
         return dataclasses.replace(draft, layout=self.layout)

@@ -30,6 +30,10 @@ DELIVERY = "delivery"
 _NOTE_FILE = "_NOTE.json"
 
 
+def new_delivery() -> str:
+    return f"d{uuid.uuid4().hex[:16]}"
+
+
 class NoSuchTableError(LookupError):
     """The warehouse lacks a table, or an earlier version of it."""
 
@@ -145,6 +149,16 @@ class Warehouse:
         rows.write.options(**writer_options).parquet(path, partitionBy=list(partition_by) or None)
         return Draft(name, path, rows.schema)
 
+    def draft_delivery(self, name: str, rows: DataFrame) -> Draft:
+        """Like `draft`, but into a delivery folder. Later additions get their own, and so appear in one move."""
+        path = self._new_draft_path(name)
+        rows.write.parquet(f"{path}/{DELIVERY}={new_delivery()}")
+        return Draft(name, path, rows.schema, {"schema": rows.schema.toDDL(), "in_deliveries": True})
+
+    def draft_as_stored(self, name: str, rows: DataFrame) -> Draft:
+        """Write rows for a table without partitions, in a delivery folder if it has such folders."""
+        return self.draft_delivery(name, rows) if self.note(name).get("in_deliveries") else self.draft(name, rows)
+
     def publish(self, draft: Draft, note: dict | None = None) -> None:
         """Swap a draft in, together with its note."""
         if note := draft.layout | (note or {}):
@@ -183,9 +197,10 @@ class Warehouse:
         write(path)
         self.publish(Draft(name, path), note)
 
-    def addition(self, name: str, rows: DataFrame) -> Addition:
-        """Write rows aside that are to be added to a table without partitions."""
-        return Addition(self, rows, lambda counted: self.draft(name, counted))
+    def addition(self, name: str, rows: DataFrame, in_deliveries: bool = False) -> Addition:
+        """Write rows aside that are to be added to a table without partitions. `in_deliveries` lays out a new one."""
+        write = self.draft_delivery if in_deliveries and not self.exists(name) else self.draft_as_stored
+        return Addition(self, rows, lambda counted: write(name, counted))
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add the rows as new files, creating the table if need be. Return how many they are."""

@@ -3,11 +3,11 @@
 import pyarrow.parquet as pq
 import pytest
 
-from dosemart.model import IMMUNIZATION, STAR_NAMES, STAR_TABLES
+from dosemart.model import IMMUNIZATION, PATIENT, STAR_NAMES, STAR_TABLES
 from dosemart.operators.star import derive, facts_by_month, facts_of
 from dosemart.plans.loads import corrections
 from dosemart.plans.loads.delta import compact_tables, load_delta, load_pages, publish_complete_rows
-from dosemart.plans.loads.full import readable_rows
+from dosemart.plans.loads.full import FullLoad, readable_rows
 from dosemart.plans.loads.lake import (
     MONTHLY_FACTS,
     add_to_months,
@@ -92,6 +92,27 @@ def test_a_delta_opens_only_its_months_and_enters_each_in_one_move(spark, wareho
     assert [len(data_files(target)) for target in targets] == [4]
 
 
+def load_by_month(warehouse, records):
+    FullLoad(warehouse, by_month=True).run(records)
+
+
+@pytest.mark.parametrize("start", [publish_complete_rows, load_by_month, load_delta])
+def test_the_patients_of_a_delta_appear_in_one_move(spark, warehouse, configure, monkeypatch, start):
+    start(warehouse, records_frame(spark, record()))
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})
+    targets, move = [], FileSystem.move
+    monkeypatch.setattr(FileSystem, "move", lambda *arguments: targets.append(arguments[-1]) or move(*arguments))
+    delta = records_frame(spark, *(record(patient=f"p{number}") for number in range(5)))
+    assert load_delta(warehouse, delta, [PATIENT]) == {"patient": 4}
+    assert [len(data_files(target)) for target in targets] == [4]
+    assert spark.read.parquet(warehouse.path("patient")).count() == 5
+
+    compact_tables(warehouse)
+    later = Warehouse(spark, warehouse.root)
+    assert load_delta(later, delta.union(records_frame(spark, record(patient="p9"))), [PATIENT]) == {"patient": 1}
+    assert (later.read("patient").count(), later.read("patient").columns) == (6, list(PATIENT.columns))
+
+
 def test_the_lake_keeps_earlier_deltas_and_a_rerun_touches_nothing(spark, warehouse, tmp_path):
     def run(day):
         hits = pages(body(registry_hit(day=day)))

@@ -206,10 +206,11 @@ def _index_examples(examples: DataFrame, tfidf: TfIdf) -> tuple[BlockMaxIndex, n
         with_fields(examples, map_texts(vectors_of, "terms array<int>, weights array<double>", "text"))
         .withColumn("main", F.array_max(F.arrays_zip("weights", "terms")))
         .select("doc_id", "is_toxic", "terms", "weights", "main", text_hash())
-        .where(F.col("main").isNotNull())
         .toArrow()
         .flatten()
     )
+    # Spark would run the kernel once more for this filter, and keep a second Python worker per core for good.
+    table = table.filter(table["main.terms"].is_valid())
     table = table.take(np.lexsort([table[name] for name in ("is_toxic", "text_hash", "main.weights", "main.terms")]))
     offsets, terms = from_lists(table["terms"].combine_chunks())
     vectors = SparseRows(offsets, terms.to_numpy(), table["weights"].combine_chunks().flatten().to_numpy())

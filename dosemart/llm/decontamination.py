@@ -36,6 +36,19 @@ def _common_prefix(first: Column, second: Column) -> Column:
     return F.array_position(F.array_append(agreements, False), False) - 1
 
 
+def _hits(scanned: DataFrame, item_seeds: LookupTable) -> DataFrame:
+    """Rows of (`KEY`, item_id, start, end) for what the scanned documents share with items."""
+    # From a plain `inline` Spark would infer a filter, and scan the texts a second time for it.
+    seeds = scanned.select(*KEY, F.inline_outer("seeds"))
+    extended = item_seeds.join_to(seeds.where("fingerprint IS NOT NULL"), ["fingerprint", "window"]).withColumns(
+        {
+            "start": F.col("position") - _common_prefix(F.reverse("before"), F.reverse("item_before")),
+            "end": F.col("position") + _common_prefix(F.col("onward"), F.col("item_onward")),
+        }
+    )
+    return extended.where("end - start >= window").select(*KEY, "item_id", "start", "end")
+
+
 @dataclass(frozen=True)
 class Decontaminator:
     """A window is `window_words` consecutive words of an item, or all words of a shorter one.
@@ -54,8 +67,9 @@ class Decontaminator:
         occurrences of windows cover. The item ids are those with such a window, as sorted distinct
         strings; a null id is the empty string. Only `doc_id`, `item_id` and the two `text`s are read.
         """
-        scanned, hits = self._search(docs, benchmark)
-        hits = store(hits)
+        item_seeds = self._index(benchmark)
+        scanned = store(self._scan(docs, item_seeds))
+        hits = store(_hits(scanned, item_seeds))
         items = hits.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         findings = join_with_nulls(merged_spans(hits.drop("item_id").distinct(), "spans"), items, KEY)
         return join_groups(scanned.drop("seeds"), findings, KEY, "left").withColumns(
@@ -64,24 +78,21 @@ class Decontaminator:
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows that hold no window of any item, unchanged."""
-        _, hits = self._search(docs, benchmark)
+        item_seeds = self._index(benchmark)
+        hits = _hits(self._scan(docs, item_seeds), item_seeds)
         return with_findings(docs, hits.select(*KEY).distinct(), "left_anti")
 
-    def _search(self, docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The scanned documents, and rows of (`KEY`, item_id, start, end) for what they share with items."""
+    def _index(self, benchmark: DataFrame) -> LookupTable:
+        """The different seeds of each item."""
         item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
         item_seeds = benchmark.select(item_id, F.inline(map_texts(self._item_seeds, f"array<{_SEED}>", "text")))
         renamed = item_seeds.drop("position").withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-        items = LookupTable(renamed.distinct())
-        scan = map_texts(self._scanner(items.rows), f"n_words bigint, seeds array<{_SEED}>", "text").alias("scan")
-        scanned = store(docs.select("doc_id", text_hash(), scan).select(*KEY, "scan.*"))
-        hits = items.join_to(scanned.select(*KEY, F.inline("seeds")), ["fingerprint", "window"]).withColumns(
-            {
-                "start": F.col("position") - _common_prefix(F.reverse("before"), F.reverse("item_before")),
-                "end": F.col("position") + _common_prefix(F.col("onward"), F.col("item_onward")),
-            }
-        )
-        return scanned, hits.where("end - start >= window").select(*KEY, "item_id", "start", "end")
+        return LookupTable(renamed.distinct())
+
+    def _scan(self, docs: DataFrame, item_seeds: LookupTable) -> DataFrame:
+        """Each row's `KEY` and `n_words`, and those of its `seeds` that an item may have."""
+        scan = map_texts(self._scanner(item_seeds.rows), f"n_words bigint, seeds array<{_SEED}>", "text").alias("scan")
+        return docs.select("doc_id", text_hash(), scan).select(*KEY, "scan.*")
 
     def _seeds(self, words: Words, windows: list[int], is_wanted: Callable[[int, Anchors], np.ndarray]) -> pa.Array:
         """Each text's wanted fingerprints, for windows of each of these lengths."""

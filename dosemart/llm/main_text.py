@@ -260,20 +260,24 @@ def _densest_region(measures: dict[Element, Measures]) -> Element:
     return next((outer for outer in densest.path() if outer.tag == "article"), densest)
 
 
-def _head_of(region: Element, measures: dict[Element, Measures]) -> Element | None:
-    """The nearest element before a region that holds the headline, or just the headline if that one has links.
+def _opening(region: Element, measures: dict[Element, Measures]) -> list[Element]:
+    """The nearest element before a region that holds the headline, and what is no suspect between the two.
 
-    A box at the top of the body heads the site rather than the article.
+    Of a head with links only the headline counts. In the body itself, anything but a bare headline opens the site.
     """
+    between = []
     for inner in region.path():
         if measures[inner].has_headline or inner.tag in _SCOPES:
-            return None
-        siblings = inner.parent.children
+            return []
+        siblings, is_in_body = inner.parent.children, inner.parent.tag == "body"
         for head in reversed(siblings[: siblings.index(inner)]):
-            if head.tag == "h1" or (measures[head].has_headline and head.parent.tag != "body"):
-                headlines = (part for part in head.walk() if part.tag == "h1" and not measures[part].links)
-                return head if head.tag == "h1" or not measures[head].links else next(headlines, None)
-    return None
+            below = measures[head]
+            if head.tag == "h1" or (below.has_headline and not is_in_body):
+                headlines = [part for part in head.walk() if part.tag == "h1" and not measures[part].links]
+                return between + ([head] if head.tag == "h1" or not below.links else headlines)
+            if below.weight == 1 and not is_in_body:
+                between.append(head)
+    return []
 
 
 def _article_regions(measures: dict[Element, Measures]) -> list[Element]:
@@ -283,14 +287,13 @@ def _article_regions(measures: dict[Element, Measures]) -> list[Element]:
     threshold = min(measures[outer].density for outer in densest.path())
     enough = math.inf if measures[densest].has_headline else _FURTHER_REGION_SHARE * measures[densest].density_sum
     scope = next(outer for outer in densest.path() if outer.tag in _SCOPES or measures[outer].has_headline)
-    around, head = set(densest.path()) - {densest}, _head_of(densest, measures)
-    above_head = set(head.path()) - {head} if head else set()
+    around, opening = set(densest.path()) - {densest}, set(_opening(densest, measures))
 
     def is_dense(element: Element) -> bool:
         return measures[element].density >= threshold
 
     def belongs(element: Element) -> bool:
-        if element is densest or element is head:
+        if element is densest or element in opening:
             return True
         is_rich = element.tag in REGIONS and measures[element].density_sum >= enough
         is_trusted = measures[element].weight >= measures[densest].weight
@@ -298,7 +301,7 @@ def _article_regions(measures: dict[Element, Measures]) -> list[Element]:
         return is_further or _continues(densest, element)
 
     def leads_on(element: Element) -> bool:
-        return (is_dense(element) or element in above_head) and not belongs(element)
+        return (is_dense(element) or measures[element].has_headline) and not belongs(element)
 
     return list(filter(belongs, scope.walk(leads_on)))
 

@@ -14,17 +14,20 @@ _DATE = re.compile(r"\d[-./]\d\d?[-./]\d|\d\.? \w+\.? \d{4}|\w \d\d?, \d{4}|\d:\
 
 
 def mark_headline(body: Element, title: str) -> None:
-    """Make the longest heading that the page's title repeats an `h1`, and the headings before it lesser ones."""
+    """Make the longest heading that the page's title repeats an `h1`, and the headings before it lesser ones.
+
+    Nothing changes if an `h1` is at least as long, since the names of sites are shorter than headlines.
+    """
     headings = [element for element in body.walk(lambda outer: outer.tag not in HEADINGS) if element.tag in HEADINGS]
     texts = [text_of([heading]) for heading in headings]
     headline = max((text for text in texts if text in title), key=len, default="")
+    is_outdone = any(one.tag == "h1" and len(text) >= len(headline) for one, text in zip(headings, texts, strict=True))
     # A title may also name the site and the section, but not at twice the headline's length.
-    if 3 * len(headline) > len(title):
+    if 3 * len(headline) > len(title) and not is_outdone:
         place = min(range(len(texts)), key=lambda number: (texts[number] != headline, headings[number].tag))
-        if headings[place].tag != "h1":
-            for earlier in headings[:place]:
-                earlier.tag = "h2"
-            headings[place].tag = "h1"
+        for earlier in headings[:place]:
+            earlier.tag = "h2"
+        headings[place].tag = "h1"
 
 
 def _byline(entry: Element, characters: Callable[[Element], int]) -> list[Element | str]:

@@ -121,6 +121,11 @@ def test_the_title_tells_the_headline_from_the_name_of_the_site():
     assert main_text(f"<div><h1>Us</h1><p>{OTHER}</p></div><div><h2>Title</h2>{BODY}</div>") == ARTICLE
 
 
+def test_a_lead_between_the_headline_and_a_nested_body_stays():
+    page = f"<main><h1>Title</h1><p>{OTHER}</p><div><div>{BODY}</div></div></main>"
+    assert main_text(page) == ARTICLE.replace("Title", f"Title {OTHER}")
+
+
 def test_references_white_space_and_unclosed_tags():
     page = '<article><p><b>A &amp;\n\t B<br>c&#233;<i>d</i><p>&lt;e&gt;&nbsp; <a href=/>f</a><ul><li>g<li>h</article>i'
     assert main_text(page) == "A & B céd <e> f g h"

@@ -29,6 +29,16 @@ _SAME_DOSE_LOG_ODDS = -0.5
 _COMPLETED_COURSE_LOG_ODDS = -2.0
 _DETAIL_LOG_ODDS = {"postal_area": 3.0, "vaccine": 1.0}
 
+# What is left of a birth date if its day, its month or its year is wrong, or if day and month are swapped;
+# and the log-odds lost by a pair that agrees only in that.
+_BIRTHDATE_PARTS = (
+    "year(birthdate), month(birthdate)",
+    "year(birthdate), day(birthdate)",
+    "month(birthdate), day(birthdate)",
+    "year(birthdate), array_sort(array(month(birthdate), day(birthdate)))",
+)
+_LOSS_BY_OTHER_BIRTHDATE = 1.5
+
 # The usual days from a first to a second dose, and the log-odds lost for each day less or more.
 _USUAL_WAIT = (21, 90)
 _LOSS_PER_EARLY_DAY = 0.15
@@ -39,6 +49,7 @@ _PERIOD_DAYS = 91
 _MAX_WAIT = 4 * _PERIOD_DAYS
 
 _AGREEMENTS = tuple(f"same_{detail}" for detail in _DETAIL_LOG_ODDS)
+_FINDINGS = ("score", "evidence", *_AGREEMENTS, "wait_days", "rivals", "birthdate")
 
 # Whatever else must be equal travels as a hash, which need only tell apart the people born on one day.
 _BLOCK = ("birthdate", "block")
@@ -84,6 +95,12 @@ def _candidates(doses: DataFrame) -> DataFrame:
     return same_doses.unionByName(store(half_courses))
 
 
+def _by_part_of_birthdate(candidates: DataFrame) -> DataFrame:
+    """Each candidate once per way of getting a birth date wrong, in the block of those who share the rest of it."""
+    blocks = (F.expr(f"xxhash64(block, {way}, {parts})") for way, parts in enumerate(_BIRTHDATE_PARTS))
+    return candidates.withColumn("block", F.explode(F.array(*blocks))).withColumn("birthdate", F.lit(None).cast("date"))
+
+
 def _in_promising_blocks(candidates: DataFrame) -> DataFrame:
     """One row per id and block, without the great majority of blocks, in which no offer precedes a seeker."""
     promising = (
@@ -130,6 +147,7 @@ def _score(loss: Column | float = 0.0) -> Column:
     log_odds = F.when(F.expr("seeks AND offers"), _SAME_DOSE_LOG_ODDS).otherwise(_COMPLETED_COURSE_LOG_ODDS)
     for detail, weight in _DETAIL_LOG_ODDS.items():
         log_odds += F.when(F.col(f"same_{detail}"), weight).otherwise(0.0)
+    log_odds -= F.when(F.col("birthdate").isNull(), _LOSS_BY_OTHER_BIRTHDATE).otherwise(0.0)
     return 1 / (1 + (1 + F.col("rivals")) * F.exp(loss - log_odds))
 
 
@@ -144,9 +162,13 @@ def score_duplicates(records: DataFrame, min_score: float = MIN_SCORE) -> DataFr
     A second dose names the first, and `wait_days` lie between them. `rivals` counts the further ids of
     the same period that agree just as well. An id's partners are bounded in inverse proportion to `min_score`.
     """
+    return _score_candidates(_candidates(_described_doses(records)), min_score)
+
+
+def _score_candidates(candidates: DataFrame, min_score: float) -> DataFrame:
     if not 0 < min_score < 1:
         raise ValueError("min_score must lie between 0 and 1")
-    offers, seekers = _by_period(_by_agreement(store(_in_promising_blocks(_candidates(_described_doses(records))))))
+    offers, seekers = _by_period(_by_agreement(store(_in_promising_blocks(candidates))))
     cell = [*_BLOCK, "period"]
     uncrowded = (
         offers.groupBy(*cell, "seeks", "offers", *_AGREEMENTS)
@@ -165,19 +187,22 @@ def score_duplicates(records: DataFrame, min_score: float = MIN_SCORE) -> DataFr
         .where(F.col("score") >= min_score)
         .withColumn("evidence", F.expr("if(offers, 'same_dose', 'completes_course')"))
     )
-    findings = ["score", "evidence", *_AGREEMENTS, "wait_days", "rivals", "birthdate"]
-    return latest(pairs, ["patient_id", "other_patient_id"], findings)
+    return latest(pairs, ["patient_id", "other_patient_id"], _FINDINGS)
 
 
 def match_walk_ins(records: DataFrame, walk_ins: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """For the `provisional_id` of each walk-in dose that the records lack, the ids that are probably the same person.
 
-    Such a `patient_id` may be provisional too, if the person came twice without papers.
+    Such a `patient_id` may be provisional too, if the person came twice without papers. Birth dates are taken
+    down by word of mouth, so one slip in them only lowers the score; such a match has a null `birthdate`.
     """
     unfiled = store(walk_ins.join(records.select("document_id").distinct(), "document_id", "left_anti"))
     both_ways = "stack(2, patient_id, other_patient_id, other_patient_id, patient_id) AS (provisional_id, partner_id)"
+    candidates = _candidates(_described_doses(records.unionByName(unfiled)))
+    of_walk_ins = possible_matches(candidates, ["patient_id"], unfiled.selectExpr("paciente_id AS patient_id"))
+    misdated = possible_matches(_by_part_of_birthdate(candidates), ["block"], _by_part_of_birthdate(of_walk_ins))
     return (
-        score_duplicates(records.unionByName(unfiled), min_score)
+        _score_candidates(candidates.unionByName(misdated), min_score)
         .selectExpr(both_ways, "* EXCEPT (patient_id, other_patient_id)")
         .join(unfiled.selectExpr("paciente_id AS provisional_id").distinct(), "provisional_id", "left_semi")
         .withColumnRenamed("partner_id", "patient_id")

@@ -90,6 +90,19 @@ def test_walk_in_doses_are_matched_to_the_people_under_whom_they_were_later_file
     assert sum(verdicts) >= 0.98 * len(verdicts) and sum(verdicts) >= 0.5 * len(truth)
 
 
+def test_one_slip_in_the_birth_date_of_a_walk_in_only_lowers_the_score(spark):
+    told = {"right": "1950-03-07", "day": "1950-03-17", "month": "1950-04-07", "year": "1960-03-07"}
+    told |= {"swapped": "1950-07-03", "two slips": "1960-04-07"}
+    known = (record(document=name, patient=f"known {name}", home_city=name, born=told["right"]) for name in told)
+    walk_ins = (record(patient=name, home_city=name, born=born, **SECOND) for name, born in told.items())
+    found = match_walk_ins(records_frame(spark, *known), records_frame(spark, *walk_ins)).collect()
+    right, *slips = sorted(found, key=lambda match: -match.score)
+    assert (right.provisional_id, str(right.birthdate)) == ("right", told["right"])
+    assert sorted(match.provisional_id for match in slips) == ["day", "month", "swapped", "year"]
+    assert all(match.birthdate is None and match.score < right.score for match in slips)
+    assert all(match.patient_id == f"known {match.provisional_id}" for match in found)
+
+
 def test_odd_records_give_the_same_proper_scores_in_every_run(spark, odd_rows):
     rows = rows_of(probable_duplicate_patients(spark, odd_rows))
     assert all(one != other and 0 < score < 1 for one, other, score, *_ in rows)

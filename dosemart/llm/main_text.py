@@ -56,7 +56,10 @@ _COPYRIGHT = re.compile(r"(?i)\s*(©|\(c\) \d{4}|copyright\W+\d{4})")
 _BODY_CHARACTERS = 300
 _HEADLINE_WEIGHT = 3.0
 
+# With less text than this beside its entries, a wrapper is part of their thread.
 _CAPTION_CHARACTERS = 60
+
+# An article never reaches beyond one of these elements.
 _SCOPES = ("article", "main", "body")
 
 

@@ -77,6 +77,18 @@ def test_texts_of_one_template_are_not_compared_but_their_near_copies_are_found(
     assert 600 <= compared.value < len(rows)
 
 
+def test_no_link_is_lost_between_texts_that_leave_huge_buckets_and_those_that_stay(spark):
+    draw, rows = random.Random(3), []
+    for number in range(300):
+        shared, own = prose(draw.randrange(10, 100), draw.randrange(45)), prose(1000 + number, draw.choice([0, 3, 10]))
+        words = f"{prose(1, 100)} {shared} {own}".split()
+        if draw.random() < 0.4:
+            words[draw.randrange(len(words))] = "edit"
+        rows.append((number, " ".join(words)))
+    classes = JaccardJoin(block_texts=4).classes(documents(spark, rows))
+    assert Counter(map(tuple, classes.select("doc_id", "class_id", "n_links").collect())) == similarity_classes(rows)
+
+
 def test_a_text_leaves_a_huge_bucket_only_if_the_common_shingles_cannot_link_it(spark):
     # With 24 shingles beside the 96 common ones, a text is exactly at the threshold to the bare template.
     texts = [(node, 0, f"{prose(1, 100)} {prose(100 + node, 24 + node % 2)}") for node in range(20)]

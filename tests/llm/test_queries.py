@@ -89,7 +89,7 @@ def test_toxicity_of_held_out_documents(spark, large_sample):
     held_out = queries.toxicity_scores(spark, large_sample).where("held_out")
     pairs = Counter(rows_of(held_out.join(read_table(spark, large_sample, "labels"), "doc_id"), "toxic", "predicted"))
     assert pairs[1, 1] / (pairs[1, 1] + pairs[0, 1]) > 0.93
-    assert pairs[1, 1] / (pairs[1, 1] + pairs[1, 0]) > 0.8
+    assert pairs[1, 1] / (pairs[1, 1] + pairs[1, 0]) > 0.88
 
 
 @pytest.mark.parametrize(

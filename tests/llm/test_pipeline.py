@@ -53,6 +53,24 @@ def test_lengths_follow_the_deleted_lines(spark, corpus):
     assert cleaned.where("doc_id = 102").first().n_chars == len(prose(102, 20))
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_toxic, corpus_pipeline.drop_contaminated])
+def test_no_step_of_a_filter_runs_its_kernel_twice(spark, corpus, monkeypatch, capsys, stage):
+    docs, kernels = read_table(spark, corpus, "documents"), []
+
+    def watched(action):
+        def run(rows):
+            rows.explain()
+            kernels.append(capsys.readouterr().out.count("ArrowEvalPython"))
+            return action(rows)
+
+        return run
+
+    monkeypatch.setattr(type(docs), "toArrow", watched(type(docs).toArrow))
+    monkeypatch.setattr(type(docs), "write", property(watched(type(docs).write.fget)))
+    stage(spark, docs, corpus).toArrow()
+    assert max(kernels) == 1
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_keep_the_columns_and_accept_no_rows(spark, corpus, name, stage):
     docs = read_table(spark, corpus, "documents").where("doc_id = 555")

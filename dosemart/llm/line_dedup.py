@@ -39,12 +39,14 @@ def _without(text: Column, spans: Column) -> Column:
 class LineDeduplicator:
     """A repeat counts if it is a run of `min_lines` lines or more, or one line of `min_chars` characters or more.
 
+    By default that is every repeated line, however short. `min_chars` matters only with a greater `min_lines`.
+
     Lines are those of `lines_of`, numbered from 0 and compared without the white space around them. The
     first copy is the one with the least `doc_id`, null last, and then the least line number. Rows that
     agree in id and text are one document, not copies of each other.
     """
 
-    min_lines: int = 2
+    min_lines: int = 1
     min_chars: int = 50
 
     def repeated_runs(self, docs: DataFrame) -> DataFrame:
@@ -54,8 +56,9 @@ class LineDeduplicator:
         """
         lines = self._repeated_lines(docs)
         intervals = lcp_intervals(suffix_array(lines.select("position", "end", "symbol")), self.min_lines)
-        long_lines = lines.where("is_long").selectExpr("*", "-1 - symbol AS interval", "1L AS lcp")
-        starts = lines.join(intervals, "position").unionByName(long_lines)
+        starts = lines.join(intervals, "position")
+        if self.min_lines > 1:
+            starts = starts.unionByName(lines.where("is_long").selectExpr("*", "-1 - symbol AS interval", "1L AS lcp"))
         starts = store(starts.select(*KEY, "line", "interval", "lcp"))
         runs = starts.groupBy("interval").agg(
             F.count("*").alias("copies"), F.min("lcp").alias("length"), F.min(corpus_order("line")).alias("first")

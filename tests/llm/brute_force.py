@@ -63,7 +63,7 @@ def kept_words(rows: list[tuple], size: int) -> Counter:
     return result
 
 
-def kept_lines(rows: list[tuple], min_lines: int = 2, min_chars: int = 50) -> Counter:
+def kept_lines(rows: list[tuple], min_lines: int = 1, min_chars: int = 50) -> Counter:
     """(doc_id, text without later copies) for every row. Only wholly blank texts may have blank lines."""
     seen, cleaned = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):

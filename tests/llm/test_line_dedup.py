@@ -41,6 +41,12 @@ def test_just_the_later_copies_are_deleted(spark, nothing_fits_a_broadcast, min_
     assert Counter(map(tuple, cleaned.select("doc_id", "text").collect())) == kept_lines(rows, min_lines)
 
 
+def test_a_short_line_between_other_text_keeps_only_its_first_copy(spark):
+    docs = documents(spark, [(1, "a\nRead more\nb"), (2, "c\nRead more\nd"), (3, "e\n-\nf\n-\ng")])
+    cleaned = LineDeduplicator().delete_repeats(docs)
+    assert rows_of(cleaned, "doc_id", "text") == [(1, "a\nRead more\nb"), (2, "c\nd"), (3, "e\n-\nf\ng")]
+
+
 def test_a_run_reaches_as_far_as_all_its_copies_agree(spark):
     runs = LineDeduplicator(min_lines=3).repeated_runs(documents(spark, [(2, "a\nb\nc\nd\nx"), (1, "y\na\nb\nc\nd")]))
     assert rows_of(runs, "doc_id", "start", "end", "copies", "is_first") == [

@@ -248,25 +248,31 @@ def _continues(region: Element, other: Element) -> bool:
 def _densest_region(measures: dict[Element, Measures]) -> Element:
     """The region with the greatest weighted density sum, widened to the article element around it if there is one.
 
-    Where article elements hold a headline, only they compete.
+    All regions compete. One that has a headline and a body, or lies in an article element with both, gets a bonus.
     """
+    articles = {}
+    for element in measures:
+        articles[element] = element if element.tag == "article" else articles.get(element.parent)
+
+    def has_body(region: Element) -> bool:
+        return measures[region].characters - measures[region].link_characters >= _BODY_CHARACTERS
 
     def rank(region: Element) -> tuple[float, int]:
-        below = measures[region]
+        below, article = measures[region], articles[region]
         is_headed = region.parent and any(child.tag == "h1" for child in region.children)
-        is_whole = is_headed and below.characters - below.link_characters >= _BODY_CHARACTERS
+        is_in_whole = article and measures[article].has_headline and has_body(article)
+        is_whole = is_in_whole or (is_headed and has_body(region))
         return below.standing * (_HEADLINE_WEIGHT if is_whole else 1), -below.tags
 
-    regions = [element for element in measures if element.tag in REGIONS]
-    titled = [region for region in regions if region.tag == "article" and measures[region].has_headline]
-    densest = max(titled or regions, key=rank)
-    return next((outer for outer in densest.path() if outer.tag == "article"), densest)
+    densest = max((element for element in measures if element.tag in REGIONS), key=rank)
+    return articles[densest] or densest
 
 
 def _opening(region: Element, measures: dict[Element, Measures]) -> list[Element]:
     """The nearest element before a region that holds the headline, and what is no suspect between the two.
 
     Of a head with links only the headline counts. In the body itself, anything but a bare headline opens the site.
+    An article element counts whole in both cases, unless its headline is a link, as a teaser's is.
     """
     between = []
     for inner in region.path():
@@ -275,9 +281,10 @@ def _opening(region: Element, measures: dict[Element, Measures]) -> list[Element
         siblings, is_in_body = inner.parent.children, inner.parent.tag == "body"
         for head in reversed(siblings[: siblings.index(inner)]):
             below = measures[head]
-            if head.tag == "h1" or (below.has_headline and not is_in_body):
+            if head.tag == "h1" or (below.has_headline and (head.tag == "article" or not is_in_body)):
                 headlines = [part for part in head.walk() if part.tag == "h1" and not measures[part].links]
-                return between + ([head] if head.tag == "h1" or not below.links else headlines)
+                is_whole = head.tag == "h1" or not below.links or (head.tag == "article" and headlines)
+                return between + ([head] if is_whole else headlines)
             if below.weight == 1 and not is_in_body:
                 between.append(head)
     return []

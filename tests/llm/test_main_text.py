@@ -126,6 +126,25 @@ def test_a_lead_between_the_headline_and_a_nested_body_stays():
     assert main_text(page) == ARTICLE.replace("Title", f"Title {OTHER}")
 
 
+@pytest.mark.parametrize("headline", ["Also new", "<a href=/t>Also new</a>"])
+def test_a_teaser_in_an_article_element_does_not_displace_a_denser_story(headline):
+    teaser, story = f"<article><h1>{headline}</h1><p>{OTHER}</p></article>", f"<div><h1>Title</h1>{BODY}</div>"
+    assert main_text(teaser + story) == main_text(story + teaser) == ARTICLE
+    assert main_text(f"<div>{BODY}</div>{teaser}") == ARTICLE.removeprefix("Title ")
+
+
+@pytest.mark.parametrize("author", ["Ana", "<a href=/u>Ana</a>"])
+@pytest.mark.parametrize("tag", ["body", "main", "div"])
+def test_a_body_beside_an_article_element_stays_with_its_headline_and_lead(tag, author):
+    page = f"<{tag}><article><h1>Title</h1><p>{OTHER} {author}</p></article><div>{BODY}</div></{tag}>"
+    assert main_text(page) == ARTICLE.replace("Title", f"Title {OTHER} Ana")
+
+
+def test_an_article_element_with_a_nested_body_outweighs_a_somewhat_denser_region():
+    article = f"<article><header><h1>Title</h1></header><div>{BODY}</div></article>"
+    assert main_text(f"<div><p>{prose(4, 150)}</p></div>{article}") == ARTICLE
+
+
 def test_references_white_space_and_unclosed_tags():
     page = '<article><p><b>A &amp;\n\t B<br>c&#233;<i>d</i><p>&lt;e&gt;&nbsp; <a href=/>f</a><ul><li>g<li>h</article>i'
     assert main_text(page) == "A & B céd <e> f g h"

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dosemart.llm.arrays import as_lists, as_struct, from_lists, offsets_of
 from dosemart.llm.block_max import BlockMaxIndex, SparseRows
 from dosemart.llm.documents import map_texts, slices, text_hash, whole_text, with_fields
+from dosemart.llm.jaccard_join import Banding
 from dosemart.llm.terms import TfIdf, count_terms
 from dosemart.llm.words import word_shingles
 from dosemart.storage.scratch import stored
@@ -27,6 +28,11 @@ from dosemart.storage.scratch import stored
 _MIN_LIFT = 2.0
 _MIN_G = 15.1
 
+# Two examples are near copies if their sets of shingles reach this Jaccard similarity.
+_COPY_SIMILARITY = 0.8
+_SHINGLE_WORDS = 5
+_BANDING = Banding.for_recall(_COPY_SIMILARITY, 0.9999)
+
 _RIDGE = 0.01
 _CALIBRATION_TOLERANCE = 1e-6
 
@@ -55,8 +61,13 @@ class ToxicityScorer:
 
         The examples are a repeatable sample of at most `max_examples` of them, and fewer if their index
         would exceed `max_postings`, since every task gets a copy. Document frequencies cover all of `docs`.
+        A sampled text is left out only as a near copy of another with the same label, that is, if their
+        sets of 5-word shingles have a Jaccard similarity of 0.8 or more.
         """
-        with stored(_sample_examples(docs, labels, max_examples)) as examples:
+        with (
+            stored(_sample_examples(docs, labels, max_examples)) as sample,
+            stored(_without_near_copies(sample)) as examples,
+        ):
             with stored(_telling_terms(examples)) as terms:
                 postings = terms.agg(F.coalesce(F.sum("examples"), F.lit(0))).first()[0]
                 if postings > max_postings:
@@ -120,17 +131,25 @@ class ToxicityScorer:
         )
 
 
-def _least_shingles(texts: pa.Array) -> pa.Array:
-    offsets, shingles = word_shingles(texts, 5)
-    return pa.array(np.minimum.reduceat(shingles, offsets[:-1]).view(np.int64))
+def _buckets(texts: pa.Array) -> pa.Array:
+    buckets = _BANDING.buckets(*word_shingles(texts, _SHINGLE_WORDS))
+    return as_lists(_BANDING.bands * np.arange(len(texts) + 1), buckets.ravel().view(np.int64))
 
 
-def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Rows of (doc_id, text, is_toxic).
+def _are_near_copies(texts: pa.Array, others: pa.Array) -> pa.Array:
+    def shingle_sets(side: pa.Array) -> list[np.ndarray]:
+        offsets, shingles = word_shingles(side, _SHINGLE_WORDS)
+        return [np.unique(of_text) for of_text in np.split(shingles, offsets[1:-1])]
 
-    Of texts with the same label and least shingle only one stays. A family of near copies would
-    otherwise fill a whole neighbourhood, and make all of its words look telling.
-    """
+    def is_near(one: np.ndarray, other: np.ndarray) -> bool:
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        return shared / (len(one) + len(other) - shared) >= _COPY_SIMILARITY
+
+    return pa.array(map(is_near, shingle_sets(texts), shingle_sets(others)), pa.bool_(), size=len(texts))
+
+
+def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Different rows of (doc_id, text, is_toxic), with the `buckets` of their MinHash bands."""
     sample = (
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
@@ -140,11 +159,24 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
         .limit(max_examples)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    return (
-        labelled.groupBy(map_texts(_least_shingles, "bigint", "text"), "is_toxic")
-        .agg(F.min(F.struct(text_hash(), F.col("doc_id").cast("bigint").alias("doc_id"), "text")).alias("chosen"))
-        .select("chosen.doc_id", "chosen.text", "is_toxic")
-    )
+    different = labelled.withColumn("doc_id", F.col("doc_id").cast("bigint")).distinct()
+    return different.withColumn("buckets", map_texts(_buckets, "array<bigint>", "text"))
+
+
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """The stored sample, less the texts that are near copies of the first with their label in one of their buckets.
+
+    A family of near copies would otherwise fill a whole neighbourhood, and make all of its words look
+    telling. A common passage can put different texts into one bucket too, so the full shingle sets decide.
+    """
+    keyed = sample.withColumn("key", F.struct(text_hash(), "doc_id"))
+    postings, bucket = keyed.select("key", "is_toxic", F.explode("buckets").alias("bucket")), ["is_toxic", "bucket"]
+    shared = postings.groupBy(*bucket).agg(F.min("key").alias("leader"), F.count("*").alias("size")).where("size > 1")
+    pairs = postings.join(shared, bucket).where("key <> leader").select("key", "leader").distinct()
+    texts = keyed.select("key", whole_text("text").alias("text"))
+    compared = pairs.join(texts.toDF("leader", "other"), "leader").join(texts, "key")
+    copies = compared.where(map_texts(_are_near_copies, "boolean", "text", "other")).select("key")
+    return keyed.join(copies, "key", "left_anti").select("doc_id", "text", "is_toxic")
 
 
 def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -98,5 +98,14 @@ def test_the_examples_are_bounded(spark, scorer, bound):
     assert 0 < len(fit(spark, **bound).example_ids) < 40 < len(scorer.example_ids)
 
 
+def test_only_near_copies_with_one_label_are_merged(spark):
+    sharing = [(seed, f"{prose(700, 100)} {prose(seed, 20)} snerd") for seed in range(40)]
+    copies = [(seed, f"{prose(701, 200)} snerd edit{seed // 2}") for seed in range(300, 321)]
+    labels = [(seed, int(seed < 40 or 300 <= seed < 320)) for seed in range(321)]
+    kept = sorted(fit(spark, [*sharing, sharing[0], *copies, *EXAMPLES[45:]], labels).example_ids)
+    assert kept[:40] == list(range(40))
+    assert sum(300 <= doc_id < 320 for doc_id in kept) == 1 and kept[-1] == 320
+
+
 def test_without_labels_nothing_is_toxic(spark):
     assert fit(spark, labels=[]).score(documents(spark, [(1, "snerd")])).first().score == pytest.approx(1 / 3, abs=1e-4)

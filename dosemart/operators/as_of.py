@@ -3,27 +3,40 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dosemart.functions.rows import packed
+from dosemart.functions.rows import fresh_name, packed
 from dosemart.operators.joins import LookupTable
 
+_PERIOD_DAYS = 32
+
 
 def join_as_of(rows: DataFrame, changes: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Add to each row the other columns of its key's latest change on or before its `day`; else nulls.
 
     `changes` has at most one row per key and `day`. An inner join leaves out the keys that have no change.
 
-    The rows' different days and the changes are laid on one timeline per key, along which the last change
-    is carried. So the calendar bounds what is sorted, and the rows themselves take part in an equi-join only.
+    The calendar is cut into periods of a few weeks. For each period in which a key has rows, the lookup
+    lists that period's changes and the last one before it, newest first. So the calendar bounds what is
+    sorted, and a row takes part in an equi-join only, after which it picks from a short list.
     """
     values = [column for column in changes.columns if column not in (key, "day")]
+    period, candidates, held = map(fresh_name, ("period", "candidates", "held"))
+    period_of_day = F.floor(F.unix_date("day") / _PERIOD_DAYS).alias(period)
+    dated = changes.select(key, period_of_day, packed(["day", *values]).alias("change"))
     whole_key = Window.partitionBy(key)
-    timeline = whole_key.orderBy("day", F.isnull("change"))
-    answers = (
-        rows.select(key, "day")
+    earlier = whole_key.orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.last(F.get("within", 0), True).over(earlier)
+    lookup = (
+        rows.select(key, period_of_day)
         .distinct()
-        .unionByName(changes.select(key, "day", packed(values).alias("change")), allowMissingColumns=True)
-        .withColumns({"held": F.last("change", True).over(timeline), "changes": F.count("change").over(whole_key)})
-        .where("change IS NULL AND changes > 0")
-        .select(key, "day", "held.*")
+        .unionByName(dated, allowMissingColumns=True)
+        .repartition(key)
+        .groupBy(key, period)
+        .agg(F.expr("sort_array(collect_list(change), false) AS within"), F.expr("any(change IS NULL) AS has_rows"))
+        .withColumns({"carried": carried, "changes": F.sum(F.size("within")).over(whole_key)})
+        .where("has_rows AND changes > 0")
+        .select(key, period, F.expr("array_compact(array_append(within, carried))").alias(candidates))
     )
-    return LookupTable(answers).join_to(rows, [key, "day"], how)
+    newest_due = F.get(F.filter(candidates, lambda change: change.day.isNull() | (change.day <= F.col("day"))), 0)
+    joined = LookupTable(lookup).join_to(rows.select("*", period_of_day), [key, period], how)
+    picked = joined.withColumn(held, newest_due).select("*", *(F.col(held)[value].alias(value) for value in values))
+    return picked.drop(period, candidates, held)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dosemart.model import IMMUNIZATION
+from dosemart.operators.as_of import join_as_of
 from dosemart.operators.joins import BROADCAST_LIMIT_SETTING, LookupTable, join_with_nulls
 from dosemart.operators.star import derive_in_order, facts_of, in_table_order
 from dosemart.plans.feeds.flatten import bed_occupancy_flatten
@@ -70,6 +71,19 @@ def test_a_lookup_table_is_broadcast_only_if_it_was_measured_to_fit(spark, confi
     assert "Broadcast" not in plan_of(long.join_to(spark.range(100), ["id"]))
 
 
+def test_a_large_lookup_table_is_not_broadcast_because_its_files_are_small(spark, configure, plan_of):
+    configure({BROADCAST_LIMIT_SETTING: "1000000"})
+    repetitive = LookupTable(spark.range(1000).selectExpr("id", "repeat('x', 2000) AS name"))
+    assert "Broadcast" not in plan_of(repetitive.join_to(spark.range(100), ["id"], "left"))
+
+
+def test_an_as_of_lookup_does_not_hold_a_row_for_every_day(spark):
+    rows = spark.range(640).selectExpr("'a' AS site", "date_from_unix_date(int(id)) AS day")
+    joined = join_as_of(rows, rows.where("day = '1970-01-11'").withColumn("version", F.lit(1)), "site")
+    assert dict(joined.groupBy("version").count().collect()) == {None: 10, 1: 630}
+    assert spark.read.parquet(*joined.inputFiles()).count() == 20
+
+
 def test_a_lookup_table_that_is_too_large_to_broadcast_spreads_a_hot_key(skewed):
     counts = skewed.groupBy("key").count()
     assert largest_share(skewed.join(counts, "key")) > 1 / 3

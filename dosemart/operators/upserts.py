@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosemart.operators.joins import LookupTable
+from dosemart.operators.increments import replace_rows
+from dosemart.operators.joins import LookupTable, hot_keys, key_hash
+from dosemart.operators.versions import latest
 from dosemart.storage.partitioned import PartitionedTable
 from dosemart.storage.scratch import ScratchFolder
 from dosemart.storage.warehouse import Warehouse
@@ -22,6 +24,20 @@ class KeyedTable:
         """Make the rows, one per key, the whole content."""
         self.stored.replace(rows)
 
+    def replace_with_latest(self, versions: DataFrame, order: Sequence[str]) -> None:
+        """Make the `latest` version of each key the whole content.
+
+        Most keys have one version, so a single shuffle both brings them together and lays out the buckets.
+        The versions of hot keys are merged before it.
+        """
+        table, versions = self.stored, versions.select(*self.keys, *order)
+        if hot := hot_keys(versions, self.keys):
+            is_hot = key_hash(self.keys).isin(hot)
+            versions = versions.where(~is_hot).unionByName(latest(versions.where(is_hot), self.keys, order))
+        place = [table.column, *self.keys]
+        winners = latest(versions.withColumn(table.column, table.value).repartitionByRange(*place), place, order)
+        table.warehouse.publish(table.draft_as_dealt(winners.select(*table.columns, table.column)))
+
     def merge(self, changed: DataFrame, deletes: Column | None = None) -> None:
         """Insert or overwrite rows, one per key, but delete the keys of those for which `deletes` holds.
 
@@ -31,9 +47,7 @@ class KeyedTable:
         marked = changed.select(*self.stored.columns, (F.lit(False) if deletes is None else deletes).alias("deletes"))
         folder = ScratchFolder(changed.sparkSession, "changes")
         changes = LookupTable(marked, folder.store)
-        if touched := self.stored.partitions_of(changes.rows):
-            kept = changes.join_to(self.stored.read(touched), self.keys, "left_anti")
-            self.stored.replace_partitions(kept.unionByName(changes.rows.where("NOT deletes").drop("deletes")), touched)
+        replace_rows(self.stored, changes, self.keys, changes.rows.where("NOT deletes"))
         folder.remove()
 
     def read(self, near: DataFrame | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from dosemart.catalog import job
 from dosemart.functions.ids import is_real_id
 from dosemart.model import IMMUNIZATION, PATIENT
 from dosemart.operators.frames import cached
-from dosemart.operators.increments import compare_rows, newer_versions, thinned
+from dosemart.operators.increments import compare_rows, newer_versions, replace_rows, thinned
 from dosemart.operators.joins import LookupTable
 from dosemart.operators.star import facts_by_month, facts_of, project, recency_order
 from dosemart.operators.upserts import KeyedTable
@@ -70,7 +70,7 @@ def _near(table: KeyedTable, delta: DataFrame) -> DataFrame:
 
 def publish_current_records(warehouse: Warehouse, records: DataFrame) -> None:
     """Start the table of current records with the winning version of each document in the extract."""
-    document_table(warehouse).replace(latest(extract_documents(records), ["document_id"], DOCUMENT_ORDER))
+    document_table(warehouse).replace_with_latest(extract_documents(records), DOCUMENT_ORDER)
 
 
 def merge_documents(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
@@ -116,9 +116,7 @@ def correct_facts(warehouse: Warehouse, documents: DataFrame, in_doubt: DataFram
         wanted = doubts.join_to(wanted, IMMUNIZATION.columns, "left_semi")
     differing = compare_rows(published, wanted).where("in_old <> in_new")
     changes = LookupTable(differing.selectExpr(*IMMUNIZATION.columns, "if(in_new, 'insert', 'delete') AS action"))
-    if months := table.partitions_of(changes.rows):
-        kept = changes.join_to(table.read(months), IMMUNIZATION.columns, "left_anti")
-        table.replace_partitions(kept.unionByName(changes.rows.where("action = 'insert'").drop("action")), months)
+    replace_rows(table, changes, IMMUNIZATION.columns, changes.rows.where("action = 'insert'"))
     return changes.rows
 
 
@@ -149,7 +147,7 @@ def _patient_versions(records: DataFrame) -> DataFrame:
 
 def publish_current_patients(warehouse: Warehouse, records: DataFrame) -> None:
     """Start the table of current patients with each one's newest description in the extract."""
-    patient_table(warehouse).replace(latest(_patient_versions(records), ["id"], _PATIENT_ORDER))
+    patient_table(warehouse).replace_with_latest(_patient_versions(records), _PATIENT_ORDER)
 
 
 def merge_patients(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
